@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from patloom.functions.text import as_column
+from patloom.functions.base import as_column
 
 
 def rounded_ratio(count: Column | str, total: Column | str, places: int = 4) -> Column:

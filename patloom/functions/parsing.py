@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patloom.functions.base import as_column, built_once
 from patloom.functions.text import strip
 
 _YEAR = "((?!0000)[0-9]{4})"
@@ -18,15 +19,17 @@ DATE_LAYOUTS = {
 }
 
 
+@built_once
 def parse_date(value: Column | str, layouts: Mapping[str, str] = DATE_LAYOUTS) -> Column:
-    """The date of the years 1 to 9999 that a text states in the first layout that fits.
+    """The date of the years 1 to 9999 that a text states as plain yyyy-MM-dd or in the first layout that fits.
 
     Layouts are checked by pattern because a bare cast also accepts fragments, reading ``202001`` as a year.
     """
-    text = strip(value)
+    given, text = as_column(value), strip(value)
+    plain = F.when(given.rlike(rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9]\z"), given)
     whole = {rf"(?s)\A{pattern}\z": iso for pattern, iso in layouts.items()}
-    readings = [F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso)) for pattern, iso in whole.items()]
-    return F.coalesce(*readings).try_cast("date")
+    rearranged = [F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso)) for pattern, iso in whole.items()]
+    return F.coalesce(plain, *rearranged).try_cast("date")
 
 
 def extract_year(value: Column | str) -> Column:
@@ -34,6 +37,7 @@ def extract_year(value: Column | str) -> Column:
     return F.year(parse_date(value))
 
 
+@built_once
 def coerce_integer(value: Column | str) -> Column:
     """A whole number of 32 bits, also when written as ``2020.0``. True fractions give null."""
     return F.regexp_extract(strip(value), r"\A([+-]?[0-9]+)(?:\.0*)?\z", 1).try_cast("int")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patloom.functions.base import as_column, built_once
 from patloom.schemas import UNKNOWN_COUNTRY
 
 # The 29 Unicode white-space characters; the last is U+3000. Spark's own ``trim`` knows only the space.
@@ -12,15 +13,11 @@ WHITESPACE = "".join(character for character in map(chr, range(0x3001)) if chara
 WORD = r"[\p{L}\p{Nd}]+"
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def _starts_visibly(text: Column) -> Column:
     return text.between("!", "~")
 
 
+@built_once
 def strip(value: Column | str) -> Column:
     """Remove outer Unicode white space.
 
@@ -32,29 +29,34 @@ def strip(value: Column | str) -> Column:
     return F.when(_starts_visibly(text) & ends_visibly, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
+@built_once
 def has_text(value: Column | str) -> Column:
     """True unless the value is null or blank. Never null."""
     text = as_column(value)
     return text.isNotNull() & (_starts_visibly(text) | (F.ltrim(text, F.lit(WHITESPACE)) != ""))
 
 
+@built_once
 def normalize_key(value: Column | str) -> Column:
     """An id as stripped, case-sensitive text; null if nothing is left."""
     text = as_column(value).cast("string")
     return F.when(has_text(text), strip(text))
 
 
+@built_once
 def fill_and_strip(value: Column | str, default: str = "") -> Column:
     """Stripped text, or ``default`` for null."""
     return F.coalesce(strip(value), F.lit(default))
 
 
+@built_once
 def default_if_empty(value: Column | str, default: str) -> Column:
     """Stripped text, or ``default`` for a null or empty value. White space alone counts as given and ends up empty."""
     text = as_column(value)
     return F.when(text != "", strip(text)).otherwise(default)
 
 
+@built_once
 def normalize_country(value: Column | str) -> Column:
     """An upper-case country code, or ``UNK``. Codes are not validated, so ``NA`` stays Namibia."""
     return F.upper(default_if_empty(value, UNKNOWN_COUNTRY))
@@ -65,17 +67,20 @@ def is_known_country(value: Column | str) -> Column:
     return ~as_column(value).isin(UNKNOWN_COUNTRY, "")
 
 
+@built_once
 def full_name(first: Column | str, last: Column | str) -> Column:
     """Given and family name joined by a space and stripped at the outer ends; empty if both are missing."""
-    return strip(F.concat_ws(" ", first, last))
+    return F.btrim(F.concat_ws(" ", first, last), F.lit(WHITESPACE))
 
 
+@built_once
 def assignee_name(organization: Column | str, first: Column | str, last: Column | str) -> Column:
     """The organization if one is given, else the individual owner's name."""
     given = as_column(organization)
     return F.when(given != "", given).otherwise(full_name(first, last))
 
 
+@built_once
 def word_key(value: Column | str) -> Column:
     """A text's words in lower case, joined by single spaces.
 
@@ -84,9 +89,12 @@ def word_key(value: Column | str) -> Column:
     return F.lower(F.array_join(F.regexp_extract_all(value, F.lit(WORD), 0), " "))
 
 
+@built_once
 def words(value: Column | str) -> Column:
-    """A text's words in lower case, in order and with repeats."""
-    return F.array_remove(F.split(word_key(value), " "), "")
+    """A text's words in lower case, in order and with repeats. Plain ASCII takes a shorter way to the same result."""
+    ascii_words = F.regexp_extract_all(F.lower(value), F.lit("[a-z0-9]+"), 0)
+    any_words = F.array_remove(F.split(word_key(value), " "), "")
+    return F.when(F.octet_length(value) == F.length(value), ascii_words).otherwise(any_words)
 
 
 def text_length(value: Column | str) -> Column:

@@ -1,9 +1,10 @@
 """Bring tables with varying headers to a fixed set of columns."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,9 +34,11 @@ def standardize_columns(table: DataFrame, aliases: Aliases) -> DataFrame:
     return table.toDF(*(targets.get(place, name) for place, name in enumerate(others)))
 
 
-def column_or_null(table: DataFrame, name: str) -> Column:
-    """A column as text, or null text if the table lacks it."""
-    return (F.col(name) if name in table.columns else F.lit(None)).cast("string")
+def with_text_columns(table: DataFrame, *names: str) -> DataFrame:
+    """Make sure that the named columns exist as text. Missing ones are null."""
+    types = dict(table.dtypes)
+    unfit = {name: F.col(name) if name in types else F.lit(None) for name in names if types.get(name) != "string"}
+    return table.withColumns({name: value.cast("string") for name, value in unfit.items()}) if unfit else table
 
 
 def ensure_columns(table: DataFrame, schema: StructType) -> DataFrame:
@@ -56,14 +59,13 @@ def require_keys(table: DataFrame, *keys: str) -> DataFrame:
 
     The keys come out as non-nullable, so later joins do not push a second evaluation of them down to the scan.
     """
-    values = {key: column_or_null(table, key) for key in keys}
-    complete = reduce(Column.__and__, map(has_text, values.values()))
-    return table.where(complete).withColumns({key: fill_and_strip(value) for key, value in values.items()})
+    complete = with_text_columns(table, *keys).where(reduce(operator.and_, map(has_text, keys)))
+    return complete.withColumns({key: fill_and_strip(key) for key in keys})
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name."""
-    return reduce(DataFrame.unionByName, tables)
+    return reduce(lambda upper, lower: upper.unionByName(lower), tables)
 
 
 def stack_labelled(label: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ keys, their rows are spread over several slices, and only their partners are rep
 go and never which rows come out.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from patloom.operators.dedupe import Keys, key_list
 from patloom.session import shuffle_partitions
-from patloom.settings import ROWS_PER_SLICE, ROWS_PER_TILE, SMALL_INPUT_BYTES, Setting
+from patloom.settings import HASHED_PARTITION_BYTES, ROWS_PER_SLICE, ROWS_PER_TILE, SMALL_INPUT_BYTES, Setting
+
+Cleaner = Callable[[DataFrame], DataFrame]
 
 # How many sampled rows stand for one full slice.
 _SAMPLED_PER_SLICE = 25
@@ -29,19 +32,17 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
-def _spark_will_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 class HotKeys:
     """The keys of a table that have too many rows for one task. They are measured once, when first needed.
 
-    Measuring reads ``rows``, so give it a scan. The result can then guard any table derived from that scan.
+    Measuring reads ``rows``, so give it a scan. The result can then guard any table derived from that scan. If the
+    keys have to be cleaned first, pass that step as ``clean``, which is then spent on the sample alone.
     """
 
-    def __init__(self, rows: DataFrame, keys: Keys, slice_size: Setting = ROWS_PER_SLICE):
+    def __init__(self, rows: DataFrame, keys: Keys, clean: Cleaner | None = None, slice_size: Setting = ROWS_PER_SLICE):
         self.keys = key_list(keys)
         self._rows = rows
+        self._clean = clean
         self._slice_size = slice_size
 
     @cached_property
@@ -60,8 +61,9 @@ class HotKeys:
             return None
         slice_size, partitions = self._slice_size.get(spark), shuffle_partitions(spark)
         fraction = min(1.0, _SAMPLED_PER_SLICE / slice_size)
+        sample = self._rows.sample(fraction, seed=0)
         hot = (
-            self._rows.sample(fraction, seed=0)
+            (self._clean(sample) if self._clean else sample)
             .groupBy(*self.keys)
             .agg(F.ceil(F.count("*") / (fraction * slice_size)).alias("_slices"))
             .where(F.col("_slices") > 1)
@@ -90,10 +92,20 @@ class HotKeys:
         return self._with_slices(rows).withColumn(column, every).drop("_slices")
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to a table with few rows per key: inner, left, left_semi or left_anti."""
-        if self._small or _spark_will_broadcast(table) or self.slices is None:
+        """Join ``rows`` to a table with few rows per key: inner, left, left_semi or left_anti.
+
+        The table's size decides how. Spark broadcasts one that is under the session's threshold, and then no key is
+        hot. One whose partitions are small is hashed, which spares sorting the rows. Anything larger is merged.
+        """
+        spark = rows.sparkSession
+        if self._small or (size := estimated_bytes(table)) <= spark._jconf.autoBroadcastJoinThreshold():
             return rows.join(table, self.keys, how)
-        return self.spread(rows, "_slice").join(self.repeat(table, "_slice"), [*self.keys, "_slice"], how).drop("_slice")
+        keys = self.keys
+        if self.slices is not None:
+            rows, table, keys = self.spread(rows, "_slice"), self.repeat(table, "_slice"), [*keys, "_slice"]
+        if size <= HASHED_PARTITION_BYTES.get(spark) * shuffle_partitions(spark):
+            table = table.hint("shuffle_hash")
+        return rows.join(table, keys, how).drop("_slice")
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Partition by the key if that is safe, so that the following groupings and joins share one shuffle."""
@@ -105,9 +117,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
     return HotKeys(rows, keys).lookup(rows, table, how)
 
 
-def large_groups(rows: DataFrame, keys: Keys) -> HotKeys:
+def large_groups(rows: DataFrame, keys: Keys, clean: Cleaner | None = None) -> HotKeys:
     """Hot keys by the stricter measure of a many-to-many join, whose output is the product of both sides."""
-    return HotKeys(rows, keys, ROWS_PER_TILE)
+    return HotKeys(rows, keys, clean, ROWS_PER_TILE)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, left_groups: HotKeys, right_groups: HotKeys) -> DataFrame:

@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patloom.functions.text import has_text, normalize_key, strip
-from patloom.operators.conform import require_keys, stack_labelled
-from patloom.operators.skew import HotKeys
+from patloom.functions.text import has_text, strip
+from patloom.operators.conform import require_keys, stack, stack_labelled
 from patloom.plans import cleaning
 from patloom.plans.model import ExtractModel, PatentModel
 from patloom.schemas import PRIMARY_KEYS, ROW_ID
@@ -34,6 +33,12 @@ def _total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def _with_row_for_each(rows: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """Add a row of nulls for each value of a column, so that grouping by it reports on an empty table too."""
+    listed = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(values)).alias(column))
+    return rows.unionByName(listed, allowMissingColumns=True)
+
+
 def key_violations(table: DataFrame, keys: Sequence[str], names: Sequence[str] = ()) -> DataFrame:
     """One row that counts a table's missing keys, repeated keys and rows without any of the ``names``."""
     complete = F.least(F.lit(True), *map(has_text, keys))
@@ -64,36 +69,45 @@ def audit_clean_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled("table_name", audits)
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """One row that counts the rows checked, those without a parent and their distinct ids.
+def orphans(name: str, children: DataFrame, **parents: DataFrame) -> DataFrame:
+    """For each key of ``children`` that is given a parent table: the rows checked, the orphans and their distinct ids.
 
-    The children are counted per id first, so a hot id reaches the join as one row.
+    Children and parents meet in one aggregation by id. The children are read once for all their keys, and a hot id
+    is reduced to one row per task before the shuffle.
     """
-    per_id = children.groupBy(key).agg(F.count("*").alias("rows"))
-    known = parents.select(key).distinct().withColumn("known", F.lit(True))
-    orphan = F.col("known").isNull()
-    return per_id.join(known, key, "left").agg(
-        _total("rows").alias("checked_rows"),
-        _total(F.when(orphan, F.col("rows"))).alias("orphan_rows"),
-        F.count_if(orphan).alias("orphan_ids"),
+    uses = children.unpivot([], list(parents), "key", "id").withColumn("rows", F.lit(1))
+    known = stack_labelled("key", {key: table.select(F.col(key).alias("id")) for key, table in parents.items()})
+    orphan = F.col("known").isNull() & (F.col("rows") > 0)
+    return (
+        _with_row_for_each(uses, "key", list(parents))
+        .unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        .groupBy("key", "id")
+        .agg(F.sum("rows").alias("rows"), F.max("known").alias("known"))
+        .groupBy(F.concat(F.lit(f"{name}."), "key").alias("link"))
+        .agg(
+            _total("rows").alias("checked_rows"),
+            _total(F.when(orphan, F.col("rows"))).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_ids"),
+        )
     )
 
 
 def audit_bridge_links(model: PatentModel) -> DataFrame:
     """Bridge rows whose patent, inventor or company does not exist, one row per link."""
     parents = {"patent_id": model.bibliography, "inventor_id": model.inventor_names, "company_id": model.companies}
-    checks = {f"relationships.{key}": orphans(model.relationships, table, key) for key, table in parents.items()}
-    return stack_labelled("link", checks)
+    return orphans("relationships", model.relationships, **parents)
 
 
 def audit_extract_links(model: ExtractModel) -> DataFrame:
     """The bridge's links, and also abstracts without a patent and inventor rows with an unknown location."""
     located = require_keys(cleaning.conform(model.raw("inventors"), "inventors"), "location_id")
-    checks = {
-        "abstracts.patent_id": orphans(model.abstracts, model.bibliography, "patent_id"),
-        "raw_inventors.location_id": orphans(located, model.locations, "location_id"),
-    }
-    return audit_bridge_links(model).unionByName(stack_labelled("link", checks))
+    return stack(
+        [
+            audit_bridge_links(model),
+            orphans("abstracts", model.abstracts, patent_id=model.bibliography),
+            orphans("raw_inventors", located, location_id=model.locations),
+        ]
+    )
 
 
 def conflicting_keys(model: ExtractModel) -> DataFrame:
@@ -103,10 +117,10 @@ def conflicting_keys(model: ExtractModel) -> DataFrame:
         named = rows.select(F.col(key).alias("entity_id"), ROW_ID, *(F.col(c).alias(a) for a, c in attributes.items()))
         return named.unpivot(["entity_id", ROW_ID], list(attributes), "attribute", "value")
 
-    inventors = cleaning.inventor_rows(model.raw("inventors")).drop("patent_id")
-    located = cleaning.country_from_location(inventors, model.locations, HotKeys(inventors, "location_id"))
+    inventors = model.raw("inventors")
+    located = cleaning.country_from_location(cleaning.inventor_rows(inventors), inventors, model.locations)
     observations = (
-        observed(cleaning.patent_rows(model.raw("patents")), "patent_id", patent_title="title")
+        observed(cleaning.patent_rows(model.raw("patents"), ROW_ID), "patent_id", patent_title="title")
         .unionByName(observed(located, "inventor_id", inventor_name="name", inventor_country="country"))
         .unionByName(observed(cleaning.company_rows(model.raw("companies")), "company_id", company_name="name"))
         .unionByName(observed(cleaning.location_rows(model.raw("locations")), "location_id", location_country="country"))
@@ -145,10 +159,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
         .groupBy("column_name", "stripped")
         .agg(F.count("*").alias("rows"), F.count_if(value != stripped).alias("padded"), F.max(F.length(value)).alias("length"))
     )
-    # A row of nulls for each column keeps the columns of an empty table in the result.
-    listed = table.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
     return (
-        per_value.unionByName(listed, allowMissingColumns=True)
+        _with_row_for_each(per_value, "column_name", names)
         .groupBy("column_name")
         .agg(
             _total(F.when(stripped.isNull(), F.col("rows"))).alias("null_count"),

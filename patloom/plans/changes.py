@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patloom.functions.text import has_text, strip
-from patloom.operators.conform import require_keys
 from patloom.operators.history import version_history
 from patloom.plans import cleaning
+from patloom.storage.scratch import materialize
 
 UPSERT, WITHDRAW = "upsert", "withdraw"
 
@@ -35,16 +35,22 @@ def invalid_changes(feed: DataFrame) -> DataFrame:
 
 def valid_changes(feed: DataFrame) -> DataFrame:
     """The applicable changes with cleaned values, redeliveries included. A withdrawal has no title or date."""
-    rows = require_keys(cleaning.conform(feed.where(_problem().isNull()), "patents"), "patent_id")
-    typed = cleaning.clean_patent_fields(rows, has_year=F.lit(False)).withColumn("withdrawn", _change_type() == WITHDRAW)
+    rows = cleaning.patent_rows(feed.where(_problem().isNull()), "change_id", "change_type", "changed_at", "received_at")
+    typed = rows.withColumn("withdrawn", _change_type() == WITHDRAW)
     values = (F.when(~F.col("withdrawn"), F.col(name)).alias(name) for name in ("title", "filing_date", "year"))
     return typed.select("change_id", "patent_id", "withdrawn", *values, "changed_at", "received_at")
 
 
 def patent_history(patents: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every version of each patent with its period of validity. The stored row, if any, is valid from the outset."""
+    """Every version of each patent with its period of validity. The stored row, if any, is valid from the outset.
+
+    Most patents never change; they become their only version without being sorted.
+    """
     state = ["title", "filing_date", "withdrawn"]
     original = patents.withColumn("withdrawn", F.lit(False)).select("patent_id", *state)
-    changes = valid_changes(feed).select("patent_id", *state, "changed_at", "change_id").distinct()
-    events = changes.unionByName(original, allowMissingColumns=True)
-    return version_history(events, "patent_id", state, time="changed_at", tie_breaker="change_id")
+    changes = valid_changes(feed).select("patent_id", *state, "changed_at", "change_id")
+    touched = materialize(changes.select("patent_id").distinct(), "changed-patents")
+    events = changes.distinct().unionByName(original.join(touched, "patent_id", "left_semi"), allowMissingColumns=True)
+    untouched = original.join(touched, "patent_id", "left_anti").withColumn("version", F.lit(1))
+    versions = version_history(events, "patent_id", state, time="changed_at", tie_breaker="change_id")
+    return versions.unionByName(untouched, allowMissingColumns=True)

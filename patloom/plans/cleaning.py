@@ -17,7 +17,7 @@ from patloom.functions.text import (
     normalize_country,
     normalize_key,
 )
-from patloom.operators.conform import column_or_null, require_keys, standardize_columns
+from patloom.operators.conform import locate_aliases, require_keys, standardize_columns, with_text_columns
 from patloom.operators.dedupe import keep_first, keep_last
 from patloom.operators.ranking import first_rows
 from patloom.operators.skew import HotKeys
@@ -30,10 +30,20 @@ def conform(raw: DataFrame, source: str) -> DataFrame:
     return standardize_columns(raw, HEADER_ALIASES[source])
 
 
+def _delivers(raw: DataFrame, source: str, target: str) -> bool:
+    """Whether an extract has a column, under any of its headers."""
+    return target in locate_aliases(raw.columns, HEADER_ALIASES[source])
+
+
+def _keyed(raw: DataFrame, source: str, *keys: str) -> DataFrame:
+    """The rows that have the given ids, with every canonical column of the source."""
+    return require_keys(with_text_columns(conform(raw, source), *HEADER_ALIASES[source]), *keys)
+
+
 def location_rows(raw: DataFrame) -> DataFrame:
     """``row_id, location_id, country`` for every row with an id."""
-    rows = require_keys(conform(raw, "locations"), "location_id")
-    return rows.select(ROW_ID, "location_id", normalize_country(column_or_null(rows, "country")).alias("country"))
+    rows = _keyed(raw, "locations", "location_id")
+    return rows.select(ROW_ID, "location_id", normalize_country("country").alias("country"))
 
 
 def clean_locations(raw: DataFrame) -> DataFrame:
@@ -43,9 +53,8 @@ def clean_locations(raw: DataFrame) -> DataFrame:
 
 def abstract_rows(raw: DataFrame, *carried: str) -> DataFrame:
     """``row_id, patent_id, abstract`` and the ``carried`` columns for every row with an id."""
-    rows = require_keys(conform(raw, "abstracts"), "patent_id")
-    text = fill_and_strip(column_or_null(rows, "patent_abstract"))
-    return rows.select(ROW_ID, "patent_id", text.alias("abstract"), *carried)
+    text = fill_and_strip("patent_abstract").alias("abstract")
+    return _keyed(raw, "abstracts", "patent_id").select(ROW_ID, "patent_id", text, *carried)
 
 
 def clean_abstracts(raw: DataFrame, cap: int | None = None) -> DataFrame:
@@ -64,25 +73,25 @@ def clean_patent_fields(rows: DataFrame, has_year: Column) -> DataFrame:
     """
     dated = rows.withColumns(
         {
-            "title": default_if_empty(column_or_null(rows, "title"), UNKNOWN_TITLE),
-            "abstract": fill_and_strip(column_or_null(rows, "abstract")),
-            "filing_date": parse_date(column_or_null(rows, "filing_date")),
+            "title": default_if_empty("title", UNKNOWN_TITLE),
+            "abstract": fill_and_strip("abstract"),
+            "filing_date": parse_date("filing_date"),
         }
     )
-    year = F.when(has_year, coerce_integer(column_or_null(rows, "year"))).otherwise(F.year("filing_date"))
+    year = F.when(has_year, coerce_integer("year")).otherwise(F.year("filing_date"))
     return dated.withColumn("year", year)
 
 
-def patent_rows(raw: DataFrame) -> DataFrame:
-    """``row_id`` and the typed patent columns, with any inline abstract, for every row with an id."""
-    rows = require_keys(conform(raw, "patents"), "patent_id")
-    typed = clean_patent_fields(rows, has_year=F.lit("year" in rows.columns))
-    return typed.select(ROW_ID, *CLEAN_SCHEMAS["patents"].names)
+def patent_rows(raw: DataFrame, *carried: str) -> DataFrame:
+    """The typed patent columns, with any inline abstract, and the ``carried`` ones for every row with an id."""
+    rows = _keyed(raw, "patents", "patent_id")
+    typed = clean_patent_fields(rows, has_year=F.lit(_delivers(raw, "patents", "year")))
+    return typed.select(*CLEAN_SCHEMAS["patents"].names, *carried)
 
 
 def clean_patents(raw: DataFrame, *carried: str) -> DataFrame:
     """One typed row per patent, and the ``carried`` columns, from its first row. The abstract is the inline one."""
-    return keep_first(patent_rows(raw), "patent_id").select(*CLEAN_SCHEMAS["patents"].names, *carried)
+    return keep_first(patent_rows(raw, ROW_ID), "patent_id").select(*CLEAN_SCHEMAS["patents"].names, *carried)
 
 
 def attach_abstracts(patents: DataFrame, abstracts: DataFrame, keep_inline: bool = False) -> DataFrame:
@@ -95,11 +104,10 @@ def attach_abstracts(patents: DataFrame, abstracts: DataFrame, keep_inline: bool
     return joined.withColumn("abstract", F.coalesce("_delivered", fallback)).select(*patents.columns)
 
 
-def inventor_name(rows: DataFrame, has_name: Column) -> Column:
+def inventor_name(has_name: Column) -> Column:
     """The whole name where the supplier delivers such a column, else given and family name joined."""
-    joined = full_name(column_or_null(rows, "name_first"), column_or_null(rows, "name_last"))
-    whole = default_if_empty(column_or_null(rows, "name"), UNKNOWN_INVENTOR)
-    return F.when(has_name, whole).when(joined != "", joined).otherwise(UNKNOWN_INVENTOR)
+    joined = F.coalesce(F.nullif(full_name("name_first", "name_last"), F.lit("")), F.lit(UNKNOWN_INVENTOR))
+    return F.when(has_name, default_if_empty("name", UNKNOWN_INVENTOR)).otherwise(joined)
 
 
 def inventor_rows(raw: DataFrame) -> DataFrame:
@@ -107,14 +115,14 @@ def inventor_rows(raw: DataFrame) -> DataFrame:
 
     ``country`` is the row's own; it has not been looked up yet.
     """
-    rows = require_keys(conform(raw, "inventors"), "inventor_id")
+    rows = _keyed(raw, "inventors", "inventor_id")
     return rows.select(
         ROW_ID,
-        normalize_key(column_or_null(rows, "patent_id")).alias("patent_id"),
+        normalize_key("patent_id").alias("patent_id"),
         "inventor_id",
-        inventor_name(rows, has_name=F.lit("name" in rows.columns)).alias("name"),
-        normalize_country(column_or_null(rows, "country")).alias("country"),
-        normalize_key(column_or_null(rows, "location_id")).alias("location_id"),
+        inventor_name(has_name=F.lit(_delivers(raw, "inventors", "name"))).alias("name"),
+        normalize_country("country").alias("country"),
+        normalize_key("location_id").alias("location_id"),
     )
 
 
@@ -123,9 +131,9 @@ def has_values(table: DataFrame, column: str) -> bool:
     return column in table.columns and not table.where(F.col(column) != "").isEmpty()
 
 
-def country_from_location(rows: DataFrame, locations: DataFrame, hot_locations: HotKeys) -> DataFrame:
-    """Set ``country`` to that of the row's location; ``UNK`` if the location is missing or unknown."""
-    located = hot_locations.lookup(rows.drop("country"), locations, "left")
+def country_from_location(rows: DataFrame, raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """Set ``country`` on ``rows`` of the inventor extract ``raw`` to that of their location, or else to ``UNK``."""
+    located = HotKeys(raw, "location_id", inventor_rows).lookup(rows.drop("country"), locations, "left")
     return located.withColumn("country", F.coalesce("country", F.lit(UNKNOWN_COUNTRY))).select(*rows.columns)
 
 
@@ -135,10 +143,9 @@ def clean_inventors(raw: DataFrame, locations: DataFrame, *carried: str) -> Data
     An extract that states a country on any row is trusted for all rows. Only one that never does is looked up in
     the clean ``locations``.
     """
-    rows = inventor_rows(raw)
-    inventors = keep_first(rows, "inventor_id")
+    inventors = keep_first(inventor_rows(raw), "inventor_id")
     if not has_values(conform(raw, "inventors"), "country"):
-        inventors = country_from_location(inventors, locations, HotKeys(rows.select("location_id"), "location_id"))
+        inventors = country_from_location(inventors, raw, locations)
     return inventors.select("inventor_id", "name", "country", *carried)
 
 
@@ -148,17 +155,13 @@ def company_rows(raw: DataFrame, individual_fallback: bool = False) -> DataFrame
     An owner who is a person is named only with ``individual_fallback``, or if the extract has no organization
     column at all. ``kind`` tells what the row names: ``organization``, ``individual`` or ``unknown``.
     """
-    rows = standardize_columns(raw, HEADER_ALIASES["companies"] | INDIVIDUAL_OWNER_ALIASES)
-    organization, first, last = (column_or_null(rows, name) for name in ("name", OWNER_FIRST_NAME, OWNER_LAST_NAME))
-    name_people = individual_fallback or "name" not in rows.columns
-    name = assignee_name(organization, first, last) if name_people else organization
-    kind = F.when(organization != "", "organization").when(full_name(first, last) != "", "individual")
-    return require_keys(rows, "company_id").select(
-        ROW_ID,
-        "company_id",
-        default_if_empty(name, UNKNOWN_COMPANY).alias("name"),
-        kind.otherwise("unknown").alias("kind"),
-    )
+    person = (OWNER_FIRST_NAME, OWNER_LAST_NAME)
+    rows = with_text_columns(standardize_columns(raw, INDIVIDUAL_OWNER_ALIASES), *person)
+    name_people = individual_fallback or not _delivers(raw, "companies", "name")
+    name = assignee_name("name", *person) if name_people else F.col("name")
+    kind = F.when(F.col("name") != "", "organization").when(full_name(*person) != "", "individual").otherwise("unknown")
+    named = _keyed(rows, "companies", "company_id").select(ROW_ID, "company_id", name.alias("name"), kind.alias("kind"))
+    return named.withColumn("name", default_if_empty("name", UNKNOWN_COMPANY))
 
 
 def clean_companies(raw: DataFrame, *carried: str, individual_fallback: bool = False) -> DataFrame:
@@ -168,11 +171,11 @@ def clean_companies(raw: DataFrame, *carried: str, individual_fallback: bool = F
 
 def inventor_pair_rows(raw: DataFrame, *carried: str) -> DataFrame:
     """``patent_id, inventor_id`` and the ``carried`` columns for every row with both ids, repeats included."""
-    rows = require_keys(conform(raw, "inventors"), "patent_id", "inventor_id")
+    rows = _keyed(raw, "inventors", "patent_id", "inventor_id")
     return rows.select("patent_id", "inventor_id", *carried)
 
 
 def company_pair_rows(raw: DataFrame, *carried: str) -> DataFrame:
     """``patent_id, company_id`` and the ``carried`` columns for every row with both ids, repeats included."""
-    rows = require_keys(conform(raw, "companies"), "patent_id", "company_id")
+    rows = _keyed(raw, "companies", "patent_id", "company_id")
     return rows.select("patent_id", "company_id", *carried)

@@ -30,7 +30,7 @@ def inventors_per_drop(records: DataFrame) -> DataFrame:
     """
     source = F.col("source")
     people = records.where(source == "inventors").withColumns(
-        {"name": cleaning.inventor_name(records, F.col("has_name")), "location_id": normalize_key("location_id")}
+        {"name": cleaning.inventor_name(F.col("has_name")), "location_id": normalize_key("location_id")}
     )
     places = _first_per_drop(records.where(source == "locations"), "location_id", "country")
     drops = people.groupBy("drop_id").agg((F.count("country") > 0).alias("states_country"))

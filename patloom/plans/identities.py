@@ -24,9 +24,10 @@ def _shared_names(entities: DataFrame, id_column: str, unknown: str, key: Column
 
     The unique names are taken away by id, so a very common name is never the key of a join.
     """
-    keyed = entities.where(F.col("name") != unknown).select(id_column, key.alias("name_key")).where("name_key != ''")
-    unique = keyed.groupBy("name_key").agg(F.min(id_column).alias(id_column), F.count("*").alias("ids")).where("ids = 1")
-    return materialize(keyed.join(unique.select(id_column), id_column, "left_anti"), "shared-names")
+    named = entities.where(F.col("name") != unknown).select(id_column, key.alias("name_key"))
+    keyed = materialize(named, "name-keys").where("name_key != ''")
+    holders = keyed.groupBy("name_key").agg(F.min(id_column).alias(id_column), F.count("*").alias("ids"))
+    return keyed.join(holders.where("ids = 1").select(id_column), id_column, "left_anti")
 
 
 def company_name_variants(model: ExtractModel) -> DataFrame:
@@ -34,7 +35,7 @@ def company_name_variants(model: ExtractModel) -> DataFrame:
 
     Each gets its group's ``canonical_id``, the id with the most patents, and the group's distinct patents.
     """
-    variants = _shared_names(model.companies, "company_id", UNKNOWN_COMPANY, company_key("name"))
+    variants = materialize(_shared_names(model.companies, "company_id", UNKNOWN_COMPANY, company_key("name")))
     holdings = model.hot_companies.lookup(model.company_pairs, variants)
     fewer_patents = -F.coalesce("patent_count", F.lit(0))
     canonical = (

@@ -171,19 +171,19 @@ class ExtractModel(PatentModel):
 
     @cached_property
     def large_teams(self) -> HotKeys:
-        return large_groups(self._inventor_rows, "patent_id")
+        return large_groups(self.raw("inventors"), "patent_id", cleaning.inventor_pair_rows)
 
     @cached_property
     def large_consortia(self) -> HotKeys:
-        return large_groups(self._company_rows, "patent_id")
+        return large_groups(self.raw("companies"), "patent_id", cleaning.company_pair_rows)
 
     @cached_property
     def hot_inventors(self) -> HotKeys:
-        return HotKeys(self._inventor_rows, "inventor_id")
+        return HotKeys(self.raw("inventors"), "inventor_id", cleaning.inventor_rows)
 
     @cached_property
     def hot_companies(self) -> HotKeys:
-        return HotKeys(self._company_rows, "company_id")
+        return HotKeys(self.raw("companies"), "company_id", cleaning.company_rows)
 
     @cached_property
     def inventor_pairs(self) -> DataFrame:

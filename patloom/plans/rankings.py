@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patloom.functions.formatting import rounded_ratio
 from patloom.operators.ranking import top_k, with_position
 from patloom.plans.model import PatentModel
+from patloom.storage.scratch import materialize
 
 TOP_N = 10
 DETAIL_ROWS = 100
@@ -74,7 +75,7 @@ def patents_by_year(model: PatentModel) -> DataFrame:
 
 def repeat_inventors(model: PatentModel, top_n: int = TOP_N, min_patents: int = 2) -> DataFrame:
     """The leaders among inventors with at least ``min_patents``, and how many such inventors there are."""
-    qualifying = inventor_counts(model).where(F.col("patent_count") >= min_patents)
+    qualifying = materialize(inventor_counts(model).where(F.col("patent_count") >= min_patents), "repeat-inventors")
     return (
         _leaders(qualifying, "inventor_id", "inventor_name", top_n)
         .withColumnRenamed("patent_count", "patents")
@@ -103,17 +104,19 @@ def country_share(model: PatentModel, top_n: int = TOP_N) -> DataFrame:
 def patent_details(model: PatentModel, limit: int = DETAIL_ROWS) -> DataFrame:
     """The newest patent-inventor-company links with title and names.
 
-    The links are chosen on ids and years alone; only the chosen ones are broadcast to pick up their text.
+    The links are chosen on ids and years alone. Their ids, at most ``limit``, are then broadcast into the scans of
+    the other tables, so that no other title or name is cleaned or shuffled.
     """
     dated = model.without_orphans(model.bridge_with(model.bibliography.select("patent_id", "year")))
-    details = top_k(dated, [F.desc_nulls_last("year"), "patent_id", "inventor_id", "company_id"], limit)
+    order = [F.desc_nulls_last("year"), "patent_id", "inventor_id", "company_id"]
+    details = chosen = materialize(top_k(dated, order, limit), "newest-links")
     labels = {
         "patent_id": model.bibliography.select("patent_id", "title"),
         "inventor_id": model.inventor_names.withColumnRenamed("name", "inventor_name"),
         "company_id": model.companies.withColumnRenamed("name", "company_name"),
     }
     for key, table in labels.items():
-        details = table.join(F.broadcast(details), key)
+        details = details.join(F.broadcast(table.join(F.broadcast(chosen.select(key)), key, "left_semi")), key)
     columns = ["position", "patent_id", "title", "year", "inventor_name", "company_name"]
     return details.select(*columns).orderBy("position").limit(limit)
 

@@ -6,7 +6,6 @@ from patloom.functions import parsing, text
 from patloom.operators.conform import ensure_columns, require_keys, stack_labelled
 from patloom.operators.dedupe import keep_first, keep_last
 from patloom.operators.ranking import first_rows
-from patloom.operators.skew import HotKeys
 from patloom.plans import cleaning
 from patloom.schemas import LONG, ROW_ID, TEXT, UNKNOWN_TITLE, schema_of
 from patloom.sources.naming import HEADER_ALIASES, OWNER_FIRST_NAME, OWNER_LAST_NAME
@@ -61,9 +60,9 @@ def changes_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFram
 
 def located_inventor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inventor row with the country of its own location."""
-    rows = cleaning.inventor_rows(read_raw(spark, data_dir, "raw_inventors")).drop("patent_id")
+    raw = read_raw(spark, data_dir, "raw_inventors")
     locations = cleaning.clean_locations(read_raw(spark, data_dir, "raw_locations"))
-    return cleaning.country_from_location(rows, locations, HotKeys(rows, "location_id")).drop("location_id")
+    return cleaning.country_from_location(cleaning.inventor_rows(raw), raw, locations).drop("patent_id", "location_id")
 
 
 def traced_ids(spark: SparkSession, data_dir: str) -> DataFrame:

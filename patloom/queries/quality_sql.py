@@ -60,12 +60,14 @@ CONFLICTING_KEYS = " UNION ALL ".join(
 
 
 def _cells(table: str) -> str:
-    text = "COLUMNS(lambda c: c NOT IN ('row_id', 'loaded_at'))"
-    return f"(SELECT {text} FROM {table}) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))"
+    """One row per text cell, and one without a ``row_id`` per column, so that an empty table keeps its columns."""
+    return f"""
+        (SELECT COLUMNS(lambda c: c <> 'loaded_at') FROM {table} UNION ALL BY NAME SELECT NULL AS row_id)
+        UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (row_id))))"""
 
 
 COLUMN_PROFILES = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, column_name, count(*) - count(v) AS null_count,
+    f"""SELECT '{table}' AS table_name, column_name, count(row_id) - count(v) AS null_count,
             count(*) FILTER (s = '') AS blank_count, count(*) FILTER (s <> '' AND s <> v) AS padded_count,
             count(DISTINCT nullif(s, '')) AS distinct_count, CAST(max(length(v)) AS INT) AS max_length,
             count(v) = 0 AS all_null

@@ -26,6 +26,9 @@ ROWS_PER_SLICE = Setting("spark.patloom.rowsPerSlice", 100_000)
 # The same for each side of a many-to-many join; one tile yields about the square of this many rows.
 ROWS_PER_TILE = Setting("spark.patloom.rowsPerTile", 2_000)
 
+# A lookup table is hashed in memory only up to this size per shuffle partition, as stored on disk.
+HASHED_PARTITION_BYTES = Setting("spark.patloom.hashedPartitionBytes", 8 * 1024 * 1024)
+
 # Up to this many leading rows are picked by one task. Longer cuts are found through range partitioning.
 SINGLE_TASK_ROWS = Setting("spark.patloom.singleTaskRows", 10_000)
 

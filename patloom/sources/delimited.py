@@ -17,8 +17,8 @@ from patloom.storage import files
 
 log = logging.getLogger(__name__)
 
-# Quotes inside a quoted field are doubled; backslashes mean nothing.
-CSV_DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Quotes inside a quoted field are doubled. No other character escapes anything, neither a backslash nor a NUL.
+CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 
 def file_order() -> Column:
@@ -56,19 +56,24 @@ def _has_huge_file(spark: SparkSession, path: str, scan: DataFrame) -> bool:
     return not spark.read.format("binaryFile").load(path).select("length").where(F.col("length") > limit).isEmpty()
 
 
+def _verify_headers(headers: DataFrame, expected: list[str]) -> None:
+    same = F.lower(F.concat_ws(TAB, "fields.*")) == TAB.join(expected).lower()
+    if other := headers.select("file", same.alias("same")).where("NOT same").first():
+        raise ValueError(f"The header of {other.file} differs from that of the other parts: {expected}")
+
+
 def _scan(spark: SparkSession, path: str, options: dict[str, str], by_file: DataFrame) -> DataFrame:
     """The columns of ``by_file`` and then the file order, read in parallel even where one file is huge."""
     if not _has_huge_file(spark, path, by_file):
         return by_file.select("*", file_order())
     if not multiline.has_multiline_records(spark, path, options["sep"]):
         return spark.read.options(**options).csv(path, by_file.schema, header=True).select("*", file_order())
+    fields = F.from_csv("record", by_file.schema.toDDL(), options).alias("fields")
     records = multiline.read_records(spark, path, options["sep"])
-    headers = records.groupBy("file").agg(F.min("record_no").alias("record_no"))
-    return (
-        records.join(headers, ["file", "record_no"], "left_anti")
-        .select(F.from_csv("record", by_file.schema.toDDL(), options).alias("fields"), "file", "record_no")
-        .select("fields.*", F.struct("file", "record_no"))
-    )
+    if options["enforceSchema"] == "false":
+        _verify_headers(records.where("record_no = 1").select("file", fields), by_file.columns)
+    parsed = records.where("record_no > 1").select(fields, "file", "record_no")
+    return parsed.select("fields.*", F.struct("file", "record_no"))
 
 
 def read_delimited(
@@ -91,7 +96,7 @@ def read_delimited(
     # Spark renames repeated headers, so the true ones are read as a record. Where none was renamed, Spark can also
     # verify that every part of a folder has the same header.
     headers = [name or "" for name in spark.read.options(**options).csv(path, inferred, multiLine=True).first()]
-    options["enforceSchema"] = str("" in headers or len({name.lower() for name in headers}) < len(headers))
+    options["enforceSchema"] = "false" if headers == inferred.names else "true"
     by_file = spark.read.options(**options).csv(path, inferred, header=True, multiLine=True)
 
     places = [f"_{place}" for place in range(len(headers))]

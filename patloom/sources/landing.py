@@ -111,7 +111,9 @@ def resolve_headers(landed: DataFrame) -> DataFrame:
     """For each chosen file and canonical column of its source, the number and text of the header that supplies it."""
     sources = list(FILE_STEMS)
     located = _with_column_numbers(_with_headers(chosen_files(landed, sources)), sources)
-    targets = located.select("file_id", "source", "headers", F.explode("column_numbers").alias("target", "column_no"))
+    # The map is never empty. A plain explode would add a filter for that, which parses the header once per alias.
+    each_target = F.explode_outer("column_numbers").alias("target", "column_no")
+    targets = located.select("file_id", "source", "headers", each_target)
     header = F.try_element_at("headers", F.col("column_no"))
     return targets.select("file_id", "target", "source", "column_no", header.alias("header"))
 

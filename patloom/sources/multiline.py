@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patloom.functions.delimited import ends_inside_quotes
+from patloom.storage.scratch import materialize
 
 _BLOCK = ("file", "block")
 
@@ -48,13 +49,17 @@ def _starts_inside(entered_inside: Column) -> Column:
     return F.coalesce("anchor", entered_inside) != F.col("odd")
 
 
+def _starts_record(entered_inside: Column) -> Column:
+    return ~_starts_inside(entered_inside) & ~F.col("text").isin("", "\r")
+
+
 def _settle_blocks(lines: DataFrame) -> DataFrame:
     """For each block, whether it is ``entered_inside`` quotes and how many records start before it."""
     outcomes = []
-    for case, entered_inside in (("outside", False), ("inside", True)):
-        inside = _starts_inside(F.lit(entered_inside))
-        ends_inside = F.when(inside, F.col("from_inside")).otherwise(F.col("from_outside"))
-        outcomes += [F.max_by(ends_inside, "line").alias(f"from_{case}"), F.count_if(~inside).alias(f"starts_{case}")]
+    for case, entered in (("outside", F.lit(False)), ("inside", F.lit(True))):
+        ends_inside = F.when(_starts_inside(entered), F.col("from_inside")).otherwise(F.col("from_outside"))
+        outcomes.append(F.max_by(ends_inside, "line").alias(f"from_{case}"))
+        outcomes.append(F.count_if(_starts_record(entered)).alias(f"starts_{case}"))
     in_file = Window.partitionBy("file").orderBy("block")
     blocks = _track_quotes(lines.groupBy(*_BLOCK).agg(*outcomes), in_file)
     entered = _starts_inside(F.lit(False))
@@ -63,19 +68,20 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
-    """``file, record_no, record`` for every record, headers included. ``record_no`` rises in file order."""
+    """``file, record_no, record`` for every record, counting from 1 with the header. Empty lines are not records."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("line")
     lines = _track_quotes(_lines(spark, path, delimiter), in_block)
-    continued = _starts_inside(F.col("entered_inside"))
-    numbered = lines.join(_settle_blocks(lines), list(_BLOCK)).withColumns(
-        {
-            "record_no": F.col("before") + F.count_if(~continued).over(in_block),
-            "partial": continued | F.col("from_outside"),
-        }
+    entered, text = F.col("entered_inside"), F.col("text")
+    numbered = lines.join(_settle_blocks(lines), list(_BLOCK)).select(
+        *_BLOCK,
+        "line",
+        text,
+        (F.col("before") + F.count_if(_starts_record(entered)).over(in_block)).alias("record_no"),
+        (_starts_inside(entered) | F.col("from_outside")).alias("partial"),
     )
-    whole = numbered.where(~F.col("partial")).select("file", "record_no", "text")
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text"))).getField("text")
+    numbered = materialize(numbered, "lines")
+    whole = numbered.where(~F.col("partial") & ~text.isin("", "\r")).select("file", "record_no", text)
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", text))).getField("text")
     rejoined = numbered.where("partial").groupBy("file", "record_no").agg(F.array_join(parts, "\n").alias("text"))
-    text = F.col("text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return whole.unionByName(rejoined).select("file", "record_no", record.alias("record")).where(F.col("record") != "")
+    return whole.unionByName(rejoined).select("file", "record_no", record.alias("record"))

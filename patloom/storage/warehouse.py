@@ -14,7 +14,9 @@ Keys are not enforced and no row is rejected; the audits report violations.
 import hashlib
 import json
 import logging
+import uuid
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -50,6 +52,15 @@ def _arrange(name: str, rows: DataFrame, buckets: int) -> DataFrame:
     return rows
 
 
+@dataclass(frozen=True)
+class _Load:
+    """What the manifest records: which load filled the folder, how, and whether it finished."""
+
+    id: str
+    buckets: int
+    complete: bool = False
+
+
 class Warehouse:
     """The warehouse at ``location``. Its catalog database is named after the location unless a name is given."""
 
@@ -63,53 +74,57 @@ class Warehouse:
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def _declare(self, name: str, buckets: int) -> None:
-        """Drop and recreate a table's catalog entry. The files are not touched."""
-        names = {"database": self.database, "table": self._qualified(name)}
+    def _declare(self, name: str, load: _Load) -> None:
+        """Drop and recreate a table's catalog entry, with the load's id as its comment. The files are not touched."""
+        names = {"database": self.database, "table": self._qualified(name), "load": load.id}
         places = {"root": self.location, "folder": files.join(self.location, name)}
-        layout = _LAYOUTS.get(name, "").format(buckets=int(buckets))
+        columns, layout = CLEAN_SCHEMAS[name].toDDL(), _LAYOUTS.get(name, "").format(buckets=int(load.buckets))
         for statement in (
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :root",
             "DROP TABLE IF EXISTS IDENTIFIER(:table)",
-            f"CREATE TABLE IDENTIFIER(:table) ({CLEAN_SCHEMAS[name].toDDL()}) USING parquet {layout} LOCATION :folder",
+            f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {layout} LOCATION :folder COMMENT :load",
         ):
             self.spark.sql(statement, args=names | places)
 
-    def _replace(self, name: str, rows: DataFrame, buckets: int) -> int:
-        self._declare(name, buckets)
+    def _replace(self, name: str, rows: DataFrame, load: _Load) -> int:
+        self._declare(name, load)
         loaded = Observation()
         declared = ensure_columns(rows, self.spark.table(self._qualified(name)).schema)
-        counted = _arrange(name, declared, buckets).observe(loaded, F.count("*").alias("rows"))
+        counted = _arrange(name, declared, load.buckets).observe(loaded, F.count("*").alias("rows"))
         counted.write.insertInto(self._qualified(name), overwrite=True)
-        log.info("Loaded %s rows into %s", f"{loaded.get['rows']:,}", name)
-        return loaded.get["rows"]
+        size = loaded.get["rows"]
+        log.info("Loaded %s rows into %s", f"{size:,}", name)
+        return size
 
     def load(self, tables: Mapping[str, DataFrame], buckets: int | None = None) -> dict[str, int]:
         """Recreate the four tables with the given rows and return their sizes.
 
         The warehouse is marked incomplete until all four are in, so a stopped load is never mistaken for data.
         """
-        buckets = buckets or shuffle_partitions(self.spark)
-        loads = {name: partial(self._replace, name, tables[name], buckets) for name in WAREHOUSE_TABLES}
-        files.write_text(self.spark, self._manifest, json.dumps({"complete": False}))
-        sizes = run_together(self.spark, loads)
-        files.write_text(self.spark, self._manifest, json.dumps({"complete": True, "buckets": buckets, "rows": sizes}))
+        load = _Load(uuid.uuid4().hex, buckets or shuffle_partitions(self.spark))
+        steps = {name: partial(self._replace, name, tables[name], load) for name in WAREHOUSE_TABLES}
+        files.write_text(self.spark, self._manifest, json.dumps(asdict(load)))
+        sizes = run_together(self.spark, steps)
+        files.write_text(self.spark, self._manifest, json.dumps(asdict(replace(load, complete=True))))
         return sizes
 
     def create(self) -> None:
         """Recreate the four tables, empty."""
         self.load({name: empty_table(self.spark, CLEAN_SCHEMAS[name]) for name in WAREHOUSE_TABLES})
 
+    def _open(self, name: str, load: _Load) -> DataFrame:
+        catalog, table = self.spark.catalog, self._qualified(name)
+        if not catalog.tableExists(table) or catalog.getTable(table).description != load.id:
+            self._declare(name, load)
+            if name == "patents":
+                catalog.recoverPartitions(table)
+        catalog.refreshTable(table)
+        return self.spark.table(table).select(*CLEAN_SCHEMAS[name].names)
+
     def tables(self) -> dict[str, DataFrame]:
-        """The four tables. A session whose catalog does not know them yet registers them first."""
-        manifest = json.loads(files.read_text(self.spark, self._manifest)) if files.exists(self.spark, self._manifest) else {}
-        if not manifest.get("complete"):
-            raise FileNotFoundError(f"There is no completely loaded warehouse at {self.location}")
-        for name in WAREHOUSE_TABLES:
-            if not self.spark.catalog.tableExists(self._qualified(name)):
-                self._declare(name, manifest["buckets"])
-                if name == "patents":
-                    self.spark.catalog.recoverPartitions(self._qualified(name))
-        return {
-            name: self.spark.table(self._qualified(name)).select(*CLEAN_SCHEMAS[name].names) for name in WAREHOUSE_TABLES
-        }
+        """The four tables of the latest load. A catalog that knows none of them, or older ones, is updated first."""
+        if files.exists(self.spark, self._manifest):
+            load = _Load(**json.loads(files.read_text(self.spark, self._manifest)))
+            if load.complete:
+                return {name: self._open(name, load) for name in WAREHOUSE_TABLES}
+        raise FileNotFoundError(f"There is no completely loaded warehouse at {self.location}")

@@ -28,7 +28,7 @@ class YearCounts(StreamJob):
         self._counts = self._table("year_counts", schema_of(year=INT, patent_count=LONG), "year")
 
     def prepare(self, raw_patents: DataFrame) -> DataFrame:
-        return cleaning.patent_rows(raw_patents).select("patent_id", ROW_ID, "year")
+        return cleaning.patent_rows(raw_patents, ROW_ID).select("patent_id", ROW_ID, "year")
 
     def store(self, batch: DataFrame, version: int) -> None:
         changed = self._years.merge(version, keep_first(batch, "patent_id"), [ROW_ID], lowest=True, remember=["year"])
