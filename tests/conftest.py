@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from patloom import settings as knobs
@@ -9,6 +10,12 @@ from patloom.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import settings, write_raw_tables
 
+# Each example is a whole batch of values and costs a Spark job.
+hypothesis.settings.register_profile(
+    "spark", max_examples=12, deadline=None, database=None, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("spark")
+
 # Makes a few hundred rows take the paths that are meant for billions: no broadcasts, and tiny slices and tiles.
 # The time zone is one with daylight saving, on which no result may depend.
 AS_IF_LARGE = {
