@@ -20,7 +20,6 @@ from patloom.plans.model import ExtractModel, StoredModel
 from patloom.plans.rankings import TOP_N
 from patloom.session import build_session
 from patloom.sources.tables import read_raw, stream_raw
-from patloom.storage.parquet import write_table
 from patloom.storage.warehouse import Warehouse
 from patloom.streaming.feed import DailyChanges
 from patloom.streaming.ownership import CompanyTotals, Relationships
@@ -61,7 +60,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        write_table(result, output)
+        result.write.parquet(output)
     else:
         result.show(_SHOWN_ROWS, truncate=60)
 
@@ -188,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("sql", _sql, "warehouse")
     command.add_argument("query", help=f"SQL text, or one of: {', '.join(analyses.STORED_ANALYSES)}")
     command.add_argument("--param", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
-    command.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+    command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
     add("ingest", _ingest, "data", "output")
     command = add("apply-changes", _apply_changes, "data", "store")
     command.add_argument("--start-over", action="store_true", help="first fill the store from the patent extract")
@@ -198,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     command = add("query", _query, "data")
     command.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
-    command.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+    command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
     return parser
 
 

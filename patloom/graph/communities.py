@@ -2,7 +2,10 @@
 
 Inventors start out with their largest team. In a sweep, nodes move to the neighbouring community that raises
 modularity most. After a few sweeps each community becomes one node, and these are swept in turn. A label only ever
-spreads along a link, so no community spans two components.
+spreads within a team, so no community spans two components.
+
+Links are not listed. A node's tie to a community is found from the *seats* that each holds in their common teams, so
+a team costs its size times the number of communities in it, and links count once for each patent behind them.
 """
 
 from collections.abc import Sequence
@@ -11,74 +14,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patloom.graph.network import Network, name_groups
-from patloom.operators.skew import HotKeys, lookup
+from patloom.operators.skew import HotKeys, large_groups, lookup
 from patloom.storage.scratch import LoopState, materialize
 
 # One node in this many sits out each sweep. If all moved at once, neighbours would keep swapping places.
 _RESTING_ONE_IN = 4
 
 
-def _turn_around(links: DataFrame, *carried: str) -> DataFrame:
-    return links.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), *carried)
-
-
-def _sweep(nodes: DataFrame, links: DataFrame, hubs: HotKeys, total_degree: int, number: int) -> DataFrame:
-    """Move ``node, degree, draw, community`` rows once. ``links`` carry a ``weight`` and the neighbour's ``degree``."""
-    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = lookup(nodes, volumes, "community")
-    offers = hubs.lookup(links, placed.select("node", "community", "volume")).select(
-        F.col("neighbour").alias("node"), "degree", "community", "volume", "weight"
+def _sweep(seating: DataFrame, large_teams: HotKeys, total_degree: float, number: int) -> DataFrame:
+    """Each node's ``degree, draw, community`` after one move, from its rows in a table of ``team, seats``."""
+    seats, degree, candidate = F.col("seats"), F.col("degree"), F.col("candidate")
+    present = candidate == F.col("community")
+    blocs = seating.groupBy("team", F.col("community").alias("candidate")).agg(F.sum(seats).alias("bloc"))
+    ties = (
+        large_teams.lookup(seating, blocs)
+        .groupBy("node", "degree", "draw", "community", "candidate")
+        .agg(F.sum(seats * (F.col("bloc") - F.when(present, seats).otherwise(0))).alias("tie"))
     )
-    options = (
-        offers.unionByName(placed.withColumn("weight", F.lit(0)), allowMissingColumns=True)
-        .groupBy("node", "degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.max("draw").alias("draw"))
-    )
-    # Only the row of a node's present community has its draw.
-    present, degree = F.col("draw").isNotNull(), F.col("degree")
-    others = F.col("volume") - F.when(present, degree).otherwise(0)
-    gain = F.col("weight") - degree * (others / total_degree)
-    rests = F.pmod(F.xxhash64(F.max("draw"), F.lit(number)), _RESTING_ONE_IN) == 0
-    best = F.max_by("community", F.struct(gain, present, "community"))
-    choice = F.when(rests, F.max(F.when(present, F.col("community")))).otherwise(best)
-    return options.groupBy("node", "degree").agg(F.max("draw").alias("draw"), choice.alias("community"))
+    by_community = seating.withColumnRenamed("community", "candidate")
+    volumes = by_community.groupBy(candidate).agg(F.sum(seats * F.col("partners")).alias("volume"))
+    options = HotKeys(by_community, "candidate").lookup(ties, volumes)
+
+    gain = F.col("tie") - degree * (F.col("volume") - F.when(present, degree).otherwise(0)) / total_degree
+    rests = F.pmod(F.xxhash64("draw", F.lit(number)), _RESTING_ONE_IN) == 0
+    best = F.max_by(candidate, F.struct(gain, present, candidate))
+    return options.where(present | ~rests).groupBy("node", "degree", "draw").agg(best.alias("community"))
 
 
-def _coarsen(nodes: DataFrame, links: DataFrame, hubs: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """The nodes and links of the network in which each community is a node and its own community."""
-    merged = nodes.groupBy("community").agg(F.sum("degree").alias("degree"), F.min("draw").alias("draw"))
-    for _ in range(2):
-        labelled = hubs.lookup(links.drop("degree"), nodes.select("node", "community"))
-        links = _turn_around(labelled.withColumn("node", F.col("community")), "weight")
-    between = links.where("node != neighbour").groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-    return merged.withColumn("node", F.col("community")), materialize(between, "community-links")
+def _coarsen(seating: DataFrame) -> DataFrame:
+    """The memberships of the network in which each community is one node."""
+    merged = seating.groupBy("team", "partners", F.col("community").alias("node"))
+    return materialize(merged.agg(F.sum("seats").alias("seats")), "memberships")
 
 
 def communities(network: Network, sweeps_per_level: Sequence[int] = (2, 3)) -> DataFrame:
     """The community of every inventor who has a link. Choices depend only on the ids, so the result is repeatable."""
-    links = network.links.withColumn("weight", F.lit(1))
-    total_degree = max(links.count(), 1)
-    largest_team = network.members.groupBy("node").agg(F.max(F.struct("size", "team"))["team"].alias("community"))
-    nodes = materialize(
-        links.groupBy("node")
-        .agg(F.count("*").alias("degree"))
+    members = network.members.select("team", "node", (F.col("size") - 1.0).alias("partners"), F.lit(1.0).alias("seats"))
+    total_degree = members.agg(F.sum("partners")).first()[0] or 1.0
+    largest_team = F.max_by("team", F.struct("partners", "team"))
+    nodes = (
+        members.groupBy("node")
+        .agg(F.sum("partners").alias("degree"), largest_team.alias("community"))
         .join(network.nodes.select("node", F.xxhash64("inventor_id").alias("draw")), "node")
-        .join(largest_team, "node"),
-        "teams",
     )
 
+    seating = LoopState("seating")
     levels: list[DataFrame] = []
     for sweeps in sweeps_per_level:
-        hubs, state = HotKeys(links, "node"), LoopState("communities")
-        with_degree = _turn_around(hubs.lookup(links, nodes.select("node", "degree")), "weight", "degree")
-        links = materialize(with_degree, "links")
+        hubs, large_teams = HotKeys(members, "node"), large_groups(members, "team")
         for number in range(sweeps):
-            nodes = state.advance(_sweep(nodes, links, hubs, total_degree, number))
+            nodes = _sweep(seating.advance(hubs.lookup(members, nodes)), large_teams, total_degree, number)
+        nodes = materialize(nodes, "communities")
         levels.append(nodes.select("node", F.col("community").alias("group")))
         if len(levels) < len(sweeps_per_level):
-            nodes, links = _coarsen(nodes, links, hubs)
+            members = _coarsen(hubs.lookup(members, nodes))
+            merged = nodes.groupBy("community").agg(F.sum("degree").alias("degree"), F.min("draw").alias("draw"))
+            nodes = merged.withColumn("node", F.col("community"))
 
     grouping = levels.pop()
     for finer in reversed(levels):
-        grouping = lookup(finer, grouping.toDF("group", "coarser"), "group").select("node", F.col("coarser").alias("group"))
+        grouping = lookup(finer, grouping.toDF("group", "coarser"), "group").drop("group").toDF("node", "group")
     return name_groups(network.with_ids(grouping), "community")

@@ -32,7 +32,7 @@ def _contract(links: DataFrame, hubs: HotKeys, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for the linked nodes of a ``node, neighbour`` table. A component is named by one of its nodes."""
+    """``node, component`` for the linked nodes of a ``node, neighbour`` table. One of its nodes names a component."""
     state = LoopState("contraction")
     links = state.advance(both_ways(edges.where("node != neighbour")).distinct())
     steps: list[DataFrame] = []

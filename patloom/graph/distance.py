@@ -20,7 +20,8 @@ def collaboration_distance(network: Network, source_id: str | None = None) -> Da
     """
     spark, members = network.nodes.sparkSession, network.members
     candidates = network.nodes if source_id is None else network.nodes.where(F.col("inventor_id") == source_id)
-    reached = candidates.orderBy(F.desc("patents"), "node").limit(1).select("node", F.lit(None).cast("long").alias("via"))
+    source = candidates.orderBy(F.desc("patents"), "node").limit(1)
+    reached = source.select("node", F.lit(None).cast("long").alias("via"))
     folder = new_folder(spark, "layers")
     nearer = reached.select("node").limit(0)
     for distance in count():

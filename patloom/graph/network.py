@@ -1,7 +1,7 @@
 """The collaboration network, held as who is on which team rather than as links between inventors.
 
-A patent with k inventors stands for k * (k - 1) / 2 links but only k memberships. Components, distances and PageRank
-run on the memberships and never list the links.
+A patent with k inventors stands for k * (k - 1) / 2 links but only k memberships. Components, distances, PageRank
+and communities run on the memberships. Only the edge table and the triangles, which are about links, list them.
 """
 
 from functools import cached_property

@@ -37,4 +37,5 @@ def triangles(network: Network) -> DataFrame:
 
     degree = F.col("degree")
     clustering = F.when(degree > 1, 2.0 * F.col("triangles") / (degree * (degree - 1.0))).otherwise(0.0)
-    return network.with_ids(degrees.join(counts, "node", "left").fillna(0, ["triangles"]).withColumn("clustering", clustering))
+    per_node = degrees.join(counts, "node", "left").fillna(0, ["triangles"])
+    return network.with_ids(per_node.withColumn("clustering", clustering))

@@ -40,7 +40,7 @@ class PatentStore:
         self._patents.replace(self._patents.next_version(), rows)
 
     def apply(self, feed: DataFrame, abstracts: DataFrame) -> None:
-        """Merge each patent's latest valid change, with its text from the clean ``abstracts``; quarantine the invalid."""
+        """Merge each patent's latest valid change, with its text from ``abstracts``, and quarantine invalid changes."""
         precedence = ["changed_at", "last_change_id"]
         valid = changes.valid_changes(feed).withColumnRenamed("change_id", "last_change_id")
         latest = ensure_columns(keep_last(valid, "patent_id", F.struct(*precedence)), _STORED_PATENTS)

@@ -1,4 +1,4 @@
-"""Publish derived tables. Each job replaces the table at ``path`` and returns what it reads back from there."""
+"""Publish derived tables. Each job replaces its own table in ``output_dir`` and returns what it reads back from it."""
 
 from collections.abc import Sequence
 
@@ -9,41 +9,42 @@ from patloom.operators.dedupe import union_batches
 from patloom.plans import changes, countries, rankings, sketches
 from patloom.plans.documents import patent_documents
 from patloom.plans.model import ExtractModel, PatentModel
+from patloom.storage import files
 from patloom.storage.parquet import write_table
 
 
-def publish_star_table(model: PatentModel, path: str) -> DataFrame:
+def publish_star_table(model: PatentModel, output_dir: str) -> DataFrame:
     """The wide table for analysts, with one partition per year."""
-    return write_table(rankings.star_table(model), path, partition_by="year")
+    return write_table(rankings.star_table(model), files.join(output_dir, "patent_star"), partition_by="year")
 
 
-def publish_count_cube(model: PatentModel, path: str) -> DataFrame:
+def publish_count_cube(model: PatentModel, output_dir: str) -> DataFrame:
     """The exact patent counts behind the dashboard's filters."""
-    return write_table(countries.patent_count_cube(model), path)
+    return write_table(countries.patent_count_cube(model), files.join(output_dir, "patent_counts"))
 
 
-def publish_distinct_summaries(model: PatentModel, path: str) -> DataFrame:
+def publish_distinct_summaries(model: PatentModel, output_dir: str) -> DataFrame:
     """The per-year, per-country summaries from which ``sketches.roll_up`` estimates any total."""
-    return write_table(sketches.distinct_summaries(model), path)
+    return write_table(sketches.distinct_summaries(model), files.join(output_dir, "distinct_summaries"))
 
 
-def publish_merged_patents(batches: Sequence[DataFrame], path: str) -> DataFrame:
+def publish_merged_patents(batches: Sequence[DataFrame], output_dir: str) -> DataFrame:
     """One patents table from several clean ones; the earliest that has a patent supplies its whole row."""
-    return write_table(union_batches(batches, "patent_id"), path)
+    return write_table(union_batches(batches, "patent_id"), files.join(output_dir, "merged_patents"))
 
 
-def publish_history(patents: DataFrame, feed: DataFrame, path: str) -> DataFrame:
+def publish_history(patents: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
     """Every version of each patent, for as-of reporting."""
-    return write_table(changes.patent_history(patents, feed), path)
+    return write_table(changes.patent_history(patents, feed), files.join(output_dir, "patent_history"))
 
 
-def publish_coinventor_edges(model: ExtractModel, path: str) -> DataFrame:
+def publish_coinventor_edges(model: ExtractModel, output_dir: str) -> DataFrame:
     """The weighted links of the collaboration network."""
-    return write_table(coinventor_edges(model), path)
+    return write_table(coinventor_edges(model), files.join(output_dir, "coinventor_edges"))
 
 
-def export_documents(model: ExtractModel, path: str) -> DataFrame:
+def export_documents(model: ExtractModel, output_dir: str) -> DataFrame:
     """One line of JSON per patent, with its inventors and owners nested in it."""
-    documents = patent_documents(model)
-    documents.write.json(str(path), mode="overwrite", ignoreNullFields=False)
-    return documents.sparkSession.read.json(str(path), documents.schema, mode="FAILFAST")
+    documents, path = patent_documents(model), files.join(output_dir, "patent_documents")
+    documents.write.json(path, mode="overwrite", ignoreNullFields=False)
+    return documents.sparkSession.read.json(path, documents.schema, mode="FAILFAST")

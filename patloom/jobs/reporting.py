@@ -7,9 +7,9 @@ import csv
 import io
 import json
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patloom.operators.conform import stack_labelled
 from patloom.operators.ranking import check_limit, with_position
@@ -17,6 +17,7 @@ from patloom.plans import reports
 from patloom.plans.model import PatentModel, StoredModel
 from patloom.plans.rankings import TOP_N
 from patloom.schemas import ROW_ID
+from patloom.session import run_together
 from patloom.sources.delimited import CSV_DIALECT, file_order
 from patloom.storage import files
 from patloom.storage.scratch import materialize
@@ -83,9 +84,12 @@ def write_text_report(entries: DataFrame, reports_dir: str, top_n: int = TOP_N)
 def publish_reports(model: PatentModel, reports_dir: str, top_n: int = TOP_N) -> str:
     """Run the analyses once, replace all report files and return the text report."""
     entries = materialize(reports.report_entries(model, top_n), "report")
-    write_csv_reports(entries, reports_dir)
-    write_json_report(entries, reports_dir, top_n)
-    return write_text_report(entries, reports_dir, top_n)
+    writers = {
+        "csv": partial(write_csv_reports, entries, reports_dir),
+        "json": partial(write_json_report, entries, reports_dir, top_n),
+        "text": partial(write_text_report, entries, reports_dir, top_n),
+    }
+    return run_together(entries.sparkSession, writers)["text"]
 
 
 def run_analysis(spark: SparkSession, warehouse_dir: str, reports_dir: str, top_n: int = TOP_N) -> None:

@@ -3,15 +3,14 @@
 1. Mentions are gathered into *profiles*. A delivered id is normally one profile. An id seen at more places than one
    person lives in is over-merged, and falls apart into one profile per place and owner.
 2. Profiles with the same name that share *evidence* are linked. For ordinary ids a common place, owner or colleague
-   is enough. An over-merged id has a name that many people share, so its profiles need two of the three.
+   is enough. An over-merged id has a name that many people share, so its profiles need both the same owner and
+   the same colleague.
 3. Each connected group of profiles is one person.
 
 Profiles are linked to the first holder of the same name and evidence, never compared in pairs, so the work stays
 linear however common a name is.
 """
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +72,7 @@ def _evidence() -> Column:
 
     place, owner = mark("place", "location_id"), mark("owner", "owner")
     colleagues = [mark("colleague", F.nullif(end, "inventor_id")) for end in ("first_member", "last_member")]
-    doubles = [F.concat(*two) for colleague in colleagues for two in combinations((place, owner, colleague), 2)]
+    doubles = [F.concat(owner, colleague) for colleague in colleagues]
     return F.when(F.col("over_merged"), F.array(*doubles)).otherwise(F.array(place, owner, *colleagues))
 
 
@@ -85,9 +84,11 @@ def resolve_people(model: ExtractModel, max_places: int = MAX_PLACES) -> DataFra
     """
     profiles = _profiles(model, max_places)
     marks = profiles.dropna(subset="name_key").select("profile", "name_key", F.explode(_evidence()).alias("mark"))
-    marks = marks.dropna().select(F.col("profile").alias("node"), F.unhex(F.md5(F.concat("name_key", "mark"))).alias("key"))
+    digest = F.unhex(F.md5(F.concat("name_key", "mark")))
+    marks = marks.dropna().select(F.col("profile").alias("node"), digest.alias("key"))
     marks = materialize(marks.distinct(), "evidence")
-    shared = marks.groupBy("key").agg(F.min("node").alias("neighbour"), F.count("*").alias("holders")).where("holders > 1")
+    holders = marks.groupBy("key").agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
+    shared = holders.where("holders > 1")
 
     groups = materialize(connected_components(lookup(marks, shared, "key")), "people")
     first_profiles = groups.groupBy("component").agg(F.min("node").alias("person_id"))

@@ -23,12 +23,13 @@ class OwnerSuggester:
 
     def __init__(self, model: ExtractModel, test_from_year: int, k: int = 3):
         self._model, self._test_from_year, self._k = model, test_from_year, k
-        patents = model.bibliography.select("patent_id", "year")
-        unowned = patents.join(model.owned_patents.withColumn("owned", F.lit(True)), "patent_id", "left")
+        owned = model.owned_patents.withColumn("owned", F.lit(True))
+        patents = model.bibliography.join(owned, "patent_id", "left")
+        wanted = F.col("owned").isNull() | (F.col("year") >= test_from_year)
         tables = materialize_all(
             {
                 "holdings": model.large_consortia.lookup(model.company_pairs, model.patent_years),
-                "scored": unowned.where(F.col("owned").isNull() | (F.col("year") >= test_from_year)).select("patent_id"),
+                "scored": patents.where(wanted).select("patent_id"),
             }
         )
         self._scored = tables["scored"]
@@ -54,7 +55,8 @@ class OwnerSuggester:
         teams = model.large_teams.lookup(model.inventor_pairs, self._scored, "left_semi")
         learned = model.hot_inventors.lookup(teams, self._affinities()).drop("inventor_id")
         largest = F.posexplode(F.lit(self._largest).cast("array<string>")).alias("place", "company_id")
-        fillers = self._scored.select("patent_id", largest).select("patent_id", "company_id", (-1.0 - F.col("place")).alias("score"))
+        below_any_affinity = -1.0 - F.col("place")
+        fillers = self._scored.select("patent_id", largest).withColumn("score", below_any_affinity).drop("place")
         candidates = learned.unionByName(fillers).groupBy("patent_id", "company_id").agg(F.max("score").alias("score"))
         best = top_k_per_group(candidates, ["patent_id"], [F.desc("score"), "company_id"], self._k)
         return best.select("patent_id", "position", "company_id")
@@ -64,7 +66,10 @@ class OwnerSuggester:
         return (
             self._held_out.join(suggestions, ["patent_id", "company_id"], "left")
             .groupBy("patent_id")
-            .agg(F.bool_or(F.col("position").isNotNull()).alias("hit"), F.bool_or(F.col("company_id").isin(self._largest)).alias("naive"))
+            .agg(
+                F.bool_or(F.col("position").isNotNull()).alias("hit"),
+                F.bool_or(F.col("company_id").isin(self._largest)).alias("naive"),
+            )
             .agg(
                 F.count("*").alias("held_out"),
                 F.avg(F.col("hit").cast("int")).alias("hit_rate"),

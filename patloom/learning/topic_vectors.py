@@ -13,6 +13,9 @@ TERMS = 1 << 18
 # Vectors are added up as multiples of 1 / _UNIT. Whole numbers give the same sum however the rows are split.
 _UNIT = 1 << 20
 
+# A slot for each term, and for each slot its weight in every topic.
+Centroids = tuple[np.ndarray, np.ndarray]
+
 # Executors receive these functions with the task, so they do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,15 +30,15 @@ def _vectors(terms: pa.ListArray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return row, term, value / np.where(lengths > 0, lengths, 1)[row]
 
 
-def _nearest(row: np.ndarray, term: np.ndarray, value: np.ndarray, centroids: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def _nearest(row: np.ndarray, term: np.ndarray, value: np.ndarray, centroids: Centroids) -> np.ndarray:
     """The topic whose direction is closest to each row's. No row may be empty."""
     slots, directions = centroids
     starts = np.flatnonzero(np.diff(row, prepend=-1))
     return np.add.reduceat(directions[slots[term]] * value[:, None].astype(np.float32), starts).argmax(axis=1)
 
 
-def to_centroids(sums: pa.Table, topics: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit directions from ``topic, term, weight``: a slot per term, and a row of topic weights per slot."""
+def to_centroids(sums: pa.Table, topics: int) -> Centroids:
+    """The topics' directions, of length 1, from their sums as ``topic, term, weight``."""
     used, slot = np.unique(sums["term"].to_numpy(), return_inverse=True)
     slots = np.full(TERMS, len(used), dtype=np.int32)
     slots[used] = np.arange(len(used))

@@ -20,6 +20,9 @@ _BLOCK_DIGITS = (2, 3, 4, 5, 6, 7)
 # Added to a clue's squared deviations, so that a few agreeing patents are not taken for certainty.
 _PRIOR_SPREAD = 25.0
 
+# The weight of a clue whose years have a variance of one.
+_FULL_WEIGHT = 1e9
+
 # Years are counted from here, which keeps the sums of their squares small.
 _EPOCH = 2000
 
@@ -38,7 +41,8 @@ def _clues(model: ExtractModel, patents: DataFrame) -> DataFrame:
         .withColumn("digits", F.explode(F.lit(list(_BLOCK_DIGITS))))
         .withColumn("block", F.struct("series", F.length("number"), "digits", F.left("number", "digits")))
     )
-    title_words = patents.where(F.col("title") != UNKNOWN_TITLE).withColumn("word", F.explode(F.array_distinct(words("title"))))
+    titled = patents.where(F.col("title") != UNKNOWN_TITLE)
+    title_words = titled.withColumn("word", F.explode(F.array_distinct(words("title"))))
     years = patents.select("patent_id", "year")
     return stack(
         [
@@ -55,19 +59,22 @@ def predict_years(model: ExtractModel) -> DataFrame:
     patents = materialize(model.bibliography.select("patent_id", "title", "year"), "patents")
     clues = materialize(_clues(model, patents), "clues")
     age = F.col("age")
-    sums = clues.groupBy("clue").agg(F.count(age).alias("n"), F.sum(age).alias("total"), F.sum(age * age).alias("squares"))
+    sums = clues.groupBy("clue").agg(
+        F.count(age).alias("n"), F.sum(age).alias("total"), F.sum(age * age).alias("squares")
+    )
 
     own = F.coalesce(age, F.lit(0))
     n, total, squares = F.col("n") - age.isNotNull().cast("int"), F.col("total") - own, F.col("squares") - own * own
     variance = (squares - total * (total / n) + _PRIOR_SPREAD) / n + 0.25
-    # Decimals add up to the same total in any order.
-    weight = (1e6 / variance**2).cast("decimal(14, 6)")
-    suggestion = (total / n).cast("decimal(14, 3)")
+    # Whole numbers add up to the same total in any order.
+    weight = F.floor(_FULL_WEIGHT / (variance * variance))
     estimates = (
         lookup(clues, sums, "clue")
         .where(n > 0)
+        .select("patent_id", weight.alias("weight"), (total / n).alias("suggestion"))
+        .withColumn("pull", F.rint(F.col("weight") * F.col("suggestion")).cast("long"))
         .groupBy("patent_id")
-        .agg((_EPOCH + F.try_divide(F.sum(weight * suggestion), F.sum(weight))).alias("estimate"))
+        .agg((_EPOCH + F.try_divide(F.sum("pull"), F.sum("weight"))).alias("estimate"))
     )
 
     year = F.col("year")
@@ -81,7 +88,8 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     """One row: the held-out mean absolute error in years, beside that of always answering the median year."""
     dated = predictions.dropna(subset="year")
     median = dated.agg(F.median("year")).scalar()
-    return dated.select((F.col("predicted_year") - F.col("year")).alias("miss"), (median - F.col("year")).alias("naive")).agg(
+    misses = dated.withColumns({"miss": F.col("predicted_year") - F.col("year"), "naive": median - F.col("year")})
+    return misses.agg(
         F.count("*").alias("held_out"),
         F.avg(F.abs("miss")).alias("mean_absolute_error"),
         F.avg(F.abs("naive")).alias("baseline_error"),

@@ -51,7 +51,8 @@ class Distribution:
         return (
             counts.groupBy(number.cast("int").alias("bin"))
             .agg(F.sum("n").alias("n"))
-            .select("bin", (start + number * width).alias("bin_start"), (start + (number + 1) * width).alias("bin_end"), "n")
+            .withColumns({"bin_start": start + number * width, "bin_end": start + (number + 1) * width})
+            .select(*_HISTOGRAM.names)
         )
 
     def _bandwidth(self) -> float:

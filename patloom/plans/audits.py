@@ -57,7 +57,8 @@ def key_violations(table: DataFrame, keys: Sequence[str], names: Sequence[str] =
 
 def audit_raw_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Key violations of raw tables, one row each."""
-    return stack_labelled("table_name", {name: key_violations(table, *RAW_KEYS[name]) for name, table in tables.items()})
+    audits = {name: key_violations(table, *RAW_KEYS[name]) for name, table in tables.items()}
+    return stack_labelled("table_name", audits)
 
 
 def audit_clean_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -119,11 +120,12 @@ def conflicting_keys(model: ExtractModel) -> DataFrame:
 
     inventors = model.raw("inventors")
     located = cleaning.country_from_location(cleaning.inventor_rows(inventors), inventors, model.locations)
+    places = cleaning.location_rows(model.raw("locations"))
     observations = (
         observed(cleaning.patent_rows(model.raw("patents"), ROW_ID), "patent_id", patent_title="title")
         .unionByName(observed(located, "inventor_id", inventor_name="name", inventor_country="country"))
         .unionByName(observed(cleaning.company_rows(model.raw("companies")), "company_id", company_name="name"))
-        .unionByName(observed(cleaning.location_rows(model.raw("locations")), "location_id", location_country="country"))
+        .unionByName(observed(places, "location_id", location_country="country"))
     )
     return (
         observations.groupBy("attribute", "entity_id", "value")
@@ -146,7 +148,8 @@ def text_columns(table: DataFrame) -> list[str]:
 def all_null_columns(table: DataFrame) -> DataFrame:
     """``column_name, all_null`` for each text column, from a single pass without a shuffle of values."""
     names = text_columns(table)
-    return table.agg(*((F.count(name) == 0).alias(name) for name in names)).unpivot([], names, "column_name", "all_null")
+    verdicts = table.agg(*((F.count(name) == 0).alias(name) for name in names))
+    return verdicts.unpivot([], names, "column_name", "all_null")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -157,7 +160,11 @@ def profile_columns(table: DataFrame) -> DataFrame:
         table.unpivot([], names, "column_name", "value")
         .withColumn("stripped", strip(value))
         .groupBy("column_name", "stripped")
-        .agg(F.count("*").alias("rows"), F.count_if(value != stripped).alias("padded"), F.max(F.length(value)).alias("length"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(value != stripped).alias("padded"),
+            F.max(F.length(value)).alias("length"),
+        )
     )
     return (
         _with_row_for_each(per_value, "column_name", names)

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 
 from patloom.operators.conform import require_keys, stack_labelled
-from patloom.operators.skew import large_groups, tiled_join
+from patloom.operators.skew import HotKeys, large_groups, tiled_join
+
+
+def _distinct_pairs(rows: DataFrame, entity: str) -> tuple[DataFrame, HotKeys]:
+    def clean(pairs: DataFrame) -> DataFrame:
+        return require_keys(pairs, "patent_id", entity).select("patent_id", entity)
+
+    large_patents = large_groups(rows, "patent_id", clean)
+    return large_patents.cluster(clean(rows)).distinct(), large_patents
 
 
 def build_bridge(inventor_rows: DataFrame, company_rows: DataFrame) -> DataFrame:
@@ -11,10 +19,9 @@ def build_bridge(inventor_rows: DataFrame, company_rows: DataFrame) -> DataFrame
 
     Both sides are made distinct before the join, so its much larger output needs no deduplication.
     """
-    inventors = require_keys(inventor_rows, "patent_id", "inventor_id").select("patent_id", "inventor_id")
-    companies = require_keys(company_rows, "patent_id", "company_id").select("patent_id", "company_id")
-    teams, consortia = large_groups(inventors, "patent_id"), large_groups(companies, "patent_id")
-    return tiled_join(teams.cluster(inventors).distinct(), consortia.cluster(companies).distinct(), teams, consortia)
+    inventors, teams = _distinct_pairs(inventor_rows, "inventor_id")
+    companies, consortia = _distinct_pairs(company_rows, "company_id")
+    return tiled_join(inventors, companies, teams, consortia)
 
 
 def extend_bridge(

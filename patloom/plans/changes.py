@@ -35,7 +35,8 @@ def invalid_changes(feed: DataFrame) -> DataFrame:
 
 def valid_changes(feed: DataFrame) -> DataFrame:
     """The applicable changes with cleaned values, redeliveries included. A withdrawal has no title or date."""
-    rows = cleaning.patent_rows(feed.where(_problem().isNull()), "change_id", "change_type", "changed_at", "received_at")
+    applicable = feed.where(_problem().isNull())
+    rows = cleaning.patent_rows(applicable, "change_id", "change_type", "changed_at", "received_at")
     typed = rows.withColumn("withdrawn", _change_type() == WITHDRAW)
     values = (F.when(~F.col("withdrawn"), F.col(name)).alias(name) for name in ("title", "filing_date", "year"))
     return typed.select("change_id", "patent_id", "withdrawn", *values, "changed_at", "received_at")

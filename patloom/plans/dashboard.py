@@ -23,7 +23,7 @@ PREVIEW_ROWS = 5
 def summary_stats(model: PatentModel) -> DataFrame:
     """``position, metric, value``: the size of each of the four tables."""
     return stack(
-        table.agg(F.lit(position).alias("position"), F.lit(f"Total {name.title()}").alias("metric"), F.count("*").alias("value"))
+        table.agg(F.lit(position), F.lit(f"Total {name.title()}"), F.count("*")).toDF("position", "metric", "value")
         for position, (name, table) in enumerate(model.warehouse_tables(abstracts=False).items(), start=1)
     )
 
@@ -58,7 +58,7 @@ def panels(model: PatentModel, rows: int = PANEL_ROWS) -> DataFrame:
 
     def panel(table: DataFrame, item: str, count: str = "patent_count") -> DataFrame:
         name: Column = F.col("name") if "name" in table.columns else F.lit(None).cast("string")
-        return table.select("position", F.col(item).cast("string").alias("item"), name.alias("name"), F.col(count).alias("n"))
+        return table.select("position", F.col(item).cast("string"), name, count).toDF("position", "item", "name", "n")
 
     return stack_labelled(
         "panel",

@@ -1,4 +1,4 @@
-"""Find ids that probably stand for the same company or person. Ids are grouped by a name key, never compared in pairs."""
+"""Find ids that probably stand for one company or person. They are grouped by a name key, never compared in pairs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

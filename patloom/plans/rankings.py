@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patloom.functions.formatting import rounded_ratio
 from patloom.operators.ranking import top_k, with_position
 from patloom.plans.model import PatentModel
+from patloom.schemas import PRIMARY_KEYS
 from patloom.storage.scratch import materialize
 
 TOP_N = 10
@@ -127,5 +128,5 @@ def star_table(model: PatentModel) -> DataFrame:
     companies = model.companies.withColumnRenamed("name", "company_name")
     wide = model.hot_inventors.lookup(model.bridge_with(model.bibliography), inventors)
     return model.hot_companies.lookup(wide, companies).select(
-        "patent_id", "inventor_id", "company_id", "title", "filing_date", "year", "inventor_name", "country", "company_name"
+        *PRIMARY_KEYS["relationships"], "title", "filing_date", "year", "inventor_name", "country", "company_name"
     )

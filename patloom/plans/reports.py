@@ -60,7 +60,8 @@ def report_document(entries: DataFrame, top_n: int = rankings.TOP_N) -> DataFram
         return ordered_records("position", label.alias("name"), n.alias("patents"), where=wanted).alias(name)
 
     def share(country: Column) -> Column:
-        return F.struct(country["name"].alias("country"), rounded_ratio(country["patents"], "total_patents").alias("share"))
+        part = rounded_ratio(country["patents"], "total_patents")
+        return F.struct(country["name"].alias("country"), part.alias("share"))
 
     lists = entries.agg(F.max(F.when(section == TOTAL, n)).alias("total_patents"), *map(leaders, HEADINGS))
     return lists.withColumn("top_countries", F.transform("country_trends", share)).drop("country_trends")

@@ -119,12 +119,13 @@ _YEARLY_EMPLOYERS = f"SELECT inventor_id, year, company_id, count(*) AS n FROM (
 
 INVENTOR_MOVES = f"""
     WITH main AS ({first_per_key(_YEARLY_EMPLOYERS, 'inventor_id, year', 'n DESC, company_id')})
-    SELECT m.inventor_id, m.year, b.year AS previous_year, b.company_id AS from_company_id, m.company_id AS to_company_id
+    SELECT m.inventor_id, m.year, b.year AS previous_year, b.company_id AS from_company_id,
+        m.company_id AS to_company_id
     FROM main m ASOF JOIN main b ON b.inventor_id = m.inventor_id AND m.year > b.year
     WHERE b.company_id <> m.company_id"""
 
 COHORT_RETENTION = f"""
-    WITH active AS (SELECT inventor_id, year FROM ({clean.INVENTOR_PAIRS}) JOIN ({clean.PATENT_YEARS}) USING (patent_id)),
+    WITH active AS (SELECT * FROM ({clean.INVENTOR_PAIRS}) JOIN ({clean.PATENT_YEARS}) USING (patent_id)),
     cohorts AS (
         SELECT *, count(*) OVER (PARTITION BY cohort_year) AS cohort_size
         FROM (SELECT inventor_id, min(year) AS cohort_year FROM active GROUP BY ALL))

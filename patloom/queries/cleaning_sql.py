@@ -41,7 +41,8 @@ def date(value: str) -> str:
 def whole_number(value: str) -> str:
     """A 32-bit integer, possibly written with a point and zeros."""
     text = stripped(value)
-    return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+(\.0*)?') THEN TRY_CAST(split_part({text}, '.', 1) AS INT) END"
+    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?\d+(\.0*)?')
+        THEN TRY_CAST(split_part({text}, '.', 1) AS INT) END"""
 
 
 def word_list(value: str) -> str:

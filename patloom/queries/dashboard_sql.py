@@ -56,9 +56,10 @@ def _histogram(values: str) -> str:
     return f"""
         WITH data(v) AS ({values}),
         span AS (SELECT min(v) - pad AS lo, max(v) + pad AS hi
-            FROM (SELECT v, CASE WHEN min(v) OVER () = max(v) OVER () THEN 0.5 ELSE 0 END AS pad FROM data) GROUP BY pad),
+            FROM (SELECT v, if(min(v) OVER () = max(v) OVER (), 0.5, 0) AS pad FROM data) GROUP BY pad),
         bins AS (SELECT CAST(unnest(range(50)) AS INT) AS bin, lo, hi FROM span)
-        SELECT bin, lo + bin * ((hi - lo) / 50) AS bin_start, lo + (bin + 1) * ((hi - lo) / 50) AS bin_end, count(v) AS n
+        SELECT bin, lo + bin * ((hi - lo) / 50) AS bin_start, lo + (bin + 1) * ((hi - lo) / 50) AS bin_end,
+            count(v) AS n
         FROM bins LEFT JOIN data
             ON (v - lo) * 50 >= bin * (hi - lo) AND ((v - lo) * 50 < (bin + 1) * (hi - lo) OR bin = 49)
         GROUP BY ALL"""

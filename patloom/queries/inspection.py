@@ -34,12 +34,14 @@ def linkable_assignee_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def alt_extract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventor pairs in the two second extracts. One without an inventor column gives none, and no error."""
     extracts = {name: read_raw(spark, data_dir, name) for name in ("alt_inventors", "alt_patents")}
-    return stack_labelled("table_name", {name: cleaning.inventor_pair_rows(raw).distinct() for name, raw in extracts.items()})
+    pairs = {name: cleaning.inventor_pair_rows(raw).distinct() for name, raw in extracts.items()}
+    return stack_labelled("table_name", pairs)
 
 
 def first_patent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw row from which each clean patent comes."""
-    return keep_first(require_keys(read_raw(spark, data_dir, "raw_patents"), "patent_id"), "patent_id").drop("loaded_at")
+    rows = require_keys(read_raw(spark, data_dir, "raw_patents"), "patent_id")
+    return keep_first(rows, "patent_id").drop("loaded_at")
 
 
 def latest_inventor_rows(spark: SparkSession, data_dir: str) -> DataFrame:

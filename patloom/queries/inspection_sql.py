@@ -19,7 +19,8 @@ PATENT_EXTRACTS_ALIGNED = f"""
     UNION ALL SELECT 'raw_patents', row_id, patent_id, patent_title, NULL, patent_date, NULL FROM raw_patents"""
 
 LINKABLE_ASSIGNEE_ROWS = f"""
-    SELECT * FROM (SELECT row_id, {key('patent_id')} AS patent_id, {key('assignee_id')} AS assignee_id FROM raw_assignees)
+    SELECT *
+    FROM (SELECT row_id, {key('patent_id')} AS patent_id, {key('assignee_id')} AS assignee_id FROM raw_assignees)
     WHERE patent_id IS NOT NULL AND assignee_id IS NOT NULL"""
 
 ALT_EXTRACT_PAIRS = f"""

@@ -1,7 +1,14 @@
 """The plain listings in DuckDB SQL."""
 
 from patloom.queries import cleaning_sql as clean
-from patloom.queries.reports_sql import RANKED_COMPANIES, RANKED_INVENTORS, TOP_COMPANIES, TOTAL_PATENTS, position, share
+from patloom.queries.reports_sql import (
+    RANKED_COMPANIES,
+    RANKED_INVENTORS,
+    TOP_COMPANIES,
+    TOTAL_PATENTS,
+    position,
+    share,
+)
 
 LARGEST_TEAMS = f"""
     SELECT {position('count(*) DESC, patent_id')}, patent_id, count(*) AS inventor_count

@@ -44,12 +44,14 @@ def load_and_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_and_size_patents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse and count each patent's links and owners, which the bridge's buckets allow without a shuffle."""
+    """Load the warehouse and count each patent's links and owners; the bridge's buckets spare that a shuffle."""
     per_owner = _loaded_tables(spark, data_dir)["relationships"].groupBy("patent_id", "company_id").count()
     return per_owner.groupBy("patent_id").agg(F.sum("count").alias("link_count"), F.count("*").alias("company_count"))
 
 
-def load_capped_tables(spark: SparkSession, data_dir: str, caps: Sequence[int] = (1000, trial.DEFAULT_CAP)) -> DataFrame:
+def load_capped_tables(
+    spark: SparkSession, data_dir: str, caps: Sequence[int] = (1000, trial.DEFAULT_CAP)
+) -> DataFrame:
     """Load a trial warehouse for each cap, and report what the cap cuts off."""
     model = ExtractModel.from_parquet(spark, data_dir)
     ordered, abstracts = trial.in_file_order(model), model.abstracts

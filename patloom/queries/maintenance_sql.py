@@ -75,7 +75,8 @@ PATENT_HISTORY = f"""
         UNION ALL SELECT patent_id, title, filing_date, false, NULL, NULL FROM ({clean.BIBLIOGRAPHY})),
     changed AS (
         SELECT * FROM states QUALIFY (title, filing_date, withdrawn) IS DISTINCT FROM
-            lag((title, filing_date, withdrawn)) OVER (PARTITION BY patent_id ORDER BY changed_at NULLS FIRST, change_id))
+            lag((title, filing_date, withdrawn))
+                OVER (PARTITION BY patent_id ORDER BY changed_at NULLS FIRST, change_id))
     SELECT patent_id, CAST(row_number() OVER w AS INT) AS version, title, filing_date, withdrawn,
         changed_at AT TIME ZONE 'UTC' AS valid_from, (lead(changed_at) OVER w) AT TIME ZONE 'UTC' AS valid_to
     FROM changed WINDOW w AS (PARTITION BY patent_id ORDER BY changed_at NULLS FIRST, change_id)"""

@@ -9,7 +9,8 @@ COINVENTOR_EDGES = f"""
 
 INVENTOR_TRIANGLES = f"""
     WITH edges AS (SELECT inventor_a AS a, inventor_b AS b FROM ({COINVENTOR_EDGES})),
-    degrees AS (SELECT inventor_id, count(*) AS degree FROM (SELECT unnest([a, b]) AS inventor_id FROM edges) GROUP BY 1),
+    degrees AS (
+        SELECT inventor_id, count(*) AS degree FROM (SELECT unnest([a, b]) AS inventor_id FROM edges) GROUP BY 1),
     corners AS (
         SELECT unnest([x.a, x.b, y.b]) AS corner
         FROM edges x JOIN edges y ON y.a = x.b JOIN edges z ON z.a = x.a AND z.b = y.b)

@@ -16,7 +16,8 @@ def share(count: str, total: str) -> str:
 TOTAL_PATENTS = f"SELECT count(*) AS total_patents FROM ({BIBLIOGRAPHY})"
 
 RANKED_INVENTORS = f"""
-    SELECT *, {position('patent_count DESC, name, inventor_id')}, rank() OVER (ORDER BY patent_count DESC) AS patent_rank
+    SELECT *, {position('patent_count DESC, name, inventor_id')},
+        rank() OVER (ORDER BY patent_count DESC) AS patent_rank
     FROM (SELECT inventor_id, name, count(DISTINCT patent_id) AS patent_count
         FROM ({RELATIONSHIPS}) JOIN ({CLEAN_INVENTORS}) USING (inventor_id) GROUP BY ALL)"""
 
@@ -72,7 +73,7 @@ CSV_REPORT_LINES = f"""
     SELECT 'top_inventors' AS section, position, inventor_name AS label, patent_count AS n FROM ({TOP_INVENTORS})
     UNION ALL SELECT 'top_companies', * FROM ({TOP_COMPANIES})
     UNION ALL SELECT 'country_trends', position, country, patent_count FROM ({PATENTS_BY_COUNTRY})
-    UNION ALL SELECT 'trends_over_time', {position('year')}, CAST(year AS TEXT), patent_count FROM ({PATENTS_BY_YEAR})"""
+    UNION ALL SELECT 'trends_over_time', {position('year')}, year::TEXT, patent_count FROM ({PATENTS_BY_YEAR})"""
 
 JSON_REPORT = f"""
     SELECT ({TOTAL_PATENTS}) AS total_patents,

@@ -64,7 +64,8 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
     blocks = _track_quotes(lines.groupBy(*_BLOCK).agg(*outcomes), in_file)
     entered = _starts_inside(F.lit(False))
     starts = F.when(entered, F.col("starts_inside")).otherwise(F.col("starts_outside"))
-    return blocks.select(*_BLOCK, entered.alias("entered_inside"), (F.sum(starts).over(in_file) - starts).alias("before"))
+    before = F.sum(starts).over(in_file) - starts
+    return blocks.select(*_BLOCK, entered.alias("entered_inside"), before.alias("before"))
 
 
 def read_records(spark: SparkSession, path: str, delimiter: str) -> DataFrame:

@@ -28,7 +28,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined inside the JVM, because fetching the entries one by one costs several calls each.
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

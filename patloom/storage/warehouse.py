@@ -126,5 +126,5 @@ class Warehouse:
         if files.exists(self.spark, self._manifest):
             load = _Load(**json.loads(files.read_text(self.spark, self._manifest)))
             if load.complete:
-                return {name: self._open(name, load) for name in WAREHOUSE_TABLES}
+                return run_together(self.spark, {name: partial(self._open, name, load) for name in WAREHOUSE_TABLES})
         raise FileNotFoundError(f"There is no completely loaded warehouse at {self.location}")

@@ -51,7 +51,7 @@ class StreamJob(ABC):
             table.compact()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The query runs at an interval such as ``"5 minutes"``, or else ends once it has caught up."""
+        """Start or resume. The query runs at an interval such as ``"5 minutes"``, or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

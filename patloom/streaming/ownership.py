@@ -84,7 +84,8 @@ class CompanyTotals(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         def balance(entries: DataFrame) -> DataFrame:
-            return entries.groupBy("company_id", "gained_at").agg(F.sum("patents").alias("patents")).where("patents != 0")
+            sums = entries.groupBy("company_id", "gained_at").agg(F.sum("patents").alias("patents"))
+            return sums.where("patents != 0")
 
         changed = _merge_pairs(self._pairs, batch, version, "gained_at")
         moves = F.stack(F.lit(2), "gained_at", F.lit(1), "previous.gained_at", F.lit(-1)).alias("gained_at", "patents")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -32,7 +32,8 @@ class YearCounts(StreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         changed = self._years.merge(version, keep_first(batch, "patent_id"), [ROW_ID], lowest=True, remember=["year"])
-        moves = changed.select(F.stack(F.lit(2), "year", F.lit(1), "previous.year", F.lit(-1)).alias("year", "patent_count"))
+        in_and_out = F.stack(F.lit(2), "year", F.lit(1), "previous.year", F.lit(-1))
+        moves = changed.select(in_and_out.alias("year", "patent_count"))
         counts = self._counts.read(version).unionByName(moves.dropna()).groupBy("year")
         self._counts.replace(version, counts.agg(F.sum("patent_count").alias("patent_count")).where("patent_count > 0"))
 
@@ -93,21 +94,20 @@ class UnassignedPatents(StreamJob):
             )
         )
 
-    def _deadline(self) -> Column:
-        return F.unix_micros("first_seen_at") + self._grace_micros
-
     def store(self, batch: DataFrame, version: int) -> None:
         touched = self._arrivals.write(version, batch)
         last_clock = self._clock.read(version)
         clock = self._clock.replace(version, last_clock.union(touched.select("now")).agg(F.max("now").alias("now")))
 
-        deadline, now = self._deadline(), clock.scalar()
-        newly_due = self._arrivals.read(version).where((deadline >= last_clock.scalar()) & (deadline < now))
-        reviewed = touched.drop("now").unionByName(newly_due.join(touched, "patent_id", "left_anti"))
+        deadline = F.unix_micros("first_seen_at") + self._grace_micros
         in_time = F.coalesce(F.unix_micros("assigned_at") <= deadline, F.lit(False))
-        # A deadline only moves earlier and the clock only later, so a patent that is not due was never flagged.
-        due = reviewed.where(F.col("patent_id").isNotNull() & (deadline < now))
-        self._flags.write(version, due.withColumn("flagged", ~in_time))
+        waiting = self._arrivals.read(version).where(deadline >= last_clock.scalar())
+        candidates = touched.drop("now").unionByName(waiting.join(touched, "patent_id", "left_anti"))
+        raised = candidates.where(F.col("patent_id").isNotNull() & (deadline < clock.scalar()) & ~in_time)
+        # A deadline only moves earlier and the clock only later, so nothing but an owner can withdraw a flag.
+        withdrawn = self._flags.read(version, matching=touched.where(in_time).select("patent_id")).where("flagged")
+        flags = raised.withColumn("flagged", F.lit(True)).unionByName(withdrawn.withColumn("flagged", F.lit(False)))
+        self._flags.write(version, flags)
 
     def result(self) -> DataFrame:
         return self._flags.read().where("flagged").drop("flagged")
