@@ -12,7 +12,8 @@ from patloom.sources.naming import FILE_STEMS, HEADER_ALIASES, candidate_names
 
 PADDING = ["", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", " \n", "\x1f", "\x85"]
 MISSING = [None, "", " ", "\N{THIN SPACE}\t"]
-PATENT_IDS = ["7", "007", "D12", "d12", "NA", "null", "é1", "\N{FULLWIDTH LATIN SMALL LETTER Z}", "𝛼9", "a,b", 'q"t', "#1"]
+PATENT_IDS = ["7", "007", "D12", "d12", "NA", "null", "é1", "\N{FULLWIDTH LATIN SMALL LETTER Z}", "𝛼9"]
+PATENT_IDS += ["a,b", 'q"t', "#1"]
 TEXTS = [
     "Porous battery separator",
     'A "quoted" battery, with commas',
@@ -34,7 +35,8 @@ DATES = [
 YEARS = ["2020", "2020.0", "2020.", "+1999", "-5", "2020.5", "2e3", "99999999999", "0002021", "x"]
 FIRST_NAMES = ["Ada", "ADA", "Ken", "Zoë", "J.", "NA"]
 LAST_NAMES = ["Ng", "ng.", "Ito", "O'Hara, Jr.", "Weiß"]
-FIRMS = ["Acme", "ACME, Inc.", "acme co ltd", "Acme Corporation", "Co", "Co. Ltd", "Bolt", "Bölt AG", 'The "Best" GmbH', "--"]
+FIRMS = ["Acme", "ACME, Inc.", "acme co ltd", "Acme Corporation", "Co", "Co. Ltd", "Bolt", "Bölt AG"]
+FIRMS += ['The "Best" GmbH', "--"]
 COUNTRIES = ["us", "US", "JP", "NA", "de", "unk", "x,y"]
 
 
@@ -53,7 +55,7 @@ class _Maker:
     def numbered(self, prefix: str, count: int) -> str | None:
         return self.key([f"{prefix}{number}" for number in range(count)])
 
-    def time(self, start: datetime = datetime(2023, 11, 2, tzinfo=UTC), step: timedelta = timedelta(days=15)) -> datetime:
+    def time(self, start=datetime(2023, 11, 2, tzinfo=UTC), step=timedelta(days=15)) -> datetime:
         return start + step * self.random.randrange(9)
 
     def table(self, size: int, row) -> list[tuple]:
@@ -66,7 +68,8 @@ class _Maker:
         received_at = changed_at + timedelta(hours=self.random.choice([0, 24, 25, 200]))
         kind = self.dirty(["upsert", "upsert", "UPSERT", "withdraw", "Withdraw", "merge"], missing=0.05)
         values = self.dirty(TEXTS[:2]), self.dirty(DATES[:1])
-        return self.key([*self.patents[:12], "N1", "N2"]), kind, *values, self.random.choice([changed_at] * 9 + [None]), received_at
+        patent_id = self.key([*self.patents[:12], "N1", "N2"])
+        return patent_id, kind, *values, self.random.choice([changed_at] * 9 + [None]), received_at
 
     def file_content(self, source: str, delimiter: str) -> str:
         if self.random.random() < 0.05:
@@ -78,7 +81,10 @@ class _Maker:
         recase = self.random.choice([str.lower, str.upper, str.title])
         text = io.StringIO()
         text.write(self.random.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n"]))
-        dialect = {"lineterminator": self.random.choice(["\n", "\r\n"]), "quoting": self.random.choice([0, 0, csv.QUOTE_ALL])}
+        dialect = {
+            "lineterminator": self.random.choice(["\n", "\r\n"]),
+            "quoting": self.random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        }
         writer = csv.writer(text, delimiter=delimiter, **dialect)
         writer.writerow([recase(self.dirty(list(HEADER_ALIASES[source][name]), missing=0)) for name in targets] + [""])
         for _ in range(self.random.randrange(12)):
@@ -95,7 +101,8 @@ class _Maker:
                     delimiter = "\t" if name.lower().endswith(".tsv") else self.random.choice(",\t")
                     content = self.file_content(source, delimiter)
                     # A file that would be taken for the other dialect has no well-defined records.
-                    if name.lower().endswith(".tsv") or (content.count("\t") > content.count(",")) == (delimiter == "\t"):
+                    looks_tabbed = name.lower().endswith(".tsv") or content.count("\t") > content.count(",")
+                    if looks_tabbed == (delimiter == "\t"):
                         files.append((len(files), drop, name, content))
         return files
 

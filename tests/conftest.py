@@ -5,10 +5,9 @@ import os
 import hypothesis
 import pytest
 
-from patloom import settings as knobs
 from patloom.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_raw_tables
+from tests.support import AS_IF_LARGE, settings, write_raw_tables
 
 # Each example is a whole batch of values and costs a Spark job.
 hypothesis.settings.register_profile(
@@ -16,17 +15,6 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
-# Makes a few hundred rows take the paths that are meant for billions: no broadcasts, and tiny slices and tiles.
-# The time zone is one with daylight saving, on which no result may depend.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.session.timeZone": "America/New_York",
-    knobs.SMALL_INPUT_BYTES.key: 0,
-    knobs.ROWS_PER_SLICE.key: 5,
-    knobs.ROWS_PER_TILE.key: 5,
-    knobs.SINGLE_TASK_ROWS.key: 3,
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -14,6 +14,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patloom.schemas import RAW_SCHEMAS
+from patloom.settings import ROWS_PER_SLICE, ROWS_PER_TILE, SINGLE_TASK_ROWS, SMALL_INPUT_BYTES
+
+# Makes a few hundred rows take the paths that are meant for billions: no broadcasts, and tiny slices and tiles.
+# The time zone is one with daylight saving, on which no result may depend.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "America/New_York",
+    SMALL_INPUT_BYTES.key: 0,
+    ROWS_PER_SLICE.key: 5,
+    ROWS_PER_TILE.key: 5,
+    SINGLE_TASK_ROWS.key: 3,
+}
 
 
 def _arrow(schema: StructType, rows: Sequence[Sequence]) -> pa.Table:

@@ -45,7 +45,8 @@ def test_the_abstract_cap_counts_raw_rows_in_file_order(spark):
 
 
 def test_a_year_column_is_trusted_over_the_date(spark):
-    raw = extract(spark, "id,date,Year", [(str(n), "1999-01-01", year) for n, year in enumerate(["2020.0", "2020.5", None])])
+    years = ["2020.0", "2020.5", None]
+    raw = extract(spark, "id,date,Year", [(str(number), "1999-01-01", year) for number, year in enumerate(years)])
     assert [row[-1] for row in rows(cleaning.clean_patents(raw))] == [2020, None, None]
 
 

@@ -20,7 +20,8 @@ def test_distinct_counts_roll_up(spark, data_dir):
     sql = f"""
         SELECT year, country, count(DISTINCT patent_id), count(DISTINCT inventor_id)
         FROM ({analytics_sql.DATED_TRIPLES}) GROUP BY CUBE (year, country) HAVING count(*) > 0"""
-    for estimated, exact in zip(rows(analytics.approx_distinct_rollup(spark, data_dir)), sql_rows(sql, data_dir), strict=True):
+    estimates = rows(analytics.approx_distinct_rollup(spark, data_dir))
+    for estimated, exact in zip(estimates, sql_rows(sql, data_dir), strict=True):
         assert estimated[:2] == exact[:2]
         assert estimated[2:] == pytest.approx(exact[2:], rel=0.03, abs=1)
 
@@ -49,7 +50,8 @@ def assert_heavy(found, counts):
 
 def test_heavy_keys(spark, data_dir):
     found = rows(quality.approx_heavy_keys(spark, data_dir))
-    for column, table in {"inventor_id": "raw_inventors", "location_id": "raw_inventors", "assignee_id": "raw_assignees"}.items():
+    watched = {"inventor_id": "raw_inventors", "location_id": "raw_inventors", "assignee_id": "raw_assignees"}
+    for column, table in watched.items():
         counts = Counter(key for (key,) in sql_rows(f"SELECT {cleaning_sql.key(column)} FROM {table}", data_dir) if key)
         assert_heavy([row[1:] for row in found if row[0] == column], counts)
 

@@ -34,7 +34,7 @@ def test_stripping_agrees_with_python(spark, values):
     assert results == [(value.strip(), bool(value.strip()), value.strip() or None) for value in values]
 
 
-@given(st.lists(st.text("aZ9 _-.", max_size=8) | st.text("aZ9 _İΣßé٣²电\N{COMBINING ACUTE ACCENT}", max_size=8), min_size=30))
+@given(st.lists(st.text("aZ9 _-.") | st.text("aZ9 _İΣßé٣²电\N{COMBINING ACUTE ACCENT}"), min_size=30))
 def test_words_agree_with_python(spark, values):
     expected = [tuple(word.lower() for word in regex.findall(r"[\p{L}\p{Nd}]+", value)) for value in values]
     assert evaluate(spark, text.words, values) == expected
@@ -59,7 +59,8 @@ def test_length_counts_code_points(spark):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_dates(spark, ansi):
     readable = ["2020-01-07", "2020-01-07 10:00:00", "2020-01-07Tjunk\nmore", "\t1/7/2020 ", "01/07/2020", "20200107"]
-    unreadable = ["2020-01-00", "2019-02-29", "202001", "2020", "2020-1-7", "2020-01-07x", "0000-01-01", "1/7/20", "٢٠٢٠٠١٠٧"]
+    unreadable = ["2020-01-00", "2019-02-29", "0000-01-01", "202001", "2020", "2020-1-7", "2020-01-07x", "1/7/20"]
+    unreadable.append("20200107".translate({ord("0") + digit: 0x660 + digit for digit in range(10)}))
     examples = dict.fromkeys(readable, date(2020, 1, 7)) | dict.fromkeys([*unreadable, "junk", "", None])
     examples |= {"0001-01-01": date.min, "12/31/9999": date.max, "1582-10-10": date(1582, 10, 10)}
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -69,7 +70,8 @@ def test_dates(spark, ansi):
 
 def test_date_layouts_can_be_replaced(spark):
     day_first = {r"([0-9]{2})\.([0-9]{2})\.([0-9]{4})": "$3-$2-$1"}
-    assert_examples(spark, lambda c: parsing.parse_date(c, day_first), {"07.01.2020": date(2020, 1, 7), "1/7/2020": None})
+    examples = {"07.01.2020": date(2020, 1, 7), "1/7/2020": None}
+    assert_examples(spark, lambda c: parsing.parse_date(c, day_first), examples)
 
 
 def test_whole_numbers(spark):

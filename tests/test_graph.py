@@ -68,7 +68,7 @@ def expected_scores(pairs, iterations=20):
     scores = dict.fromkeys(links, 1 / len(links))
     for _ in range(iterations):
         scores = {
-            one: 0.15 / len(links) + 0.85 * sum(scores[other] * shared / weights[other] for other, shared in others.items())
+            one: 0.15 / len(links) + 0.85 * sum(scores[other] * n / weights[other] for other, n in others.items())
             for one, others in links.items()
         }
     return pytest.approx(scores, rel=1e-10, abs=0)
@@ -87,7 +87,8 @@ def assert_lawful_communities(pairs, found):
         assert component[inventor] == component[community]
     ends = sum(map(len, links.values()))
     return sum(
-        sum(len(group & links[one].keys()) for one in group) / ends - (sum(len(links[one]) for one in group) / ends) ** 2
+        sum(len(group & links[one].keys()) for one in group) / ends
+        - (sum(len(links[one]) for one in group) / ends) ** 2
         for group in members.values()
     )
 
@@ -128,7 +129,8 @@ def test_pagerank_through_teams_equals_pagerank_over_links(network):
 def test_triangles(network):
     links = links_of(PAIRS)
     closed = {one: sum(b in links[a] for a, b in combinations(others, 2)) for one, others in links.items() if others}
-    assert [row[:3] for row in rows(triangles(network))] == sorted((one, len(links[one]), n) for one, n in closed.items())
+    expected = sorted((one, len(links[one]), count) for one, count in closed.items())
+    assert [row[:3] for row in rows(triangles(network))] == expected
 
 
 def test_communities_do_not_depend_on_row_order_or_plan(spark, request):

@@ -29,7 +29,8 @@ def published(folder):
 
 def assert_golden_reports(folder):
     json_report = json.dumps(golden.JSON_REPORT, indent=2) + "\n"
-    assert published(folder) == golden.CSV_REPORTS | {"patent_report.json": json_report, "patent_report.txt": golden.TEXT_REPORT}
+    others = {"patent_report.json": json_report, "patent_report.txt": golden.TEXT_REPORT}
+    assert published(folder) == golden.CSV_REPORTS | others
 
 
 @pytest.mark.parametrize("suffix", [".tsv", ".csv"])
@@ -90,9 +91,11 @@ def test_table_commands(spark, awkward_dir, tmp_path):
     cli.main(["query", "clean_patents", "--data", awkward_dir, "--output", f"{tmp_path}/out"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), cleaning_sql.CLEAN_PATENTS, awkward_dir)
     cli.main(["apply-changes", "--data", awkward_dir, "--store", f"{tmp_path}/patents", "--start-over"])
-    assert_matches_sql(PatentStore(spark, f"{tmp_path}/patents").patents(), maintenance_sql.UPDATED_PATENTS, awkward_dir)
+    patents = PatentStore(spark, f"{tmp_path}/patents").patents()
+    assert_matches_sql(patents, maintenance_sql.UPDATED_PATENTS, awkward_dir)
     cli.main(["extend-bridge", "--data", awkward_dir, "--store", f"{tmp_path}/bridge"])
-    assert_matches_sql(BridgeStore(spark, f"{tmp_path}/bridge").relationships(), cleaning_sql.RELATIONSHIPS, awkward_dir)
+    bridge = BridgeStore(spark, f"{tmp_path}/bridge").relationships()
+    assert_matches_sql(bridge, cleaning_sql.RELATIONSHIPS, awkward_dir)
 
 
 def test_awkward_names_survive_in_the_reports(spark, tmp_path):
@@ -131,21 +134,24 @@ def feed(spark, *changes):
     def at(day):
         return day and datetime(2025, 1, day, tzinfo=UTC)
 
-    rows_ = [(number, patent, kind, title, "2025-02-03", at(day), at(28)) for number, patent, kind, title, day in changes]
-    return frame(spark, RAW_SCHEMAS["patent_updates"], rows_)
+    delivered = [(*change, "2025-02-03", at(day), at(28)) for *change, day in changes]
+    return frame(spark, RAW_SCHEMAS["patent_updates"], delivered)
 
 
 def test_changes_count_by_when_they_were_made_across_runs(spark, tmp_path):
     model, store = golden.extract_model(spark), PatentStore(spark, tmp_path)
     store.load(model.patents)
     newer = feed(spark, (5, "P1", "withdraw", None, 9), (6, "P9", " UPSERT ", "New", 9), (7, "P2", "merge", "?", 9))
-    older = feed(spark, (1, "P1", "upsert", "Revived", 2), (2, "P9", "withdraw", None, 9), (3, "P3", "withdraw", None, None))
+    older = feed(
+        spark, (1, "P1", "upsert", "Revived", 2), (2, "P9", "withdraw", None, 9), (3, "P3", "withdraw", None, None)
+    )
     for changes in (newer, older, newer):
         store.apply(changes, model.abstracts)
 
     untouched = [(*patent, None) for patent in golden.CLEAN["patents"][1:]]
     assert rows(store.patents()) == [*untouched, ("P9", "New", "No such patent.", date(2025, 2, 3), 2025, 6)]
-    assert rows(store.quarantined().select("change_id", "problem")) == [(3, "missing changed_at"), (7, "unknown change_type")]
+    problems = rows(store.quarantined().select("change_id", "problem"))
+    assert problems == [(3, "missing changed_at"), (7, "unknown change_type")]
 
 
 def test_an_increment_links_late_rows_to_old_partners_even_after_a_stop(spark, tmp_path, monkeypatch):
@@ -168,7 +174,12 @@ def test_an_increment_links_late_rows_to_old_partners_even_after_a_stop(spark, t
         store.add(*increment)
     assert rows(store.relationships()) == [("P", "a", "x")]
 
-    added = [("P", "a", "y", "company"), ("P", "b", "x", "inventor"), ("P", "b", "y", "both"), ("Q", "a", "y", "company")]
+    added = [
+        ("P", "a", "y", "company"),
+        ("P", "b", "x", "inventor"),
+        ("P", "b", "y", "both"),
+        ("Q", "a", "y", "company"),
+    ]
     assert rows(store.add(*increment)) == added
     assert rows(store.add(*increment)) == []
     assert rows(store.relationships()) == [("P", "a", "x"), *(triple[:3] for triple in added)]

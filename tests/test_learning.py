@@ -27,8 +27,8 @@ def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
-def evaluation(folder):
-    return json.loads((folder / models.EVALUATION).read_text())
+def assert_reported(folder, **figures):
+    assert json.loads((folder / models.EVALUATION).read_text()) == pytest.approx(figures)
 
 
 def altered(model, source, column, value, where):
@@ -49,7 +49,7 @@ def test_countries_beat_the_commonest_one(spark, data_dir, tmp_path):
     accuracy, baseline = statistics.mean(a == p for a, p in known), max(labels.values()) / len(known)
     assert {predicted for *_, predicted in found} <= labels.keys()
     assert accuracy > baseline + 0.4
-    assert evaluation(tmp_path) == pytest.approx({"held_out": len(known), "accuracy": accuracy, "baseline_accuracy": baseline})
+    assert_reported(tmp_path, held_out=len(known), accuracy=accuracy, baseline_accuracy=baseline)
 
 
 @pytest.mark.parametrize("location", ["L2", "L4", None])
@@ -69,7 +69,7 @@ def test_years_beat_the_median(spark, data_dir, tmp_path):
     error, baseline = statistics.mean(abs(a - p) for a, p in dated), statistics.mean(abs(a - median) for a in years)
     assert min(years) <= min(row[2] for row in found) and max(row[2] for row in found) <= max(years)
     assert error < 0.4 * baseline
-    assert evaluation(tmp_path) == pytest.approx({"held_out": len(dated), "mean_absolute_error": error, "baseline_error": baseline})
+    assert_reported(tmp_path, held_out=len(dated), mean_absolute_error=error, baseline_error=baseline)
 
 
 @pytest.mark.parametrize("date", ["1900-01-01", None])
@@ -107,7 +107,7 @@ def test_owners_beat_the_largest_companies(spark, data_dir, tmp_path):
     hit_rate = statistics.mean(bool(owners[patent] & suggested[patent]) for patent in held_out)
     baseline = statistics.mean(bool(owners[patent] & largest) for patent in held_out)
     assert hit_rate > baseline + 0.5
-    assert evaluation(tmp_path) == pytest.approx({"held_out": len(held_out), "hit_rate": hit_rate, "baseline_hit_rate": baseline})
+    assert_reported(tmp_path, held_out=len(held_out), hit_rate=hit_rate, baseline_hit_rate=baseline)
 
 
 def test_owners_of_scored_patents_do_not_reach_the_suggestions(spark):
@@ -119,7 +119,8 @@ def test_owners_of_scored_patents_do_not_reach_the_suggestions(spark):
 
 def test_topics_are_much_tighter_than_the_whole(spark, data_dir, tmp_path):
     found = rows(models.map_topics(ExtractModel.from_parquet(spark, data_dir).patents, tmp_path))
-    abstracts = {row[0]: regex.findall(r"[\p{L}\p{Nd}]+", row[2]) for row in sql_rows(cleaning_sql.CLEAN_PATENTS, data_dir)}
+    patents = sql_rows(cleaning_sql.CLEAN_PATENTS, data_dir)
+    abstracts = {row[0]: regex.findall(r"[\p{L}\p{Nd}]+", row[2]) for row in patents}
     counts = {patent: Counter(map(str.lower, words)) for patent, words in abstracts.items() if words}
     assert [row[0] for row in found] == list(counts) and {row[2] for row in found} <= set(range(20))
 
@@ -139,7 +140,8 @@ def test_topics_are_much_tighter_than_the_whole(spark, data_dir, tmp_path):
 
 def test_copies_share_a_topic_and_wordless_abstracts_have_none(spark):
     abstracts = ["the laser beam"] * 30 + ["The wet valve", "the", "?!", ""]
-    patents = frame(spark, "patent_id STRING, year INT, abstract STRING", [(f"{n:02}", None, a) for n, a in enumerate(abstracts)])
+    numbered = [(f"{number:02}", None, abstract) for number, abstract in enumerate(abstracts)]
+    patents = frame(spark, "patent_id STRING, year INT, abstract STRING", numbered)
     found = [row[-1] for row in rows(topics.learn_topics(patents, topics=3, iterations=2))]
     assert len(found) == 32 and len(set(found[:30])) == 1 and found[30] != found[0]
 

@@ -26,7 +26,8 @@ def test_the_earliest_alias_wins_and_the_last_of_equal_headers(spark):
 
 
 def test_missing_columns_are_added_and_extra_ones_dropped(spark):
-    table = conform.ensure_columns(extract(spark, "name,extra,inventor_id", [("Ada", "x", "I1")]), CLEAN_SCHEMAS["inventors"])
+    raw = extract(spark, "name,extra,inventor_id", [("Ada", "x", "I1")])
+    table = conform.ensure_columns(raw, CLEAN_SCHEMAS["inventors"])
     assert rows(table) == [("I1", "Ada", None)]
 
 
@@ -150,7 +151,8 @@ def test_histogram_and_density_agree_with_numpy(spark):
     values = np.append(np.random.default_rng(0).integers(3, 400, 500), [3, 1000])
     distribution = Distribution(frame(spark, "v BIGINT", [(None,), *((int(value),) for value in values)]), "v")
     counts, edges = np.histogram(values, 50)
-    np.testing.assert_allclose(rows(distribution.histogram()), np.column_stack([range(50), edges[:-1], edges[1:], counts]))
+    bins = np.column_stack([range(50), edges[:-1], edges[1:], counts])
+    np.testing.assert_allclose(rows(distribution.histogram()), bins)
 
     grid, width = np.linspace(3, 1000, 200), values.std(ddof=1) * len(values) ** -0.2
     curve = np.exp(-(((grid[:, None] - values) / width) ** 2) / 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))

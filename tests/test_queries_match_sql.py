@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its SQL does, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from patloom.queries import (
@@ -26,7 +28,7 @@ from patloom.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 STATED = [
     (deliveries.resolve_source_files, deliveries_sql.SOURCE_FILES),
@@ -156,19 +158,23 @@ STATED = [
     (listings.company_leaders_json, listings_sql.COMPANY_LEADERS_JSON),
 ]
 
-each_query = pytest.mark.parametrize(("query", "sql"), STATED, ids=[query.__name__ for query, _ in STATED])
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The outcome for each selected query on one set of tables. Small queries leave most cores idle, so they overlap.
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+    The awkward tables get the plans that are meant for large inputs.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
 
+    def compare(query, sql):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
-@each_query
-def test_on_awkward_tables_with_the_plans_of_a_large_input(spark, awkward_dir, as_if_large, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+    with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(compare, query, sql) for query, sql in STATED if query in selected}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("query", [query for query, _ in STATED])
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -16,7 +16,11 @@ from patloom.sources import delimited, landing, multiline
 from tests.support import frame, rows, rows_in_order, settings
 
 # Splits even a small file into many blocks, and treats it as too large for one task.
-IN_BLOCKS = {SINGLE_TASK_FILE_BYTES.key: 10, "spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0}
+IN_BLOCKS = {
+    SINGLE_TASK_FILE_BYTES.key: 10,
+    "spark.sql.files.maxPartitionBytes": 700,
+    "spark.sql.files.openCostInBytes": 0,
+}
 
 VALUES = ["plain", "", " padded ", "a,b", "a\tb", 'say "hi"', '"', '","', "back\\", "é𝛼", "NA", "007", "#"]
 MULTILINE_VALUES = ["two\nlines", '\n"\n\n', "a long one\n" * 200, 'x","y\nz']
@@ -75,7 +79,8 @@ def test_delimiters_on_disk_and_in_landed_rows(spark, tmp_path, name, text, expe
 def test_a_file_comes_back_whole_and_in_order(spark, tmp_path, split, values, delimiter, line_end):
     draw = random.Random(3)
     table = [(str(number), *draw.choices(values, k=2)) for number in range(200)]
-    text = "\N{ZERO WIDTH NO-BREAK SPACE}" + as_text([("id", " A.b ", "c"), *table[:9], (), *table[9:]], delimiter, line_end)
+    lines = [("id", " A.b ", "c"), *table[:9], (), *table[9:]]
+    text = "\N{ZERO WIDTH NO-BREAK SPACE}" + as_text(lines, delimiter, line_end)
     with settings(spark, split):
         scan = delimited.read_delimited(spark, write(tmp_path / "a.csv", text), delimiter)
         assert scan.columns == ["id", " A.b ", "c", "row_id"]
@@ -83,7 +88,8 @@ def test_a_file_comes_back_whole_and_in_order(spark, tmp_path, split, values, de
 
 
 def test_a_huge_file_is_scanned_by_many_tasks(spark, tmp_path):
-    path = write(tmp_path / "a.csv", "id,title\n" + "".join(f"P{number % 999},row {number}\n" for number in range(1000)))
+    lines = [("id", "title"), *((f"P{number % 999}", f"row {number}") for number in range(1000))]
+    path = write(tmp_path / "a.csv", as_text(lines))
     with settings(spark, IN_BLOCKS):
         scan = delimited.read_delimited(spark, path)
         assert scan.rdd.getNumPartitions() > 10
@@ -157,12 +163,14 @@ def test_a_very_long_field_is_read_whole(spark):
 def test_ingest_sets_bad_records_and_incomplete_drops_aside(spark, tmp_path, caplog):
     files = [(10, 1, "patents.csv", "id,title\nP1,too,long\nP1,kept\nP2\n"), (20, 2, "inventors.csv", "id\nI1,x\nI2\n")]
     landed = frame(spark, RAW_SCHEMAS["landing_files"], files)
-    assert [row[:3] for row in rows(ingest.ingest_patents(landed, tmp_path))] == [(1, "P1", "kept"), (1, "P2", "Unknown Title")]
+    patents = rows(ingest.ingest_patents(landed, tmp_path))
+    assert [row[:3] for row in patents] == [(1, "P1", "kept"), (1, "P2", "Unknown Title")]
     assert rows(ingest.ingest_inventors(landed, tmp_path)) == [(2, "I2", "Unknown Inventor", "UNK")]
     assert [table.count() for table in ingest.ingest_pairs(landed, tmp_path)] == [0, 0]
 
     assert rows(spark.read.parquet(f"{tmp_path}/quarantine/patents")) == [(1, "patents", 10, 1, "P1,too,long")]
     assert rows(spark.read.parquet(f"{tmp_path}/quarantine/inventors")) == [(2, "inventors", 20, 1, "I1,x")]
     missing = spark.read.parquet(f"{tmp_path}/source_files").where("status = 'missing_required'")
-    assert rows(missing.select("drop_id", "tried")) == [(2, ("patents.csv", "patents.tsv", "g_patent.csv", "g_patent.tsv"))]
+    tried = ("patents.csv", "patents.tsv", "g_patent.csv", "g_patent.tsv")
+    assert rows(missing.select("drop_id", "tried")) == [(2, tried)]
     assert "tried patents.csv" in caplog.text
