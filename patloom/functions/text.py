@@ -33,7 +33,7 @@ def strip(value: Column | str) -> Column:
 def has_text(value: Column | str) -> Column:
     """True unless the value is null or blank. Never null."""
     text = as_column(value)
-    return text.isNotNull() & (_starts_visibly(text) | (F.ltrim(text, F.lit(WHITESPACE)) != ""))
+    return text.isNotNull() & (_starts_visibly(text) | (F.btrim(text, F.lit(WHITESPACE)) != ""))
 
 
 @built_once

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patloom.graph.network import Network, name_groups
-from patloom.operators.skew import HotKeys, large_groups, lookup
+from patloom.operators.skew import HotKeys, LargeGroups, lookup
 from patloom.storage.scratch import LoopState, materialize
 
 # One node in this many sits out each sweep. If all moved at once, neighbours would keep swapping places.
@@ -61,7 +61,7 @@ def communities(network: Network, sweeps_per_level: Sequence[int] = (2, 3)) -> D
     seating = LoopState("seating")
     levels: list[DataFrame] = []
     for sweeps in sweeps_per_level:
-        hubs, large_teams = HotKeys(members, "node"), large_groups(members, "team")
+        hubs, large_teams = HotKeys(members, "node"), LargeGroups(members, "team")
         for number in range(sweeps):
             nodes = _sweep(seating.advance(hubs.lookup(members, nodes)), large_teams, total_degree, number)
         nodes = materialize(nodes, "communities")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patloom.operators.cooccurrence import shared_groups
-from patloom.operators.skew import HotKeys, large_groups, lookup
+from patloom.operators.skew import HotKeys, LargeGroups, lookup
 from patloom.plans.model import ExtractModel
 from patloom.storage.scratch import materialize, materialize_all
 
@@ -56,7 +56,7 @@ class Network:
     @cached_property
     def links(self) -> DataFrame:
         """``node, neighbour`` for every link, in both directions."""
-        links = shared_groups(self.members, large_groups(self.members, "team"), "node", ("node", "neighbour", "shared"))
+        links = shared_groups(self.members, LargeGroups(self.members, "team"), "node", ("node", "neighbour", "shared"))
         return materialize(both_ways(links), "links")
 
     def with_ids(self, per_node: DataFrame) -> DataFrame:

@@ -19,14 +19,19 @@ def check_limit(limit: int, name: str = "top_n") -> int:
     return limit
 
 
+def _numbered(one_partition: DataFrame, order: Order) -> DataFrame:
+    position = (F.monotonically_increasing_id() + 1).cast("int")
+    return one_partition.sortWithinPartitions(*order).select(position.alias("position"), "*")
+
+
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort a report-sized result and number it from 1 in a leading ``position`` column."""
-    return rows.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    """Sort a report-sized result, such as one row per year, and number it from 1 in a leading ``position`` column."""
+    return _numbered(rows.repartition(1), order)
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows with their ``position``. Each task passes on only its own first ``k``."""
-    return with_position(rows.orderBy(*order).limit(check_limit(k)), order)
+    return _numbered(rows.orderBy(*order).limit(check_limit(k)).coalesce(1), order)
 
 
 def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:

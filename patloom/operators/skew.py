@@ -9,12 +9,14 @@ go and never which rows come out.
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patloom.operators.dedupe import Keys, key_list
 from patloom.session import shuffle_partitions
-from patloom.settings import HASHED_PARTITION_BYTES, ROWS_PER_SLICE, ROWS_PER_TILE, SMALL_INPUT_BYTES, Setting
+from patloom.settings import HASHED_PARTITION_BYTES, ROWS_PER_SLICE, ROWS_PER_TILE, SMALL_INPUT_BYTES
 
 Cleaner = Callable[[DataFrame], DataFrame]
 
@@ -39,19 +41,23 @@ class HotKeys:
     keys have to be cleaned first, pass that step as ``clean``, which is then spent on the sample alone.
     """
 
-    def __init__(self, rows: DataFrame, keys: Keys, clean: Cleaner | None = None, slice_size: Setting = ROWS_PER_SLICE):
+    _slice_size = ROWS_PER_SLICE
+
+    def __init__(self, rows: DataFrame, keys: Keys, clean: Cleaner | None = None):
         self.keys = key_list(keys)
         self._rows = rows
         self._clean = clean
-        self._slice_size = slice_size
 
     @cached_property
     def _small(self) -> bool:
         return is_small(self._rows)
 
+    def _rows_to_spread(self, sample: DataFrame) -> Column:
+        return F.count("*")
+
     @cached_property
-    def slices(self) -> DataFrame | None:
-        """Each hot key with its number of ``_slices``, or None if there is no hot key.
+    def _frequent(self) -> pa.Table | None:
+        """The keys that fill more than a slice, with the ``_slices`` that each needs.
 
         With P shuffle partitions the list stops at 2P keys. Any key after those holds less than half of an average
         partition, so it is joined whole.
@@ -60,19 +66,26 @@ class HotKeys:
         if self._small:
             return None
         slice_size, partitions = self._slice_size.get(spark), shuffle_partitions(spark)
-        fraction = min(1.0, _SAMPLED_PER_SLICE / slice_size)
-        sample = self._rows.sample(fraction, seed=0)
-        hot = (
-            (self._clean(sample) if self._clean else sample)
-            .groupBy(*self.keys)
-            .agg(F.ceil(F.count("*") / (fraction * slice_size)).alias("_slices"))
-            .where(F.col("_slices") > 1)
+        per_slice = min(_SAMPLED_PER_SLICE, slice_size)
+        sample = self._rows.sample(per_slice / slice_size, seed=0)
+        sample = self._clean(sample) if self._clean else sample
+        slices = F.least(F.ceil(self._rows_to_spread(sample) / per_slice), F.lit(8 * partitions))
+        frequent = (
+            sample.groupBy(*self.keys)
+            .agg(slices.cast("int").alias("_slices"), F.count("*").alias("_sampled"))
+            .where(F.col("_sampled") > per_slice)
             .orderBy(F.desc("_slices"))
             .limit(2 * partitions)
-            .withColumn("_slices", F.least("_slices", F.lit(8 * partitions)).cast("int"))
+            .drop("_sampled")
             .toArrow()
         )
-        return spark.createDataFrame(hot) if hot.num_rows else None
+        return frequent if frequent.num_rows else None
+
+    @cached_property
+    def slices(self) -> DataFrame | None:
+        """Each key that has to be spread with its number of ``_slices``, or None if there is no such key."""
+        hot = self._frequent and self._frequent.filter(pc.field("_slices") > 1)
+        return self._rows.sparkSession.createDataFrame(hot) if hot else None
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Add ``_slices``, which is 1 for ordinary keys. Null can be a hot key too."""
@@ -109,7 +122,20 @@ class HotKeys:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Partition by the key if that is safe, so that the following groupings and joins share one shuffle."""
-        return rows.repartition(*self.keys) if self.slices is None else rows
+        return rows.repartition(*self.keys) if self._frequent is None else rows
+
+
+class LargeGroups(HotKeys):
+    """Hot keys by the stricter measure of a many-to-many join, whose output is the product of both sides.
+
+    Copies of a row do not count, since they are removed before the join. Slices for them would stay empty, and the
+    other side would be repeated for nothing.
+    """
+
+    _slice_size = ROWS_PER_TILE
+
+    def _rows_to_spread(self, sample: DataFrame) -> Column:
+        return F.count_distinct(F.xxhash64(*sample.columns))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
@@ -117,11 +143,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
     return HotKeys(rows, keys).lookup(rows, table, how)
 
 
-def large_groups(rows: DataFrame, keys: Keys, clean: Cleaner | None = None) -> HotKeys:
-    """Hot keys by the stricter measure of a many-to-many join, whose output is the product of both sides."""
-    return HotKeys(rows, keys, clean, ROWS_PER_TILE)
-
-
 def tiled_join(left: DataFrame, right: DataFrame, left_groups: HotKeys, right_groups: HotKeys) -> DataFrame:
     """Many-to-many inner join in which the output of a large key is cut into tiles, one per task."""
     tiles = []

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from patloom.operators.conform import require_keys, stack_labelled
-from patloom.operators.skew import HotKeys, large_groups, tiled_join
+from patloom.operators.skew import HotKeys, LargeGroups, tiled_join
 
 
 def _distinct_pairs(rows: DataFrame, entity: str) -> tuple[DataFrame, HotKeys]:
     def clean(pairs: DataFrame) -> DataFrame:
         return require_keys(pairs, "patent_id", entity).select("patent_id", entity)
 
-    large_patents = large_groups(rows, "patent_id", clean)
+    large_patents = LargeGroups(rows, "patent_id", clean)
     return large_patents.cluster(clean(rows)).distinct(), large_patents
 
 
@@ -37,6 +37,6 @@ def extend_bridge(
         "both": (new_inventors, new_companies),
     }
     tables = (new_inventors, old_inventors, new_companies, old_companies)
-    groups = {table: large_groups(table, "patent_id") for table in tables}
+    groups = {table: LargeGroups(table, "patent_id") for table in tables}
     joins = {cause: tiled_join(left, right, groups[left], groups[right]) for cause, (left, right) in sides.items()}
     return stack_labelled("cause", joins)

@@ -1,11 +1,11 @@
 """Patent output by inventor country: trends, forecasts, collaboration and the counts behind dashboard filters."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patloom.functions.text import is_known_country
 from patloom.operators.cooccurrence import shared_groups
-from patloom.operators.skew import large_groups, tiled_join
+from patloom.operators.skew import LargeGroups
 from patloom.plans.model import ExtractModel, PatentModel
 from patloom.plans.rankings import count_patents, year_counts
 from patloom.storage.scratch import materialize
@@ -46,11 +46,9 @@ def forecast_patents(model: PatentModel, first_year: int, last_year: int, years_
     span = range(first_year, last_year + 1)
     middle = (first_year + last_year) / 2
     offset = F.col("year") - middle
-    in_span = model.dated_inventor_links.where(F.col("year").between(first_year, last_year))
+    in_span = model.patent_years.where(F.col("year").between(first_year, last_year))
     lines = (
-        model.with_country(in_span)
-        .select("country", "year", "patent_id")
-        .distinct()
+        model.large_teams.lookup(model.country_links, in_span)
         .groupBy("country")
         .agg(
             (F.sum(offset) / sum((year - middle) ** 2 for year in span)).alias("slope"),
@@ -64,19 +62,26 @@ def forecast_patents(model: PatentModel, first_year: int, last_year: int, years_
 
 def country_collaboration(model: ExtractModel) -> DataFrame:
     """The patents that inventors of two known countries made together, and the Jaccard index of the two."""
-    located = model.with_country(model.inventor_pairs).where(is_known_country("country"))
-    presence = materialize(located.select("patent_id", "country").distinct(), "countries")
+    presence = materialize(model.country_pairs.where(is_known_country("country")), "countries")
     names = ("country_a", "country_b", "shared_patents")
     totals = count_patents(presence, "country")
     shared = F.col("shared_patents")
     return (
-        shared_groups(presence, large_groups(presence, "patent_id"), "country", names)
+        shared_groups(presence, LargeGroups(presence, "patent_id"), "country", names)
         .join(totals.toDF("country_a", "total_a"), "country_a")
         .join(totals.toDF("country_b", "total_b"), "country_b")
         .select(*names, (shared / (F.col("total_a") + F.col("total_b") - shared)).alias("jaccard"))
     )
 
 
+def _itself_and_all(dimension: str) -> Column:
+    return F.explode(F.array(dimension, F.lit(None)))
+
+
+def _with_all(links: DataFrame, dimension: str) -> DataFrame:
+    return links.withColumn(dimension, _itself_and_all(dimension)).distinct()
+
+
 def patent_count_cube(model: PatentModel) -> DataFrame:
     """Exact distinct patents for every subset of year, country and company; null stands for "all".
 
@@ -84,14 +89,11 @@ def patent_count_cube(model: PatentModel) -> DataFrame:
     So each patent's countries and owners are both extended by "all" and joined. That yields every cell of the patent
     exactly once, plain counts suffice, and the totals over years are sums of the finished cells.
     """
-    located = model.with_country(model.inventor_links).select("patent_id", "country")
-    countries = located.groupingSets([["patent_id", "country"], ["patent_id"]], "patent_id", "country").count()
-    dimensions = ["patent_id", "year", "company_id"]
-    owners = model.dated_company_links.groupingSets([dimensions, dimensions[:2]], *dimensions).count()
-    cells = tiled_join(countries.drop("count"), owners.drop("count"), model.large_teams, model.large_consortia)
+    countries = _with_all(model.country_links, "country")
+    cells = model.large_consortia.lookup(_with_all(model.dated_company_links, "company_id"), countries)
     return (
         count_patents(cells, "year", "country", "company_id")
-        .withColumn("year", F.explode(F.array("year", F.lit(None))))
+        .withColumn("year", _itself_and_all("year"))
         .groupBy("year", "country", "company_id")
         .agg(F.sum("patent_count").alias("patent_count"))
     )

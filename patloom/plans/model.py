@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patloom.operators.dedupe import keep_first
-from patloom.operators.skew import HotKeys, large_groups, tiled_join
+from patloom.operators.skew import HotKeys, LargeGroups, tiled_join
 from patloom.plans import cleaning
-from patloom.schemas import WAREHOUSE_TABLES
+from patloom.schemas import ROW_ID, WAREHOUSE_TABLES
 from patloom.sources.tables import SOURCE_TABLES, read_raw
 
 
@@ -65,6 +65,11 @@ class PatentModel(ABC):
         """The company links of dated patents, with their ``year``."""
         return self.large_consortia.lookup(self.company_links, self.patent_years)
 
+    @cached_property
+    def country_links(self) -> DataFrame:
+        """The distinct ``patent_id, country`` of the bridge. A patent has few of these, however large its team."""
+        return self.with_country(self.inventor_links).select("patent_id", "country").distinct()
+
     def with_country(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``country`` of each row's inventor."""
         return self.hot_inventors.lookup(rows, self.inventors.select("inventor_id", "country"), how)
@@ -171,11 +176,11 @@ class ExtractModel(PatentModel):
 
     @cached_property
     def large_teams(self) -> HotKeys:
-        return large_groups(self.raw("inventors"), "patent_id", cleaning.inventor_pair_rows)
+        return LargeGroups(self.raw("inventors"), "patent_id", cleaning.inventor_pair_rows)
 
     @cached_property
     def large_consortia(self) -> HotKeys:
-        return large_groups(self.raw("companies"), "patent_id", cleaning.company_pair_rows)
+        return LargeGroups(self.raw("companies"), "patent_id", cleaning.company_pair_rows)
 
     @cached_property
     def hot_inventors(self) -> HotKeys:
@@ -195,6 +200,12 @@ class ExtractModel(PatentModel):
         """Distinct ``patent_id, company_id``, whether or not the patent has an inventor."""
         return self.large_consortia.cluster(self._company_rows).distinct()
 
+    @cached_property
+    def country_pairs(self) -> DataFrame:
+        """Distinct ``patent_id, country``. Going from the raw rows spares the shuffle that makes pairs distinct."""
+        located = self.with_country(cleaning.inventor_pair_rows(self.raw("inventors"), ROW_ID))
+        return self.large_teams.cluster(located.select("patent_id", "country")).distinct()
+
     @cached_property
     def staffed_patents(self) -> DataFrame:
         """The ids of the patents that have an inventor."""
@@ -213,6 +224,10 @@ class ExtractModel(PatentModel):
     def company_links(self) -> DataFrame:
         return self.large_consortia.lookup(self.company_pairs, self.staffed_patents, "left_semi")
 
+    @cached_property
+    def country_links(self) -> DataFrame:
+        return self.large_teams.lookup(self.country_pairs, self.owned_patents, "left_semi")
+
     @cached_property
     def relationships(self) -> DataFrame:
         return self.link(self.inventor_pairs, self.company_pairs)

@@ -34,8 +34,7 @@ def company_counts(model: PatentModel, how: str = "inner") -> DataFrame:
 
 def country_counts(model: PatentModel) -> DataFrame:
     """``country, patent_count``. A patent counts once in each country that one of its inventors is from."""
-    located = model.with_country(model.inventor_links)
-    return located.groupBy("country").agg(F.count_distinct("patent_id").alias("patent_count"))
+    return count_patents(model.country_links, "country")
 
 
 def year_counts(model: PatentModel) -> DataFrame:

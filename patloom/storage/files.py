@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     file_system, location = resolve(spark, folder)

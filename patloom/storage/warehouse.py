@@ -6,7 +6,8 @@ Layout takes the place of indexes:
 * ``inventors`` is sorted by country within each file, so a country filter skips pages. Partitioning would turn the
   empty country into null.
 * ``relationships`` is bucketed and sorted by patent, so per-patent joins and distinct counts need no shuffle. Bloom
-  filters serve lookups by inventor or company.
+  filters serve lookups by inventor or company. A bucket is read by one task, so if a patent turns out to be hot the
+  same files are handed out as a plain, splittable scan instead.
 
 Keys are not enforced and no row is rejected; the audits report violations.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patloom.operators.conform import empty_table, ensure_columns
+from patloom.operators.skew import HotKeys
 from patloom.schemas import CLEAN_SCHEMAS, WAREHOUSE_TABLES
 from patloom.session import run_together, shuffle_partitions
 from patloom.storage import files
@@ -59,6 +61,7 @@ class _Load:
     id: str
     buckets: int
     complete: bool = False
+    has_hot_patent: bool = False
 
 
 class Warehouse:
@@ -74,17 +77,26 @@ class Warehouse:
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def _record(self, load: _Load) -> None:
+        files.write_text(self.spark, self._manifest, json.dumps(asdict(load)))
+
+    def _bridge_files(self) -> DataFrame:
+        name = "relationships"
+        return self.spark.read.schema(CLEAN_SCHEMAS[name]).parquet(files.join(self.location, name))
+
+    def _create_database(self) -> None:
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", args=[self.database, self.location])
+
     def _declare(self, name: str, load: _Load) -> None:
         """Drop and recreate a table's catalog entry, with the load's id as its comment. The files are not touched."""
-        names = {"database": self.database, "table": self._qualified(name), "load": load.id}
-        places = {"root": self.location, "folder": files.join(self.location, name)}
+        table, folder = self._qualified(name), files.join(self.location, name)
         columns, layout = CLEAN_SCHEMAS[name].toDDL(), _LAYOUTS.get(name, "").format(buckets=int(load.buckets))
-        for statement in (
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :root",
-            "DROP TABLE IF EXISTS IDENTIFIER(:table)",
-            f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet {layout} LOCATION :folder COMMENT :load",
-        ):
-            self.spark.sql(statement, args=names | places)
+        files.make_folder(self.spark, folder)
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", args=[table])
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet {layout} LOCATION ? COMMENT ?",
+            args=[table, folder, load.id],
+        )
 
     def _replace(self, name: str, rows: DataFrame, load: _Load) -> int:
         self._declare(name, load)
@@ -103,9 +115,11 @@ class Warehouse:
         """
         load = _Load(uuid.uuid4().hex, buckets or shuffle_partitions(self.spark))
         steps = {name: partial(self._replace, name, tables[name], load) for name in WAREHOUSE_TABLES}
-        files.write_text(self.spark, self._manifest, json.dumps(asdict(load)))
+        self._record(load)
+        self._create_database()
         sizes = run_together(self.spark, steps)
-        files.write_text(self.spark, self._manifest, json.dumps(asdict(replace(load, complete=True))))
+        hot_patents = HotKeys(self._bridge_files(), "patent_id").slices
+        self._record(replace(load, complete=True, has_hot_patent=hot_patents is not None))
         return sizes
 
     def create(self) -> None:
@@ -119,6 +133,8 @@ class Warehouse:
             if name == "patents":
                 catalog.recoverPartitions(table)
         catalog.refreshTable(table)
+        if name == "relationships" and load.has_hot_patent:
+            return self._bridge_files()
         return self.spark.table(table).select(*CLEAN_SCHEMAS[name].names)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -126,5 +142,6 @@ class Warehouse:
         if files.exists(self.spark, self._manifest):
             load = _Load(**json.loads(files.read_text(self.spark, self._manifest)))
             if load.complete:
+                self._create_database()
                 return run_together(self.spark, {name: partial(self._open, name, load) for name in WAREHOUSE_TABLES})
         raise FileNotFoundError(f"There is no completely loaded warehouse at {self.location}")

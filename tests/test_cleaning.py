@@ -16,7 +16,9 @@ def test_clean_tables(spark, name):
     assert table.schema.simpleString() == CLEAN_SCHEMAS[name].simpleString()
 
 
-@pytest.mark.parametrize("view", ["inventor_links", "company_links", "dated_inventor_links", "dated_company_links"])
+@pytest.mark.parametrize(
+    "view", ["inventor_links", "company_links", "country_links", "dated_inventor_links", "dated_company_links"]
+)
 def test_links_from_extracts_equal_those_of_the_bridge(spark, view):
     assert rows(getattr(golden.extract_model(spark), view)) == rows(getattr(golden.stored_model(spark), view))
 

@@ -105,16 +105,23 @@ def test_a_tiled_join_equals_a_plain_one_and_spreads_its_output(spark, as_if_lar
         frame(spark, f"key STRING, {name} INT", [(key, n) for key, size in sizes.items() for n in range(size[side])])
         for side, name in enumerate("ab")
     )
-    tiled = skew.tiled_join(left, right, skew.large_groups(left, "key"), skew.large_groups(right, "key"))
+    tiled = skew.tiled_join(left, right, skew.LargeGroups(left, "key"), skew.LargeGroups(right, "key"))
     assert rows(tiled) == rows(left.join(right, "key"))
     assert max(count for _, count in rows(tiled.groupBy(F.spark_partition_id()).count())) < 60 * 40 / 3
 
 
+def test_copies_prevent_clustering_but_get_no_tiles(spark, as_if_large):
+    copies = frame(spark, "key STRING, member INT", [("hot", 1)] * 100)
+    groups = skew.LargeGroups(copies, "key")
+    assert groups.slices is None
+    assert groups.cluster(copies) is copies
+
+
 def test_shared_groups_are_counted_exactly(spark, as_if_large):
     groups = {"large": range(25), "small": [3, 4, 40], "single": [7]}
     members = frame(spark, "g STRING, m INT", [(group, member) for group, all_ in groups.items() for member in all_])
     expected = Counter(pair for all_ in groups.values() for pair in combinations(all_, 2))
-    counted = shared_groups(members, skew.large_groups(members, "g"), "m", ("a", "b", "n"))
+    counted = shared_groups(members, skew.LargeGroups(members, "g"), "m", ("a", "b", "n"))
     assert {(a, b): n for a, b, n in rows(counted)} == expected
 
 

@@ -96,6 +96,13 @@ def test_a_huge_file_is_scanned_by_many_tasks(spark, tmp_path):
         assert cleaning.clean_patents(scan).where("patent_id = 'P0'").first().title == "row 0"
 
 
+def test_a_long_cap_follows_the_file_order_across_blocks(spark, tmp_path, as_if_large):
+    lines = [("patent_id", "abstract"), *((f"P{999 - number}", "text") for number in range(500))]
+    with settings(spark, IN_BLOCKS):
+        scan = delimited.read_delimited(spark, write(tmp_path / "a.csv", as_text(lines)))
+        assert rows(cleaning.clean_abstracts(scan, cap=300)) == sorted(lines[1:301])
+
+
 def test_a_stray_quote_does_not_swallow_the_following_blocks(spark, tmp_path):
     lines = ["id,title", '1,5" disk', '2,"two\nlines"', *(f"{number},plain" for number in range(3, 400))]
     with settings(spark, IN_BLOCKS):

@@ -102,6 +102,14 @@ def test_the_layout_serves_access_by_year_country_and_patent(warehouse, tmp_path
         assert countries == sorted(countries)
 
 
+def test_a_bridge_with_a_hot_patent_is_not_read_by_bucket(spark, warehouse, as_if_large):
+    bridge = [("P1", f"I{number:02}", "C1") for number in range(50)]
+    warehouse.load(golden.stored_model(spark, relationships=bridge).warehouse_tables())
+    per_patent = warehouse.tables()["relationships"].groupBy("patent_id").count()
+    assert "Exchange" in executed_plan(per_patent)
+    assert contents(warehouse)["relationships"] == bridge
+
+
 def test_the_latest_version_of_a_key_wins_before_and_after_compaction(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, PAIRS, "key")
     expected = {}
