@@ -4,6 +4,8 @@ Changes arrive out of order and are redelivered. What counts is when the source
 ``change_id`` settling ties.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +57,10 @@ def patent_history(patents: DataFrame, feed: DataFrame) -> DataFrame:
     untouched = original.join(touched, "patent_id", "left_anti").withColumn("version", F.lit(1))
     versions = version_history(events, "patent_id", state, time="changed_at", tie_breaker="change_id")
     return versions.unionByName(untouched, allowMissingColumns=True)
+
+
+def as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The patents as they stood at a moment. A version is valid from its start up to, but not at, its end."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    ended = F.col("valid_to").isNotNull() & (F.col("valid_to") <= moment)
+    return history.where(begun & ~ended & ~F.col("withdrawn")).select("patent_id", "version", "title", "filing_date")

@@ -53,6 +53,18 @@ def inventor_moves(model: PatentModel) -> DataFrame:
     ).where(F.col("from_company_id") != F.col("to_company_id"))
 
 
+def talent_flows(model: PatentModel) -> DataFrame:
+    """Per company and year, the inventors who came from another main company, those who left for one, and the net."""
+    both_ends = F.stack(F.lit(2), "to_company_id", F.lit(1), "from_company_id", F.lit(-1)).alias("company_id", "flow")
+    flow = F.col("flow")
+    return (
+        inventor_moves(model)
+        .select("year", both_ends)
+        .groupBy("company_id", "year")
+        .agg(F.count_if(flow > 0).alias("arrivals"), F.count_if(flow < 0).alias("departures"), F.sum(flow).alias("net"))
+    )
+
+
 def cohort_retention(model: ExtractModel) -> DataFrame:
     """Of the inventors who first patented in a year, how many are active so many years later."""
     active = model.large_teams.lookup(model.inventor_pairs, model.patent_years).select("inventor_id", "year").distinct()

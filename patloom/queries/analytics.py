@@ -74,6 +74,11 @@ def inventor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventors.inventor_moves(ExtractModel.from_parquet(spark, data_dir))
 
 
+def company_talent_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many inventors each company won from and lost to other companies in each year."""
+    return inventors.talent_flows(ExtractModel.from_parquet(spark, data_dir))
+
+
 def inventor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each year's new inventors patent again in later years."""
     return inventors.cohort_retention(ExtractModel.from_parquet(spark, data_dir))

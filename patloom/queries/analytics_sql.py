@@ -124,6 +124,13 @@ INVENTOR_MOVES = f"""
     FROM main m ASOF JOIN main b ON b.inventor_id = m.inventor_id AND m.year > b.year
     WHERE b.company_id <> m.company_id"""
 
+TALENT_FLOWS = f"""
+    WITH moves AS ({INVENTOR_MOVES})
+    SELECT company_id, year, coalesce(won, 0) AS arrivals, coalesce(lost, 0) AS departures, arrivals - departures AS net
+    FROM (SELECT to_company_id AS company_id, year, count(*) AS won FROM moves GROUP BY ALL)
+    FULL JOIN (SELECT from_company_id AS company_id, year, count(*) AS lost FROM moves GROUP BY ALL)
+        USING (company_id, year)"""
+
 COHORT_RETENTION = f"""
     WITH active AS (SELECT * FROM ({clean.INVENTOR_PAIRS}) JOIN ({clean.PATENT_YEARS}) USING (patent_id)),
     cohorts AS (

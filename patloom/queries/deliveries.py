@@ -33,6 +33,11 @@ def resolve_header_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.resolve_headers(_landed(spark, data_dir))
 
 
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chosen file's malformed records and missing columns, to take up with its supplier before ingesting."""
+    return landing.delivery_health(_landed(spark, data_dir))
+
+
 def ingest_patent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patents of all drops as one typed table."""
     return ingest.ingest_patents(_landed(spark, data_dir), new_folder(spark, "ingest"))

@@ -56,6 +56,15 @@ HEADER_MATCHES = f"""
     WHERE status = 'found'
     QUALIFY row_number() OVER (PARTITION BY f.file_id, target ORDER BY header IS NULL, place, column_no DESC) = 1"""
 
+DELIVERY_HEALTH = f"""
+    SELECT drop_id, source, file_id, CAST(count(record_no) AS INT) AS records,
+        CAST(count(*) FILTER (status = 'short') AS INT) AS short_records,
+        CAST(count(*) FILTER (status = 'long') AS INT) AS long_records, coalesce(lacking, []) AS missing_columns
+    FROM (SELECT file_id, source, list(target ORDER BY target) FILTER (column_no IS NULL) AS lacking
+        FROM ({HEADER_MATCHES}) GROUP BY ALL)
+    JOIN landing_files USING (file_id) LEFT JOIN ({DATA_RECORDS}) USING (file_id)
+    GROUP BY drop_id, source, file_id, lacking"""
+
 
 def _conformed(source: str) -> str:
     columns = ", ".join(

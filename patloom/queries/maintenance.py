@@ -1,6 +1,7 @@
 """Loading stored tables and keeping them up to date. Each query returns what ended up in storage."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from patloom.jobs import publish, trial
 from patloom.jobs.incremental import PatentStore
 from patloom.operators.conform import stack_labelled
-from patloom.plans import audits, cleaning
+from patloom.plans import audits, changes, cleaning
 from patloom.plans.model import ExtractModel
 from patloom.session import run_together
 from patloom.sources.tables import read_raw
@@ -97,3 +98,10 @@ def patent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each patent with its period of validity."""
     patents = ExtractModel.from_parquet(spark, data_dir).bibliography
     return publish.publish_history(patents, read_raw(spark, data_dir, "patent_updates"), new_folder(spark, "history"))
+
+
+def patents_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 10, tzinfo=UTC)
+) -> DataFrame:
+    """The patents table as it stood at a past moment, to reproduce an earlier report."""
+    return changes.as_of(patent_history(spark, data_dir), moment)

@@ -80,3 +80,9 @@ PATENT_HISTORY = f"""
     SELECT patent_id, CAST(row_number() OVER w AS INT) AS version, title, filing_date, withdrawn,
         changed_at AT TIME ZONE 'UTC' AS valid_from, (lead(changed_at) OVER w) AT TIME ZONE 'UTC' AS valid_to
     FROM changed WINDOW w AS (PARTITION BY patent_id ORDER BY changed_at NULLS FIRST, change_id)"""
+
+_VERSIONS_SO_FAR = f"SELECT * FROM ({PATENT_HISTORY}) WHERE valid_from IS NULL OR valid_from <= TIMESTAMP '2025-03-10'"
+
+PATENTS_AS_OF = f"""
+    SELECT patent_id, version, title, filing_date
+    FROM ({clean.first_per_key(_VERSIONS_SO_FAR, 'patent_id', 'version DESC')}) WHERE NOT withdrawn"""

@@ -89,9 +89,9 @@ def scan_records(landed: DataFrame) -> DataFrame:
     return _explode_records(_with_headers(landed), "file_id").select("file_id", "record_no", values, "status")
 
 
-def _with_column_numbers(headed: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Add ``column_numbers``, a map from each target of the file's source to its column from 1, or to null."""
-    backwards = F.col("_backwards")
+def _located_files(landed: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """The chosen files with their headers and ``column_numbers``: each target's column from 1, or null."""
+    headed, backwards = _with_headers(chosen_files(landed, sources)), F.col("_backwards")
 
     def column_number(aliases: Sequence[str]) -> Column:
         best_alias = F.get(F.array_intersect(F.lit(list(aliases)), backwards), 0)
@@ -110,7 +110,7 @@ def _with_column_numbers(headed: DataFrame, sources: Sequence[str]) -> DataFrame
 def resolve_headers(landed: DataFrame) -> DataFrame:
     """For each chosen file and canonical column of its source, the number and text of the header that supplies it."""
     sources = list(FILE_STEMS)
-    located = _with_column_numbers(_with_headers(chosen_files(landed, sources)), sources)
+    located = _located_files(landed, sources)
     # The map is never empty. A plain explode would add a filter for that, which parses the header once per alias.
     each_target = F.explode_outer("column_numbers").alias("target", "column_no")
     targets = located.select("file_id", "source", "headers", each_target)
@@ -124,7 +124,7 @@ def conformed_records(landed: DataFrame, sources: Sequence[str], targets: Sequen
     ``has_<target>`` tells whether the file has such a column at all. In a record with more fields than its header
     the values cannot be trusted to be in their columns; ``rejected`` holds the text of such a record.
     """
-    located = _with_column_numbers(_with_headers(chosen_files(landed, sources)), sources)
+    located = _located_files(landed, sources)
     places = {target: F.try_element_at("column_numbers", F.lit(target)) for target in targets}
     return _explode_records(located, "drop_id", "source", "file_id", "column_numbers").select(
         "drop_id",
@@ -135,3 +135,27 @@ def conformed_records(landed: DataFrame, sources: Sequence[str], targets: Sequen
         *(delimited.field_value(F.try_element_at("fields", place)).alias(target) for target, place in places.items()),
         *(place.isNotNull().alias(f"has_{target}") for target, place in places.items()),
     )
+
+
+def delivery_health(landed: DataFrame) -> DataFrame:
+    """For each chosen file, its records, those too short or too long, and the canonical columns that it lacks.
+
+    A file's records are counted within its own row, so none of them is shuffled.
+    """
+    sources, is_tab, width = list(FILE_STEMS), F.col("is_tab"), F.size("headers")
+    records = F.filter(delimited.split_records(F.col("content"), is_tab), lambda _, place: place > 0)
+    widths = F.transform(records, lambda record: F.size(delimited.split_fields(record, is_tab)))
+    unmatched = F.map_filter("column_numbers", lambda _, number: number.isNull())
+    return (
+        _located_files(landed, sources)
+        .withColumn("widths", widths)
+        .select(
+            "drop_id",
+            "source",
+            "file_id",
+            F.size("widths").alias("records"),
+            F.size(F.filter("widths", lambda size: size < width)).alias("short_records"),
+            F.size(F.filter("widths", lambda size: size > width)).alias("long_records"),
+            F.sort_array(F.map_keys(unmatched)).alias("missing_columns"),
+        )
+    )

@@ -35,6 +35,7 @@ STATED = [
     (deliveries.detect_delimiters, deliveries_sql.DELIMITERS),
     (deliveries.scan_delimited_files, deliveries_sql.DATA_RECORDS),
     (deliveries.resolve_header_aliases, deliveries_sql.HEADER_MATCHES),
+    (deliveries.delivery_health, deliveries_sql.DELIVERY_HEALTH),
     (deliveries.ingest_patent_files, deliveries_sql.PATENTS_PER_DROP),
     (deliveries.ingest_inventor_files, deliveries_sql.INVENTORS_PER_DROP),
     (deliveries.ingest_pair_files, deliveries_sql.PAIRS_PER_DROP),
@@ -96,6 +97,7 @@ STATED = [
     (maintenance.union_patent_batches, maintenance_sql.MERGED_PATENTS),
     (maintenance.upsert_patents, maintenance_sql.UPDATED_PATENTS),
     (maintenance.patent_history, maintenance_sql.PATENT_HISTORY),
+    (maintenance.patents_as_of, maintenance_sql.PATENTS_AS_OF),
     (streams.stream_year_counts, reports_sql.PATENTS_BY_YEAR),
     (streams.stream_relationships, streams_sql.TIMED_RELATIONSHIPS),
     (streams.stream_abstract_upsert, streams_sql.LATEST_ABSTRACTS),
@@ -114,6 +116,7 @@ STATED = [
     (analytics.company_name_variants, analytics_sql.COMPANY_NAME_VARIANTS),
     (analytics.inventor_careers, analytics_sql.INVENTOR_CAREERS),
     (analytics.inventor_moves, analytics_sql.INVENTOR_MOVES),
+    (analytics.company_talent_flows, analytics_sql.TALENT_FLOWS),
     (analytics.inventor_cohort_retention, analytics_sql.COHORT_RETENTION),
     (analytics.team_size_by_year, analytics_sql.TEAM_SIZES),
     (analytics.inventor_namesakes, analytics_sql.INVENTOR_NAMESAKES),
