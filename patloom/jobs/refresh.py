@@ -3,7 +3,8 @@
     raw files --clean_extracts--> entity and pair tables --rebuild_relationships--> bridge
               --load_and_analyze--> warehouse and reports
 
-Each stage reads only what the one before it saved, and replaces its own outputs.
+Each stage reads only what the one before it saved, and replaces its own outputs. A note in the clean folder tells
+which stage is due, so that resuming too late cannot mix the tables of two refreshes.
 """
 
 import logging
@@ -23,6 +24,7 @@ from patloom.schemas import ROW_ID, WAREHOUSE_TABLES
 from patloom.session import run_together
 from patloom.sources.delimited import read_source
 from patloom.sources.naming import FILE_STEMS, HEADER_ALIASES, INDIVIDUAL_OWNER_ALIASES
+from patloom.storage import files
 from patloom.storage.clean_csv import read_clean, write_clean
 from patloom.storage.scratch import materialize
 from patloom.storage.warehouse import Warehouse
@@ -32,6 +34,20 @@ log = logging.getLogger(__name__)
 # These files each feed an entity table, a pair table and the search for hot keys.
 _SHARED_SOURCES = ("inventors", "companies")
 
+_STAGE_DUE = "_stage_due"
+_STAGES = ("clean_extracts", "rebuild_relationships", "load_and_analyze")
+
+
+def _mark_due(spark: SparkSession, clean_dir: str, stage: str) -> None:
+    files.write_text(spark, files.join(clean_dir, _STAGE_DUE), stage)
+
+
+def _check_ready(spark: SparkSession, clean_dir: str, stage: str) -> None:
+    """Refuse to skip an unfinished stage. A folder that was filled some other way has no note and is taken as it is."""
+    note = files.join(clean_dir, _STAGE_DUE)
+    if files.exists(spark, note) and (due := files.read_text(spark, note)) in _STAGES[: _STAGES.index(stage)]:
+        raise RuntimeError(f"The refresh of {clean_dir} stopped early; run {due} before {stage}.")
+
 
 def _open_extract(spark: SparkSession, raw_dir: str, source: str) -> DataFrame:
     """Scan a source. A large one with several readers is parsed once, keeping only the columns that matter."""
@@ -64,13 +80,19 @@ def clean_extracts(spark: SparkSession, raw_dir: str, clean_dir: str, **cleaning
         "inventor_pairs": model.inventor_pairs,
         "company_pairs": model.company_pairs,
     }
-    return save_clean_tables(tables, clean_dir)
+    _mark_due(spark, clean_dir, "clean_extracts")
+    sizes = save_clean_tables(tables, clean_dir)
+    _mark_due(spark, clean_dir, "rebuild_relationships")
+    return sizes
 
 
 def rebuild_relationships(spark: SparkSession, clean_dir: str) -> int:
     """Replace the bridge from the two saved pair tables, which stay in place, and return its row count."""
+    _check_ready(spark, clean_dir, "rebuild_relationships")
     bridge = build_bridge(read_clean(spark, clean_dir, "inventor_pairs"), read_clean(spark, clean_dir, "company_pairs"))
-    return save_clean_tables({"relationships": bridge}, clean_dir)["relationships"]
+    size = save_clean_tables({"relationships": bridge}, clean_dir)["relationships"]
+    _mark_due(spark, clean_dir, "load_and_analyze")
+    return size
 
 
 def load_and_analyze(
@@ -88,6 +110,7 @@ def load_and_analyze(
     Every row is loaded unless ``cap`` or ``deduplicate`` say otherwise; see ``read_clean``.
     """
     check_limit(top_n)
+    _check_ready(spark, clean_dir, "load_and_analyze")
     tables = {name: read_clean(spark, clean_dir, name, cap, deduplicate) for name in WAREHOUSE_TABLES}
     sizes = Warehouse(spark, warehouse_dir).load(tables)
     run_analysis(spark, warehouse_dir, reports_dir, top_n)

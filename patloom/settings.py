@@ -32,6 +32,6 @@ HASHED_PARTITION_BYTES = Setting("spark.patloom.hashedPartitionBytes", 8 * 1024
 # Up to this many leading rows are picked by one task. Longer cuts are found through range partitioning.
 SINGLE_TASK_ROWS = Setting("spark.patloom.singleTaskRows", 10_000)
 
-# A delimited file up to this size is parsed by one task. Larger ones are split, which takes an extra pass. If the
-# file has multi-line records it takes several, so on a machine with few cores a higher value is faster.
+# A file with multi-line records is parsed by one task up to this size. Splitting it takes several passes, so on a
+# machine with few cores a higher value is faster.
 SINGLE_TASK_FILE_BYTES = Setting("spark.patloom.singleTaskFileBytes", 512 * 1024 * 1024)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from patloom.functions.delimited import COMMA, SNIFFED_CHARACTERS, TAB
 from patloom.operators.conform import empty_table
-from patloom.operators.skew import estimated_bytes
 from patloom.schemas import LONG, ROW_ID, schema_of
 from patloom.settings import SINGLE_TASK_FILE_BYTES
 from patloom.sources import multiline
@@ -49,13 +48,6 @@ def detect_delimiter(spark: SparkSession, path: str) -> str:
     return max((COMMA, TAB), key=start.count)
 
 
-def _has_huge_file(spark: SparkSession, path: str, scan: DataFrame) -> bool:
-    limit = SINGLE_TASK_FILE_BYTES.get(spark)
-    if estimated_bytes(scan) <= limit:
-        return False
-    return not spark.read.format("binaryFile").load(path).select("length").where(F.col("length") > limit).isEmpty()
-
-
 def _verify_headers(headers: DataFrame, expected: list[str]) -> None:
     same = F.lower(F.concat_ws(TAB, "fields.*")) == TAB.join(expected).lower()
     if other := headers.select("file", same.alias("same")).where("NOT same").first():
@@ -63,11 +55,16 @@ def _verify_headers(headers: DataFrame, expected: list[str]) -> None:
 
 
 def _scan(spark: SparkSession, path: str, options: dict[str, str], by_file: DataFrame) -> DataFrame:
-    """The columns of ``by_file`` and then the file order, read in parallel even where one file is huge."""
-    if not _has_huge_file(spark, path, by_file):
-        return by_file.select("*", file_order())
-    if not multiline.has_multiline_records(spark, path, options["sep"]):
+    """The columns of ``by_file`` and then the file order, by the cheapest reader that gets these files right.
+
+    Spark's line reader splits files but breaks multi-line records. Its multi-line reader, ``by_file``, needs one task
+    per file, rewrites CRLF inside quotes and runs records together if line ends are mixed.
+    """
+    layout = multiline.inspect_lines(spark, path, options["sep"])
+    if not layout.spans_lines:
         return spark.read.options(**options).csv(path, by_file.schema, header=True).select("*", file_order())
+    if not layout.has_crlf and layout.largest_file <= SINGLE_TASK_FILE_BYTES.get(spark):
+        return by_file.select("*", file_order())
     fields = F.from_csv("record", by_file.schema.toDDL(), options).alias("fields")
     records = multiline.read_records(spark, path, options["sep"])
     if options["enforceSchema"] == "false":

@@ -1,10 +1,12 @@
-"""Read one huge delimited file in parallel although its quoted fields hold line breaks.
+"""Read delimited files whose quoted fields hold line breaks, in parallel and with any mix of LF and CRLF.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is inside
 quotes. Here every block of the file is worked out for both cases. One summary row per block then settles which case
 holds, and only the lines of multi-line records are grouped again.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ def _lines(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
     text = F.col("value")
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
@@ -27,9 +30,25 @@ def _lines(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
     )
 
 
-def has_multiline_records(spark: SparkSession, path: str, delimiter: str) -> bool:
-    """Whether any record spans lines. The parallel scan stops at the first one."""
-    return not _lines(spark, path, delimiter).where("from_outside").isEmpty()
+class LineLayout(NamedTuple):
+    """How the records of some files lie on their lines."""
+
+    spans_lines: bool
+    has_crlf: bool
+    largest_file: int
+
+
+def inspect_lines(spark: SparkSession, path: str, delimiter: str) -> LineLayout:
+    """Find the layout by one parallel pass that splits no fields."""
+    text, opens_quotes = F.col("text"), F.col("from_outside")
+    # Spark's line reader also breaks lines at a lone CR.
+    may_quote_cr = text.contains("\r") & text.contains('"') & text.like("%\r_%")
+    found = _lines(spark, path, delimiter).agg(
+        F.count_if(opens_quotes | may_quote_cr) > 0,
+        F.count_if(text.endswith("\r") & ~opens_quotes) > 0,
+        F.coalesce(F.max("file_size"), F.lit(0)),
+    )
+    return LineLayout(*found.first())
 
 
 def _track_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:

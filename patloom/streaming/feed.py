@@ -14,7 +14,8 @@ class DailyChanges(StreamJob):
     """Keeps the upserts, withdrawals and late arrivals of each UTC day, counting redelivered changes once.
 
     By default no change is too late, and the state store keeps every change id. If the source guarantees delivery
-    within a ``horizon`` such as ``"14 days"``, passing it lets older ids and days be forgotten.
+    within a ``horizon`` such as ``"14 days"``, passing it lets older ids and days be forgotten. Copies of one
+    change meet in one task, but only those of a single batch, whose size the reader bounds.
     """
 
     inputs = ("patent_updates",)

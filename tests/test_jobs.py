@@ -75,6 +75,8 @@ def test_a_stopped_refresh_is_resumed_from_the_command_line(spark, tmp_path, pla
     (half_written / "_temporary").mkdir(parents=True)
     (half_written / "part-0.csv").write_text("patent_id,inventor_id,company_id\nP0,I0")
 
+    with pytest.raises(RuntimeError, match="run rebuild_relationships before"):
+        refresh.load_and_analyze(spark, clean, warehouse, reports)
     cli.main(["rebuild-relationships", "--clean", clean])
     cli.main(["load", "--clean", clean, "--warehouse", warehouse, "--reports", reports])
     cli.main(["analyze", "--warehouse", warehouse, "--reports", reports, "--top-n", "2"])

@@ -23,7 +23,7 @@ IN_BLOCKS = {
 }
 
 VALUES = ["plain", "", " padded ", "a,b", "a\tb", 'say "hi"', '"', '","', "back\\", "é𝛼", "NA", "007", "#"]
-MULTILINE_VALUES = ["two\nlines", '\n"\n\n', "a long one\n" * 200, 'x","y\nz']
+MULTILINE_VALUES = ["two\nlines", "two\r\nlines", '\n"\n\n', "a long one\n" * 200, 'x","y\nz']
 
 
 def records(table):
@@ -87,6 +87,13 @@ def test_a_file_comes_back_whole_and_in_order(spark, tmp_path, split, values, de
         assert records(scan) == [tuple(value or None for value in record) for record in table]
 
 
+@pytest.mark.parametrize("value", ["one line", "lone\rreturn", "three\r\nlines\nin all"])
+@pytest.mark.parametrize(("first_end", "other_end"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_line_ends_may_be_mixed(spark, tmp_path, value, first_end, other_end):
+    path = write(tmp_path / "a.csv", f'a,b{first_end}1,x{other_end}2,"{value}"{other_end}3,z{first_end}')
+    assert records(delimited.read_delimited(spark, path)) == [("1", "x"), ("2", value), ("3", "z")]
+
+
 def test_a_huge_file_is_scanned_by_many_tasks(spark, tmp_path):
     lines = [("id", "title"), *((f"P{number % 999}", f"row {number}") for number in range(1000))]
     path = write(tmp_path / "a.csv", as_text(lines))
