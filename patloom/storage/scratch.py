@@ -60,19 +60,47 @@ def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return run_together(spark, {name: partial(materialize, table, name) for name, table in tables.items()})
 
 
+class Scratch:
+    """Scratch folders that are needed only for a while. They are removed together, at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free()
+
+    def new_folder(self, label: str) -> str:
+        """An unused path that every executor can reach until this scratch space is freed."""
+        folder = new_folder(self._spark, label)
+        self._folders.append(folder)
+        return folder
+
+    def materialize(self, rows: DataFrame, label: str = "table") -> DataFrame:
+        """Compute ``rows`` once and return a scan of the result, which must not be read after freeing."""
+        return write_table(rows, self.new_folder(label))
+
+    def free(self) -> None:
+        """Remove the folders that were handed out so far."""
+        while self._folders:
+            file_system, location = files.resolve(self._spark, self._folders.pop())
+            file_system.delete(location, True)
+
+
 class LoopState:
     """Materializes one step of a loop after another, and frees the steps that the loop has moved past."""
 
     def __init__(self, label: str):
         self._label = label
-        self._folder: str | None = None
+        self._step: Scratch | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next step. The frame returned by the previous call must not be read afterwards."""
-        spark = rows.sparkSession
-        outdated, self._folder = self._folder, new_folder(spark, self._label)
-        stored = write_table(rows, self._folder)
+        outdated, self._step = self._step, Scratch(rows.sparkSession)
+        stored = self._step.materialize(rows, self._label)
         if outdated:
-            file_system, location = files.resolve(spark, outdated)
-            file_system.delete(location, True)
+            outdated.free()
         return stored
