@@ -1,6 +1,6 @@
 """Vectorised steps on Arrow and NumPy arrays, shared by the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -106,11 +106,11 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """The hash of every ``size`` consecutive hashes, from two overlapping halves at a time."""
+def grams(values: np.ndarray, size: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = chain) -> np.ndarray:
+    """One number for every ``size`` consecutive values, made by combining two overlapping halves at a time."""
     covered = 1
     while covered < size:
         step = min(covered, size - covered)
-        hashes = chain(hashes[:-step], hashes[step:])
+        values = combine(values[:-step], values[step:])
         covered += step
-    return hashes
+    return values

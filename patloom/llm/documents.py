@@ -20,8 +20,8 @@ def whole_text() -> Column:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and a ``text`` that is never null."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    """Just ``doc_id`` and a ``text`` that is never null. Bytes that are not UTF-8 become U+FFFD."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
 
 
 def address() -> Column:
@@ -33,8 +33,8 @@ def address() -> Column:
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One unchanged row of ``docs`` for each ``address`` in ``kept``, which lists none twice."""
+    """One unchanged row of ``docs`` for each distinct ``address`` in ``kept``."""
     rows = docs.select(address().alias("address"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("address").orderBy(F.to_json(F.col("row").dropFields("text")))
-    chosen = rows.join(kept.select("address"), "address").withColumn("repeat", F.row_number().over(repeats))
-    return chosen.where("repeat = 1").select("row.*")
+    firsts = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+    return firsts.join(kept.select("address"), "address", "left_semi").select("row.*")

@@ -15,36 +15,44 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patloom.llm.arrays import binary_values, flat_bytes, ranges, slices
 from patloom.llm.documents import address, keep_rows, whole_text
 from patloom.llm.staging import stage
 from patloom.operators.skew import lookup
 
+_SLICE_BYTES = 4 << 20
 _NAMES_PER_PARTITION = 1 << 40
 _PLACE = ["doc_id", "variant", "place", "width", "copies"]
-_NAMED = "doc_id long, variant long, place long, width long, copies long, name long, border binary"
+_PLACE_TYPES = ", ".join(f"{name} long" for name in _PLACE)
+_NAMED = f"{_PLACE_TYPES}, name long, border binary"
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each ``symbol`` with its ``place`` among the ``width`` blocks of its document. An empty text is one block."""
-    texts = docs.select(address().alias("address"), whole_text().cast("binary").alias("bytes"))
-    width = F.greatest(F.ceil(F.length("bytes") / block_bytes), F.lit(1))
-    blocks = F.transform(
-        F.sequence(F.lit(0), width.cast("int") - 1),
-        lambda place: F.substring("bytes", place * block_bytes + 1, F.lit(block_bytes)),
-    )
-    exploded = texts.withColumn("width", width).select("address.*", "width", F.posexplode(blocks))
-    return exploded.selectExpr("doc_id", "variant", "bigint(pos) AS place", "width", "1L AS copies", "col AS symbol")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_BYTES):
+            data, bounds = flat_bytes(batch["text"])
+            widths = np.maximum(-(-np.diff(bounds) // block_bytes), 1)
+            row, place = np.repeat(np.arange(len(widths)), widths), ranges(np.zeros_like(widths), widths)
+            symbols = binary_values(data, np.append(bounds[row] + place * block_bytes, len(data)))
+            columns = [batch["doc_id"].take(row), batch["variant"].take(row), place, widths[row], np.ones_like(row)]
+            yield pa.record_batch([*columns, symbols], names=[*_PLACE, "symbol"])
+
+    texts = docs.select(address().alias("address"), whole_text().cast("binary").alias("text"))
+    return texts.select("address.*", "text").mapInArrow(cut, f"{_PLACE_TYPES}, symbol binary")
 
 
 def _pairs(named: DataFrame) -> DataFrame:
     """The next level: every two adjacent names as one ``symbol``. A last name without a partner stands alone."""
     is_left = F.col("place") % 2 == 0
     left, right = F.max(F.when(is_left, F.col("name"))), F.max(F.when(~is_left, F.col("name")))
-    return named.groupBy("doc_id", "variant", F.expr("place DIV 2").alias("pair")).agg(
+    pairs = named.groupBy("doc_id", "variant", F.expr("place DIV 2").alias("pair")).agg(
         F.expr("(max(width) + 1) DIV 2").alias("width"),
         F.sum(F.when(is_left, F.col("copies"))).alias("copies"),
         F.concat_ws(" ", left, right).cast("binary").alias("symbol"),
-    ).withColumnRenamed("pair", "place")
+    )
+    return pairs.withColumnRenamed("pair", "place")
 
 
 def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

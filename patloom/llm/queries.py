@@ -1,12 +1,19 @@
 """The corpus operators with their production settings, applied to the ``documents`` table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patloom.llm.documents import address, read_documents, whole_text
 from patloom.llm.exact_dedup import exact_duplicates
+from patloom.llm.language_id import LanguageModel, identify_languages
+from patloom.llm.licences import LicenceModel, scan_licences
+from patloom.llm.lm_scoring import score_documents
+from patloom.llm.minhash import Similarity
 from patloom.llm.mixing import Mix, Recipe, cycling_weights
+from patloom.llm.near_dedup import near_duplicates
 from patloom.llm.packing import pack_documents
+from patloom.llm.secrets import scan_secrets
+from patloom.llm.substring_dedup import remove_repeated_spans
 
 STANDARD_MIX = Recipe(cycling_weights([5, 2, 1]), budget=1.0, max_epochs=3)
 
@@ -25,6 +32,54 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr("doc_id", "keep_id", "group_size", "kept AND copy = 1 AS kept", "text_sha256")
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the word trigrams of all other documents predict each document."""
+    return score_documents(read_documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 5, 2, 1 in turn and none is read more than three times."""
     return Mix(read_documents(spark, data_dir), STANDARD_MIX, carry=["doc_id"]).documents()
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, and the paragraphs that state them."""
+    return scan_licences(read_documents(spark, data_dir), LicenceModel.fit(spark))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses when runs of 20 words are kept only where they first occur."""
+    cleaned = remove_repeated_spans(read_documents(spark, data_dir), window=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A quarter of the ids is ``held_out`` of training, so that accuracy can be measured."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    guesses = identify_languages(docs, LanguageModel.fit(docs.where(~held_out)))
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are connected by sharing at least 85% of their three-word shingles."""
+    groups = near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=3, threshold=0.85))
+    return groups.drop("address")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the spans that need no other evidence."""
+    strong = F.filter("spans", lambda span: ~span["weak"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return scan_secrets(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(counted, ("assign", "access", "hex")),
+        F.sha2(listed(strong), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

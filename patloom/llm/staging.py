@@ -2,22 +2,26 @@
 
 from pyspark.sql import DataFrame
 
-from patloom.storage.scratch import new_folder
+from patloom.storage.scratch import Scratch, new_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A row can hold megabytes, so row groups are kept small and their size is checked from the first row on.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+
+def stage(rows: DataFrame, label: str, scratch: Scratch | None = None) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and return a scan of them, which outlives any executor.
 
-    Nothing reads the shuffle files behind a written table again, so Spark is told to free them at once instead of
-    at some later garbage collection.
+    The table lasts as long as ``scratch``, or else as long as the application. Nothing reads the shuffle files behind
+    it again, so Spark is told to free them at once instead of at some later garbage collection.
     """
     spark = rows.sparkSession
-    folder, before = new_folder(spark, label), spark.conf.get(_FREE_SHUFFLES)
+    folder = scratch.new_folder(label) if scratch else new_folder(spark, label)
+    before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
