@@ -92,9 +92,8 @@ def _same(actual, expected) -> bool:
 
 def _run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
-        for name in RAW_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.sql(sql)
         return result.columns, sorted(map(_plain, result.fetchall()), key=_sort_key)
 
@@ -120,6 +119,22 @@ def executed_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled(table: DataFrame, metric: str) -> int:
+    """A metric of the plan that ran, added up over all its shuffles."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if name == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     """Change session settings for the length of a block."""
