@@ -7,13 +7,14 @@ N-grams are compared by a 64-bit hash.
 
 from collections.abc import Callable
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patloom.llm.arrays import Words, bounds_of, grams
+from patloom.llm.arrays import Words, bounds_of, chain
 from patloom.llm.documents import ids_and_texts
 from patloom.llm.staging import stage
 from patloom.llm.word_blocks import BLOCK_BYTES, Block, GramJoin, total_words, unpack, word_blocks
@@ -30,7 +31,8 @@ _SCORES = "doc_id long, n_words long, n_unseen long, n_backoffs long, log10_scor
 def _gram_keys(words: Words, order: int) -> list[np.ndarray]:
     """The hashes of all n-grams, for n from 1 to ``order``."""
     hashes = words.hashes()
-    return [grams(hashes, size)[words.gram_starts(size)] for size in range(1, order + 1)]
+    extended = accumulate(range(1, order), lambda shorter, last: chain(shorter[:-1], hashes[last:]), initial=hashes)
+    return [keys[words.gram_starts(size)] for size, keys in enumerate(extended, 1)]
 
 
 def _explode(order: int, self_trained: bool, block: Block, is_due: Callable) -> np.ndarray:
