@@ -31,10 +31,7 @@ FAMILIES = {
             "following disclaimer",
         ),
     ),
-    "cc-by": Family(
-        ("CC BY", "CC BY 4.0", "Creative Commons Attribution License", "Creative Commons Attribution 4.0"),
-        ("CC-BY-4.0",),
-    ),
+    "cc-by": Family(("CC BY", "Creative Commons Attribution"), ("CC-BY-4.0",)),
     "cc-by-nc": Family(
         ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"), ("CC-BY-NC-4.0",)
     ),
@@ -97,11 +94,13 @@ GRANTS = (
     "Copyright the authors. All rights reserved. Licensed under the {}",
     "This program is free software: you can redistribute it and/or modify it under the terms of the {}",
 )
+VERSIONS = ("", " 4.0", ", version 3", "", " 2.0", " 4.0 International License", " 1.0")
 SPDX_TAG = "SPDX-License-Identifier: {}"
 MENTIONS = ("What is the difference between the {} and others", "The article explains the history of the {}")
 
-# Made-up names, which teach what the grant of an unlisted licence looks like.
-UNLISTED_NAMES = ("Example License", "Example Public License", "Example Software License, Version 1.0")
+# What the names of unlisted licences look like. The placeholder stands for any word that the model does not know.
+PLACEHOLDER = "other"
+UNLISTED_NAMES = tuple(f"{PLACEHOLDER} {kind}" for kind in ("License", "Public License", "Software License"))
 
 # Everyday uses of the same words.
 DECOYS = (

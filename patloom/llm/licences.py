@@ -7,8 +7,10 @@ The model is small and becomes part of the plan, so a scan shuffles nothing.
 """
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import cycle, product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -57,15 +59,28 @@ def _telling_grams(text: Column) -> Column:
     return F.array_distinct(F.filter(_grams(_words(text)), is_telling))
 
 
+def _grants(frames: Sequence[str], names: Sequence[str]) -> Iterator[str]:
+    """Every name in every frame. Versions go round, so that none of them speaks for a family."""
+    return (frame.format(name + version) for (frame, name), version in zip(product(frames, names), cycle(texts.VERSIONS)))
+
+
+def _strays(vocabulary: list[str]) -> tuple[list[str], int]:
+    """The n-grams that ordinary prose may hold, and how many of them, listed first, are no part of a licence's name."""
+    named = " ".join(name for family in texts.FAMILIES.values() for name in (*family.names, *family.ids))
+    in_names = set(re.findall("[a-z0-9]+", named.lower())).difference(" ".join(texts.DECOYS).lower().split())
+    content = {gram: set(gram.split()).difference(texts.FUNCTION_WORDS) for gram in vocabulary}
+    strays = sorted((words <= in_names, gram) for gram, words in content.items() if len(words) == 1)
+    return [gram for _, gram in strays], sum(not is_name for is_name, _ in strays)
+
+
 def _wordings() -> Iterator[tuple[str, str, bool]]:
     """``(class, paragraph, is_template)`` for all built-in wording."""
     for name, family in texts.FAMILIES.items():
         templates = [*family.names, *map(texts.SPDX_TAG.format, family.ids), *family.sentences]
         yield from ((name, template, True) for template in templates)
-        yield from ((name, grant.format(called), False) for grant in texts.GRANTS for called in family.names)
+        yield from ((name, grant, False) for grant in _grants(texts.GRANTS, family.names))
         yield from ((PROSE, mention.format(called), False) for mention in texts.MENTIONS for called in family.names)
-    grants = [*texts.GRANTS, texts.SPDX_TAG]
-    yield from ((UNKNOWN, grant.format(called), False) for grant in grants for called in texts.UNLISTED_NAMES)
+    yield from ((UNKNOWN, grant, False) for grant in _grants([*texts.GRANTS, texts.SPDX_TAG], texts.UNLISTED_NAMES))
     yield from ((PROSE, decoy, False) for decoy in texts.DECOYS)
     yield PROSE, "", True
 
@@ -87,9 +102,15 @@ def _examples(wordings: DataFrame, vocabulary: list[str]) -> DataFrame:
 
     words = _words(F.col("text"))
     kept = F.filter(words, lambda _, at: (F.size(words) < 10) | (dice(12, at) > 0))
-    pool = _constant(vocabulary, "array<string>")
-    strays = F.transform(F.array_repeat(F.lit(0), dice(3) * dice(8)), lambda _, at: pool[dice(len(vocabulary), at)])
-    paragraph = F.concat_ws(" other ", F.array_join(kept, " "), strays)
+    pool, n_neutral = _strays(vocabulary)
+
+    def stray(_: Column, at: Column) -> Column:
+        # Next to a notice, part of another licence's name would make the label wrong.
+        choice = F.when(F.col("family") == PROSE, dice(len(pool), at)).otherwise(dice(n_neutral, at))
+        return _constant(pool, "array<string>")[choice]
+
+    strays = F.transform(F.array_repeat(F.lit(0), dice(3) * dice(8)), stray)
+    paragraph = F.concat_ws(f" {texts.PLACEHOLDER} ", F.array_join(kept, " "), strays)
     return variants.select("family", _words(paragraph).alias("words"), F.xxhash64("text", "variant").alias("draw"))
 
 
@@ -120,7 +141,7 @@ class LicenceModel:
         listed = _constant(rows, "array<struct<family: string, text: string, is_template: boolean>>")
         wordings = spark.range(0, 1, 1, 1).select(F.inline(listed))
         built_in = wordings.withColumn("grams", _telling_grams(F.col("text"))).collect()
-        vocabulary = sorted({gram for row in built_in for gram in row.grams})
+        vocabulary = sorted({gram for row in built_in for gram in row.grams if texts.PLACEHOLDER not in gram.split()})
         templates = {name: [r.grams for r in built_in if r.family == name and r.is_template] for name in texts.FAMILIES}
 
         examples = _examples(wordings, vocabulary)
