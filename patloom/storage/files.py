@@ -41,16 +41,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file in place of any earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file in place of any earlier one."""
     file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file in place of any earlier one."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     file_system, location = resolve(spark, path)
