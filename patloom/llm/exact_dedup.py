@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from patloom.llm.arrays import binary_values, flat_bytes, ranges, slices
 from patloom.llm.documents import address, keep_rows, whole_text
+from patloom.llm.shipping import ship_library
 from patloom.llm.staging import stage
 from patloom.operators.skew import lookup
 
@@ -99,6 +100,7 @@ def name_documents(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     """
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
+    ship_library(docs.sparkSession)
     levels = [_name(_blocks(docs, block_bytes))]
     widest = levels[0].agg(F.max("width")).first()[0] or 1
     for _ in range((widest - 1).bit_length()):

@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patloom.llm.arrays import flat_bytes, ranges, slices
 from patloom.llm.automaton import SuffixAutomaton
 from patloom.llm.documents import whole_text
+from patloom.llm.shipping import ship_library
 
 UNDETERMINED = "und"
 
@@ -148,7 +149,7 @@ class LanguageModel:
         names = pa.array([UNDETERMINED, *self.languages]).take(winner)
         return pa.StructArray.from_arrays([names, score, phrase_bytes], ["lang_pred", "score", "phrase_bytes"])
 
-    def guess(self) -> Column:
+    def guess(self, spark: SparkSession) -> Column:
         """The language of each row's whole ``text``, as a struct. No other column is looked at.
 
         * ``lang_pred``: the language with the fewest normalised phrases; of tied ones, the first by name. It is
@@ -161,12 +162,13 @@ class LanguageModel:
             parts = slices((pa.record_batch({"text": texts}) for texts in batches), _SLICE_BYTES)
             return (self._guesses(part["text"]) for part in parts)
 
+        ship_library(spark)
         return F.arrow_udf(predict, _GUESS)(F.make_valid_utf8(whole_text()))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id`` and the fields of :meth:`LanguageModel.guess` for every row, repeated ones too. Nothing is shuffled."""
-    return docs.select("doc_id", model.guess().alias("guess")).select("doc_id", "guess.*")
+    return docs.select("doc_id", model.guess(docs.sparkSession).alias("guess")).select("doc_id", "guess.*")
 
 
 def keep_identified(
@@ -182,6 +184,6 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(whole_text().rlike(_LETTER))
-    guess = model.guess()
+    guess = model.guess(docs.sparkSession)
     is_clear = (guess["score"] >= min_score) & (guess["phrase_bytes"] >= min_phrase_bytes)
     return docs.where(is_clear & guess["lang_pred"].isin(list(model.languages if languages is None else languages)))

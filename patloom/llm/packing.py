@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from patloom.llm.arrays import binary_values, bounds_of, ranges, slices
 from patloom.llm.documents import ids_and_texts
 from patloom.llm.lineup import line_up
+from patloom.llm.shipping import ship_library
 from patloom.llm.staging import stage
 from patloom.llm.tokens import Encoder, default_tokenizer
 
@@ -96,6 +97,7 @@ def _cut(batch: pa.RecordBatch, definition: str, capacity: int, end_id: int) ->
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize documents and cut those beyond ``capacity``. The tokenizer file need not exist on the executors."""
+    ship_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,0 +1,31 @@
+"""Makes this library importable in the Python tasks that the corpus operators run."""
+
+import io
+import threading
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+import patloom
+from patloom.storage import files
+from patloom.storage.scratch import new_folder
+
+_lock = threading.Lock()
+_supplied_applications: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the package to the executors, once per application. One that came by ``--py-files`` is there already."""
+    package, context = Path(patloom.__file__).parent, spark.sparkContext
+    with _lock:
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = new_folder(spark, package.name) + ".zip"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _supplied_applications.add(context.applicationId)
