@@ -167,7 +167,7 @@ class LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id`` and the fields of :meth:`LanguageModel.guess` for every row, repeated ones too. Nothing is shuffled."""
+    """``doc_id`` and the fields of :meth:`LanguageModel.guess` for every row, repeats too. Nothing is shuffled."""
     return docs.select("doc_id", model.guess(docs.sparkSession).alias("guess")).select("doc_id", "guess.*")
 
 

@@ -61,7 +61,8 @@ def _telling_grams(text: Column) -> Column:
 
 def _grants(frames: Sequence[str], names: Sequence[str]) -> Iterator[str]:
     """Every name in every frame. Versions go round, so that none of them speaks for a family."""
-    return (frame.format(name + version) for (frame, name), version in zip(product(frames, names), cycle(texts.VERSIONS)))
+    versions = cycle(texts.VERSIONS)
+    return (frame.format(name + next(versions)) for frame, name in product(frames, names))
 
 
 def _strays(vocabulary: list[str]) -> tuple[list[str], int]:
@@ -203,9 +204,8 @@ class LicenceModel:
             return row.withField("predicted", predicted).withField("top", top)
 
         def compared(row: Column) -> Column:
-            shares = F.transform(
-                templates[row["predicted"]], lambda grams: F.size(F.array_intersect(grams, row["grams"])) / F.size(grams)
-            )
+            own = templates[row["predicted"]]
+            shares = F.transform(own, lambda grams: F.size(F.array_intersect(grams, row["grams"])) / F.size(grams))
             return F.struct(
                 row["paragraph"].alias("paragraph"),
                 row["predicted"].alias("predicted"),

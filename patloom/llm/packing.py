@@ -128,7 +128,8 @@ def pack_documents(
     histogram = dict(pieces.groupBy("length").count().collect())
     runs = F.broadcast(docs.sparkSession.createDataFrame(_slot_runs(plan_layouts(histogram, capacity))))
 
-    placed = line_up(pieces, "length", F.lit(1)).join(runs, "length").where("first_rank <= before AND before < end_rank")
+    ranked = line_up(pieces, "length", F.lit(1))
+    placed = ranked.join(runs, "length").where("first_rank <= before AND before < end_rank")
     return placed.select(
         "doc_id",
         "piece",

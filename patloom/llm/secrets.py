@@ -46,6 +46,7 @@ def _is_mixed(value: str) -> bool:
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"([A-Za-z0-9+/_.=-]+)"
 _ASSIGNED = rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}"
+_NAMED_USER = rf"(?i:user_?(?:name|id)?|login|client_?id){_IS}([\w.@+-]+)"
 _IN_URL = r"[^\s:/@]{1,128}"
 
 # Strong rules come first. Parts that start at the same place are listed in this order.
@@ -55,7 +56,7 @@ RULES = (
     Rule("hex", SECRET, False, r"[0-9a-f]{24,}"),
     Rule("password", SECRET, True, rf"{_ASSIGNED}|(?i:pwd|\bpass|_pass){_IS}{_VALUE}|://{_IN_URL}:({_IN_URL})@"),
     Rule("key", SECRET, True, r"[A-Za-z0-9+/]{32,}={0,2}", _is_mixed),
-    Rule("user", IDENTIFIER, True, rf"(?i:user_?(?:name|id)?|login|client_?id){_IS}([\w.@+-]+)|://({_IN_URL}):{_IN_URL}@"),
+    Rule("user", IDENTIFIER, True, rf"{_NAMED_USER}|://({_IN_URL}):{_IN_URL}@"),
     Rule("endpoint", ENDPOINT, True, r"://(?:[^\s/@]{1,257}@)?([\w-]+(?:\.[\w-]+)*(?::[0-9]+)?)"),
     Rule("endpoint", ENDPOINT, True, rf"(?i:host(?:name)?|server|endpoint){_IS}([\w-]+(?:\.[\w-]+)+(?::[0-9]+)?)"),
 )

@@ -37,7 +37,8 @@ def test_phrases_are_the_longest_substrings_of_the_known_text(known, text):
 
 
 def test_unseen_sentences(spark, model):
-    texts = ["THEIR CHILDREN WALKED HOME", "die schöne Mutter ging", "дети дома", "12 + 3!", None, ENGLISH + GERMAN * 9999]
+    texts = ["THEIR CHILDREN WALKED HOME", "die schöne Mutter ging", "дети дома", "12 + 3!", None]
+    texts.append(ENGLISH + GERMAN * 9999)
     assert model.languages == ("de", "en", "ru")
     result = rows(identify_languages(documents(spark, texts), model))
     assert [row[1] for row in result] == ["en", "de", "ru", "und", "und", "de"]
