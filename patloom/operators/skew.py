@@ -7,7 +7,7 @@ go and never which rows come out.
 """
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patloom.operators.dedupe import Keys, key_list
-from patloom.session import shuffle_partitions
+from patloom.session import run_together, shuffle_partitions
 from patloom.settings import HASHED_PARTITION_BYTES, ROWS_PER_SLICE, ROWS_PER_TILE, SMALL_INPUT_BYTES
 
 Cleaner = Callable[[DataFrame], DataFrame]
@@ -42,6 +42,7 @@ class HotKeys:
     """
 
     _slice_size = ROWS_PER_SLICE
+    _multiplies_rows = False
 
     def __init__(self, rows: DataFrame, keys: Keys, clean: Cleaner | None = None):
         self.keys = key_list(keys)
@@ -63,8 +64,6 @@ class HotKeys:
         partition, so it is joined whole.
         """
         spark = self._rows.sparkSession
-        if self._small:
-            return None
         slice_size, partitions = self._slice_size.get(spark), shuffle_partitions(spark)
         per_slice = min(_SAMPLED_PER_SLICE, slice_size)
         sample = self._rows.sample(per_slice / slice_size, seed=0)
@@ -84,6 +83,8 @@ class HotKeys:
     @cached_property
     def slices(self) -> DataFrame | None:
         """Each key that has to be spread with its number of ``_slices``, or None if there is no such key."""
+        if not self._multiplies_rows and self._small:
+            return None
         hot = self._frequent and self._frequent.filter(pc.field("_slices") > 1)
         return self._rows.sparkSession.createDataFrame(hot) if hot else None
 
@@ -122,17 +123,19 @@ class HotKeys:
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Partition by the key if that is safe, so that the following groupings and joins share one shuffle."""
-        return rows.repartition(*self.keys) if self._frequent is None else rows
+        return rows.repartition(*self.keys) if self._small or self._frequent is None else rows
 
 
 class LargeGroups(HotKeys):
     """Hot keys by the stricter measure of a many-to-many join, whose output is the product of both sides.
 
-    Copies of a row do not count, since they are removed before the join. Slices for them would stay empty, and the
-    other side would be repeated for nothing.
+    A few kilobytes can expand into millions of rows, so the groups are measured however small the table is. Copies of
+    a row do not count, since they are removed before the join. Slices for them would stay empty, and the other side
+    would be repeated for nothing.
     """
 
     _slice_size = ROWS_PER_TILE
+    _multiplies_rows = True
 
     def _rows_to_spread(self, sample: DataFrame) -> Column:
         return F.count_distinct(F.xxhash64(*sample.columns))
@@ -145,6 +148,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") ->
 
 def tiled_join(left: DataFrame, right: DataFrame, left_groups: HotKeys, right_groups: HotKeys) -> DataFrame:
     """Many-to-many inner join in which the output of a large key is cut into tiles, one per task."""
+    run_together(left.sparkSession, {side: partial(getattr, side, "slices") for side in (left_groups, right_groups)})
     tiles = []
     if left_groups.slices is not None:
         left, right = left_groups.spread(left, "_row"), left_groups.repeat(right, "_row")

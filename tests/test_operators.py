@@ -13,7 +13,9 @@ from patloom.operators.cooccurrence import shared_groups
 from patloom.operators.distribution import Distribution
 from patloom.operators.history import version_history
 from patloom.schemas import CLEAN_SCHEMAS
+from patloom.plans.bridge import build_bridge
 from patloom.settings import HASHED_PARTITION_BYTES, ROWS_PER_SLICE, SMALL_INPUT_BYTES
+from patloom.storage.scratch import materialize
 from patloom.sources.naming import HEADER_ALIASES
 from tests.support import executed_plan, extract, frame, rows, rows_in_order, settings
 
@@ -110,6 +112,16 @@ def test_a_tiled_join_equals_a_plain_one_and_spreads_its_output(spark, as_if_lar
     assert max(count for _, count in rows(tiled.groupBy(F.spark_partition_id()).count())) < 60 * 40 / 3
 
 
+def test_one_large_patent_in_a_small_input_is_tiled_by_default(spark):
+    inventors, companies = (
+        materialize(spark.range(6000).selectExpr("'P1' AS patent_id", f"string(id) AS {name}"))
+        for name in ("inventor_id", "company_id")
+    )
+    assert skew.is_small(inventors)
+    per_task = [n for _, n in rows(build_bridge(inventors, companies).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 6000**2 and len(per_task) > 3 and max(per_task) < 6000**2 / 2
+
+
 def test_copies_prevent_clustering_but_get_no_tiles(spark, as_if_large):
     copies = frame(spark, "key STRING, member INT", [("hot", 1)] * 100)
     groups = skew.LargeGroups(copies, "key")
