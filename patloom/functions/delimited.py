@@ -1,15 +1,17 @@
 """Expressions over comma- or tab-separated text.
 
 A field that starts with a double quote may hold delimiters, line breaks and doubled quotes. Anywhere else a quote is
-an ordinary character, as is a backslash. All patterns are possessive, so they neither backtrack nor recurse on long
-fields.
+an ordinary character, as are a backslash and a CR that no LF follows. All patterns are possessive, so they neither
+backtrack nor recurse on long fields.
 """
 
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patloom.functions.base import as_column, built_once
 from patloom.functions.text import occurrences
 
 TAB, COMMA = "\t", ","
@@ -78,8 +80,15 @@ def field_value(field: Column) -> Column:
     return F.when(~field.isin("", '""'), value)
 
 
-def ends_inside_quotes(line: Column, delimiter: str, starts_inside: bool) -> Column:
+def runs_on(field: Column) -> Column:
+    """Whether a field spans lines and goes on after its closing quote: the mark of a quote that swallowed records."""
+    return field.contains("\n") & field.rlike(rf'\A"{_QUOTED_TEXT}"[^"]')
+
+
+@built_once
+def ends_inside_quotes(line: Column | str, delimiter: str, entered: Literal["outside", "inside"]) -> Column:
     """Whether a quoted field is still open at the end of a line, given whether one was open at its start."""
+    line, starts_inside = as_column(line), entered == "inside"
     closed_fields = f'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{delimiter}]*+{delimiter})*+'
     text = F.concat(F.lit('"'), line) if starts_inside else line
     return F.when(line.contains('"'), text.rlike(rf'\A{closed_fields}"{_QUOTED_TEXT}\z')).otherwise(starts_inside)

@@ -3,45 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patloom.operators.distribution import Distribution
-from patloom.operators.ranking import sample_fixed_size
 from patloom.plans import dashboard
 from patloom.plans.model import StoredModel
 from patloom.schemas import WAREHOUSE_TABLES
 from patloom.session import run_together
 from patloom.storage import files
-from patloom.storage.clean_csv import read_clean, read_clean_if_present
+from patloom.storage.clean_csv import read_clean_if_present, read_clean_tables
 from patloom.storage.parquet import write_table
-from patloom.storage.scratch import materialize_all
+from patloom.storage.scratch import materialize
 
 
-def refresh_dashboard(
-    spark: SparkSession, clean_dir: str, output_dir: str, sample_size: int | None = None
-) -> dict[str, DataFrame]:
+def refresh_dashboard(spark: SparkSession, clean_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Replace the datasets ``panels``, ``previews``, ``length_histogram`` and ``length_density``, and return them.
 
-    The saved clean tables are parsed once, and only for the columns that a chart needs; the locations are optional.
-    The length charts cover every patent unless a ``sample_size`` is given.
+    The saved clean tables are parsed once; the locations are optional. The charts cover every row, and read of the
+    patents only their years and the lengths of their abstracts. A preview has a table's first rows by key.
     """
-    tables = {name: read_clean(spark, clean_dir, name) for name in WAREHOUSE_TABLES}
-    narrow = materialize_all(tables | {"patents": dashboard.abstract_lengths(tables["patents"])})
+    tables = read_clean_tables(spark, clean_dir, WAREHOUSE_TABLES)
+    narrow = tables | {"patents": materialize(dashboard.abstract_lengths(tables["patents"]), "lengths")}
     if (locations := read_clean_if_present(spark, clean_dir, "locations")) is not None:
         tables["locations"] = locations
-    heads = {name: table.limit(dashboard.PREVIEW_ROWS) for name, table in tables.items()}
 
     def publish(**datasets: DataFrame) -> dict[str, DataFrame]:
         return {name: write_table(rows, files.join(output_dir, name)) for name, rows in datasets.items()}
 
     def length_charts() -> dict[str, DataFrame]:
-        patents = narrow["patents"]
-        drawn = patents if sample_size is None else sample_fixed_size(patents, "patent_id", sample_size)
-        lengths = Distribution(drawn, "abstract_length")
+        lengths = Distribution(narrow["patents"], "abstract_length")
         return publish(length_histogram=lengths.histogram(), length_density=lengths.density())
 
     parts = run_together(
         spark,
         {
             "panels": lambda: publish(panels=dashboard.panels(StoredModel(**narrow))),
-            "previews": lambda: publish(previews=dashboard.previews(heads)),
+            "previews": lambda: publish(previews=dashboard.previews(tables)),
             "lengths": length_charts,
         },
     )

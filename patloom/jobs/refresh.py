@@ -3,8 +3,9 @@
     raw files --clean_extracts--> entity and pair tables --rebuild_relationships--> bridge
               --load_and_analyze--> warehouse and reports
 
-Each stage reads only what the one before it saved, and replaces its own outputs. A note in the clean folder tells
-which stage is due, so that resuming too late cannot mix the tables of two refreshes.
+Each of these stages reads only what the one before it saved, and replaces its own outputs. A note in the clean folder
+tells which stage is due, so that resuming too late cannot mix the tables of two refreshes. The full refresh saves the
+same tables, but never reads them back.
 """
 
 import logging
@@ -13,26 +14,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patloom.jobs.reporting import run_analysis
-from patloom.operators.conform import standardize_columns
+from patloom.jobs.reporting import publish_reports, run_analysis
 from patloom.operators.ranking import check_limit
-from patloom.operators.skew import is_small
 from patloom.plans.bridge import build_bridge
-from patloom.plans.model import ExtractModel
+from patloom.plans.model import ExtractModel, StoredModel
 from patloom.plans.rankings import TOP_N
-from patloom.schemas import ROW_ID, WAREHOUSE_TABLES
+from patloom.schemas import WAREHOUSE_TABLES
 from patloom.session import run_together
 from patloom.sources.delimited import read_source
-from patloom.sources.naming import FILE_STEMS, HEADER_ALIASES, INDIVIDUAL_OWNER_ALIASES
+from patloom.sources.naming import FILE_STEMS
 from patloom.storage import files
-from patloom.storage.clean_csv import read_clean, write_clean
-from patloom.storage.scratch import materialize
+from patloom.storage.clean_csv import read_clean_tables, write_clean
 from patloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# These files each feed an entity table, a pair table and the search for hot keys.
-_SHARED_SOURCES = ("inventors", "companies")
+_PAIR_TABLES = ("inventor_pairs", "company_pairs")
+_ENTITY_TABLES = ("patents", "inventors", "companies")
 
 _STAGE_DUE = "_stage_due"
 _STAGES = ("clean_extracts", "rebuild_relationships", "load_and_analyze")
@@ -49,14 +47,10 @@ def _check_ready(spark: SparkSession, clean_dir: str, stage: str) -> None:
         raise RuntimeError(f"The refresh of {clean_dir} stopped early; run {due} before {stage}.")
 
 
-def _open_extract(spark: SparkSession, raw_dir: str, source: str) -> DataFrame:
-    """Scan a source. A large one with several readers is parsed once, keeping only the columns that matter."""
-    extract = read_source(spark, raw_dir, source)
-    if source not in _SHARED_SOURCES or is_small(extract):
-        return extract
-    aliases = HEADER_ALIASES[source] | (INDIVIDUAL_OWNER_ALIASES if source == "companies" else {})
-    conformed = standardize_columns(extract, aliases)
-    return materialize(conformed.select(ROW_ID, *(name for name in aliases if name in conformed.columns)), source)
+def read_extracts(spark: SparkSession, raw_dir: str, **cleaning_options) -> ExtractModel:
+    """The model over a folder of delivered files, each parsed once. The options are ``ExtractModel``'s."""
+    extracts = run_together(spark, {source: partial(read_source, spark, raw_dir, source) for source in FILE_STEMS})
+    return ExtractModel(extracts.__getitem__, **cleaning_options)
 
 
 def save_clean_tables(tables: Mapping[str, DataFrame], clean_dir: str) -> dict[str, int]:
@@ -70,16 +64,8 @@ def save_clean_tables(tables: Mapping[str, DataFrame], clean_dir: str) -> dict[s
 
 def clean_extracts(spark: SparkSession, raw_dir: str, clean_dir: str, **cleaning_options) -> dict[str, int]:
     """Clean the raw files into the entity tables and the two pair tables. The options are ``ExtractModel``'s."""
-    extracts = run_together(spark, {source: partial(_open_extract, spark, raw_dir, source) for source in FILE_STEMS})
-    model = ExtractModel(extracts.__getitem__, **cleaning_options)
-    tables = {
-        "patents": model.patents,
-        "inventors": model.inventors,
-        "companies": model.companies,
-        "locations": model.locations,
-        "inventor_pairs": model.inventor_pairs,
-        "company_pairs": model.company_pairs,
-    }
+    model = read_extracts(spark, raw_dir, **cleaning_options)
+    tables = {name: getattr(model, name) for name in (*_ENTITY_TABLES, "locations", *_PAIR_TABLES)}
     _mark_due(spark, clean_dir, "clean_extracts")
     sizes = save_clean_tables(tables, clean_dir)
     _mark_due(spark, clean_dir, "rebuild_relationships")
@@ -89,7 +75,7 @@ def clean_extracts(spark: SparkSession, raw_dir: str, clean_dir: str, **cleaning
 def rebuild_relationships(spark: SparkSession, clean_dir: str) -> int:
     """Replace the bridge from the two saved pair tables, which stay in place, and return its row count."""
     _check_ready(spark, clean_dir, "rebuild_relationships")
-    bridge = build_bridge(read_clean(spark, clean_dir, "inventor_pairs"), read_clean(spark, clean_dir, "company_pairs"))
+    bridge = build_bridge(*read_clean_tables(spark, clean_dir, _PAIR_TABLES).values())
     size = save_clean_tables({"relationships": bridge}, clean_dir)["relationships"]
     _mark_due(spark, clean_dir, "load_and_analyze")
     return size
@@ -102,16 +88,15 @@ def load_and_analyze(
     reports_dir: str,
     top_n: int = TOP_N,
     *,
-    cap: int | None = None,
     deduplicate: bool = False,
 ) -> dict[str, int]:
     """Recreate the warehouse from the saved clean tables, publish the reports and return the rows loaded per table.
 
-    Every row is loaded unless ``cap`` or ``deduplicate`` say otherwise; see ``read_clean``.
+    Every row is loaded unless ``deduplicate`` asks for only the first one of each key.
     """
     check_limit(top_n)
     _check_ready(spark, clean_dir, "load_and_analyze")
-    tables = {name: read_clean(spark, clean_dir, name, cap, deduplicate) for name in WAREHOUSE_TABLES}
+    tables = read_clean_tables(spark, clean_dir, WAREHOUSE_TABLES, deduplicate=deduplicate)
     sizes = Warehouse(spark, warehouse_dir).load(tables)
     run_analysis(spark, warehouse_dir, reports_dir, top_n)
     return sizes
@@ -126,8 +111,27 @@ def full_refresh(
     top_n: int = TOP_N,
     **cleaning_options,
 ) -> dict[str, int]:
-    """Go from raw files to clean tables, warehouse and reports; return the row counts of the five clean tables."""
+    """Go from raw files to clean tables, warehouse and reports; return the row counts of the five clean tables.
+
+    Each table is computed once, into the warehouse, and exported from there while the reports are made.
+    """
     check_limit(top_n)
-    sizes = clean_extracts(spark, raw_dir, clean_dir, **cleaning_options)
-    rebuild_relationships(spark, clean_dir)
-    return load_and_analyze(spark, clean_dir, warehouse_dir, reports_dir, top_n) | {"locations": sizes["locations"]}
+    model, warehouse = read_extracts(spark, raw_dir, **cleaning_options), Warehouse(spark, warehouse_dir)
+    others = {name: getattr(model, name) for name in ("locations", *_PAIR_TABLES)}
+    _mark_due(spark, clean_dir, "clean_extracts")
+    steps = {
+        "saved": partial(save_clean_tables, others, clean_dir),
+        "loaded": lambda: warehouse.load(model.warehouse_tables()),
+    }
+    sizes = run_together(spark, steps)
+    tables = warehouse.tables()
+
+    def export() -> None:
+        save_clean_tables({name: tables[name] for name in _ENTITY_TABLES}, clean_dir)
+        _mark_due(spark, clean_dir, "rebuild_relationships")
+        save_clean_tables({"relationships": tables["relationships"]}, clean_dir)
+        _mark_due(spark, clean_dir, "load_and_analyze")
+
+    report = partial(publish_reports, StoredModel(**tables), reports_dir, top_n)
+    print(run_together(spark, {"export": export, "report": report})["report"])
+    return sizes["loaded"] | {"locations": sizes["saved"]["locations"]}

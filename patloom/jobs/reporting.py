@@ -20,7 +20,6 @@ from patloom.schemas import ROW_ID
 from patloom.session import run_together
 from patloom.sources.delimited import CSV_DIALECT, file_order
 from patloom.storage import files
-from patloom.storage.scratch import materialize
 from patloom.storage.warehouse import Warehouse
 
 JSON_REPORT = "patent_report.json"
@@ -83,7 +82,7 @@ def write_text_report(entries: DataFrame, reports_dir: str, top_n: int = TOP_N)
 
 def publish_reports(model: PatentModel, reports_dir: str, top_n: int = TOP_N) -> str:
     """Run the analyses once, replace all report files and return the text report."""
-    entries = materialize(reports.report_entries(model, top_n), "report")
+    entries = reports.report_entries(model, top_n)
     writers = {
         "csv": partial(write_csv_reports, entries, reports_dir),
         "json": partial(write_json_report, entries, reports_dir, top_n),

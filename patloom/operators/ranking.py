@@ -34,6 +34,11 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return _numbered(rows.orderBy(*order).limit(check_limit(k)).coalesce(1), order)
 
 
+def held_locally(rows: DataFrame) -> DataFrame:
+    """Compute a top-k list or another report-sized result now, and make its rows part of the plans that use it."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``position``.
 

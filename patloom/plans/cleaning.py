@@ -19,7 +19,6 @@ from patloom.functions.text import (
 )
 from patloom.operators.conform import locate_aliases, require_keys, standardize_columns, with_text_columns
 from patloom.operators.dedupe import keep_first, keep_last
-from patloom.operators.ranking import first_rows
 from patloom.operators.skew import HotKeys
 from patloom.schemas import CLEAN_SCHEMAS, ROW_ID, UNKNOWN_COMPANY, UNKNOWN_COUNTRY, UNKNOWN_INVENTOR, UNKNOWN_TITLE
 from patloom.sources.naming import HEADER_ALIASES, INDIVIDUAL_OWNER_ALIASES, OWNER_FIRST_NAME, OWNER_LAST_NAME
@@ -57,13 +56,9 @@ def abstract_rows(raw: DataFrame, *carried: str) -> DataFrame:
     return _keyed(raw, "abstracts", "patent_id").select(ROW_ID, "patent_id", text, *carried)
 
 
-def clean_abstracts(raw: DataFrame, cap: int | None = None) -> DataFrame:
-    """One abstract per patent. Later rows are corrections, so the last wins even if it is empty.
-
-    For a trial run, ``cap`` uses only that many leading rows of the extract.
-    """
-    rows = raw if cap is None else first_rows(raw, [ROW_ID], cap)
-    return keep_last(abstract_rows(rows), "patent_id").drop(ROW_ID)
+def clean_abstracts(raw: DataFrame) -> DataFrame:
+    """One abstract per patent. Later rows are corrections, so the last wins even if it is empty."""
+    return keep_last(abstract_rows(raw), "patent_id").drop(ROW_ID)
 
 
 def clean_patent_fields(rows: DataFrame, has_year: Column) -> DataFrame:

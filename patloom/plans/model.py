@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patloom.operators.dedupe import keep_first
+from patloom.operators.ranking import Order, check_limit, held_locally, top_k
 from patloom.operators.skew import HotKeys, LargeGroups, tiled_join
 from patloom.plans import cleaning
 from patloom.schemas import ROW_ID, WAREHOUSE_TABLES
 from patloom.sources.tables import SOURCE_TABLES, read_raw
+from patloom.storage.scratch import materialize_all
 
 
 class PatentModel(ABC):
@@ -50,6 +52,17 @@ class PatentModel(ABC):
     def without_orphans(self, triples: DataFrame) -> DataFrame:
         """The bridge rows whose inventor and company exist."""
 
+    def leading_links(self, patents: DataFrame, order: Order, limit: int) -> DataFrame:
+        """The first ``limit`` bridge rows without orphans, joined to ``patents``, with their ``position``.
+
+        ``order`` is a total order of the patents, which have one row each. A patent's links follow their ids.
+        """
+        return top_k(self.without_orphans(self.bridge_with(patents)), [*order, "inventor_id", "company_id"], limit)
+
+    def shared(self) -> "PatentModel":
+        """The same model, made ready for several rankings that would each derive the same tables."""
+        return self
+
     @cached_property
     def patent_years(self) -> DataFrame:
         """``patent_id, year`` of the dated patents."""
@@ -117,17 +130,11 @@ class ExtractModel(PatentModel):
     """
 
     def __init__(
-        self,
-        read: Callable[[str], DataFrame],
-        *,
-        individual_fallback: bool = False,
-        keep_inline: bool = False,
-        abstract_cap: int | None = None,
+        self, read: Callable[[str], DataFrame], *, individual_fallback: bool = False, keep_inline: bool = False
     ):
         self.raw = cache(read)
         self._individual_fallback = individual_fallback
         self._keep_inline = keep_inline
-        self._abstract_cap = abstract_cap
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "ExtractModel":
@@ -140,7 +147,7 @@ class ExtractModel(PatentModel):
 
     @cached_property
     def abstracts(self) -> DataFrame:
-        return cleaning.clean_abstracts(self.raw("abstracts"), self._abstract_cap)
+        return cleaning.clean_abstracts(self.raw("abstracts"))
 
     @cached_property
     def _patents_as_delivered(self) -> DataFrame:
@@ -242,3 +249,26 @@ class ExtractModel(PatentModel):
     def without_orphans(self, triples: DataFrame) -> DataFrame:
         # Every pair comes from a row that also defines its inventor or company.
         return triples
+
+    def leading_links(self, patents: DataFrame, order: Order, limit: int) -> DataFrame:
+        # Each linked patent and each of its pairs yields a row, so only the first ``limit`` of each can matter.
+        linked = patents.join(self.staffed_patents, "patent_id").join(self.owned_patents, "patent_id")
+        leaders = F.broadcast(held_locally(linked.orderBy(*order).limit(check_limit(limit))))
+        inventors, companies = (
+            rows.join(leaders, "patent_id").distinct().orderBy(*order, key).limit(limit)
+            for rows, key in ((self._inventor_rows, "inventor_id"), (self._company_rows, "company_id"))
+        )
+        links = inventors.join(F.broadcast(companies.select("patent_id", "company_id")), "patent_id")
+        return top_k(links, [*order, "inventor_id", "company_id"], limit)
+
+    def shared(self) -> "ExtractModel":
+        names = ("inventor_pairs", "company_pairs", "inventors")
+        model = ExtractModel(self.raw, individual_fallback=self._individual_fallback, keep_inline=self._keep_inline)
+        stored = materialize_all({name: getattr(self, name) for name in names})
+        model.inventors, model.inventor_names = stored["inventors"], stored["inventors"].drop("country")
+        model.inventor_pairs = model._inventor_rows = stored["inventor_pairs"]
+        model.company_pairs = model._company_rows = stored["company_pairs"]
+        model.large_teams, model.large_consortia = self.large_teams, self.large_consortia
+        model.hot_inventors = HotKeys(model.inventor_pairs, "inventor_id")
+        model.country_pairs = model.with_country(model.inventor_pairs).select("patent_id", "country").distinct()
+        return model

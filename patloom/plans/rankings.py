@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patloom.functions.formatting import rounded_ratio
-from patloom.operators.ranking import top_k, with_position
+from patloom.operators.ranking import held_locally, top_k, with_position
 from patloom.plans.model import PatentModel
 from patloom.schemas import PRIMARY_KEYS
 from patloom.storage.scratch import materialize
@@ -107,9 +107,8 @@ def patent_details(model: PatentModel, limit: int = DETAIL_ROWS) -> DataFrame:
     The links are chosen on ids and years alone. Their ids, at most ``limit``, are then broadcast into the scans of
     the other tables, so that no other title or name is cleaned or shuffled.
     """
-    dated = model.without_orphans(model.bridge_with(model.bibliography.select("patent_id", "year")))
-    order = [F.desc_nulls_last("year"), "patent_id", "inventor_id", "company_id"]
-    details = chosen = materialize(top_k(dated, order, limit), "newest-links")
+    years, newest_first = model.bibliography.select("patent_id", "year"), [F.desc_nulls_last("year"), "patent_id"]
+    details = chosen = held_locally(model.leading_links(years, newest_first, limit))
     labels = {
         "patent_id": model.bibliography.select("patent_id", "title"),
         "inventor_id": model.inventor_names.withColumnRenamed("name", "inventor_name"),

@@ -1,16 +1,19 @@
 """The content of the published reports.
 
-``report_entries`` does all the heavy work, in one plan. The JSON and text forms are derived from its few rows.
+``report_entries`` does all the heavy work. The JSON and text forms are derived from its few rows.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patloom.functions.formatting import format_count, ordered_records, rounded_ratio
 from patloom.operators.conform import stack_labelled
-from patloom.operators.ranking import with_position
+from patloom.operators.ranking import held_locally, with_position
 from patloom.plans import rankings
 from patloom.plans.model import PatentModel
+from patloom.session import run_together
 
 TOTAL = "total"
 
@@ -39,16 +42,18 @@ def report_entries(model: PatentModel, top_n: int = rankings.TOP_N, trend: bool
 
     The JSON and text forms do not show the yearly ``trend``.
     """
+    linked = model.shared()
     total = rankings.total_patents(model).withColumns({"position": F.lit(1), "label": F.lit("patents")})
     sections = {
         TOTAL: as_entries(total, "label", "total_patents"),
-        "top_inventors": as_entries(rankings.top_inventors(model, top_n), "inventor_name"),
-        "top_companies": as_entries(rankings.top_companies(model, top_n), "company_name"),
-        "country_trends": as_entries(rankings.patents_by_country(model), "country"),
+        "top_inventors": as_entries(rankings.top_inventors(linked, top_n), "inventor_name"),
+        "top_companies": as_entries(rankings.top_companies(linked, top_n), "company_name"),
+        "country_trends": as_entries(rankings.patents_by_country(linked), "country"),
     }
     if trend:
         sections["trends_over_time"] = as_entries(rankings.patents_by_year(model), "year")
-    return stack_labelled("section", sections)
+    computed = run_together(total.sparkSession, {name: partial(held_locally, rows) for name, rows in sections.items()})
+    return stack_labelled("section", computed).coalesce(1)
 
 
 def report_document(entries: DataFrame, top_n: int = rankings.TOP_N) -> DataFrame:

@@ -63,6 +63,11 @@ def load_capped_tables(
     return stack_labelled("cap", run_together(spark, {cap: partial(load, cap) for cap in caps}))
 
 
+def load_trial_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first 500,000 delivered rows of each table, and report what that cuts off."""
+    return load_capped_tables(spark, data_dir, [trial.DEFAULT_CAP]).drop("cap")
+
+
 def export_inventors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean inventors as CSV."""
     folder = new_folder(spark, "clean")

@@ -86,3 +86,5 @@ _VERSIONS_SO_FAR = f"SELECT * FROM ({PATENT_HISTORY}) WHERE valid_from IS NULL O
 PATENTS_AS_OF = f"""
     SELECT patent_id, version, title, filing_date
     FROM ({clean.first_per_key(_VERSIONS_SO_FAR, 'patent_id', 'version DESC')}) WHERE NOT withdrawn"""
+
+TRIAL_WAREHOUSE = f"SELECT * EXCLUDE (cap) FROM ({TRIAL_LOADS}) WHERE cap = 500000"

@@ -6,7 +6,7 @@ from patloom.jobs import publish, reporting
 from patloom.operators.conform import stack_labelled
 from patloom.plans import analyses, rankings, reports
 from patloom.plans.model import ExtractModel
-from patloom.storage.scratch import materialize, materialize_all, new_folder
+from patloom.storage.scratch import materialize_all, new_folder
 
 # For each stored analysis, the column that names a row and the column that measures it.
 _ANALYSIS_COLUMNS = {
@@ -102,6 +102,6 @@ def report_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the text report, which is also written out."""
-    entries = materialize(reports.report_entries(ExtractModel.from_parquet(spark, data_dir), trend=False), "report")
+    entries = reports.report_entries(ExtractModel.from_parquet(spark, data_dir), trend=False)
     reporting.write_text_report(entries, new_folder(spark, "reports"))
     return reports.report_lines(entries)

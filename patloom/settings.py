@@ -17,7 +17,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# An input below this size is light work for one task, so it is not worth searching for hot keys.
+# Looking up an input below this size is light work for one task, so it is not searched for hot keys. Many-to-many
+# joins cost their output rather than their input, and always are.
 SMALL_INPUT_BYTES = Setting("spark.patloom.smallInputBytes", 8 * 1024 * 1024)
 
 # A key with more rows than this is spread over several tasks in a lookup join.
@@ -31,7 +32,3 @@ HASHED_PARTITION_BYTES = Setting("spark.patloom.hashedPartitionBytes", 8 * 1024
 
 # Up to this many leading rows are picked by one task. Longer cuts are found through range partitioning.
 SINGLE_TASK_ROWS = Setting("spark.patloom.singleTaskRows", 10_000)
-
-# A file with multi-line records is parsed by one task up to this size. Splitting it takes several passes, so on a
-# machine with few cores a higher value is faster.
-SINGLE_TASK_FILE_BYTES = Setting("spark.patloom.singleTaskFileBytes", 512 * 1024 * 1024)

@@ -1,24 +1,38 @@
-"""Raw extracts delivered as headered CSV or TSV. A "file" may also be a folder of parts with the same header."""
+"""Headered CSV and TSV files. A "file" may also be a folder of parts with the same header.
+
+There is one reader, for raw and clean files of any size, and it follows the grammar in ``functions/delimited.py``.
+It parses a file once, split over many tasks, into scratch space. So a broken file is refused before a job has replaced
+anything, and the several tables that come from one file do not parse it again.
+"""
 
 import logging
 from collections.abc import Sequence
+from typing import NoReturn
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from patloom.functions.delimited import COMMA, SNIFFED_CHARACTERS, TAB
+from patloom.functions.base import built_once
+from patloom.functions.delimited import COMMA, SNIFFED_CHARACTERS, TAB, field_value, runs_on, split_fields
 from patloom.operators.conform import empty_table
 from patloom.schemas import LONG, ROW_ID, schema_of
-from patloom.settings import SINGLE_TASK_FILE_BYTES
 from patloom.sources import multiline
 from patloom.sources.naming import REQUIRED_SOURCE, candidate_names
 from patloom.storage import files
+from patloom.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Quotes inside a quoted field are doubled. No other character escapes anything, neither a backslash nor a NUL.
 CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
+# A record that would grow beyond this when its pieces are joined is taken for a quote that was left open.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+
+
+class MalformedFileError(ValueError):
+    """A file that cannot be read without losing or inventing values."""
+
 
 def file_order() -> Column:
     """A value that sorts the rows of a file scan as they stand in their files, however the scan was split."""
@@ -48,62 +62,124 @@ def detect_delimiter(spark: SparkSession, path: str) -> str:
     return max((COMMA, TAB), key=start.count)
 
 
-def _verify_headers(headers: DataFrame, expected: list[str]) -> None:
-    same = F.lower(F.concat_ws(TAB, "fields.*")) == TAB.join(expected).lower()
-    if other := headers.select("file", same.alias("same")).where("NOT same").first():
-        raise ValueError(f"The header of {other.file} differs from that of the other parts: {expected}")
+@built_once
+def _fields(delimiter: str) -> Column:
+    """The fields of a ``text``, still in their quotes, without the CR of its line end."""
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return split_fields(record, F.lit(delimiter == TAB))
 
 
-def _scan(spark: SparkSession, path: str, options: dict[str, str], by_file: DataFrame) -> DataFrame:
-    """The columns of ``by_file`` and then the file order, by the cheapest reader that gets these files right.
+@built_once
+def _value(place: str) -> Column:
+    return field_value(F.get("fields", int(place)))
 
-    Spark's line reader splits files but breaks multi-line records. Its multi-line reader, ``by_file``, needs one task
-    per file, rewrites CRLF inside quotes and runs records together if line ends are mixed.
-    """
-    layout = multiline.inspect_lines(spark, path, options["sep"])
-    if not layout.spans_lines:
-        return spark.read.options(**options).csv(path, by_file.schema, header=True).select("*", file_order())
-    if not layout.has_crlf and layout.largest_file <= SINGLE_TASK_FILE_BYTES.get(spark):
-        return by_file.select("*", file_order())
-    fields = F.from_csv("record", by_file.schema.toDDL(), options).alias("fields")
-    records = multiline.read_records(spark, path, options["sep"])
-    if options["enforceSchema"] == "false":
-        _verify_headers(records.where("record_no = 1").select("file", fields), by_file.columns)
-    parsed = records.where("record_no > 1").select(fields, "file", "record_no")
-    return parsed.select("fields.*", F.struct("file", "record_no"))
+
+@built_once
+def _is_record() -> Column:
+    return F.col("fields") != F.array(F.lit(""))
+
+
+@built_once
+def _runs_on() -> Column:
+    return F.exists("fields", runs_on)
+
+
+@built_once
+def _layout() -> Column:
+    """What has to be known about all records: their ``header``, the ``widest`` one, and whether any ``runs_on``."""
+    header = F.when(F.col("is_header"), F.transform("fields", lambda field: F.coalesce(field_value(field), F.lit(""))))
+    folded = F.transform(header, lambda name: F.lower(name))
+    return F.struct(
+        F.min_by(header, F.when(F.col("is_header"), F.col("file"))).alias("header"),
+        (F.min(folded) != F.max(folded)).alias("headers_differ"),
+        F.max(F.size("fields")).alias("widest"),
+        F.bool_or(_runs_on()).alias("runs_on"),
+    )
+
+
+def _refuse(records: DataFrame, places: DataFrame, path: str, problem: str) -> NoReturn:
+    """Fail for the first of some records, which is named by its number in its file. The header is record 1."""
+    file, block, line = places.toDF(ROW_ID).agg(F.min(ROW_ID)).first()[0]
+    place = F.struct(F.lit(file), F.lit(block).cast("long"), F.lit(line).cast("long"))
+    earlier = records.where((F.col("file") == file) & (F.col(ROW_ID) < place)).count()
+    raise MalformedFileError(f"Record {earlier + 1} of {file} at {path} {problem}.")
+
+
+def _rejoin(pieces: DataFrame, path: str, delimiter: str) -> DataFrame:
+    """The records of files in which some lie in several pieces."""
+    blocks = materialize(multiline.settle_blocks(pieces), "blocks")
+    placed = multiline.place_pieces(pieces, blocks)
+    text = F.concat(F.array_join("fields", delimiter), "line_end")
+    parts = placed.where("NOT whole").withColumn("text", text).groupBy("file", F.col("record").alias(ROW_ID))
+
+    too_long = parts.agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > MAX_RECORD_BYTES)
+    unclosed = blocks.select("unclosed").dropna().union(too_long.select(ROW_ID))
+    if not unclosed.isEmpty():
+        starts = placed.where((F.col("record") == F.col(ROW_ID)) & _is_record())
+        _refuse(starts, unclosed, path, "has a quote that is not closed")
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    joined = parts.agg(F.array_join(in_order, "\n").alias("text")).withColumn("fields", _fields(delimiter))
+    columns = ["file", ROW_ID, "fields"]
+    records = placed.where(F.col("whole") & _is_record()).select(columns)
+    records = records.union(materialize(joined.select(columns), "rejoined"))
+    headers = materialize(records.groupBy("file").agg(F.min(ROW_ID).alias("header")), "headers")
+    return records.join(headers, "file").withColumn("is_header", F.col(ROW_ID) == F.col("header"))
+
+
+def _read_records(spark: SparkSession, path: str, delimiter: str) -> tuple[DataFrame, Row]:
+    """``file, row_id, fields, is_header`` for every record, and their layout. Empty lines are not records."""
+    pieces = multiline.read_pieces(spark, path, delimiter).withColumns(
+        {
+            "fields": _fields(delimiter),
+            "line_end": F.expr(r"if(endswith(text, '\r'), '\r', '')"),
+            "is_header": F.expr("block = 0 AND line = 0"),
+        }
+    )
+    # If no piece ends inside quotes after a start outside them, then no block is entered any other way.
+    is_unsettled = F.col("outside.open") | (F.col("is_header") & ~_is_record())
+    seen = Observation()
+    watched = pieces.drop("text").observe(seen, _layout().alias("layout"), F.bool_or(is_unsettled).alias("unsettled"))
+    pieces = materialize(watched, "records").withColumn(ROW_ID, F.struct("file", "block", "line"))
+    found = seen.get
+    if not found["unsettled"]:
+        return pieces.where(_is_record()), found["layout"]
+    records = _rejoin(pieces, path, delimiter)
+    return records, records.agg(_layout()).first()[0]
 
 
 def read_delimited(
-    spark: SparkSession, path: str, delimiter: str | None = None, null_tokens: Sequence[str] = (), strict: bool = False
+    spark: SparkSession, path: str, delimiter: str | None = None, null_tokens: Sequence[str] = ()
 ) -> DataFrame:
-    """Scan a headered file as text columns under their own headers, plus a ``row_id`` that gives the file order.
+    """Read a headered file as text columns under their own headers, plus a ``row_id`` that gives the file order.
 
-    No types are guessed, so ``007`` keeps its zeros, and only empty fields and ``null_tokens`` are null. Records are
-    padded or cut to the header's width; with ``strict`` such a record fails the scan instead.
+    Records end at LF or CRLF, in any mix. No types are guessed, so ``007`` keeps its zeros, and only empty fields and
+    ``null_tokens`` are null. A short record is padded with nulls. A record with more fields than the header, a quote
+    that is not closed, or parts with different headers raise :class:`MalformedFileError`.
     """
     path = str(path)
-    options = CSV_DIALECT | {
-        "sep": delimiter or detect_delimiter(spark, path),
-        "mode": "FAILFAST" if strict else "PERMISSIVE",
-    }
-    inferred = spark.read.options(**options).csv(path, header=True, multiLine=True).schema
-    if not inferred:
+    records, layout = _read_records(spark, path, delimiter or detect_delimiter(spark, path))
+    headers, headers_differ, widest, some_run_on = layout
+    if headers is None:
         return empty_table(spark, schema_of(row_id=LONG))
-
-    # Spark renames repeated headers, so the true ones are read as a record. Where none was renamed, Spark can also
-    # verify that every part of a folder has the same header.
-    headers = [name or "" for name in spark.read.options(**options).csv(path, inferred, multiLine=True).first()]
-    options["enforceSchema"] = "false" if headers == inferred.names else "true"
-    by_file = spark.read.options(**options).csv(path, inferred, header=True, multiLine=True)
+    if headers_differ:
+        raise MalformedFileError(f"Not all parts of {path} have the header {headers}.")
+    if some_run_on:
+        _refuse(records, records.where(_runs_on()).select(ROW_ID), path, "has a quote that is not closed")
+    if widest > len(headers):
+        too_wide = records.where(F.size("fields") > len(headers)).select(ROW_ID)
+        _refuse(records, too_wide, path, f"has more than the header's {len(headers)} fields")
 
     places = [f"_{place}" for place in range(len(headers))]
-    table = _scan(spark, path, options, by_file).toDF(*places, ROW_ID)
+    values = (_value(str(place)) for place in range(len(headers)))
+    table = records.where(~F.col("is_header")).select(*values, ROW_ID).toDF(*places, ROW_ID)
     if null_tokens:
         table = table.replace(list(null_tokens), None, places)
     return table.toDF(*(f"source_{name}" if name.lower() == ROW_ID else name for name in headers), ROW_ID)
 
 
 def read_source(spark: SparkSession, raw_dir: str, source: str, **options) -> DataFrame:
-    """Scan a source from a folder of delivered files; a missing optional source is an empty table."""
+    """Read a source from a folder of delivered files; a missing optional source is an empty table."""
     path = find_source(spark, raw_dir, source)
     return read_delimited(spark, path, **options) if path else empty_table(spark, schema_of(row_id=LONG))

@@ -1,107 +1,128 @@
-"""Read delimited files whose quoted fields hold line breaks, in parallel and with any mix of LF and CRLF.
+"""Cut delimited files into records in parallel, although quoted fields may hold line breaks.
 
-Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is inside
-quotes. Here every block of the file is worked out for both cases. One summary row per block then settles which case
-holds, and only the lines of multi-line records are grouped again.
+A task that starts in the middle of a file cannot know whether it is inside quotes. So it follows both cases through
+its block and joins the lines that belong together in either, which gives *pieces*. Nearly all pieces are whole
+records. Where some are not, one summary row per block settles which case holds, and only those are grouped again.
 """
 
-from typing import NamedTuple
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patloom.functions.delimited import ends_inside_quotes
-from patloom.storage.scratch import materialize
 
-_BLOCK = ("file", "block")
-
-
-def _lines(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
-    """Each line with its place, and whether it ends inside quotes when entered from outside or from inside them."""
-    text = F.col("value")
-    return spark.read.text(path, lineSep="\n").select(
+# For each way of entering a block: the line on which a piece's record starts, null if before the block, and whether
+# the piece ends inside quotes.
+_CASES = ("outside", "inside")
+_PIECES = ", ".join(
+    [
+        "file string, block long, line long, text string",
+        *(f"{case} struct<start: long, open: boolean>" for case in _CASES),
+    ]
+)
+
+# Executors receive these functions with the task, so they do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _QuoteState:
+    """Follows the quotes through a block's lines, from one way of entering it."""
+
+    def __init__(self, inside: bool):
+        self._inside, self._start = inside, -1
+
+    def advance(self, numbers: np.ndarray, from_outside: np.ndarray, from_inside: np.ndarray):
+        """For each of the next lines, the line on which its record starts and whether it ends inside quotes.
+
+        A line keeps the state, flips it, or ends in the same state however it was entered. The latest line of that
+        last kind fixes the state, and what remains is whether the flips since are odd.
+        """
+        odd = np.logical_xor.accumulate(from_outside & ~from_inside)
+        anchor = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(numbers)), -1))
+        ends_inside = np.where(anchor >= 0, (from_outside ^ odd)[anchor], self._inside) ^ odd
+        starts = np.maximum.accumulate(np.where(np.append(self._inside, ends_inside[:-1]), self._start, numbers))
+        self._inside, self._start = ends_inside[-1], starts[-1]
+        return starts, ends_inside
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        file, block = batch["file"].dictionary_encode().indices.to_numpy(), batch["block"].to_numpy()
+        cuts = [0, *np.flatnonzero(np.diff(file) | np.diff(block)) + 1, len(batch)]
+        yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current = None
+    for lines in _by_block(batches):
+        if (block := (lines["file"][0].as_py(), lines["block"][0].as_py())) != current:
+            # A file's first block can only be entered from outside.
+            current, seen, states = block, 0, [_QuoteState(False), _QuoteState(block[1] > 0)]
+        numbers, seen = np.arange(seen, seen + len(lines)), seen + len(lines)
+        endings = [lines[f"from_{case}"].to_numpy(zero_copy_only=False) for case in _CASES]
+        traces = [state.advance(numbers, *endings) for state in states]
+
+        first = np.flatnonzero((traces[0][0] == numbers) | (traces[1][0] == numbers) | (numbers == numbers[0]))
+        bounds = np.append(first, len(lines)).astype(np.int32)
+        text = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["text"].cast(pa.string())), "\n")
+        pieces = {"file": lines["file"].take(first), "block": lines["block"].take(first), "line": numbers[first]}
+        pieces["text"] = text
+        for case, (starts, ends_inside) in zip(_CASES, traces):
+            start = pa.array(starts[first], mask=starts[first] < 0)
+            pieces[case] = pa.StructArray.from_arrays([start, ends_inside[bounds[1:] - 1]], ["start", "open"])
+        yield pa.record_batch(pieces)
+
+
+def read_pieces(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
+    """The ``text`` of every piece, at its ``file, block, line``, and what it is in each case. Nothing is shuffled."""
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_size"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
-        ends_inside_quotes(text, delimiter, starts_inside=False).alias("from_outside"),
-        ends_inside_quotes(text, delimiter, starts_inside=True).alias("from_inside"),
+        F.col("value").alias("text"),
+        *(ends_inside_quotes("value", delimiter, case).alias(f"from_{case}") for case in _CASES),
     )
+    return lines.mapInArrow(_join_lines, _PIECES)
 
 
-class LineLayout(NamedTuple):
-    """How the records of some files lie on their lines."""
-
-    spans_lines: bool
-    has_crlf: bool
-    largest_file: int
+def _as_entered() -> Column:
+    return F.when(F.col("entered_inside"), F.col("inside")).otherwise(F.col("outside"))
 
 
-def inspect_lines(spark: SparkSession, path: str, delimiter: str) -> LineLayout:
-    """Find the layout by one parallel pass that splits no fields."""
-    text, opens_quotes = F.col("text"), F.col("from_outside")
-    # Spark's line reader also breaks lines at a lone CR.
-    may_quote_cr = text.contains("\r") & text.contains('"') & text.like("%\r_%")
-    found = _lines(spark, path, delimiter).agg(
-        F.count_if(opens_quotes | may_quote_cr) > 0,
-        F.count_if(text.endswith("\r") & ~opens_quotes) > 0,
-        F.coalesce(F.max("file_size"), F.lit(0)),
-    )
-    return LineLayout(*found.first())
+def _record_start() -> Column:
+    start = _as_entered()["start"]
+    return F.when(start.isNotNull(), F.struct("file", "block", start.alias("line")))
 
 
-def _track_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Sum up what the earlier pieces did to the quote state.
+def settle_blocks(pieces: DataFrame) -> DataFrame:
+    """For each block, whether it is ``entered_inside`` quotes, and the start of the record ``carried`` into it.
 
-    A piece keeps the state, flips it, or ends in the same state however it was entered. The latest piece of that
-    last kind fixes the state (``anchor``); what remains is whether the flips so far are ``odd``.
+    ``unclosed`` is the start of a record that is still open where the block ends its file.
     """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    outside, inside = F.col("from_outside"), F.col("from_inside")
-    counted = pieces.withColumn("odd", F.count_if(outside & ~inside).over(earlier) % 2 == 1)
-    fixed = F.when(outside == inside, outside != F.col("odd"))
-    return counted.withColumn("anchor", F.last(fixed, ignorenulls=True).over(earlier))
-
-
-def _starts_inside(entered_inside: Column) -> Column:
-    return F.coalesce("anchor", entered_inside) != F.col("odd")
-
-
-def _starts_record(entered_inside: Column) -> Column:
-    return ~_starts_inside(entered_inside) & ~F.col("text").isin("", "\r")
-
-
-def _settle_blocks(lines: DataFrame) -> DataFrame:
-    """For each block, whether it is ``entered_inside`` quotes and how many records start before it."""
-    outcomes = []
-    for case, entered in (("outside", F.lit(False)), ("inside", F.lit(True))):
-        ends_inside = F.when(_starts_inside(entered), F.col("from_inside")).otherwise(F.col("from_outside"))
-        outcomes.append(F.max_by(ends_inside, "line").alias(f"from_{case}"))
-        outcomes.append(F.count_if(_starts_record(entered)).alias(f"starts_{case}"))
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = _track_quotes(lines.groupBy(*_BLOCK).agg(*outcomes), in_file)
-    entered = _starts_inside(F.lit(False))
-    starts = F.when(entered, F.col("starts_inside")).otherwise(F.col("starts_outside"))
-    before = F.sum(starts).over(in_file) - starts
-    return blocks.select(*_BLOCK, entered.alias("entered_inside"), before.alias("before"))
-
-
-def read_records(spark: SparkSession, path: str, delimiter: str) -> DataFrame:
-    """``file, record_no, record`` for every record, counting from 1 with the header. Empty lines are not records."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    lines = _track_quotes(_lines(spark, path, delimiter), in_block)
-    entered, text = F.col("entered_inside"), F.col("text")
-    numbered = lines.join(_settle_blocks(lines), list(_BLOCK)).select(
-        *_BLOCK,
-        "line",
-        text,
-        (F.col("before") + F.count_if(_starts_record(entered)).over(in_block)).alias("record_no"),
-        (_starts_inside(entered) | F.col("from_outside")).alias("partial"),
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    outside, inside = F.col("outside.open"), F.col("inside.open")
+    anchor = F.last(F.when(outside == inside, outside != F.col("odd")), ignorenulls=True).over(earlier)
+    ends_open = _as_entered()["open"] & F.lead("block").over(in_file).isNull()
+    return (
+        pieces.groupBy("file", "block")
+        .agg(*(F.max_by(case, "line").alias(case) for case in _CASES))
+        .withColumn("odd", F.count_if(outside & ~inside).over(earlier) % 2 == 1)
+        .withColumn("entered_inside", F.coalesce(anchor, F.lit(False)) != F.col("odd"))
+        .withColumn("carried", F.last(_record_start(), ignorenulls=True).over(earlier))
+        .withColumn("unclosed", F.when(ends_open, F.coalesce(_record_start(), "carried")))
+        .drop("odd", *_CASES)
     )
-    numbered = materialize(numbered, "lines")
-    whole = numbered.where(~F.col("partial") & ~text.isin("", "\r")).select("file", "record_no", text)
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", text))).getField("text")
-    rejoined = numbered.where("partial").groupBy("file", "record_no").agg(F.array_join(parts, "\n").alias("text"))
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return whole.unionByName(rejoined).select("file", "record_no", record.alias("record"))
+
+
+def place_pieces(pieces: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the start of each piece's ``record``, and whether the piece is the ``whole`` of it."""
+    case = _as_entered()
+    placed = pieces.join(blocks.drop("unclosed"), ["file", "block"])
+    whole = case["start"].eqNullSafe(F.col("line")) & ~case["open"]
+    return placed.withColumns({"record": F.coalesce(_record_start(), "carried"), "whole": whole})

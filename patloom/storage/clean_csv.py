@@ -4,28 +4,28 @@ A table is written as a folder of headered UTF-8 parts. A single file of the sam
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from patloom.operators.conform import ensure_columns
+from patloom.functions.parsing import coerce_integer, parse_date
+from patloom.operators.conform import empty_table, ensure_columns
 from patloom.operators.dedupe import keep_first
-from patloom.operators.ranking import first_rows
 from patloom.schemas import CLEAN_SCHEMAS, PRIMARY_KEYS, ROW_ID
-from patloom.sources.delimited import CSV_DIALECT, file_order
+from patloom.session import run_together
+from patloom.sources.delimited import CSV_DIALECT, MalformedFileError, read_delimited
 from patloom.storage import files
-from patloom.storage.scratch import materialize
 
-_READ_OPTIONS = CSV_DIALECT | {"header": "true", "dateFormat": "yyyy-MM-dd", "multiLine": "true"}
+_PARSERS = {"filing_date": parse_date, "year": coerce_integer}
 
-# Values are written untrimmed. Parts are kept short because each is read back by one task.
+# Values are written untrimmed.
 WRITE_OPTIONS = CSV_DIALECT | {
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "1000000",
 }
 
 
@@ -47,25 +47,30 @@ def export_batches(batches: Iterable[DataFrame], clean_dir: str, name: str) -> i
     return sum(write_clean(batch, clean_dir, name, append=number > 0) for number, batch in enumerate(batches))
 
 
-def read_clean(
-    spark: SparkSession, clean_dir: str, name: str, cap: int | None = None, deduplicate: bool = False
-) -> DataFrame:
-    """Scan a clean table with its declared schema. Empty text comes back empty, a missing date or year as null.
+def read_clean(spark: SparkSession, clean_dir: str, name: str, deduplicate: bool = False) -> DataFrame:
+    """Read a clean table with its declared schema. Empty text comes back empty, a missing date or year as null.
 
-    ``cap`` keeps only that many leading rows, for a trial. ``deduplicate`` keeps the first row of each key, for
-    files from a tool that lets keys repeat.
+    The order in which the rows were saved means nothing, except to ``deduplicate``. That keeps the first row of each
+    key, for files from a tool that lets keys repeat.
     """
-    path = clean_path(clean_dir, name)
+    path, schema = clean_path(clean_dir, name), CLEAN_SCHEMAS[name]
     if files.exists(spark, files.join(path, "_temporary")):
         raise RuntimeError(f"{path} is half written; run the job that produces it again.")
-    table = spark.read.options(**_READ_OPTIONS).csv(path, CLEAN_SCHEMAS[name], enforceSchema=False)
-    if cap is not None or deduplicate:
-        table = table.withColumn(ROW_ID, file_order())
-    if cap is not None:
-        table = first_rows(materialize(table, name), [ROW_ID], cap)
+    table = read_delimited(spark, path, ",")
+    *headers, _ = table.columns
+    if not headers:
+        return empty_table(spark, schema)
+    if [header.lower() for header in headers] != schema.names:
+        raise MalformedFileError(f"{path} has the header {headers} instead of {schema.names}.")
+    table = table.toDF(*schema.names, ROW_ID)
     if deduplicate:
         table = keep_first(table, PRIMARY_KEYS[name])
-    return table.drop(ROW_ID).fillna("")
+    return table.select(*(_PARSERS.get(column, F.col)(column).alias(column) for column in schema.names)).fillna("")
+
+
+def read_clean_tables(spark: SparkSession, clean_dir: str, names: Iterable[str], **options) -> dict[str, DataFrame]:
+    """Read several clean tables side by side."""
+    return run_together(spark, {name: partial(read_clean, spark, clean_dir, name, **options) for name in names})
 
 
 def read_clean_if_present(spark: SparkSession, clean_dir: str, name: str) -> DataFrame | None:

@@ -42,10 +42,6 @@ def test_an_inline_abstract_survives_only_on_request(spark, keep_inline, expecte
     assert [row[2] for row in rows(cleaning.attach_abstracts(patents, abstracts, keep_inline))] == expected
 
 
-def test_the_abstract_cap_counts_raw_rows_in_file_order(spark):
-    assert rows(golden.extract_model(spark, abstract_cap=1).abstracts) == [("P1", "Old text.")]
-
-
 def test_a_year_column_is_trusted_over_the_date(spark):
     years = ["2020.0", "2020.5", None]
     raw = extract(spark, "id,date,Year", [(str(number), "1999-01-01", year) for number, year in enumerate(years)])

@@ -1,11 +1,19 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from patloom.jobs import refresh
+from patloom.operators.ranking import held_locally
+from patloom.plans import model, rankings
+from patloom.plans import reports as report_plans
 from patloom.queries import analytics, cleaning, deliveries, quality, reports
-from tests.support import executed_plan, settings
+from patloom.sources import multiline
+from patloom.storage import scratch
+from tests import golden
+from tests.support import executed_plan, settings, shuffled
 
 LAZY_QUERIES = [
     cleaning.clean_patents,
@@ -54,3 +62,43 @@ def test_locations_are_broadcast_only_while_they_are_small(spark, sample_dir):
     assert "BroadcastHashJoin [location_id" in executed_plan(cleaning.clean_inventors(spark, sample_dir))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
         assert "Broadcast" not in executed_plan(cleaning.clean_inventors(spark, sample_dir))
+
+
+def scans_and_rows(monkeypatch, run):
+    """How often each raw table is scanned in full by the plans that ``run`` stores or fetches, and their results."""
+    scans, results = Counter(), []
+
+    def counting(compute):
+        def counted(rows, *args):
+            scans.update(re.findall(r"/(raw_\w+)\.parquet", executed_plan(rows)))
+            results.append(rows)
+            return compute(rows, *args)
+
+        return counted
+
+    monkeypatch.setattr(scratch, "write_table", counting(scratch.write_table))
+    for module in (model, rankings, report_plans):
+        monkeypatch.setattr(module, "held_locally", counting(held_locally))
+    run()
+    return scans, results
+
+
+def test_the_reports_share_what_they_derive_from_the_extracts(spark, sample_dir, monkeypatch):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}):
+        scans, _ = scans_and_rows(monkeypatch, lambda: reports.report_json(spark, sample_dir))
+    assert scans == {"raw_inventors": 2, "raw_assignees": 2, "raw_patents": 1, "raw_locations": 1}
+
+
+def test_details_are_chosen_without_expanding_the_bridge(spark, sample_dir, monkeypatch):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}):
+        scans, (patents, links) = scans_and_rows(monkeypatch, lambda: reports.patent_details(spark, sample_dir))
+        assert scans == {"raw_inventors": 2, "raw_assignees": 2, "raw_patents": 1}
+        assert patents.columns == ["patent_id", "year"] and shuffled(links, "shuffleRecordsWritten") < 1000
+
+
+def test_a_refresh_parses_each_delivered_file_once_and_none_of_its_own(spark, tmp_path, monkeypatch):
+    parsed, read_pieces = [], multiline.read_pieces
+    monkeypatch.setattr(multiline, "read_pieces", lambda *args: parsed.append(args[1]) or read_pieces(*args))
+    raw = golden.deliver(tmp_path / "raw")
+    refresh.full_refresh(spark, raw, *(str(tmp_path / name) for name in ("clean", "warehouse", "reports")))
+    assert sorted(parsed) == sorted(map(str, (tmp_path / "raw").iterdir()))

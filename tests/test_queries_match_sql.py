@@ -93,6 +93,7 @@ STATED = [
     (maintenance.load_warehouse, maintenance_sql.WAREHOUSE_SLICES),
     (maintenance.load_and_audit, maintenance_sql.WAREHOUSE_AUDIT),
     (maintenance.load_and_size_patents, maintenance_sql.PATENT_SIZES),
+    (maintenance.load_trial_warehouse, maintenance_sql.TRIAL_WAREHOUSE),
     (maintenance.load_capped_tables, maintenance_sql.TRIAL_LOADS),
     (maintenance.union_patent_batches, maintenance_sql.MERGED_PATENTS),
     (maintenance.upsert_patents, maintenance_sql.UPDATED_PATENTS),

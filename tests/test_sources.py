@@ -9,18 +9,19 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from patloom.jobs import ingest
+from patloom.operators.ranking import first_rows
 from patloom.plans import cleaning
 from patloom.schemas import RAW_SCHEMAS
-from patloom.settings import SINGLE_TASK_FILE_BYTES
-from patloom.sources import delimited, landing, multiline
+from patloom.sources import delimited, landing
 from tests.support import frame, rows, rows_in_order, settings
 
-# Splits even a small file into many blocks, and treats it as too large for one task.
+# Splits even a small file into many blocks, and those into several batches.
 IN_BLOCKS = {
-    SINGLE_TASK_FILE_BYTES.key: 10,
     "spark.sql.files.maxPartitionBytes": 700,
     "spark.sql.files.openCostInBytes": 0,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 25,
 }
+SPLITS = pytest.mark.parametrize("split", [{}, IN_BLOCKS], ids=["one task", "in blocks"])
 
 VALUES = ["plain", "", " padded ", "a,b", "a\tb", 'say "hi"', '"', '","', "back\\", "é𝛼", "NA", "007", "#"]
 MULTILINE_VALUES = ["two\nlines", "two\r\nlines", '\n"\n\n', "a long one\n" * 200, 'x","y\nz']
@@ -30,6 +31,11 @@ def records(table):
     return rows_in_order(table.orderBy("row_id").drop("row_id"))
 
 
+def read(spark, path, split, *options):
+    with settings(spark, split):
+        return delimited.read_delimited(spark, path, *options)
+
+
 def write(path, text):
     path.parent.mkdir(exist_ok=True)
     path.write_bytes(text.encode())
@@ -73,7 +79,7 @@ def test_delimiters_on_disk_and_in_landed_rows(spark, tmp_path, name, text, expe
     assert landing.detect_delimiters(landed).first().delimiter == {"\t": "tab", ",": "comma"}[expected]
 
 
-@pytest.mark.parametrize("split", [{}, IN_BLOCKS], ids=["one task", "in blocks"])
+@SPLITS
 @pytest.mark.parametrize("values", [VALUES, VALUES * 3 + MULTILINE_VALUES], ids=["single lines", "line breaks"])
 @pytest.mark.parametrize(("delimiter", "line_end"), [(",", "\n"), ("\t", "\r\n")])
 def test_a_file_comes_back_whole_and_in_order(spark, tmp_path, split, values, delimiter, line_end):
@@ -81,10 +87,9 @@ def test_a_file_comes_back_whole_and_in_order(spark, tmp_path, split, values, de
     table = [(str(number), *draw.choices(values, k=2)) for number in range(200)]
     lines = [("id", " A.b ", "c"), *table[:9], (), *table[9:]]
     text = "\N{ZERO WIDTH NO-BREAK SPACE}" + as_text(lines, delimiter, line_end)
-    with settings(spark, split):
-        scan = delimited.read_delimited(spark, write(tmp_path / "a.csv", text), delimiter)
-        assert scan.columns == ["id", " A.b ", "c", "row_id"]
-        assert records(scan) == [tuple(value or None for value in record) for record in table]
+    scan = read(spark, write(tmp_path / "a.csv", text), split, delimiter)
+    assert scan.columns == ["id", " A.b ", "c", "row_id"]
+    assert records(scan) == [tuple(value or None for value in record) for record in table]
 
 
 @pytest.mark.parametrize("value", ["one line", "lone\rreturn", "three\r\nlines\nin all"])
@@ -97,40 +102,61 @@ def test_line_ends_may_be_mixed(spark, tmp_path, value, first_end, other_end):
 def test_a_huge_file_is_scanned_by_many_tasks(spark, tmp_path):
     lines = [("id", "title"), *((f"P{number % 999}", f"row {number}") for number in range(1000))]
     path = write(tmp_path / "a.csv", as_text(lines))
-    with settings(spark, IN_BLOCKS):
-        scan = delimited.read_delimited(spark, path)
-        assert scan.rdd.getNumPartitions() > 10
-        assert cleaning.clean_patents(scan).where("patent_id = 'P0'").first().title == "row 0"
+    scan = read(spark, path, IN_BLOCKS)
+    assert len(scan.inputFiles()) > 10
+    assert cleaning.clean_patents(scan).where("patent_id = 'P0'").first().title == "row 0"
 
 
-def test_a_long_cap_follows_the_file_order_across_blocks(spark, tmp_path, as_if_large):
+def test_a_long_cut_follows_the_file_order_across_blocks(spark, tmp_path, as_if_large):
     lines = [("patent_id", "abstract"), *((f"P{999 - number}", "text") for number in range(500))]
-    with settings(spark, IN_BLOCKS):
-        scan = delimited.read_delimited(spark, write(tmp_path / "a.csv", as_text(lines)))
-        assert rows(cleaning.clean_abstracts(scan, cap=300)) == sorted(lines[1:301])
+    scan = read(spark, write(tmp_path / "a.csv", as_text(lines)), IN_BLOCKS)
+    assert records(first_rows(scan, ["row_id"], 300)) == lines[1:301]
 
 
 def test_a_stray_quote_does_not_swallow_the_following_blocks(spark, tmp_path):
-    lines = ["id,title", '1,5" disk', '2,"two\nlines"', *(f"{number},plain" for number in range(3, 400))]
-    with settings(spark, IN_BLOCKS):
-        found = multiline.read_records(spark, str(write(tmp_path / "a.csv", "\n".join(lines))), ",")
-        assert [record for *_, record in rows(found)] == lines
+    plain = [(str(number), "plain") for number in range(3, 400)]
+    path = write(tmp_path / "a.csv", 'id,title\n1,5" disk\n2,"two\nlines"\n' + as_text(plain))
+    assert records(read(spark, path, IN_BLOCKS)) == [("1", '5" disk'), ("2", "two\nlines"), *plain]
+
+
+@SPLITS
+@pytest.mark.parametrize("other", ["one line", "many\nlines\n" * 99])
+def test_a_record_reads_the_same_whatever_else_the_file_holds(spark, tmp_path, split, other):
+    path = write(tmp_path / "a.tsv", f'a\tb\nx\ty\rz\n\t\n \n1\t"{other}"\na\tb')
+    assert records(read(spark, path, split)) == [("x", "y\rz"), (None, None), (" ", None), ("1", other), ("a", "b")]
+
 
+@SPLITS
+def test_the_header_may_follow_empty_lines(spark, tmp_path, split):
+    scan = read(spark, write(tmp_path / "a.csv", "\r\n" * 500 + "a,b\n1,2\n"), split)
+    assert (scan.columns, records(scan)) == (["a", "b", "row_id"], [("1", "2")])
 
-@pytest.mark.parametrize("split", [{}, IN_BLOCKS], ids=["one task", "in blocks"])
+
+@SPLITS
+@pytest.mark.parametrize(
+    ("broken", "ending", "problem"),
+    [('P,"Open', "", "not closed"), ('P,"Open', 'Q,"Quoted"\n', "not closed"), ("P,too,long", "", "more than")],
+)
+def test_a_broken_record_is_named_instead_of_being_lost(spark, tmp_path, split, broken, ending, problem):
+    sound = "P,fine\n" * 150
+    path = write(tmp_path / "a.csv", f'id,title\n\nP,"two\nlines"\n{sound}{broken}\n{sound}{ending}')
+    with pytest.raises(delimited.MalformedFileError, match=f"Record 153 of a.csv .* {problem}"):
+        read(spark, path, split)
+
+
+@SPLITS
 def test_parts_of_a_folder_are_read_in_name_order(spark, tmp_path, split):
     write(tmp_path / "a.csv" / "part-1.csv", 'id,v\n1,"x\ny"\n')
     write(tmp_path / "a.csv" / "part-2.csv", "id,v\n2,a much longer part\n3,z\n")
-    with settings(spark, split):
-        assert [record[0] for record in records(delimited.read_delimited(spark, tmp_path / "a.csv"))] == ["1", "2", "3"]
+    assert [record[0] for record in records(read(spark, tmp_path / "a.csv", split))] == ["1", "2", "3"]
 
 
-@pytest.mark.parametrize("split", [{}, IN_BLOCKS], ids=["one task", "in blocks"])
+@SPLITS
 def test_parts_with_different_headers_are_refused(spark, tmp_path, split):
     write(tmp_path / "a.csv" / "part-1.csv", 'id,v\n1,"two\nlines"\n')
     write(tmp_path / "a.csv" / "part-2.csv", "v,id\nx,2\n")
-    with settings(spark, split), pytest.raises(Exception, match="header"):
-        records(delimited.read_delimited(spark, tmp_path / "a.csv"))
+    with pytest.raises(delimited.MalformedFileError, match="header"):
+        read(spark, tmp_path / "a.csv", split)
 
 
 def test_repeated_headers_and_a_files_own_row_id_do_no_harm(spark, tmp_path):
@@ -138,12 +164,10 @@ def test_repeated_headers_and_a_files_own_row_id_do_no_harm(spark, tmp_path):
     assert cleaning.clean_patents(delimited.read_delimited(spark, path)).first().title == "first"
 
 
-def test_ragged_records_are_fitted_unless_strict(spark, tmp_path):
-    path = write(tmp_path / "a.csv", "a,b\n1\n2,NA,extra\n")
+def test_short_records_are_padded_and_null_tokens_are_optional(spark, tmp_path):
+    path = write(tmp_path / "a.csv", "a,b\n1\n2,NA\n")
     assert records(delimited.read_delimited(spark, path)) == [("1", None), ("2", "NA")]
     assert records(delimited.read_delimited(spark, path, null_tokens=["NA"])) == [("1", None), ("2", None)]
-    with pytest.raises(Exception, match="MALFORMED"):
-        records(delimited.read_delimited(spark, path, strict=True))
 
 
 @pytest.mark.parametrize("text", ["", "id,title\n"])
