@@ -15,6 +15,7 @@ from patloom.plans.bridge import extend_bridge
 from patloom.schemas import CLEAN_SCHEMAS, LONG, RAW_SCHEMAS, TEXT, TIME, schema_of
 from patloom.session import run_together
 from patloom.storage import files
+from patloom.storage.scratch import Scratch
 from patloom.storage.versioned import VersionedTable
 
 _STORED_PATENTS = StructType(
@@ -80,7 +81,9 @@ class BridgeStore:
         version = self._bridge.next_version()
 
         def add_pairs(table: VersionedTable, rows: DataFrame) -> DataFrame:
-            return table.write(version, rows.distinct().join(table.read(version), rows.columns, "left_anti"))
+            with Scratch(self._spark) as scratch:
+                pairs = scratch.materialize(rows.distinct(), "pairs") if version else rows.distinct()
+                return table.write(version, pairs.join(table.read(version, matching=pairs), rows.columns, "left_anti"))
 
         steps = {
             "inventors": lambda: add_pairs(self._inventors, cleaning.inventor_pair_rows(raw_inventors)),

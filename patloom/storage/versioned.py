@@ -1,90 +1,140 @@
 """Tables that change a little at a time, on plain Parquet.
 
-An update writes only the rows that changed, into a numbered folder; for each key the latest folder wins. A folder
-counts once its marker file exists, so a stopped update is invisible, and repeating it under the same number replaces
-it. Now and then the whole table is written as a snapshot, so that readers never combine many folders.
+An update writes only the rows that changed, into a numbered folder; for each key the latest version wins. Folders are
+partitioned into buckets by a hash of the table's first column and sorted by it, so looking up some keys opens only
+their buckets. A folder counts once its manifest exists, which lists the parts that make up each bucket from then on.
+So a stopped update is invisible, and repeating it under the same number replaces it. When a bucket has gathered many
+parts, its newer ones are merged, and no other bucket is touched.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patloom.operators.conform import empty_table, stack_labelled
+from patloom.operators.conform import empty_table
 from patloom.operators.dedupe import Keys, keep_last, key_list
 from patloom.operators.skew import lookup
+from patloom.schemas import INT, LONG, schema_of
+from patloom.session import shuffle_partitions
 from patloom.storage import files
-from patloom.storage.parquet import write_table
-from patloom.storage.scratch import materialize
+from patloom.storage.scratch import Scratch
 
-UPDATES_PER_SNAPSHOT = 24
+UPDATES_PER_BUCKET = 24
 
-_MARKER = "_COMPLETE"
-_FOLDER = re.compile(r"([0-9]{10})-(changes|snapshot)")
+_MANIFEST = "_manifest.json"
+_FOLDER = re.compile(r"([0-9]{10})-([0-9]{3})")
+
+# For each bucket that has rows, its parts from the oldest on, each as a folder name and a number of rows.
+Parts = dict[int, list[tuple[str, int]]]
+
+
+def _to_merge(parts: list[tuple[str, int]]) -> int:
+    """How many of a bucket's newest parts to merge: at least half, and older ones unless they outweigh those.
+
+    A large part is thus rewritten only when as many rows again have arrived.
+    """
+    count = max(len(parts) // 2, 2)
+    while count < len(parts) and parts[-count - 1][1] <= sum(rows for _, rows in parts[-count:]):
+        count += 1
+    return count
 
 
 class VersionedTable:
-    """A keyed table at ``location``. Without ``keys`` its rows are only ever added."""
+    """A keyed table at ``location``. Without ``keys`` its rows are only ever added.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: Keys = ()):
-        self.spark, self.location, self.schema, self.keys = spark, str(location), schema, key_list(keys)
+    ``buckets`` is fixed when the table is first written, by default at the session's number of shuffle partitions.
+    """
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The latest snapshot, if any, and the updates after it; oldest first."""
-        live: list[str] = []
-        for name in reversed(files.list_names(self.spark, self.location)):
-            parts = _FOLDER.fullmatch(name)
-            wanted = parts and (before is None or int(parts[1]) < before)
-            if wanted and files.exists(self.spark, files.join(self.location, name, _MARKER)):
-                live.insert(0, name)
-                if parts[2] == "snapshot":
-                    break
-        return live
-
-    def _scan(self, *names: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(files.join(self.location, name) for name in names))
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
-        folder = files.join(self.location, f"{version:010d}-{kind}")
-        stored = write_table(rows, folder)
-        files.write_text(self.spark, files.join(folder, _MARKER), "")
-        return stored
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType, keys: Keys = (), buckets: int | None = None
+    ):
+        self.spark, self.location, self.schema, self.keys = spark, str(location), schema, key_list(keys)
+        self._lead = schema.names[0]
+        self._initial_buckets = buckets or shuffle_partitions(spark)
+        self._written: set[str] = set()
+
+    def _folders(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, self.location) if _FOLDER.fullmatch(name)]
+
+    def _latest(self, before: int | None = None) -> str | None:
+        """The last complete folder."""
+        wanted = (name for name in reversed(self._folders()) if before is None or name < f"{before:010d}")
+        return next((name for name in wanted if files.exists(self.spark, self._path(name, _MANIFEST))), None)
+
+    def _path(self, *names: str) -> str:
+        return files.join(self.location, *names)
+
+    def _manifest(self, before: int | None = None) -> tuple[int, Parts]:
+        """The number of buckets and their parts."""
+        if (name := self._latest(before)) is None:
+            return self._initial_buckets, {}
+        stored = json.loads(files.read_text(self.spark, self._path(name, _MANIFEST)))
+        return stored["buckets"], {int(bucket): parts for bucket, parts in stored["parts"].items()}
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._lead), F.lit(buckets)).cast("int")
+
+    def _scan(self, parts: Parts, ages: slice) -> DataFrame:
+        schema = StructType([*self.schema, *schema_of(_version=LONG)])
+        paths = [self._path(name, f"bucket={bucket}") for bucket, own in parts.items() for name, _ in own[ages]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _combine(self, parts: Parts, narrowed=lambda rows: rows) -> DataFrame:
+        """The latest rows in some parts. Only the updates are shuffled; the oldest parts just lose replaced keys."""
+        if not self.keys or all(len(own) == 1 for own in parts.values()):
+            return narrowed(self._scan(parts, slice(None))).drop("_version")
+        oldest, updates = narrowed(self._scan(parts, slice(1))), narrowed(self._scan(parts, slice(1, None)))
+        untouched = oldest.join(updates.select(*self.keys), self.keys, "left_anti")
+        return keep_last(updates, self.keys, "_version").unionByName(untouched).drop("_version")
+
+    def _write(self, version: int, step: int, rows: DataFrame, buckets: int, kept: Parts) -> DataFrame:
+        """Store ``rows`` as the newest part of their buckets, on top of the ``kept`` parts."""
+        name = f"{version:010d}-{step:03d}"
+        placed = rows.withColumns({"_version": F.lit(version).cast("long"), "bucket": self._bucket(buckets)})
+        writer = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._lead).write
+        writer.option("partitionOverwriteMode", "static").parquet(self._path(name), "overwrite", "bucket")
+        self._written.add(name)
+
+        stored = self.spark.read.schema(StructType([*rows.schema, *schema_of(bucket=INT)])).parquet(self._path(name))
+        sizes = stored.groupBy("bucket").count().collect()
+        parts = kept | {bucket: [*kept.get(bucket, []), (name, size)] for bucket, size in sizes}
+        files.write_text(self.spark, self._path(name, _MANIFEST), json.dumps({"buckets": buckets, "parts": parts}))
+        return stored.drop("bucket")
 
     def next_version(self) -> int:
         """The number after the last complete version."""
-        live = self._live_folders()
-        return int(_FOLDER.fullmatch(live[-1])[1]) + 1 if live else 0
+        latest = self._latest()
+        return int(_FOLDER.fullmatch(latest)[1]) + 1 if latest else 0
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a version.
 
-        ``matching`` holds values of some key columns and narrows the result to them. Only the updates are shuffled
-        to find the latest rows; the oldest folder, which holds the bulk, just loses the keys that they replace.
+        ``matching`` holds values of the first column, and perhaps of others, and narrows the result to them. It is
+        read several times. Only their buckets are opened, and in those only the row groups within their range.
         """
-        live = self._live_folders(before)
-        if not live:
-            return empty_table(self.spark, self.schema)
+        buckets, parts = self._manifest(before)
+        if matching is None or not parts:
+            return self._combine(parts)
+        lead = F.col(self._lead)
+        touched, low, high = matching.agg(F.collect_set(self._bucket(buckets)), F.min(lead), F.max(lead)).first()
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return lookup(rows, matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+            found = lookup(rows.where(lead.between(low, high)), matching.distinct(), matching.columns, "left_semi")
+            return found.select(*rows.columns)
 
-        if len(live) == 1 or not self.keys:
-            return narrowed(self._scan(*live))
-        updates = narrowed(stack_labelled("_age", dict(enumerate(map(self._scan, live[1:])))))
-        untouched = narrowed(self._scan(live[0])).join(updates.select(*self.keys), self.keys, "left_anti")
-        return keep_last(updates, self.keys, "_age").drop("_age").unionByName(untouched)
+        return self._combine({bucket: parts[bucket] for bucket in touched if bucket in parts}, narrowed)
 
     def write(self, version: int, changed: DataFrame) -> DataFrame:
         """Store key-unique rows as a version and return a scan of them."""
-        return self._write(version, "changes", changed)
+        return self._write(version, 0, changed, *self._manifest(version))
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Store the whole table as a version and return a scan of it."""
-        return self._write(version, "snapshot", rows)
+        return self._write(version, 0, rows, self._initial_buckets, {})
 
     def merge(
         self, version: int, rows: DataFrame, by: Sequence[str], lowest: bool = False, remember: Sequence[str] = ()
@@ -94,20 +144,38 @@ class VersionedTable:
         The row with the greater ``by`` columns wins, or the smaller with ``lowest``. The result has a ``previous``
         struct with the ``by`` and ``remember`` columns of the replaced row; it is null for new keys.
         """
-        if self._live_folders(version):
-            rows = materialize(rows, "incoming")
-        stored = self.read(version, matching=rows.select(*self.keys))
-        compared = rows.join(stored.select(*self.keys, F.struct(*by, *remember).alias("previous")), self.keys, "left")
-        new, old = F.struct(*by), F.struct(*(F.col("previous")[name].alias(name) for name in by))
-        return self.write(version, compared.where(F.col("previous").isNull() | (new < old if lowest else new > old)))
-
-    def compact(self, min_updates: int = UPDATES_PER_SNAPSHOT) -> None:
-        """Write a snapshot if at least ``min_updates`` have piled up on the oldest live folder."""
-        if len(self._live_folders()) > max(min_updates, 1):
-            self.replace(self.next_version() - 1, self.read())
+        with Scratch(self.spark) as scratch:
+            if self._latest(version):
+                rows = scratch.materialize(rows, "incoming")
+            stored = self.read(version, matching=rows.select(*self.keys))
+            previous = stored.select(*self.keys, F.struct(*by, *remember).alias("previous"))
+            new, old = F.struct(*by), F.struct(*(F.col("previous")[name].alias(name) for name in by))
+            wins = F.col("previous").isNull() | (new < old if lowest else new > old)
+            return self.write(version, rows.join(previous, self.keys, "left").where(wins))
+
+    def compact(self, min_updates: int = UPDATES_PER_BUCKET) -> None:
+        """Merge the newer parts of each bucket on whose oldest part at least ``min_updates`` have piled up."""
+        buckets, parts = self._manifest()
+        due = {bucket: _to_merge(own) for bucket, own in parts.items() if len(own) > max(min_updates, 1)}
+        if due:
+            version, step = map(int, _FOLDER.fullmatch(self._latest()).groups())
+            merged = self._combine({bucket: parts[bucket][-count:] for bucket, count in due.items()})
+            kept = parts | {bucket: parts[bucket][:-count] for bucket, count in due.items()}
+            self._write(version, step + 1, merged, buckets, kept)
+
+    def _unused(self, names: Iterable[str]) -> list[str]:
+        last = self.next_version() - 1
+        base = self._latest(last) or ""
+        needed = {name for own in self._manifest(last)[1].values() for name, _ in own}
+        return sorted(name for name in names if name < base and name not in needed)
 
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a repeat of the last update need, for a retention job to clear away."""
-        needed = self._live_folders(self.next_version() - 1)
-        names = [name for name in files.list_names(self.spark, self.location) if _FOLDER.fullmatch(name)]
-        return [files.join(self.location, name) for name in names if needed and name < needed[0]]
+        return [self._path(name) for name in self._unused(self._folders())]
+
+    def prune(self) -> None:
+        """Remove the superseded folders that this very object wrote, so that a stream does not pile them up."""
+        for name in self._unused(self._written):
+            file_system, location = files.resolve(self.spark, self._path(name))
+            file_system.delete(location, True)
+            self._written.remove(name)

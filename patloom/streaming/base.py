@@ -2,7 +2,7 @@
 
 Deliveries can be months late and no row may be dropped, so no watermark can bound what has to be remembered. Most
 jobs therefore remember it in Parquet tables rather than in executor state. Each batch is reduced to one row per key,
-compared with the stored rows of those keys, and only the differences are written.
+compared with the stored rows in the buckets of those keys, and only the differences are written.
 
 A batch writes its tables under its own batch id and reads only earlier ids. Spark replays an unfinished batch with
 the same id and input, which makes every job exactly-once.
@@ -29,8 +29,8 @@ class StreamJob(ABC):
         self.spark, self.location = spark, str(location)
         self._tables: list[VersionedTable] = []
 
-    def _table(self, name: str, schema: StructType, keys: Keys = ()) -> VersionedTable:
-        self._tables.append(VersionedTable(self.spark, files.join(self.location, name), schema, keys))
+    def _table(self, name: str, schema: StructType, keys: Keys = (), buckets: int | None = None) -> VersionedTable:
+        self._tables.append(VersionedTable(self.spark, files.join(self.location, name), schema, keys, buckets))
         return self._tables[-1]
 
     @abstractmethod
@@ -49,6 +49,7 @@ class StreamJob(ABC):
         self.store(batch, version)
         for table in self._tables:
             table.compact()
+            table.prune()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query runs at an interval such as ``"5 minutes"``, or else until it has caught up."""

@@ -24,7 +24,7 @@ class DailyChanges(StreamJob):
         super().__init__(spark, location)
         self._horizon = horizon
         schema = schema_of(window_start=TIME, upserts=LONG, withdrawals=LONG, late_changes=LONG)
-        self._days = self._table("daily_changes", schema, "window_start")
+        self._days = self._table("daily_changes", schema, "window_start", buckets=1)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         late = F.unix_micros("received_at") - F.unix_micros("changed_at") > _LATE_AFTER_MICROS

@@ -10,8 +10,11 @@ from patloom.functions.text import normalize_key
 from patloom.operators.dedupe import keep_first, keep_last
 from patloom.plans import cleaning
 from patloom.schemas import INT, LONG, ROW_ID, TEXT, TIME, schema_of
+from patloom.storage.scratch import Scratch
 from patloom.streaming.base import StreamJob
 
+_DAY_MICROS = timedelta(days=1) // timedelta(microseconds=1)
+
 
 class YearCounts(StreamJob):
     """Keeps the number of patents per year.
@@ -25,7 +28,7 @@ class YearCounts(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._years = self._table("patent_years", schema_of(patent_id=TEXT, row_id=LONG, year=INT), "patent_id")
-        self._counts = self._table("year_counts", schema_of(year=INT, patent_count=LONG), "year")
+        self._counts = self._table("year_counts", schema_of(year=INT, patent_count=LONG), "year", buckets=1)
 
     def prepare(self, raw_patents: DataFrame) -> DataFrame:
         return cleaning.patent_rows(raw_patents, ROW_ID).select("patent_id", ROW_ID, "year")
@@ -65,7 +68,8 @@ class UnassignedPatents(StreamJob):
     """Keeps the patents that had no owner within a grace period of their arrival, and so are missing from rankings.
 
     Time is told by the data: "now" is the latest delivery of any patent row. A flag is withdrawn if an owner's row
-    turns up later with a delivery time inside the period.
+    turns up later with a delivery time inside the period. A calendar lists the patents that fall due on each day, so
+    the passing of time reads only those.
     """
 
     inputs = ("raw_patents", "raw_assignees")
@@ -75,39 +79,48 @@ class UnassignedPatents(StreamJob):
         self._grace_micros = grace // timedelta(microseconds=1)
         times = {"patent_id": TEXT, "first_seen_at": TIME, "assigned_at": TIME}
         self._arrivals = self._table("arrivals", schema_of(**times), "patent_id")
-        self._clock = self._table("clock", schema_of(now=LONG))
+        self._calendar = self._table("calendar", schema_of(day=LONG, patent_id=TEXT, deadline=LONG))
+        self._clock = self._table("clock", schema_of(now=LONG), buckets=1)
         self._flags = self._table("flags", schema_of(**times, flagged=BooleanType()), "patent_id")
 
     def prepare(self, raw_patents: DataFrame, raw_assignees: DataFrame) -> DataFrame:
-        # Patent rows without an id stay, as one group, because they too move the clock.
+        # Patent rows without an id stay, because they too move the clock.
         seen = cleaning.conform(raw_patents, "patents").select(
-            normalize_key("patent_id").alias("patent_id"), F.col("loaded_at").alias("seen_at")
-        )
-        owned = cleaning.company_pair_rows(raw_assignees, "loaded_at").select("patent_id", "loaded_at")
-        return (
-            seen.unionByName(owned, allowMissingColumns=True)
-            .groupBy("patent_id")
-            .agg(
-                F.min("seen_at").alias("first_seen_at"),
-                F.min("loaded_at").alias("assigned_at"),
-                F.unix_micros(F.max("seen_at")).alias("now"),
-            )
+            normalize_key("patent_id").alias("patent_id"), F.col("loaded_at").alias("first_seen_at")
         )
+        owned = cleaning.company_pair_rows(raw_assignees, "loaded_at")
+        return seen.unionByName(owned.selectExpr("patent_id", "loaded_at AS assigned_at"), allowMissingColumns=True)
 
-    def store(self, batch: DataFrame, version: int) -> None:
-        touched = self._arrivals.write(version, batch)
-        last_clock = self._clock.read(version)
-        clock = self._clock.replace(version, last_clock.union(touched.select("now")).agg(F.max("now").alias("now")))
+    def _fallen_due(self, version: int, before: int | None, now: int | None, scratch: Scratch) -> DataFrame:
+        """The stored patents with a deadline that the clock has just passed."""
+        days = range(0) if before in (None, now) else range(before // _DAY_MICROS, now // _DAY_MICROS + 1)
+        listed = self._calendar.read(version, matching=self.spark.range(days.start, days.stop).toDF("day"))
+        due = listed.where((F.col("deadline") >= F.lit(before)) & (F.col("deadline") < F.lit(now)))
+        return self._arrivals.read(version, matching=scratch.materialize(due.select("patent_id"), "due"))
 
+    def store(self, batch: DataFrame, version: int) -> None:
+        earliest = [F.min(time).alias(time) for time in ("first_seen_at", "assigned_at")]
         deadline = F.unix_micros("first_seen_at") + self._grace_micros
         in_time = F.coalesce(F.unix_micros("assigned_at") <= deadline, F.lit(False))
-        waiting = self._arrivals.read(version).where(deadline >= last_clock.scalar())
-        candidates = touched.drop("now").unionByName(waiting.join(touched, "patent_id", "left_anti"))
-        raised = candidates.where(F.col("patent_id").isNotNull() & (deadline < clock.scalar()) & ~in_time)
-        # A deadline only moves earlier and the clock only later, so nothing but an owner can withdraw a flag.
-        withdrawn = self._flags.read(version, matching=touched.where(in_time).select("patent_id")).where("flagged")
-        flags = raised.withColumn("flagged", F.lit(True)).unionByName(withdrawn.withColumn("flagged", F.lit(False)))
-        self._flags.write(version, flags)
+        with Scratch(self.spark) as scratch:
+            news = batch.groupBy("patent_id").agg(*earliest, F.unix_micros(F.max("first_seen_at")).alias("now"))
+            news, last_clock = scratch.materialize(news, "news"), self._clock.read(version)
+            clock = self._clock.replace(version, last_clock.union(news.select("now")).agg(F.max("now").alias("now")))
+            before, now = (table.agg(F.max("now")).first()[0] for table in (last_clock, clock))
+
+            news = news.drop("now").dropna(subset="patent_id")
+            known = self._arrivals.read(version, matching=news.select("patent_id"))
+            touched = self._arrivals.write(version, news.unionByName(known).groupBy("patent_id").agg(*earliest))
+            is_overdue = (deadline < F.lit(now)) & ~in_time
+            day = F.call_function("div", deadline - F.pmod(deadline, F.lit(_DAY_MICROS)), F.lit(_DAY_MICROS))
+            waiting = touched.where(~is_overdue & ~in_time)
+            self._calendar.write(version, waiting.select(day.alias("day"), "patent_id", deadline.alias("deadline")))
+
+            untouched = self._fallen_due(version, before, now, scratch).join(touched, "patent_id", "left_anti")
+            raised = touched.unionByName(untouched).where(is_overdue).withColumn("flagged", F.lit(True))
+            # A deadline only moves earlier and the clock only later, so nothing but an owner can withdraw a flag.
+            withdrawn = self._flags.read(version, matching=touched.where(in_time).select("patent_id")).where("flagged")
+            self._flags.write(version, raised.unionByName(withdrawn.withColumn("flagged", F.lit(False))))
 
     def result(self) -> DataFrame:
         return self._flags.read().where("flagged").drop("flagged")

@@ -29,13 +29,26 @@ def test_any_text_survives_an_export_in_batches(spark, tmp_path):
     assert rows(clean_csv.read_clean(spark, tmp_path, "patents")) == sorted(patents)
 
 
-def test_a_single_foreign_file_can_be_capped_and_deduplicated(spark, tmp_path):
+def test_a_single_foreign_file_can_be_deduplicated(spark, tmp_path):
     (tmp_path / "clean_companies.csv").write_bytes(b"company_id,name\r\nC2,first\r\nC2,second\r\nC1,\r\n")
     assert clean_csv.read_clean(spark, tmp_path, "companies").count() == 3
-    assert rows(clean_csv.read_clean(spark, tmp_path, "companies", cap=1)) == [("C2", "first")]
     assert rows(clean_csv.read_clean(spark, tmp_path, "companies", deduplicate=True)) == [("C1", ""), ("C2", "first")]
 
 
+def test_one_large_clean_file_is_parsed_by_many_tasks(spark, tmp_path):
+    companies = [(f"C{number:05}", "Acme") for number in range(20_000)]
+    (tmp_path / "clean_companies.csv").write_text("\n".join(map(",".join, [("company_id", "name"), *companies])))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        table = clean_csv.read_clean(spark, tmp_path, "companies")
+    assert len(table.inputFiles()) > 10 and rows(table) == companies
+
+
+def test_a_clean_file_with_other_columns_is_refused(spark, tmp_path):
+    (tmp_path / "clean_companies.csv").write_text("name,company_id\nAcme,C1\n")
+    with pytest.raises(ValueError, match="header"):
+        clean_csv.read_clean(spark, tmp_path, "companies")
+
+
 def test_a_half_written_clean_table_is_refused(spark, tmp_path):
     (tmp_path / "clean_companies.csv" / "_temporary").mkdir(parents=True)
     with pytest.raises(RuntimeError, match="half written"):
@@ -123,12 +136,38 @@ def test_the_latest_version_of_a_key_wins_before_and_after_compaction(spark, tmp
         assert rows(table.read()) == sorted(expected.items())
         assert rows(table.read(before=version)) == before
     assert rows(table.read(matching=frame(spark, "key STRING", [("k1",), ("k1",)]))) == [("k1", 4)]
-    assert [path.rsplit("0" * 9, 1)[1] for path in table.superseded()][-2:] == ["3-changes", "4-changes"]
+
+    superseded = table.superseded()
+    VersionedTable(spark, tmp_path, PAIRS, "key").prune()
+    assert superseded and table.superseded() == superseded
+    table.prune()
+    assert not table.superseded()
+    assert (rows(table.read()), rows(table.read(before=6))) == (sorted(expected.items()), before)
+
+
+def test_a_one_key_batch_reads_and_compacts_a_small_part_of_the_store(spark, tmp_path):
+    def stored_rows(paths):
+        return sum(pq.read_metadata(str(path).removeprefix("file://")).num_rows for path in paths)
+
+    table = VersionedTable(spark, tmp_path, PAIRS, "key", buckets=20)
+    table.write(0, spark.range(10_000).selectExpr("string(id) AS key", "0 AS value"))
+    application_folder = scratch.new_folder(spark, "any").rpartition("/")[0]
+    in_scratch = files.list_names(spark, application_folder)
+    for version in (1, 2, 3):
+        table.merge(version, frame(spark, PAIRS, [("7", version)]), by=["value"])
+    table.compact(min_updates=3)
+
+    found = table.read(matching=frame(spark, "key STRING", [("7",)]))
+    assert rows(found) == [("7", 3)]
+    assert len(found.inputFiles()) == 2 and stored_rows(found.inputFiles()) < 600
+    assert stored_rows(tmp_path.rglob("*.parquet")) == 10_000 + 3 + 1
+    assert files.list_names(spark, application_folder) == in_scratch
+    assert rows(VersionedTable(spark, tmp_path, PAIRS, "key").read().groupBy("value").count()) == [(0, 9999), (3, 1)]
 
 
 def test_an_unfinished_version_is_invisible_and_gets_replaced(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, PAIRS, "key")
-    frame(spark, PAIRS, [("half", 1)]).write.parquet(str(tmp_path / "0000000000-changes"))
+    frame(spark, PAIRS, [("half", 1)]).write.parquet(str(tmp_path / "0000000000-000" / "bucket=0"))
     assert table.read().isEmpty()
     table.write(table.next_version(), frame(spark, PAIRS, [("whole", 2)]))
     assert rows(table.read()) == [("whole", 2)]
