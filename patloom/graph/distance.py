@@ -1,38 +1,87 @@
-"""Collaboration distance by breadth-first search."""
+"""Collaboration distance by breadth-first search.
 
+The memberships are stored twice, bucketed by inventor and by team, so a level shuffles only its own frontier. Whenever
+the search has passed half of the inventors in them, those are dropped. The long, thin chains at the edge of a network
+are thus searched without reading its core again.
+"""
+
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from patloom.graph.network import Network
 from patloom.operators.skew import HotKeys
+from patloom.session import run_together
 from patloom.storage import files
-from patloom.storage.parquet import write_table
-from patloom.storage.scratch import new_folder
+from patloom.storage.parquet import write_bucketed, write_table
+from patloom.storage.scratch import Scratch, new_folder
+
+
+class _Index:
+    """Memberships laid out for joins on one column. The rows of a hot value are spread over several buckets."""
+
+    def __init__(self, members: DataFrame, hot: HotKeys, scratch: Scratch):
+        self._hot = hot
+        self._keys = hot.keys if hot.slices is None else [*hot.keys, "slice"]
+        rows = members if hot.slices is None else hot.spread(members, "slice")
+        self.rows = write_bucketed(rows, scratch.new_folder("memberships"), self._keys)
+
+    def follow(self, reached: DataFrame, to: str) -> DataFrame:
+        """For each value of ``to`` that shares a membership with one that was ``reached``, the smallest ``via``."""
+        reached = reached if self._hot.slices is None else self._hot.repeat(reached, "slice")
+        return self.rows.join(reached, self._keys).groupBy(to).agg(F.min("via").alias("via"))
+
+
+class Memberships:
+    """The ``team, node`` rows that the search may still need."""
+
+    def __init__(self, network: Network, members: DataFrame):
+        self.scratch = Scratch(members.sparkSession)
+        indexes = {hot: partial(_Index, members, hot, self.scratch) for hot in (network.hot_nodes, network.hot_teams)}
+        self._by_node, self._by_team = run_together(members.sparkSession, indexes).values()
+        self.rows = self._by_node.rows.select("team", "node")
+
+    def neighbours(self, frontier: DataFrame) -> DataFrame:
+        """``node, via`` for everyone on a team with a ``node`` of the frontier; ``via`` is the smallest such node."""
+        return self._by_team.follow(self._by_node.follow(frontier.withColumn("via", F.col("node")), "team"), "node")
 
 
 def collaboration_distance(network: Network, source_id: str | None = None) -> DataFrame:
     """The ``distance`` in links from one inventor, by default the most prolific, to everyone reachable.
 
     ``via_id`` is the smallest neighbour that is one step nearer. Each layer is written once. In an undirected network
-    a layer's neighbours lie only in the layers next to it, so earlier ones are never read again.
+    a layer's neighbours lie only in the layers next to it, so a step compares with no earlier ones.
     """
-    spark, members = network.nodes.sparkSession, network.members
+    spark = network.nodes.sparkSession
     candidates = network.nodes if source_id is None else network.nodes.where(F.col("inventor_id") == source_id)
     source = candidates.orderBy(F.desc("patents"), "node").limit(1)
     reached = source.select("node", F.lit(None).cast("long").alias("via"))
     folder = new_folder(spark, "layers")
+
+    def layers() -> DataFrame:
+        return spark.read.schema("node long, via long, distance int").parquet(folder, recursiveFileLookup=True)
+
+    members = Memberships(network, network.members.select("team", "node"))
+    listed, passed = network.nodes.count(), 0
     nearer = reached.select("node").limit(0)
     for distance in count():
-        layer = write_table(reached.withColumn("distance", F.lit(distance)), files.join(folder, str(distance)))
-        if layer.isEmpty():
+        size = Observation()
+        counted = reached.withColumn("distance", F.lit(distance)).observe(size, F.count("*").alias("nodes"))
+        frontier = write_table(counted, files.join(folder, str(distance))).select("node")
+        if not size.get["nodes"]:
             break
-        frontier = layer.select("node")
-        teams = network.hot_nodes.lookup(members, frontier, "left_semi").groupBy("team").agg(F.min("node").alias("via"))
-        neighbours = network.hot_teams.lookup(members, teams).groupBy("node").agg(F.min("via").alias("via"))
-        reached, nearer = neighbours.join(frontier.union(nearer), "node", "left_anti"), frontier
+        if 2 * passed > listed:
+            behind = layers().where(F.col("distance") < distance).select("node")
+            remaining = network.hot_nodes.lookup(members.rows, behind, "left_anti")
+            outdated, members = members, Memberships(network, remaining)
+            outdated.scratch.free()
+            listed, passed = listed - passed, 0
+        passed += size.get["nodes"]
+        reached, nearer = members.neighbours(frontier).join(frontier.union(nearer), "node", "left_anti"), frontier
+    members.scratch.free()
 
-    layers = spark.read.schema(layer.schema).parquet(folder, recursiveFileLookup=True)
+    found = layers()
     via_ids = network.nodes.select(F.col("node").alias("via"), F.col("inventor_id").alias("via_id"))
-    return HotKeys(layers, "via").lookup(network.with_ids(layers), via_ids, "left").drop("via")
+    return HotKeys(found, "via").lookup(network.with_ids(found), via_ids, "left").drop("via")

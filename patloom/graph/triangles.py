@@ -1,25 +1,77 @@
 """Exact triangle counts and clustering coefficients.
 
 Each link points from its less connected end to its more connected one. With m links nobody then points at more than
-sqrt(2m) others, and a hub points at almost nobody, so the lists are short. Every triangle is found once, as the
-overlap of the lists at the two ends of a link.
+sqrt(2m) others, and every triangle has one lowest, one middle and one highest corner. Nodes get one of c colours by
+hash, and each triple of colours is a cell that receives the links which could form its triangles (after Suri and
+Vassilvitskii, "Counting triangles and the curse of the last reducer", 2011). So a link is shuffled 3c times, and
+neither neighbour lists nor paths are shuffled at all.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patloom.graph.network import Network
 from patloom.operators.skew import HotKeys
+from patloom.session import shuffle_partitions
 from patloom.storage.scratch import materialize
 
+# The sides of a triangle, by the corners that they join.
+_LOW_MIDDLE, _MIDDLE_HIGH, _LOW_HIGH = range(3)
+
+_LINKS_PER_SIDE = 1_000_000
+_PATHS_AT_ONCE = 1_000_000
+
+# Executors receive these functions with the task, so they do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _count_in_cell(cell: pa.Table) -> pa.Table:
+    """``node, triangles`` for one cell: the paths from low over middle to high that a third link closes."""
+    nodes, ends = np.unique([cell["node"].to_numpy(), cell["neighbour"].to_numpy()], return_inverse=True)
+    n, side = len(nodes), cell["side"].to_numpy()
+    lower, upper = ends.reshape(2, -1)
+    first, second, closing = (np.sort((lower * n + upper)[side == which]) for which in range(3))
+    onward = np.searchsorted(second, np.arange(n + 1) * n)
+    counts = np.zeros(n, np.int64)
 
-def _credit(node: Column, triangles: Column) -> Column:
-    return F.struct(node.alias("node"), triangles.alias("triangles"))
+    paths_so_far = np.cumsum(np.diff(onward)[first % n])
+    for links in np.split(first, np.flatnonzero(np.diff(paths_so_far // _PATHS_AT_ONCE)) + 1):
+        low, middle = np.divmod(links, n)
+        fan = onward[middle + 1] - onward[middle]
+        link = np.repeat(np.arange(len(links)), fan)
+        high = second[(onward[middle + 1] - np.cumsum(fan))[link] + np.arange(len(link))] % n
+        wanted = low[link] * n + high
+        closed = np.append(closing, -1)[np.searchsorted(closing, wanted)] == wanted
+        counts += np.bincount(np.concatenate([low[link[closed]], middle[link[closed]], high[closed]]), minlength=n)
+    return pa.table({"node": nodes[counts > 0], "triangles": counts[counts > 0]})
+
+
+def deal_to_cells(upward: DataFrame, colours: int) -> DataFrame:
+    """Each ``node, neighbour`` link once for every ``cell`` and ``side`` in which it could be part of a triangle."""
+    lower, upper = (F.pmod(F.xxhash64(end), F.lit(colours)) for end in ("node", "neighbour"))
+    third = F.col("third")
+    corners = {
+        _LOW_MIDDLE: (lower, upper, third),
+        _MIDDLE_HIGH: (third, lower, upper),
+        _LOW_HIGH: (lower, third, upper),
+    }
+    roles = (
+        F.struct(((low * colours + middle) * colours + high).alias("cell"), F.lit(side).alias("side"))
+        for side, (low, middle, high) in corners.items()
+    )
+    each_third = upward.withColumn("third", F.explode(F.sequence(F.lit(0), F.lit(colours - 1))))
+    return each_third.select("node", "neighbour", F.inline(F.array(*roles)))
 
 
 def triangles(network: Network) -> DataFrame:
     """Each linked inventor's ``degree``, ``triangles`` and ``clustering``: the linked part of their collaborators."""
-    links = network.links
+    links, partitions = network.links, shuffle_partitions(network.links.sparkSession)
     hubs = HotKeys(links, "node")
     degrees = materialize(links.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
 
@@ -27,13 +79,12 @@ def triangles(network: Network) -> DataFrame:
         F.col("neighbour").alias("node"), F.struct("degree", "node").alias("other")
     )
     upward = hubs.lookup(reversed_links, degrees).where(F.struct("degree", "node") < F.col("other"))
-    lists = materialize(upward.groupBy("node").agg(F.collect_list("other.node").alias("above")), "neighbours")
-
-    steps = lists.select(F.col("node").alias("start"), F.col("above").alias("wanted"), F.explode("above").alias("node"))
-    closed = hubs.lookup(steps, lists).withColumn("third", F.array_intersect("wanted", "above"))
-    ends = F.array(*(_credit(F.col(end), F.size("third")) for end in ("start", "node")))
-    credits = closed.select(F.inline(F.concat(ends, F.transform("third", lambda node: _credit(node, F.lit(1))))))
-    counts = credits.groupBy("node").agg(F.sum("triangles").alias("triangles"))
+    # There are enough cells to occupy every task, and enough for each to fit in memory.
+    colours = math.ceil(max(partitions ** (1 / 3), math.sqrt(links.count() / 2 / _LINKS_PER_SIDE)))
+    cells = deal_to_cells(upward.select("node", F.col("other.node").alias("neighbour")), colours)
+    by_cell = cells.repartition(partitions, "cell").groupBy("cell")
+    found = by_cell.applyInArrow(_count_in_cell, "node long, triangles long")
+    counts = found.groupBy("node").agg(F.sum("triangles").alias("triangles"))
 
     degree = F.col("degree")
     clustering = F.when(degree > 1, 2.0 * F.col("triangles") / (degree * (degree - 1.0))).otherwise(0.0)

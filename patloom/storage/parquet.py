@@ -1,7 +1,12 @@
 """Plain Parquet tables."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from patloom.session import shuffle_partitions
+
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` and return a scan of it.
@@ -13,3 +18,17 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     writer.option("partitionOverwriteMode", "static").parquet(str(path), mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(str(path))
     return stored.select(*rows.columns) if partition_by else stored
+
+
+def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Write a new table in sorted buckets and return a scan of it, which joins on ``keys`` without a shuffle.
+
+    Only the catalog can describe buckets, so the table has an entry there for as long as it takes to plan the scan.
+    """
+    spark, name = rows.sparkSession, f"patloom_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=path)
+    scan = spark.table(name).select(*rows.columns)
+    spark.sql(f"DROP TABLE {name}")
+    return scan
