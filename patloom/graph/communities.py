@@ -1,33 +1,52 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel and others, 2008).
 
 Inventors start out with their largest team. In a sweep, nodes move to the neighbouring community that raises
-modularity most. After a few sweeps each community becomes one node, and these are swept in turn. A label only ever
-spreads within a team, so no community spans two components.
+modularity most. Once a sweep no longer pays, each community becomes one node, and these are swept in turn, until that
+no longer pays either. A label only ever spreads within a team, so no community spans two components.
 
 Links are not listed. A node's tie to a community is found from the *seats* that each holds in their common teams, so
 a team costs its size times the number of communities in it, and links count once for each patent behind them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patloom.graph.network import Network, name_groups
-from patloom.operators.skew import HotKeys, LargeGroups, lookup
-from patloom.storage.scratch import LoopState, materialize
+from patloom.operators.skew import HotKeys, LargeGroups, lookup, tiled_join
+from patloom.storage.scratch import Scratch, materialize
 
 # One node in this many sits out each sweep. If all moved at once, neighbours would keep swapping places.
 _RESTING_ONE_IN = 4
 
 
+class Communities(NamedTuple):
+    """``inventor_id, community_id, community_size``, the ``modularity`` of that grouping and the ``sweeps`` it took."""
+
+    members: DataFrame
+    modularity: float
+    sweeps: int
+
+
+def _modularity(seating: DataFrame, total_degree: float) -> float:
+    """The share of links inside communities, less the share to be expected by chance."""
+    bloc, volume = F.sum("seats").alias("bloc"), F.sum(F.expr("seats * partners")).alias("volume")
+    blocs = seating.groupBy("team", "community").agg(bloc, volume)
+    each = blocs.groupBy("community").agg(F.expr("sum(bloc * (bloc - 1)) AS inside"), F.expr("sum(volume) AS volume"))
+    inside, expected = each.agg(F.sum("inside"), F.sum(F.pow("volume", 2))).first()
+    return round(inside / total_degree - expected / total_degree**2, 12) if expected else 0.0
+
+
 def _sweep(seating: DataFrame, large_teams: HotKeys, total_degree: float, number: int) -> DataFrame:
     """Each node's ``degree, draw, community`` after one move, from its rows in a table of ``team, seats``."""
     seats, degree, candidate = F.col("seats"), F.col("degree"), F.col("candidate")
     present = candidate == F.col("community")
     blocs = seating.groupBy("team", F.col("community").alias("candidate")).agg(F.sum(seats).alias("bloc"))
     ties = (
-        large_teams.lookup(seating, blocs)
+        tiled_join(seating, blocs, large_teams, large_teams)
         .groupBy("node", "degree", "draw", "community", "candidate")
         .agg(F.sum(seats * (F.col("bloc") - F.when(present, seats).otherwise(0))).alias("tie"))
     )
@@ -41,14 +60,32 @@ def _sweep(seating: DataFrame, large_teams: HotKeys, total_degree: float, number
     return options.where(present | ~rests).groupBy("node", "degree", "draw").agg(best.alias("community"))
 
 
-def _coarsen(seating: DataFrame) -> DataFrame:
-    """The memberships of the network in which each community is one node."""
-    merged = seating.groupBy("team", "partners", F.col("community").alias("node"))
-    return materialize(merged.agg(F.sum("seats").alias("seats")), "memberships")
+def _settle(
+    members: DataFrame, nodes: DataFrame, total_degree: float, tolerance: float, sweeps: Iterator[int]
+) -> tuple[DataFrame, float]:
+    """Sweep for as long as that gains at least ``tolerance``, and return the best seating and its modularity."""
+    hubs, large_teams = HotKeys(members, "node"), LargeGroups(members, "team")
+    best, modularity, space = None, -1.0, Scratch(members.sparkSession)
+    while True:
+        trial = Scratch(members.sparkSession)
+        seating = trial.materialize(hubs.lookup(members, nodes), "seating")
+        reached = _modularity(seating, total_degree)
+        gain = reached - modularity
+        if gain > 0:
+            best, modularity, space, trial = seating, reached, trial, space
+        trial.free()
+        if gain < tolerance:
+            return best, modularity
+        nodes = _sweep(best, large_teams, total_degree, next(sweeps))
+
 
+def communities(network: Network, tolerance: float = 0.002) -> Communities:
+    """The community of every inventor who has a link. Choices depend only on the ids, so the result is repeatable.
 
-def communities(network: Network, sweeps_per_level: Sequence[int] = (2, 3)) -> DataFrame:
-    """The community of every inventor who has a link. Choices depend only on the ids, so the result is repeatable."""
+    The search ends when merging whole communities raises the modularity by less than ``tolerance``.
+    """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     members = network.members.select("team", "node", (F.col("size") - 1.0).alias("partners"), F.lit(1.0).alias("seats"))
     total_degree = members.agg(F.sum("partners")).first()[0] or 1.0
     largest_team = F.max_by("team", F.struct("partners", "team"))
@@ -58,20 +95,19 @@ def communities(network: Network, sweeps_per_level: Sequence[int] = (2, 3)) -> D
         .join(network.nodes.select("node", F.xxhash64("inventor_id").alias("draw")), "node")
     )
 
-    seating = LoopState("seating")
-    levels: list[DataFrame] = []
-    for sweeps in sweeps_per_level:
-        hubs, large_teams = HotKeys(members, "node"), LargeGroups(members, "team")
-        for number in range(sweeps):
-            nodes = _sweep(seating.advance(hubs.lookup(members, nodes)), large_teams, total_degree, number)
-        nodes = materialize(nodes, "communities")
+    sweeps, levels, before = count(), [], -1.0
+    while True:
+        seating, modularity = _settle(members, nodes, total_degree, tolerance, sweeps)
+        nodes = materialize(seating.select("node", "degree", "draw", "community").distinct(), "communities")
         levels.append(nodes.select("node", F.col("community").alias("group")))
-        if len(levels) < len(sweeps_per_level):
-            members = _coarsen(hubs.lookup(members, nodes))
-            merged = nodes.groupBy("community").agg(F.sum("degree").alias("degree"), F.min("draw").alias("draw"))
-            nodes = merged.withColumn("node", F.col("community"))
+        if modularity - before < tolerance:
+            break
+        coarser = seating.groupBy("team", "partners", F.col("community").alias("node"))
+        members = materialize(coarser.agg(F.sum("seats").alias("seats")), "memberships")
+        merged = nodes.groupBy("community").agg(F.sum("degree").alias("degree"), F.min("draw").alias("draw"))
+        nodes, before = merged.withColumn("node", F.col("community")), modularity
 
     grouping = levels.pop()
     for finer in reversed(levels):
         grouping = lookup(finer, grouping.toDF("group", "coarser"), "group").drop("group").toDF("node", "group")
-    return name_groups(network.with_ids(grouping), "community")
+    return Communities(name_groups(network.with_ids(grouping), "community"), modularity, next(sweeps))

@@ -5,8 +5,10 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from patloom.graph.communities import communities
+from patloom.graph.network import Network
 from patloom.learning import country, topics, year
 from patloom.learning.owners import OwnerSuggester
 from patloom.plans.model import ExtractModel
@@ -20,12 +22,15 @@ log = logging.getLogger(__name__)
 EVALUATION = "evaluation.json"
 
 
+def _report(spark: SparkSession, output_dir: str, **figures) -> None:
+    files.write_text(spark, files.join(output_dir, EVALUATION), json.dumps(figures, indent=2) + "\n")
+    log.info("Evaluation of %s: %s", output_dir, figures)
+
+
 def _publish(predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame], output_dir: str) -> DataFrame:
     """Write ``predictions`` and, from what was written, ``evaluation.json``."""
     stored = write_table(predictions, files.join(output_dir, "predictions"))
-    figures = evaluate(stored).first().asDict()
-    files.write_text(stored.sparkSession, files.join(output_dir, EVALUATION), json.dumps(figures, indent=2) + "\n")
-    log.info("Held-out evaluation of %s: %s", output_dir, figures)
+    _report(stored.sparkSession, output_dir, **evaluate(stored).first().asDict())
     return stored
 
 
@@ -46,9 +51,19 @@ def suggest_owners(model: ExtractModel, output_dir: str, test_from_year: int) ->
 
 
 def map_topics(patents: DataFrame, output_dir: str, topic_count: int = 20) -> DataFrame:
-    """Publish ``patent_topics``, ``topic_words`` and ``topic_years``, and return each patent's topic."""
-    assigned = write_table(topics.learn_topics(patents, topic_count), files.join(output_dir, "patent_topics"))
+    """Publish ``patent_topics``, ``topic_words``, ``topic_years`` and their tightness; return each patent's topic."""
+    learned = topics.learn_topics(patents, topic_count)
+    assigned = write_table(learned.assigned, files.join(output_dir, "patent_topics"))
     summaries = {"topic_words": topics.telling_words(assigned), "topic_years": count_patents(assigned, "topic", "year")}
     writes = {name: partial(write_table, table, files.join(output_dir, name)) for name, table in summaries.items()}
     run_together(patents.sparkSession, writes)
+    _report(patents.sparkSession, output_dir, tightness=learned.tightness, passes=learned.passes)
     return assigned.drop("words")
+
+
+def find_communities(model: ExtractModel, output_dir: str) -> DataFrame:
+    """Publish and return the ``communities`` of inventors. In their modularity a link counts once per shared patent."""
+    found = communities(Network(model.inventor_pairs))
+    stored = write_table(found.members, files.join(output_dir, "communities"))
+    _report(stored.sparkSession, output_dir, modularity=found.modularity, sweeps=found.sweeps)
+    return stored

@@ -37,14 +37,16 @@ def _nearest(row: np.ndarray, term: np.ndarray, value: np.ndarray, centroids: Ce
     return np.add.reduceat(directions[slots[term]] * value[:, None].astype(np.float32), starts).argmax(axis=1)
 
 
-def to_centroids(sums: pa.Table, topics: int) -> Centroids:
-    """The topics' directions, of length 1, from their sums as ``topic, term, weight``."""
+def to_centroids(sums: pa.Table, topics: int) -> tuple[Centroids, float]:
+    """The topics' directions, of length 1, and their tightness, from their sums as ``topic, term, weight``."""
     used, slot = np.unique(sums["term"].to_numpy(), return_inverse=True)
     slots = np.full(TERMS, len(used), dtype=np.int32)
     slots[used] = np.arange(len(used))
     directions = np.zeros((len(used) + 1, topics))
     directions[slot, sums["topic"].to_numpy()] = sums["weight"].to_numpy()
-    return slots, (directions / np.maximum(np.linalg.norm(directions, axis=0), 1)).astype(np.float32)
+    lengths = np.linalg.norm(directions, axis=0)
+    tightness = lengths.sum() / max(np.linalg.norm(directions.sum(axis=1)), 1)
+    return (slots, (directions / np.maximum(lengths, 1)).astype(np.float32)), float(tightness)
 
 
 def sum_by_topic(

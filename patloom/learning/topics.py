@@ -1,11 +1,13 @@
 """Group patents into topics by spherical k-means over the TF-IDF vectors of their whole abstracts.
 
-An iteration is one scan: every task assigns and adds up its own patents, and only those sums are shuffled. The model
+A pass is one scan: every task assigns and adds up its own patents, and only those sums are shuffled. The model
 has at most ``topics * TERMS`` numbers, about 20 MB, at any size of data. Seeds are drawn by a hash of the text and
 sums are exact, so unlike with MLlib's k-means the topics do not depend on how the input is partitioned.
 """
 
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -19,6 +21,17 @@ from patloom.plans.rankings import count_patents
 from patloom.storage.scratch import materialize
 
 
+class Topics(NamedTuple):
+    """The ``assigned`` patents, and the ``passes`` that it took to reach their ``tightness``.
+
+    Tightness is the total length of the topics' vector sums, over the length of the sum of all vectors.
+    """
+
+    assigned: DataFrame
+    tightness: float
+    passes: int
+
+
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     frequencies = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count().toArrow()
     idf = np.zeros(topic_vectors.TERMS)
@@ -26,16 +39,22 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     return idf
 
 
-def _recentre(texts: DataFrame, idf: Broadcast, centroids: Broadcast | None, topics: int) -> Broadcast:
-    """The direction of the sum of each topic's vectors."""
+def _recentre(texts: DataFrame, idf: Broadcast, centroids: Broadcast | None, topics: int) -> tuple[Broadcast, float]:
+    """The direction of the sum of each topic's vectors, and how tight the topics were under the given centroids."""
     add_up = partial(topic_vectors.sum_by_topic, idf=idf, centroids=centroids, topics=topics)
     partial_sums = texts.mapInArrow(add_up, "topic BIGINT, term BIGINT, weight BIGINT")
     sums = partial_sums.groupBy("topic", "term").agg(F.sum("weight").alias("weight")).toArrow()
-    return texts.sparkSession.sparkContext.broadcast(topic_vectors.to_centroids(sums, topics))
+    moved, tightness = topic_vectors.to_centroids(sums, topics)
+    return texts.sparkSession.sparkContext.broadcast(moved), tightness
+
 
+def learn_topics(patents: DataFrame, topics: int = 20, tolerance: float = 0.001) -> Topics:
+    """Give ``patent_id, year, words, topic`` for every patent whose abstract has a word; ``words`` has no repeats.
 
-def learn_topics(patents: DataFrame, topics: int = 20, iterations: int = 6) -> DataFrame:
-    """``patent_id, year, words, topic`` for every patent whose abstract has a word; ``words`` has no repeats."""
+    Passes go on until one raises the tightness by less than ``tolerance``.
+    """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     terms = F.transform("words", lambda word: F.pmod(F.hash(word), topic_vectors.TERMS))
     texts = patents.select("patent_id", "year", words("abstract").alias("words")).withColumns(
         {"terms": terms, "words": F.array_distinct("words")}
@@ -47,13 +66,18 @@ def learn_topics(patents: DataFrame, topics: int = 20, iterations: int = 6) -> D
     draw = F.xxhash64("terms").alias("draw")
     drawn = top_k(texts.select(draw).distinct(), ["draw"], topics)
     seeds = texts.select(draw, "terms").join(F.broadcast(drawn), "draw").distinct()
-    centroids = _recentre(seeds.select("terms", (F.col("position") - 1).alias("topic")), idf, None, topics)
-    for _ in range(iterations):
-        outdated, centroids = centroids, _recentre(texts.select("terms"), idf, centroids, topics)
-        outdated.unpersist()
+    centroids, _ = _recentre(seeds.select("terms", (F.col("position") - 1).alias("topic")), idf, None, topics)
+    before = 0.0
+    for passes in count(1):
+        moved, tightness = _recentre(texts.select("terms"), idf, centroids, topics)
+        if tightness - before < tolerance:
+            break
+        centroids.unpersist()
+        centroids, before = moved, tightness
 
     assign = partial(topic_vectors.assign_topics, idf=idf, centroids=centroids)
-    return texts.mapInArrow(assign, "patent_id STRING, year INT, words ARRAY<STRING>, topic INT")
+    assigned = texts.mapInArrow(assign, "patent_id STRING, year INT, words ARRAY<STRING>, topic INT")
+    return Topics(assigned, tightness, passes)
 
 
 def telling_words(assigned: DataFrame, per_topic: int = 10) -> DataFrame:

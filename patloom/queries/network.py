@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patloom.graph import communities, components, distance, pagerank, triangles
+from patloom.graph import components, distance, pagerank, triangles
 from patloom.graph.network import Network
-from patloom.jobs import publish
+from patloom.jobs import models, publish
 from patloom.plans.model import ExtractModel
 from patloom.queries.cleaning import inventor_pairs
 from patloom.storage.scratch import new_folder
@@ -37,4 +37,4 @@ def inventor_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of inventors who work mostly among themselves."""
-    return communities.communities(Network(inventor_pairs(spark, data_dir)))
+    return models.find_communities(ExtractModel.from_parquet(spark, data_dir), new_folder(spark, "communities"))

@@ -8,13 +8,13 @@ import pytest
 
 from patloom.graph import components
 from patloom.graph.communities import communities
-from patloom.graph.distance import collaboration_distance
+from patloom.graph.distance import Memberships, collaboration_distance
 from patloom.graph.network import Network
 from patloom.graph.pagerank import pagerank
 from patloom.graph.triangles import triangles
 from patloom.queries import network as network_queries
 from patloom.queries.cleaning_sql import INVENTOR_PAIRS
-from tests.support import frame, rows, sql_rows
+from tests.support import executed_plan, frame, rows, shuffled, sql_rows
 
 
 def made_up_pairs():
@@ -133,10 +133,35 @@ def test_triangles(network):
     assert [row[:3] for row in rows(triangles(network))] == expected
 
 
+def test_doubling_a_team_at_most_quadruples_the_shuffle_of_its_triangles(spark):
+    sizes = {}
+    for size in (100, 200):
+        counted = triangles(network_of(spark, [("P", f"i{number}") for number in range(size)]))
+        sizes[size] = shuffled(counted, "dataSize")
+        assert {row[1:3] for row in counted.collect()} == {(size - 1, (size - 1) * (size - 2) // 2)}
+    assert sizes[200] < 4.2 * sizes[100]
+
+
+def test_a_search_level_shuffles_its_frontier_and_not_the_memberships(spark, as_if_large):
+    network = network_of(spark, [(f"P{number}", f"i{number + end:04}") for number in range(500) for end in (0, 1)])
+    members = Memberships(network, network.members.select("team", "node"))
+    level = members.neighbours(network.nodes.where("inventor_id = 'i0007'").select("node"))
+    assert shuffled(level, "shuffleRecordsWritten") < 20 and "BroadcastExchange" not in executed_plan(level)
+    assert [row[0] for row in rows(network.with_ids(level))] == ["i0006", "i0007", "i0008"]
+
+
 def test_communities_do_not_depend_on_row_order_or_plan(spark, request):
-    plain = rows(communities(network_of(spark, PAIRS[::-1])))
+    plain = rows(communities(network_of(spark, PAIRS[::-1])).members)
     assert_lawful_communities(PAIRS, plain)
-    assert rows(communities(request.getfixturevalue("network"))) == plain
+    assert rows(communities(request.getfixturevalue("network")).members) == plain
+
+
+def test_communities_grow_for_as_long_as_that_pays(spark):
+    ring = [(f"P{number:03}", f"i{(number + end) % 144:03}") for number in range(144) for end in (0, 1)]
+    found = communities(network_of(spark, ring))
+    assert found.modularity == pytest.approx(assert_lawful_communities(ring, rows(found.members)))
+    # Twelve arcs of twelve would reach 5/6.
+    assert found.sweeps > 5 and found.modularity > 0.81
 
 
 def test_on_sample_tables(spark, sample_dir):
@@ -152,4 +177,4 @@ def test_networks_without_links(spark, pairs):
     network = network_of(spark, pairs)
     assert rows(components.inventor_components(network)) == [(one, one, 1) for _, one in pairs]
     assert rows(collaboration_distance(network)) == [(one, 0, None) for _, one in pairs]
-    assert [rows(analysis(network)) for analysis in (pagerank, triangles, communities)] == [[], [], []]
+    assert rows(pagerank(network)) == rows(triangles(network)) == rows(communities(network).members) == []
