@@ -11,7 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from patloom import queries
-from patloom.jobs import ingest, refresh
+from patloom.jobs import ingest, models, publish, refresh, trial
 from patloom.jobs.dashboard import refresh_dashboard
 from patloom.jobs.incremental import BridgeStore, PatentStore
 from patloom.jobs.reporting import run_analysis
@@ -34,6 +34,22 @@ STREAMS = {
     "daily-changes": DailyChanges,
 }
 
+MODELS = {
+    "countries": lambda model, args: models.impute_countries(model, args.output),
+    "years": lambda model, args: models.impute_years(model, args.output),
+    "owners": lambda model, args: models.suggest_owners(model, args.output, args.test_from_year),
+    "topics": lambda model, args: models.map_topics(model.patents, args.output, args.topics),
+    "communities": lambda model, args: models.find_communities(model, args.output),
+}
+
+PUBLICATIONS = {
+    "star": publish.publish_star_table,
+    "counts": publish.publish_count_cube,
+    "summaries": publish.publish_distinct_summaries,
+    "edges": publish.publish_coinventor_edges,
+    "documents": publish.export_documents,
+}
+
 _LOCATIONS = {
     "raw": "folder of delivered CSV or TSV files",
     "data": "folder of raw Parquet tables",
@@ -85,7 +101,6 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         args.top_n,
         individual_fallback=args.name_individuals,
         keep_inline=args.keep_inline_abstracts,
-        abstract_cap=args.abstract_cap,
     )
 
 
@@ -96,8 +111,13 @@ def _rebuild_relationships(spark: SparkSession, args: argparse.Namespace) -> Non
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the warehouse from the saved clean tables and publish the reports."""
-    options = {"cap": args.cap, "deduplicate": args.deduplicate}
-    refresh.load_and_analyze(spark, args.clean, args.warehouse, args.reports, args.top_n, **options)
+    refresh.load_and_analyze(spark, args.clean, args.warehouse, args.reports, args.top_n, deduplicate=args.deduplicate)
+
+
+def _trial(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a small warehouse from the first delivered rows of each table, and tell what that leaves out."""
+    model = refresh.read_extracts(spark, args.raw)
+    trial.load_trial(trial.in_file_order(model), model.abstracts, Warehouse(spark, args.warehouse), args.cap).show()
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +127,7 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the dashboard's datasets from the saved clean tables."""
-    refresh_dashboard(spark, args.clean, args.output, args.sample_size)
+    refresh_dashboard(spark, args.clean, args.output)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,8 +171,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(job.result(), None)
 
 
+def _learn(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a model, and keep all its tables and its evaluation."""
+    MODELS[args.model](ExtractModel.from_parquet(spark, args.data), args)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a derived table in its own layout and format."""
+    PUBLICATIONS[args.table](ExtractModel.from_parquet(spark, args.data), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over raw Parquet tables."""
+    """Run a ready-made query over raw Parquet tables. Only its rows are kept; see learn and publish for more."""
     _deliver(available_queries()[args.name](spark, args.data), args.output)
 
 
@@ -175,14 +205,13 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("refresh", _refresh, "raw", "clean", "warehouse", "reports")
     command.add_argument("--name-individuals", action="store_true", help="let owners who are people keep their names")
     command.add_argument("--keep-inline-abstracts", action="store_true", help="fall back on the patents file's text")
-    command.add_argument("--abstract-cap", type=int, help="for a trial, read only this many abstract rows")
     add("rebuild-relationships", _rebuild_relationships, "clean")
     command = add("load", _load, "clean", "warehouse", "reports")
-    command.add_argument("--cap", type=int, help="for a trial, load only this many rows of each table")
     command.add_argument("--deduplicate", action="store_true", help="keep only the first row of each key")
     add("analyze", _analyze, "warehouse", "reports")
-    command = add("dashboard", _dashboard, "clean", "output")
-    command.add_argument("--sample-size", type=int, help="draw the length charts from a sample of patents")
+    command = add("trial", _trial, "raw", "warehouse")
+    command.add_argument("--cap", type=int, default=trial.DEFAULT_CAP, help="rows to load of each table")
+    add("dashboard", _dashboard, "clean", "output")
     add("audit", _audit, "warehouse")
     command = add("sql", _sql, "warehouse")
     command.add_argument("query", help=f"SQL text, or one of: {', '.join(analyses.STORED_ANALYSES)}")
@@ -195,6 +224,11 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("stream", _stream, "data", "store")
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    command = add("learn", _learn, "data", "output")
+    command.add_argument("model", choices=MODELS)
+    command.add_argument("--topics", type=int, default=20, help="how many topics to find")
+    command.add_argument("--test-from-year", type=int, default=2023, help="owners are held out from this year on")
+    add("publish", _publish, "data", "output").add_argument("table", choices=PUBLICATIONS)
     command = add("query", _query, "data")
     command.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
     command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")

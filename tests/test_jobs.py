@@ -15,7 +15,7 @@ from patloom.storage.clean_csv import read_clean
 from patloom.storage.versioned import VersionedTable
 from patloom.storage.warehouse import Warehouse
 from tests import golden
-from tests.support import assert_matches_sql, extract, frame, rows
+from tests.support import assert_matches_sql, extract, frame, rows, settings
 
 
 @pytest.fixture
@@ -89,6 +89,30 @@ def test_a_stopped_refresh_is_resumed_from_the_command_line(spark, tmp_path, pla
     assert "relationships.patent_id" in capsys.readouterr().out
 
 
+def test_pair_files_with_mixed_line_ends_give_every_triple(spark, tmp_path):
+    (tmp_path / "clean_inventor_pairs.csv").write_bytes(b"patent_id,inventor_id\r\nP1,I1\r\nP2,I2\nP3,I3\nP4,I4\r\n")
+    (tmp_path / "clean_company_pairs.csv").write_bytes(b"patent_id,company_id\nP1,C\r\nP2,C\nP3,C\nP4,C")
+    assert refresh.rebuild_relationships(spark, tmp_path) == 4
+    assert rows(read_clean(spark, tmp_path, "relationships")) == [(f"P{n}", f"I{n}", "C") for n in (1, 2, 3, 4)]
+
+
+def test_a_broken_delivery_stops_the_refresh_before_anything_is_written(spark, tmp_path, places):
+    (tmp_path / "raw").mkdir()
+    # The unclosed quote is made up for the test.
+    (tmp_path / "raw" / "patents.csv").write_text('id,title\nP1,"Open\nP2,Second\nP3,Third\n')
+    with pytest.raises(ValueError, match="Record 2 of patents.csv"):
+        refresh.full_refresh(spark, *places)
+    assert [path.name for path in tmp_path.iterdir()] == ["raw"]
+
+
+def test_models_and_exports_stay_in_the_chosen_folder(spark, awkward_dir, tmp_path):
+    for command, choice in (("learn", "topics"), ("publish", "star"), ("publish", "documents")):
+        cli.main([command, choice, "--data", awkward_dir, "--output", str(tmp_path)])
+    assert all(spark.read.parquet(str(tmp_path / name)).count() for name in ("topic_words", "topic_years"))
+    assert json.loads((tmp_path / "evaluation.json").read_text())["tightness"] >= 1
+    assert list(tmp_path.glob("patent_star/year=*/*.parquet")) and list(tmp_path.glob("patent_documents/*.json"))
+
+
 def test_table_commands(spark, awkward_dir, tmp_path):
     cli.main(["query", "clean_patents", "--data", awkward_dir, "--output", f"{tmp_path}/out"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), cleaning_sql.CLEAN_PATENTS, awkward_dir)
@@ -108,19 +132,28 @@ def test_awkward_names_survive_in_the_reports(spark, tmp_path):
     assert [entry.name for entry in reporting.read_json_report(spark, tmp_path).first().top_companies] == names
 
 
-@pytest.mark.parametrize("with_locations", [True, False])
-def test_the_dashboard_gets_all_its_datasets(spark, tmp_path, with_locations):
+@pytest.mark.parametrize(("with_locations", "partitions"), [(True, 2), (False, 7)])
+def test_the_dashboard_gets_all_its_datasets(spark, tmp_path, with_locations, partitions):
     model = golden.extract_model(spark)
     tables = model.warehouse_tables() | ({"locations": model.locations} if with_locations else {})
-    refresh.save_clean_tables(tables, tmp_path / "clean")
-    datasets = refresh_dashboard(spark, tmp_path / "clean", tmp_path / "out", sample_size=None if with_locations else 4)
+    refresh.save_clean_tables({name: table.repartition(partitions) for name, table in tables.items()}, tmp_path)
+    datasets = refresh_dashboard(spark, tmp_path, tmp_path / "out")
     assert [row[-1] for row in rows(datasets["panels"].where("panel = 'summary'"))] == [6, 5, 3, 9]
-    previews = dict(rows(datasets["previews"].groupBy("table_name").count()))
-    assert previews == {name: min(5, len(golden.CLEAN[name])) for name in tables}
-    assert sum(row[-1] for row in rows(datasets["length_histogram"])) == (6 if with_locations else 4)
+    previews = [(name, tuple(json.loads(record).values())[:3]) for name, _, record in rows(datasets["previews"])]
+    assert previews == [(name, row[:3]) for name in sorted(tables) for row in golden.CLEAN[name][:5]]
+    assert sum(row[-1] for row in rows(datasets["length_histogram"])) == 6
     assert datasets["length_density"].count() == 200
 
 
+@pytest.mark.parametrize("partitions", [2, 7])
+def test_a_trial_loads_the_first_delivered_rows_under_any_partitioning(spark, tmp_path, places, partitions):
+    golden.deliver(tmp_path / "raw")
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        cli.main(["trial", "--raw", places[0], "--warehouse", places[2], "--cap", "2"])
+    loaded = {name: rows(table) for name, table in Warehouse(spark, places[2]).tables().items()}
+    assert loaded == {name: golden.CLEAN[name][:2] for name in loaded}
+
+
 def test_a_trial_load_reports_what_the_cap_cuts_off(spark, tmp_path):
     model, warehouse = golden.extract_model(spark), Warehouse(spark, tmp_path)
     assert rows(trial.load_trial(trial.in_file_order(model), model.abstracts, warehouse, cap=2)) == [
