@@ -1,14 +1,15 @@
 """Work out again which person each mention of an inventor on a patent stands for.
 
-1. Mentions are gathered into *profiles*. A delivered id is normally one profile. An id seen at more places than one
-   person lives in is over-merged, and falls apart into one profile per place and owner.
-2. Profiles with the same name that share *evidence* are linked. For ordinary ids a common place, owner or colleague
-   is enough. An over-merged id has a name that many people share, so its profiles need both the same owner and
-   the same colleague.
-3. Each connected group of profiles is one person.
-
-Profiles are linked to the first holder of the same name and evidence, never compared in pairs, so the work stays
-linear however common a name is.
+A mention's *marks* are its place, each owner of its patent and each co-inventor. Two mentions that share a mark are
+tied, unless the mark is so common that different people would often share it by chance.
+
+1. Within a delivered id, the mentions that are connected by ties form a *profile*. A profile that is cut off from
+   the id's main one is another person, unless it has a like name and either says too little or lies wholly before
+   or after it in time, as after a move.
+2. Profiles with the same name that are tied are one person. Two inventors of one patent never are.
+
+Ids and names are the blocks, and everything is tied to the first holder of a mark in its block, never compared in
+pairs. Ids are only tested for equality, so renaming them does not change who is grouped with whom.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,85 +17,150 @@ from pyspark.sql import functions as F
 
 from patloom.functions.text import word_key
 from patloom.graph.components import connected_components
+from patloom.operators.conform import stack_labelled
 from patloom.operators.dedupe import keep_first
-from patloom.operators.skew import HotKeys, lookup
+from patloom.operators.skew import HotKeys, LargeGroups, lookup, tiled_join
 from patloom.plans import cleaning
 from patloom.plans.model import ExtractModel
-from patloom.schemas import UNKNOWN_INVENTOR
+from patloom.schemas import ROW_ID, UNKNOWN_INVENTOR
 from patloom.storage.scratch import materialize
 
-# Someone who has moved this often within a career is more likely several people.
-MAX_PLACES = 15
+# How many of the other people in a block may be expected to hold a mark by chance, for it to count as a tie. Mentions
+# that were delivered under one id get the benefit of the doubt. Namesakes do not, least of all for a shared owner.
+CHANCE_WITHIN_ID = 0.2
+CHANCE_BETWEEN_IDS = {"place": 0.1, "colleague": 0.1, "owner": 0.02}
+
+# Rarity is judged as if this many further inventors and patents had no marks, or nothing in a small table is rare.
+_UNSEEN = 100
 
+_CAREER_YEARS = 50
 
-def _describe_ids(mentions: DataFrame, max_places: int) -> DataFrame:
-    """Each id's commonest spelling as ``name_key``, and whether it is ``over_merged``.
+
+def _mentions(model: ExtractModel) -> DataFrame:
+    """One numbered ``mention`` per patent and inventor id, with its name key, place and year.
 
     A name of one word, or an initial and one word, is too little to match on and gives no key.
     """
-    spellings = (
-        mentions.where(F.col("name") != UNKNOWN_INVENTOR)
-        .groupBy("inventor_id", word_key("name").alias("name_key"))
-        .count()
-        .where(F.col("name_key").rlike(r"\S\S .*\S\S"))
-    )
-    names = keep_first(spellings, "inventor_id", F.struct(-F.col("count"), "name_key")).drop("count")
-    places = mentions.groupBy("inventor_id").agg((F.count_distinct("location_id") > max_places).alias("over_merged"))
-    return places.join(names, "inventor_id", "left")
+    rows = cleaning.inventor_rows(model.raw("inventors")).dropna(subset="patent_id")
+    dated = model.large_teams.lookup(keep_first(rows, ["patent_id", "inventor_id"]), model.patent_years, "left")
+    key = word_key("name")
+    name_key = F.when((F.col("name") != UNKNOWN_INVENTOR) & key.rlike(r"\S\S .*\S\S"), key)
+    described = dated.withColumns({"name_key": name_key, "mention": F.monotonically_increasing_id()})
+    return materialize(described.drop("name", "country"), "mentions")
 
 
-def _profiles(model: ExtractModel, max_places: int) -> DataFrame:
-    """One row per mention with its ``profile``, name key, place, owner and the two ends of its team by id.
+def _marks(model: ExtractModel, mentions: DataFrame) -> DataFrame:
+    """``mention, inventor_id, kind, mark, chance``: how likely someone else is to hold that mark too.
 
-    The ends stand in for the whole team, as a min-hash does: teams that overlap much tend to share one.
+    That is the mark's share of the other inventors or of the other patents, whichever is less. So neither one prolific
+    inventor nor one large team makes a mark common.
     """
-    rows = cleaning.inventor_rows(model.raw("inventors")).dropna(subset="patent_id")
-    mentions = keep_first(rows, ["patent_id", "inventor_id"]).select("patent_id", "inventor_id", "name", "location_id")
-    mentions = materialize(mentions, "mentions")
-    context = (
-        mentions.groupBy("patent_id")
-        .agg(F.min("inventor_id").alias("first_member"), F.max("inventor_id").alias("last_member"))
-        .join(model.company_pairs.groupBy("patent_id").agg(F.min("company_id").alias("owner")), "patent_id", "left")
-    )
-    described = HotKeys(mentions, "inventor_id").lookup(
-        lookup(mentions.drop("name"), context, "patent_id"), _describe_ids(mentions, max_places)
+    teams, own = LargeGroups(mentions, "patent_id"), mentions.select("patent_id", "mention", "inventor_id")
+    owners = tiled_join(own, model.company_pairs.toDF("patent_id", "mark"), teams, model.large_consortia)
+    colleagues = tiled_join(own, mentions.select("patent_id", F.col("inventor_id").alias("mark")), teams, teams)
+    kinds = {
+        "place": mentions.withColumn("mark", F.col("location_id")).dropna(subset="mark"),
+        "owner": owners,
+        "colleague": colleagues.where("mark != inventor_id"),
+    }
+    columns = [*own.columns, "mark"]
+    marks = materialize(stack_labelled("kind", {kind: rows.select(columns) for kind, rows in kinds.items()}), "marks")
+    holders = [F.count_distinct("inventor_id"), F.count_distinct("patent_id")]
+    totals = mentions.agg(*holders).first()
+    shares = (F.greatest(n - 1, F.lit(1)) / (total + _UNSEEN) for n, total in zip(holders, totals))
+    chances = marks.groupBy("kind", "mark").agg(F.least(*shares).alias("chance"))
+    return materialize(lookup(marks, chances, ["kind", "mark"]).drop("patent_id"), "rated-marks")
+
+
+def _connect(holdings: DataFrame) -> DataFrame:
+    """``node, component`` for the nodes that are connected by holding one ``kind, mark`` in one ``block``."""
+    tie = ["block", "kind", "mark"]
+    holdings = materialize(holdings.select("node", *tie).distinct(), "ties")
+    firsts = holdings.groupBy(tie).agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
+    return materialize(connected_components(lookup(holdings, firsts.where("holders > 1"), tie)), "groups")
+
+
+def _follow(rows: DataFrame, column: str, groups: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the component of each row's ``column``, or that column's own value if it is in none."""
+    joined = lookup(rows, groups.withColumnRenamed("node", column), column, "left")
+    return materialize(joined.withColumn(name, F.coalesce("component", column)).drop("component"), name)
+
+
+def _commonest_name() -> Column:
+    return F.mode("name_key", deterministic=True)
+
+
+def _compare_with_main(parts: DataFrame, *keys: str) -> DataFrame:
+    """Add the facts of the ``main`` part among those with the same keys, and whether each part ``belongs`` to it."""
+    mains = parts.groupBy(*keys).agg(F.expr("min_by(own, (NOT own.telling, own.standing))").alias("main"))
+    in_turn = F.expr("own.since > main.until OR main.since > own.until")
+    one_career = F.expr("greatest(own.until - main.since, main.until - own.since)") <= _CAREER_YEARS
+    alike = F.coalesce(F.arrays_overlap("own.name", "main.name"), F.lit(True))
+    fits = alike & (~F.col("own.telling") | F.coalesce(in_turn & one_career, F.lit(False)))
+    return lookup(parts, mains, keys).withColumn("belongs", F.expr("own.standing = main.standing") | fits)
+
+
+def _split_ids(mentions: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add each mention's ``profile``. That is its id, or else the id and the first patent of a part that was cut off."""
+    # An id is taken to hide at most one further person for each further place.
+    rivals = mentions.groupBy("inventor_id").agg((F.count_distinct("location_id") - 1).alias("rivals"))
+    telling = lookup(marks, rivals, "inventor_id").where(F.col("chance") * F.col("rivals") <= CHANCE_WITHIN_ID)
+    tied = _connect(telling.withColumnsRenamed({"mention": "node", "inventor_id": "block"}))
+    accompanied = marks.where("kind != 'place'").select("mention", F.lit(True).alias("accompanied")).distinct()
+    parted = _follow(mentions.join(accompanied, "mention", "left"), "mention", tied, "part")
+
+    facts = F.struct(
+        F.struct(-F.count("*"), F.min(ROW_ID)).alias("standing"),
+        ((F.count("location_id") > 0) & (F.count("accompanied") > 0)).alias("telling"),
+        F.split(_commonest_name(), " ").alias("name"),
+        F.min("year").alias("since"),
+        F.max("year").alias("until"),
+        F.min("patent_id").alias("first_patent"),
     )
-    part = F.concat("inventor_id", F.lit("#"), F.md5(F.to_json(F.struct("location_id", "owner"))))
-    profile = F.when(F.col("over_merged"), part).otherwise(F.col("inventor_id"))
-    return materialize(described.withColumn("profile", profile), "profiles")
+    parts = materialize(parted.groupBy("inventor_id", "part").agg(facts.alias("own")), "parts")
+    # The parts that do not belong to an id's main person may still belong to each other.
+    others = _compare_with_main(parts, "inventor_id").where("NOT belongs").drop("main", "belongs")
+    others = materialize(others.withColumn("name", F.concat_ws(" ", "own.name")), "other-parts")
+    name = F.concat_ws("#", "inventor_id", F.expr("if(belongs, main, own).first_patent"))
+    named = _compare_with_main(others, "inventor_id", "name").select("part", name.alias("profile"))
+    profiled = lookup(parted, named, "part", "left").withColumn("profile", F.coalesce("profile", "inventor_id"))
+    return materialize(profiled.select("mention", "patent_id", "inventor_id", "name_key", "profile"), "profiles")
+
+
+def _sharing_a_patent(mentions: DataFrame, column: str) -> DataFrame:
+    """``patent_id`` and ``column`` wherever several inventors of one patent have the same value in that column."""
+    return mentions.groupBy("patent_id", column).count().where("count > 1").drop("count")
 
 
-def _evidence() -> Column:
-    """The marks by which a mention can be recognised; null where a part is missing."""
+def _join_namesakes(profiles: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add each mention's ``person``, which is the same for the profiles of one person."""
+    names = materialize(profiles.groupBy("profile").agg(_commonest_name().alias("block")).dropna(), "names")
+    blocks = names.groupBy("block").agg((F.count("*") - 1).alias("rivals")).where("rivals > 0")
+    candidates = materialize(lookup(profiles, lookup(names, blocks, "block"), "profile"), "namesakes")
 
-    def mark(kind: str, value: Column | str) -> Column:
-        return F.concat(F.lit(f"<{kind}>"), value)
+    # Namesakes on one patent share its owners and inventors for that reason alone, which is no evidence.
+    apart = lookup(candidates, _sharing_a_patent(candidates, "block"), ["patent_id", "block"], "left_anti")
+    allowed = F.map_from_arrays(F.lit(list(CHANCE_BETWEEN_IDS)), F.lit(list(CHANCE_BETWEEN_IDS.values())))
+    holdings = lookup(marks, apart.select("mention", F.col("profile").alias("node"), "block", "rivals"), "mention")
+    tied = _connect(holdings.where(F.col("chance") * F.col("rivals") <= allowed[F.col("kind")]))
 
-    place, owner = mark("place", "location_id"), mark("owner", "owner")
-    colleagues = [mark("colleague", F.nullif(end, "inventor_id")) for end in ("first_member", "last_member")]
-    doubles = [F.concat(owner, colleague) for colleague in colleagues]
-    return F.when(F.col("over_merged"), F.array(*doubles)).otherwise(F.array(place, owner, *colleagues))
+    # A group that would still put one person twice on a patent rests on a false tie, and is not formed.
+    grouped = lookup(candidates, tied.withColumnRenamed("node", "profile"), "profile")
+    refuted = _sharing_a_patent(grouped, "component").select("component").distinct()
+    return _follow(profiles, "profile", lookup(tied, refuted, "component", "left_anti"), "person")
 
 
-def resolve_people(model: ExtractModel, max_places: int = MAX_PLACES) -> DataFrame:
+def resolve_people(model: ExtractModel) -> DataFrame:
     """``patent_id, inventor_id, person_id, resolution`` for every distinct mention.
 
-    ``resolution`` is ``split`` for an over-merged id, ``merged`` for an id that joins a smaller one, else ``kept``.
-    A kept id is its own ``person_id``.
+    ``resolution`` is ``split`` for a mention that was cut off from its id, ``merged`` for one whose id joins a smaller
+    id, and otherwise ``kept``. A kept id is its own ``person_id``.
     """
-    profiles = _profiles(model, max_places)
-    marks = profiles.dropna(subset="name_key").select("profile", "name_key", F.explode(_evidence()).alias("mark"))
-    digest = F.unhex(F.md5(F.concat("name_key", "mark")))
-    marks = marks.dropna().select(F.col("profile").alias("node"), digest.alias("key"))
-    marks = materialize(marks.distinct(), "evidence")
-    holders = marks.groupBy("key").agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
-    shared = holders.where("holders > 1")
-
-    groups = materialize(connected_components(lookup(marks, shared, "key")), "people")
-    first_profiles = groups.groupBy("component").agg(F.min("node").alias("person_id"))
-    people = lookup(groups, first_profiles, "component").select(F.col("node").alias("profile"), "person_id")
-
-    person = F.coalesce("person_id", "profile")
-    resolution = F.when(F.col("over_merged"), "split").when(person != F.col("inventor_id"), "merged").otherwise("kept")
-    resolved = lookup(profiles.select("patent_id", "inventor_id", "profile", "over_merged"), people, "profile", "left")
-    return resolved.select("patent_id", "inventor_id", person.alias("person_id"), resolution.alias("resolution"))
+    mentions = _mentions(model)
+    marks = _marks(model, mentions)
+    people = _join_namesakes(_split_ids(mentions, marks), marks)
+    was_split = F.col("profile") != F.col("inventor_id")
+    names = people.groupBy("person").agg(F.min_by("profile", F.struct(was_split, "profile")).alias("person_id"))
+    resolution = F.when(was_split, "split").when(F.col("person_id") != F.col("inventor_id"), "merged").otherwise("kept")
+    resolved = HotKeys(people, "person").lookup(people, names)
+    return resolved.select("patent_id", "inventor_id", "person_id", resolution.alias("resolution"))

@@ -1,8 +1,10 @@
 """The models beat their baselines on held-out rows, never see what they predict, and give repeatable answers."""
 
+import hashlib
 import json
 import math
 import os
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -15,6 +17,7 @@ from patloom.jobs import models
 from patloom.learning import country, topics, year
 from patloom.learning.disambiguation import resolve_people
 from patloom.learning.owners import OwnerSuggester
+from patloom.plans import cleaning
 from patloom.plans.model import ExtractModel
 from patloom.queries import cleaning_sql
 from patloom.queries import models as model_queries
@@ -23,8 +26,8 @@ from tests.support import extract, frame, rows, sql_rows
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01"])
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+def data_dir(request, tables_dir):
+    return os.path.join(tables_dir, request.param)
 
 
 def assert_reported(folder, **figures):
@@ -131,7 +134,9 @@ def test_topics_are_much_tighter_than_the_whole(spark, data_dir, tmp_path):
         length = math.hypot(*vector.values())
         sums[topic].update({word: value / length for word, value in vector.items()})
     whole = sum(sums.values(), Counter())
-    assert sum(math.hypot(*vector.values()) for vector in sums.values()) > 1.6 * math.hypot(*whole.values())
+    tightness = sum(math.hypot(*vector.values()) for vector in sums.values()) / math.hypot(*whole.values())
+    assert json.loads((tmp_path / models.EVALUATION).read_text())["tightness"] == pytest.approx(tightness, rel=0.01)
+    assert tightness > 1.6
 
     per_year = {row[:2]: row[2] for row in rows(spark.read.parquet(f"{tmp_path}/topic_years"))}
     assert per_year == Counter((topic, when) for _, when, topic in found)
@@ -142,38 +147,76 @@ def test_copies_share_a_topic_and_wordless_abstracts_have_none(spark):
     abstracts = ["the laser beam"] * 30 + ["The wet valve", "the", "?!", ""]
     numbered = [(f"{number:02}", None, abstract) for number, abstract in enumerate(abstracts)]
     patents = frame(spark, "patent_id STRING, year INT, abstract STRING", numbered)
-    found = [row[-1] for row in rows(topics.learn_topics(patents, topics=3, iterations=2))]
+    found = [row[-1] for row in rows(topics.learn_topics(patents, topics=3).assigned)]
     assert len(found) == 32 and len(set(found[:30])) == 1 and found[30] != found[0]
 
 
-def test_split_ids_are_joined_and_over_merged_ones_taken_apart(spark):
+def test_topics_are_refined_for_as_long_as_that_pays(spark):
+    # Each abstract overlaps its neighbours, so the borders between topics can only creep.
+    sliding = [(str(n), None, " ".join(f"w{word}" for word in range(n, n + 40))) for n in range(400)]
+    patents = frame(spark, "patent_id STRING, year INT, abstract STRING", sliding)
+    hasty, patient = (topics.learn_topics(patents, topics=12, tolerance=tolerance) for tolerance in (0.1, 1e-5))
+    assert hasty.passes < 6 < patient.passes and patient.tightness > hasty.tightness
+
+
+# Patent, year, owner, and the inventors with their places. Ids are the first letter of a name and a number.
+CAREERS = [
+    # Two ids share a colleague who is neither first nor last of the team; a third shares nothing.
+    ("A1", 2001, "C1", {"a1": "Oslo", "01": None, "k1": None, "z1": None}),
+    ("A2", 2002, "C1", {"a2": "Bern", "02": None, "k1": None, "z2": None}),
+    ("A3", 2002, "C2", {"a3": "Lima"}),
+    # Namesakes on one patent, who also both work with the same colleague elsewhere.
+    ("W1", 2003, "C3", {"w1": "Wuxi", "w2": "Xian"}),
+    ("W2", 2004, "C3", {"w1": "Wuxi", "k2": None}),
+    ("W3", 2004, "C3", {"w2": "Xian", "k2": None}),
+    # Namesakes with nothing in common but a very large owner, and two who share only an initial.
+    ("M1", 2005, "Big", {"m1": "Kiel"}),
+    ("M2", 2005, "Big", {"m2": "Graz"}),
+    *((f"X{number}", 2005, "Big", {f"x{number}": None}) for number in range(3)),
+    ("B1", 2005, None, {"b1": "Kobe"}),
+    ("B2", 2005, None, {"b2": "Kobe"}),
+    # One id for just two people who work side by side, and one mention that tells nothing.
+    ("J1", 2006, "C4", {"j1": "Rome"}),
+    ("J2", 2008, "C4", {"j1": "Pisa"}),
+    ("J3", 2007, "C5", {"j1": "Lyon"}),
+    ("J4", 2007, None, {"j1": None}),
+    # One person who moves and changes employer.
+    ("S1", 2010, "C6", {"s1": "Cork"}),
+    ("S2", 2011, "C7", {"s1": "Bray"}),
+]
+NAMES = {"a": "Ada Ng", "w": "Wei Wang", "m": "Max Roe", "b": "B. Ito", "j": "Jo Park", "s": "Sam Kay"}
+
+
+def people_in_careers(spark, rename=str):
+    """The patents of each person who has one of the names, and the resolution of each mention."""
     mentions = [
-        ("P1", "a1", "Ada Ng", "Oslo"),
-        ("P2", "a2", "ADA  NG.", "Oslo"),
-        ("P3", "a3", "Ada Ng", "Lima"),
-        ("P4", "b1", "B. Ito", "Oslo"),
-        ("P5", "b2", "B. Ito", "Oslo"),
-        ("P6", "many", "Jo Park", "Rome"),
-        ("P7", "many", "Jo Park", "Bern"),
-        ("P8", "many", "Jo Park", "Kiel"),
-        ("P6", "k", "Ken Roe", None),
-        ("P7", "k", "Ken Roe", None),
+        (patent, rename(inventor), NAMES.get(inventor[0]), place)
+        for patent, _, _, team in CAREERS
+        for inventor, place in team.items()
     ]
     raw = {
+        "patents": extract(spark, "patent_id,year", [(patent, str(when)) for patent, when, *_ in CAREERS]),
         "inventors": extract(spark, "patent_id,inventor_id,name,location_id", mentions),
-        "companies": extract(spark, "patent_id,assignee_id", [(f"P{number}", "C1") for number in (6, 7, 8)]),
+        "companies": extract(spark, "patent_id,assignee_id", [(row[0], row[2] and rename(row[2])) for row in CAREERS]),
     }
-    found = {row[:2]: row[2:] for row in rows(resolve_people(ExtractModel(raw.get), max_places=2))}
+    found = {row[:2]: row[2:] for row in rows(resolve_people(ExtractModel(raw.get)))}
     assert found.keys() == {mention[:2] for mention in mentions}
-    assert [found[mention[:2]] for mention in mentions[:5]] == [
+    people = defaultdict(list)
+    for patent, inventor, name, _ in mentions:
+        if name:
+            people[found[patent, inventor][0]].append(patent)
+    return sorted(" ".join(patents) for patents in people.values()), found
+
+
+def test_ids_are_joined_and_split_on_evidence_whatever_they_are_called(spark):
+    people, found = people_in_careers(spark)
+    assert people == ["A1 A2", "A3", "B1", "B2", "J1 J2 J4", "J3", "M1", "M2", "S1 S2", "W1 W2", "W1 W3"]
+    assert [found["A1", "a1"], found["A2", "a2"], found["J3", "j1"]] == [
         ("a1", "kept"),
         ("a1", "merged"),
-        ("a3", "kept"),
-        ("b1", "kept"),
-        ("b2", "kept"),
+        ("j1#J3", "split"),
     ]
-    assert found["P6", "many"] == found["P7", "many"] != found["P8", "many"]
-    assert found["P8", "many"][1] == "split"
+    assert people_in_careers(spark, lambda name: hashlib.md5(name.encode()).hexdigest())[0] == people
 
 
 def test_ids_that_are_split_on_purpose_are_found_again(spark, sample_dir):
@@ -186,6 +229,23 @@ def test_ids_that_are_split_on_purpose_are_found_again(spark, sample_dir):
     assert recall > 0.85 and precision > 0.95
 
 
+def test_pairs_of_people_who_are_merged_on_purpose_are_taken_apart(spark, sample_dir):
+    model = ExtractModel.from_parquet(spark, sample_dir)
+    mentions = rows(cleaning.inventor_rows(model.raw("inventors")).dropna(subset="patent_id"))
+    ids = sorted({row[2] for row in mentions})
+    shared_id = {inventor: f"pair{place // 2}" for place, inventor in enumerate(random.Random(0).sample(ids, len(ids)))}
+    relabelled = [(patent, shared_id[inventor], name, place) for _, patent, inventor, name, _, place in mentions]
+    merged = extract(spark, "patent_id,inventor_id,name,location_id", relabelled)
+    resolved = resolve_people(ExtractModel(lambda source: merged if source == "inventors" else model.raw(source)))
+
+    person, votes = {row[:2]: row[2] for row in rows(resolved)}, defaultdict(Counter)
+    for _, patent, inventor, *_ in mentions:
+        votes[inventor][person[patent, shared_id[inventor]]] += 1
+    holders = Counter(max(own, key=own.get) for own in votes.values())
+    assert sum(count == 1 for count in holders.values()) > 0.85 * len(ids)
+    assert sum(len(own) == 1 for own in votes.values()) > 0.95 * len(ids)
+
+
 MODELS = [
     model_queries.impute_inventor_country,
     model_queries.impute_patent_year,
