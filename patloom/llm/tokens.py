@@ -15,67 +15,94 @@ TOKEN = np.dtype("<u4")
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 # The memory of encoded words is emptied at this many words, and longer ones never enter it.
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 _REMEMBERED_BYTES = 40
 
+# The tokenizer is fastest on strings of about this many words.
+_WORDS_PER_CALL = 128
+
 
 def default_tokenizer() -> str:
     """The path of the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows, leaving its ids unchanged.
-
-    A plain byte-level tokenizer begins anew at a space before anything but white space or an added token. For any
-    other kind, no cut is known to be safe.
-    """
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    added = tokenizer.get_added_tokens_decoder().values()
-    greedy = any(token.lstrip or token.rstrip or " " in token.content for token in added)
-    openers = np.full(256, plain and not greedy and tokenizer.normalizer is None)
-    openers[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return openers
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether tokens spell out a text's bytes, and begin anew at a space before all but white space or added tokens."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not getattr(tokenizer.model, "continuing_subword_prefix", None)
+        and not getattr(tokenizer.model, "end_of_word_suffix", None)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+    )
 
 
 class Encoder:
-    """Gives exactly a tokenizer's ids, without special tokens, but runs it only once for each distinct word."""
+    """Gives exactly a tokenizer's ids, without special tokens. A byte-level one is run only on words that are new."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._openers = _word_openers(self._tokenizer)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._by_word = _is_plain_byte_level(tokenizer)
         self._known: dict[bytes, bytes] = {}
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+        spellings = {number: token for token, number in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.array([len(spellings.get(number, "")) for number in range(max(spellings) + 1)])
+        self._opens_word = np.ones(256, bool)
+        self._opens_word[[*_SPACE_LEADS, *(content[0] for content in added.values())]] = False
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), TOKEN), bounds_of(list(map(len, ids)))
+
+    def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each place in the bytes of some texts, whether cutting its text there leaves the ids unchanged."""
+        is_safe = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_safe[spaces] = self._opens_word[data[spaces + 1]]
+        is_safe[bounds - 1] = False
+        return is_safe
+
+    def _tokenize_words(self, words: pa.Array) -> list[bytes]:
+        """The ids of each word. Words are strung together where that is safe, and told apart again by their bytes."""
+        data, bounds = flat_bytes(words)
+        begins_call = ~self._safe_cuts(data, bounds)[bounds]
+        begins_call[::_WORDS_PER_CALL] = True
+        ids, _ = self._tokenize(binary_values(data, bounds[begins_call]))
+        per_word = binary_values(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+        return per_word.to_numpy(zero_copy_only=False).tolist()
+
+    def _recall(self, words: pa.Array) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        encoded = list(map(self._known.get, words))
+        spelled = words.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._known.get, spelled))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        texts = [words[place].decode(errors="replace") for place in missing]
-        fresh = [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(fresh), TOKEN).tobytes()
-        bounds = (bounds_of(list(map(len, fresh))) * TOKEN.itemsize).tolist()
-        for place, start, end in zip(missing, bounds, bounds[1:]):
-            encoded[place] = packed[start:end]
-            if len(words[place]) <= _REMEMBERED_BYTES:
-                self._known[words[place]] = encoded[place]
+        for place, ids in zip(missing, self._tokenize_words(words.take(np.array(missing, int)))):
+            encoded[place] = ids
+            if len(spelled[place]) <= _REMEMBERED_BYTES:
+                self._known[spelled[place]] = ids
         return encoded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
+        if not self._by_word:
+            return self._tokenize(texts)
         data, text_bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._openers[data[spaces + 1]]
+        is_cut = self._safe_cuts(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_values(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded, codes = self._recall(words.dictionary), words.indices.to_numpy()
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        codes = words.indices.to_numpy()
         ids = np.frombuffer(b"".join(encoded), TOKEN)[ranges(bounds_of(lengths)[codes], lengths[codes])]
         return ids, bounds_of(lengths[codes])[np.searchsorted(cuts, text_bounds)]
