@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from patloom.llm.documents import WORD, whole_text
 from patloom.llm.lineup import line_up
 from patloom.llm.staging import stage
+from patloom.operators.skew import lookup
 
 # Gives the weight of a source from the column of source names, in a table with one row per source.
 Weights = Callable[[Column], Column]
@@ -119,22 +120,14 @@ def apportion(targets: DataFrame, shards: int) -> DataFrame:
     return awarded.selectExpr("origin", "shard", "first_block", "end_block - first_block AS quota")
 
 
-def _segments(max_epochs: int) -> Column:
-    """The parts of a document that lie in its source's chosen blocks, as ``block, first_word, words``."""
-    block_words = F.col("block_words")
+def _readings(max_epochs: int) -> Column:
+    """Each time that a document is read: the ``start`` among its source's chosen words, and its ``words`` taken."""
 
-    def in_epoch(epoch: Column) -> Column:
+    def reading(epoch: Column) -> Column:
         start = epoch * F.col("source_size") + F.col("before")
-        end = F.least(start + F.col("size"), F.col("blocks") * block_words)
+        return F.struct(start.alias("start"), F.least("size", F.expr("blocks * block_words") - start).alias("words"))
 
-        def part(block: Column) -> Column:
-            low, high = F.greatest(start, block * block_words), F.least(end, (block + 1) * block_words)
-            return F.struct(block.alias("block"), (low - start).alias("first_word"), (high - low).alias("words"))
-
-        blocks = F.sequence(F.call_function("div", start, block_words), F.call_function("div", end - 1, block_words))
-        return F.when(start < end, F.transform(blocks, part)).otherwise(F.array())
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), in_epoch))
+    return F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), reading), lambda read: read["words"] > 0)
 
 
 class Mix:
@@ -162,8 +155,8 @@ class Mix:
         sources = targets.join(awarded, "origin", "left").fillna(0, ["blocks"])
         self._chosen = (
             line_up(sized, "origin", F.col("size"), sources)
-            .withColumn("segments", _segments(recipe.max_epochs))
-            .withColumn("taken", F.aggregate("segments.words", F.lit(0).cast("long"), lambda total, n: total + n))
+            .withColumn("readings", _readings(recipe.max_epochs))
+            .withColumn("taken", F.aggregate("readings.words", F.lit(0).cast("long"), lambda total, n: total + n))
         )
 
     def quotas(self) -> DataFrame:
@@ -177,9 +170,18 @@ class Mix:
     def segments(self) -> DataFrame:
         """``shard, source, block, doc_id, first_word, words``: the exact contents of every block."""
         ends = self._quotas.groupBy("origin").agg(F.collect_list(F.expr("first_block + quota")).alias("ends"))
-        parts = self._chosen.select("origin", "doc_id", F.inline("segments")).join(stage(ends, "shards"), "origin")
-        shard = F.size(F.filter("ends", lambda end: end <= F.col("block")))
-        return parts.select(shard.alias("shard"), "origin.source", "block", "doc_id", "first_word", "words")
+        readings = self._chosen.select("origin", "doc_id", "block_words", F.inline("readings"))
+        parts = lookup(stage(readings, "readings"), stage(ends, "shards"), "origin").selectExpr(
+            "*", "explode(sequence(start DIV block_words, (start + words - 1) DIV block_words)) AS block"
+        )
+        return parts.selectExpr(
+            "size(filter(ends, bound -> bound <= block)) AS shard",
+            "origin.source",
+            "block",
+            "doc_id",
+            "greatest(block * block_words - start, 0) AS first_word",
+            "least((block + 1) * block_words - start, words) - first_word AS words",
+        )
 
     def rows(self) -> DataFrame:
         """The mix as whole input rows, each as often as it is taken.
