@@ -6,7 +6,6 @@ the bytes themselves, so two documents end with the same level and name exactly
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,9 @@ from patloom.llm.arrays import binary_values, flat_bytes, ranges, slices
 from patloom.llm.documents import address, keep_rows, whole_text
 from patloom.llm.shipping import ship_library
 from patloom.llm.staging import stage
+from patloom.operators.conform import stack_labelled
 from patloom.operators.skew import lookup
+from patloom.storage.scratch import Scratch
 
 _SLICE_BYTES = 4 << 20
 _NAMES_PER_PARTITION = 1 << 40
@@ -77,7 +78,7 @@ def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([{"name": key, "border": run} for key, run in runs.items()], named.schema)
 
 
-def _name(symbols: DataFrame) -> DataFrame:
+def _name(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     """Replace each ``symbol`` with a ``name`` that is equal exactly for equal symbols.
 
     A hash only routes the symbols, which keeps the sort's sample small. The ranges also split by document, so a
@@ -85,7 +86,7 @@ def _name(symbols: DataFrame) -> DataFrame:
     borders, and that list has two routes per partition whatever the input.
     """
     routed = symbols.withColumn("route", F.xxhash64("symbol")).repartitionByRange("route", "doc_id", "place")
-    numbered = stage(routed.sortWithinPartitions("route", "symbol").mapInArrow(_number_runs, _NAMED), "names")
+    numbered = stage(routed.sortWithinPartitions("route", "symbol").mapInArrow(_number_runs, _NAMED), "names", scratch)
     shared = numbered.where("border IS NOT NULL").groupBy("border").agg(F.collect_list("name").alias("names"))
     renames = shared.select(F.explode("names").alias("name"), F.array_min("names").alias("agreed"))
     renamed = numbered.where("place IS NOT NULL").join(F.broadcast(renames), "name", "left")
@@ -101,16 +102,14 @@ def name_documents(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
     ship_library(docs.sparkSession)
-    levels = [_name(_blocks(docs, block_bytes))]
-    widest = levels[0].agg(F.max("width")).first()[0] or 1
-    for _ in range((widest - 1).bit_length()):
-        levels.append(_name(_pairs(levels[-1].where("width > 1"))))
-    finished = (named.where("width = 1").withColumn("level", F.lit(level)) for level, named in enumerate(levels))
-    return (
-        reduce(DataFrame.unionByName, finished)
-        .groupBy(F.struct("doc_id", "variant").alias("address"), "level", "name")
-        .agg(F.sum("copies").alias("copies"))
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        levels = [_name(_blocks(docs, block_bytes), scratch)]
+        widest = levels[0].agg(F.max("width")).first()[0] or 1
+        for _ in range((widest - 1).bit_length()):
+            levels.append(_name(_pairs(levels[-1].where("width > 1")), scratch))
+        finished = stack_labelled("level", dict(enumerate(levels))).where("width = 1")
+        identities = finished.groupBy(F.struct("doc_id", "variant").alias("address"), "level", "name")
+        return stage(identities.agg(F.sum("copies").alias("copies")), "identities")
 
 
 def exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
@@ -120,7 +119,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     one row, and counted in ``copies`` and ``group_size``. The largest id of a group is kept. A null id is the
     smallest, so it is kept only in a group that has no other.
     """
-    named = stage(name_documents(docs, block_bytes), "identities").withColumn("doc_id", F.col("address.doc_id"))
+    named = name_documents(docs, block_bytes).withColumn("doc_id", F.col("address.doc_id"))
     groups = named.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
     grouped = lookup(named, stage(groups, "groups"), ["level", "name"])
     return grouped.selectExpr("address", "doc_id", "copies", "keep_id", "group_size", "doc_id <=> keep_id AS kept")

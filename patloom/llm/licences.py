@@ -60,7 +60,7 @@ def _telling_grams(text: Column) -> Column:
 
 
 def _grants(frames: Sequence[str], names: Sequence[str]) -> Iterator[str]:
-    """Every name in every frame. Versions go round, so that none of them speaks for a family."""
+    """Every name in every frame. Versions take turns, so that none of them speaks for a family."""
     versions = cycle(texts.VERSIONS)
     return (frame.format(name + next(versions)) for frame, name in product(frames, names))
 
