@@ -17,7 +17,7 @@ def as_column(value: Column | str) -> Column:
 
 
 def built_once(build: Callable[P, Column]) -> Callable[P, Column]:
-    """Reuse the expression that ``build`` makes from column names.
+    """Reuse the expression that ``build`` makes from column names and other constants.
 
     Every node of an expression costs several calls into the JVM, and for a small table building the cleaning rules
     anew takes as long as running them. Expressions hold no data and cannot change, so sharing them is safe.
@@ -26,7 +26,7 @@ def built_once(build: Callable[P, Column]) -> Callable[P, Column]:
 
     @wraps(build)
     def expression(*args: P.args, **kwargs: P.kwargs) -> Column:
-        if kwargs or not all(isinstance(arg, str) for arg in args):
+        if kwargs or not all(isinstance(arg, str | int) for arg in args):
             return build(*args, **kwargs)
         return remembered(SparkContext.getOrCreate(), *args)
 

@@ -101,7 +101,7 @@ def _compare_with_main(parts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _split_ids(mentions: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add each mention's ``profile``. That is its id, or else the id and the first patent of a part that was cut off."""
+    """Add each mention's ``profile``: its id, and for a part that was cut off also that part's first patent."""
     # An id is taken to hide at most one further person for each further place.
     rivals = mentions.groupBy("inventor_id").agg((F.count_distinct("location_id") - 1).alias("rivals"))
     telling = lookup(marks, rivals, "inventor_id").where(F.col("chance") * F.col("rivals") <= CHANCE_WITHIN_ID)

@@ -265,6 +265,7 @@ class ExtractModel(PatentModel):
         names = ("inventor_pairs", "company_pairs", "inventors")
         model = ExtractModel(self.raw, individual_fallback=self._individual_fallback, keep_inline=self._keep_inline)
         stored = materialize_all({name: getattr(self, name) for name in names})
+        # Every view that the new model derives later starts from these instead of from the extracts.
         model.inventors, model.inventor_names = stored["inventors"], stored["inventors"].drop("country")
         model.inventor_pairs = model._inventor_rows = stored["inventor_pairs"]
         model.company_pairs = model._company_rows = stored["company_pairs"]

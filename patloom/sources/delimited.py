@@ -29,6 +29,9 @@ CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "e
 # A record that would grow beyond this when its pieces are joined is taken for a quote that was left open.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+_IS_RECORD = "shape.width > 0"
+_UNCLOSED = "has a quote that is not closed"
+
 
 class MalformedFileError(ValueError):
     """A file that cannot be read without losing or inventing values."""
@@ -71,31 +74,33 @@ def _fields(delimiter: str) -> Column:
 
 
 @built_once
-def _value(place: str) -> Column:
-    return field_value(F.get("fields", int(place)))
+def _value(place: int) -> Column:
+    return field_value(F.get("fields", place))
 
 
 @built_once
-def _is_record() -> Column:
-    return F.col("fields") != F.array(F.lit(""))
+def _shape() -> Column:
+    """The ``width`` of a record, which is 0 for an empty line, and whether one of its fields ``runs_on``."""
+    width = F.when(F.col("fields") != F.array(F.lit("")), F.size("fields")).otherwise(0)
+    return F.struct(width.alias("width"), F.exists("fields", runs_on).alias("runs_on"))
 
 
 @built_once
-def _runs_on() -> Column:
-    return F.exists("fields", runs_on)
+def _widest_shape() -> Column:
+    return F.struct(F.max("shape.width"), F.bool_or("shape.runs_on")).alias("shape")
 
 
 @built_once
-def _layout() -> Column:
-    """What has to be known about all records: their ``header``, the ``widest`` one, and whether any ``runs_on``."""
+def _headers() -> Column:
+    """The names in the first part's header, and whether another part has other ones."""
     header = F.when(F.col("is_header"), F.transform("fields", lambda field: F.coalesce(field_value(field), F.lit(""))))
     folded = F.transform(header, lambda name: F.lower(name))
-    return F.struct(
-        F.min_by(header, F.when(F.col("is_header"), F.col("file"))).alias("header"),
-        (F.min(folded) != F.max(folded)).alias("headers_differ"),
-        F.max(F.size("fields")).alias("widest"),
-        F.bool_or(_runs_on()).alias("runs_on"),
-    )
+    first = F.min_by(header, F.when(F.col("is_header"), F.col("file")))
+    return F.struct(first, F.min(folded) != F.max(folded)).alias("headers")
+
+
+def _split(texts: DataFrame, delimiter: str) -> DataFrame:
+    return texts.withColumn("fields", _fields(delimiter)).withColumn("shape", _shape()).drop("text")
 
 
 def _refuse(records: DataFrame, places: DataFrame, path: str, problem: str) -> NoReturn:
@@ -110,43 +115,39 @@ def _rejoin(pieces: DataFrame, path: str, delimiter: str) -> DataFrame:
     """The records of files in which some lie in several pieces."""
     blocks = materialize(multiline.settle_blocks(pieces), "blocks")
     placed = multiline.place_pieces(pieces, blocks)
-    text = F.concat(F.array_join("fields", delimiter), "line_end")
-    parts = placed.where("NOT whole").withColumn("text", text).groupBy("file", F.col("record").alias(ROW_ID))
+    text = F.concat(F.array_join("fields", delimiter), "line_end").alias("text")
+    partial = materialize(placed.where("NOT whole").select("record", "block", "line", text), "partial")
+    parts = partial.groupBy(F.col("record").alias(ROW_ID))
 
     too_long = parts.agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > MAX_RECORD_BYTES)
     unclosed = blocks.select("unclosed").dropna().union(too_long.select(ROW_ID))
     if not unclosed.isEmpty():
-        starts = placed.where((F.col("record") == F.col(ROW_ID)) & _is_record())
-        _refuse(starts, unclosed, path, "has a quote that is not closed")
+        _refuse(placed.where(f"record = {ROW_ID} AND {_IS_RECORD}"), unclosed, path, _UNCLOSED)
 
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    joined = parts.agg(F.array_join(in_order, "\n").alias("text")).withColumn("fields", _fields(delimiter))
-    columns = ["file", ROW_ID, "fields"]
-    records = placed.where(F.col("whole") & _is_record()).select(columns)
-    records = records.union(materialize(joined.select(columns), "rejoined"))
-    headers = materialize(records.groupBy("file").agg(F.min(ROW_ID).alias("header")), "headers")
-    return records.join(headers, "file").withColumn("is_header", F.col(ROW_ID) == F.col("header"))
-
-
-def _read_records(spark: SparkSession, path: str, delimiter: str) -> tuple[DataFrame, Row]:
-    """``file, row_id, fields, is_header`` for every record, and their layout. Empty lines are not records."""
-    pieces = multiline.read_pieces(spark, path, delimiter).withColumns(
-        {
-            "fields": _fields(delimiter),
-            "line_end": F.expr(r"if(endswith(text, '\r'), '\r', '')"),
-            "is_header": F.expr("block = 0 AND line = 0"),
-        }
+    joined = _split(parts.agg(F.array_join(in_order, "\n").alias("text")), delimiter).select("*", f"{ROW_ID}.*")
+    return placed.where(f"whole AND {_IS_RECORD}").select(joined.columns).union(materialize(joined, "rejoined"))
+
+
+def _read_records(spark: SparkSession, path: str, delimiter: str) -> tuple[DataFrame, Row, Row]:
+    """``file, row_id, fields, shape, is_header`` for every record, with their headers and their widest shape."""
+    pieces = multiline.read_pieces(spark, path, delimiter).selectExpr(
+        "*", r"if(endswith(text, '\r'), '\r', '') AS line_end", "block = 0 AND line = 0 AS is_header"
     )
     # If no piece ends inside quotes after a start outside them, then no block is entered any other way.
-    is_unsettled = F.col("outside.open") | (F.col("is_header") & ~_is_record())
+    unsettled = F.expr(f"bool_or(outside.open OR (is_header AND NOT {_IS_RECORD})) AS unsettled")
     seen = Observation()
-    watched = pieces.drop("text").observe(seen, _layout().alias("layout"), F.bool_or(is_unsettled).alias("unsettled"))
+    watched = _split(pieces, delimiter).observe(seen, _headers(), _widest_shape(), unsettled)
     pieces = materialize(watched, "records").withColumn(ROW_ID, F.struct("file", "block", "line"))
     found = seen.get
     if not found["unsettled"]:
-        return pieces.where(_is_record()), found["layout"]
+        return pieces.where(_IS_RECORD), found["headers"], found["shape"]
+
     records = _rejoin(pieces, path, delimiter)
-    return records, records.agg(_layout()).first()[0]
+    firsts = materialize(records.groupBy("file").agg(F.min(ROW_ID).alias("first")), "headers")
+    records = records.join(firsts, "file").withColumn("is_header", F.col(ROW_ID) == F.col("first"))
+    leading = records.where(F.col("block") <= F.lit(firsts.agg(F.max("first.block")).first()[0]))
+    return records, leading.agg(_headers()).first()[0], records.agg(_widest_shape()).first()[0]
 
 
 def read_delimited(
@@ -154,26 +155,25 @@ def read_delimited(
 ) -> DataFrame:
     """Read a headered file as text columns under their own headers, plus a ``row_id`` that gives the file order.
 
-    Records end at LF or CRLF, in any mix. No types are guessed, so ``007`` keeps its zeros, and only empty fields and
-    ``null_tokens`` are null. A short record is padded with nulls. A record with more fields than the header, a quote
-    that is not closed, or parts with different headers raise :class:`MalformedFileError`.
+    Records end at LF or CRLF, in any mix, and empty lines are none. No types are guessed, so ``007`` keeps its zeros,
+    and only empty fields and ``null_tokens`` are null. A short record is padded with nulls. A record with more fields
+    than the header, a quote that is not closed, or parts with different headers raise :class:`MalformedFileError`.
     """
     path = str(path)
-    records, layout = _read_records(spark, path, delimiter or detect_delimiter(spark, path))
-    headers, headers_differ, widest, some_run_on = layout
+    delimiter = delimiter or detect_delimiter(spark, path)
+    records, (headers, headers_differ), (widest, some_run_on) = _read_records(spark, path, delimiter)
     if headers is None:
         return empty_table(spark, schema_of(row_id=LONG))
     if headers_differ:
         raise MalformedFileError(f"Not all parts of {path} have the header {headers}.")
     if some_run_on:
-        _refuse(records, records.where(_runs_on()).select(ROW_ID), path, "has a quote that is not closed")
+        _refuse(records, records.where("shape.runs_on").select(ROW_ID), path, _UNCLOSED)
     if widest > len(headers):
-        too_wide = records.where(F.size("fields") > len(headers)).select(ROW_ID)
+        too_wide = records.where(F.col("shape.width") > len(headers)).select(ROW_ID)
         _refuse(records, too_wide, path, f"has more than the header's {len(headers)} fields")
 
     places = [f"_{place}" for place in range(len(headers))]
-    values = (_value(str(place)) for place in range(len(headers)))
-    table = records.where(~F.col("is_header")).select(*values, ROW_ID).toDF(*places, ROW_ID)
+    table = records.where("NOT is_header").select(*map(_value, range(len(headers))), ROW_ID).toDF(*places, ROW_ID)
     if null_tokens:
         table = table.replace(list(null_tokens), None, places)
     return table.toDF(*(f"source_{name}" if name.lower() == ROW_ID else name for name in headers), ROW_ID)
