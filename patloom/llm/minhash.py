@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patloom.llm.arrays import Words, binary_values, bounds_of, chain, grams
+from patloom.llm.arrays import Words, binary_values, bounds_of, chain, grams, run_starts
 
 HASHES = 256
 BATCH = 32
@@ -29,7 +29,13 @@ SIGNED = "n_shingles long, n_bytes long, digest binary, sketch binary, bands arr
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
-    return values[np.append(True, values[1:] != values[:-1])]
+    return values[run_starts(values)]
+
+
+def _sets(words: Words, shingles: np.ndarray, size: int) -> list[np.ndarray]:
+    """The distinct ``shingles`` of each text, given one for every ``size`` consecutive words."""
+    counts = np.maximum(words.lengths - size + 1, 0)
+    return [_distinct(shingles[start : start + count]) for start, count in zip(words.bounds, counts)]
 
 
 def _name_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -42,8 +48,7 @@ class ShingleSets:
     def __init__(self, texts: pa.Array, shingle_words: int):
         words = Words.split(pc.ascii_lower(texts))
         names = grams(words.codes, shingle_words, _name_pairs)
-        ends = words.bounds[1:] - shingle_words + 1
-        self._sets = [_distinct(names[start:end]).astype(np.intp) for start, end in zip(words.bounds, ends)]
+        self._sets = _sets(words, names.astype(np.intp), shingle_words)
         self._is_marked, self._marked = np.zeros(len(names), bool), None
 
     def overlap(self, first: int, second: int) -> tuple[int, int]:
@@ -106,6 +111,14 @@ class Similarity:
         """Whether two sets are similar enough, in whole numbers so that no rounding decides."""
         return int(intersection) * self._ratio[1] >= int(union) * self._ratio[0]
 
+    def spare_shingles(self, n_shingles: int) -> int:
+        """How many shingles of a set may be missing from another that is still similar enough."""
+        return n_shingles * (self._ratio[1] - self._ratio[0]) // self._ratio[1]
+
+    def hashed_sets(self, words: Words) -> list[np.ndarray]:
+        """The distinct 64-bit hashes of each text's shingles."""
+        return _sets(words, grams(words.hashes(), self.shingle_words), self.shingle_words)
+
     def survivors(self, sketches: np.ndarray, own: int, rivals: np.ndarray) -> np.ndarray:
         """Those ``rivals`` that the sequential test cannot rule out as near copies of ``own``, likeliest first."""
         matches = np.zeros(len(rivals), np.int64)
@@ -123,13 +136,9 @@ class Similarity:
         digest can share that, so it needs no bands.
         """
         words = Words.split(pc.ascii_lower(texts))
-        shingles = grams(words.hashes(), self.shingle_words)
-        is_banded = words.lengths >= self.shingle_words
-        n_shingles = np.minimum(words.lengths, 1)
+        sets, is_banded = self.hashed_sets(words), words.lengths >= self.shingle_words
         minima = np.full((len(texts), HASHES), np.iinfo(np.uint32).max, np.uint32)
-        for row in np.flatnonzero(is_banded):
-            own = _distinct(shingles[words.bounds[row] : words.bounds[row + 1] - self.shingle_words + 1])
-            n_shingles[row] = len(own)
+        for row, own in enumerate(sets):
             # Multiplying by an odd number permutes the odd 32-bit numbers.
             odd = (own >> np.uint64(32)).astype(np.uint32) | 1
             for start in range(0, len(odd), _SHINGLES_AT_ONCE):
@@ -141,9 +150,9 @@ class Similarity:
         keys = reduce(chain, banded.transpose(2, 0, 1), np.tile(np.arange(bands, dtype=np.uint64), (len(banded), 1)))
         sequences = words.joined(np.arange(len(words.codes)), words.bounds)
         return {
-            "n_shingles": n_shingles,
+            "n_shingles": np.maximum(list(map(len, sets)), np.minimum(words.lengths, 1)),
             "n_bytes": pc.binary_length(texts).cast(pa.int64()),
             "digest": pa.array([hashlib.sha256(sequence.as_buffer()).digest() for sequence in sequences]),
             "sketch": binary_values((minima >> 1).astype(np.uint8).ravel(), np.arange(len(texts) + 1) * HASHES),
-            "bands": pa.ListArray.from_arrays(bounds_of(is_banded * bands).astype(np.int32), keys.ravel().view(np.int64)),
+            "bands": pa.ListArray.from_arrays(bounds_of(is_banded * bands), keys.ravel().view(np.int64)),
         }

@@ -1,12 +1,13 @@
 """Near-duplicate groups from banded MinHash candidates, pruned by a Bayesian test and confirmed on full sets.
 
-Candidate pairs are never listed. Each band bucket belongs to its first text, the *pivot*, and all buckets of a pivot
-form a *neighbourhood*, to which a text is sent once with a bit for each band. A task compares the members that share
-a bit, skips those it has already connected, and returns one link per member at most.
-
-A large neighbourhood is cut into slices. These are first linked within themselves, which connects a group of copies
-of any size in linear time. Only the members that are then still outside its main group are compared with every
-slice. So no bucket is capped, and no candidate pair that could change a group is left out.
+Candidate pairs are never listed. Each band bucket belongs to its most central text, the *pivot*, and all buckets of a
+pivot form a *neighbourhood*, to which a text is sent once with a bit for each band. A task compares the members that
+share a bit, skips those it has already connected, and returns one link per member at most.
+
+A large neighbourhood is cut into slices. These are first linked within themselves and with the pivot, which connects
+a group of copies of any size in linear time. Texts that merely share boilerplate are then set aside, because they have
+too many shingles of their own. Only the members that are still outside the main group after that are compared with
+every slice. So no bucket is capped, and no candidate pair that could change a group is left out.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patloom.graph.components import connected_components
-from patloom.llm.arrays import flat_bytes, slices
+from patloom.llm.arrays import Words, flat_bytes, slices
 from patloom.llm.documents import address, keep_rows, whole_text
 from patloom.llm.minhash import HASHES, SIGNED, ShingleSets, Similarity
 from patloom.llm.shipping import ship_library
@@ -57,16 +59,40 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """``pivot, node, bits, n_bytes`` for the texts that share a bucket with another."""
+    """``pivot, node, bits, n_bytes`` for the texts that share a bucket with another.
+
+    A text is the more central, the fuller its buckets are. That singles out the original among its edited copies.
+    """
     bands = texts.select("node", "n_bytes", F.posexplode("bands").alias("band", "bucket"))
-    buckets = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("texts"))
-    pivots = stage(buckets.where("texts > 1").drop("texts"), "buckets", scratch)
-    members = lookup(bands, pivots, "bucket").groupBy("pivot", "node", "n_bytes")
+    sizes = stage(bands.groupBy("bucket").count().where("count > 1"), "buckets", scratch)
+    rated = lookup(bands, sizes, "bucket").withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
+    rated = stage(rated, "rated", scratch)
+    pivots = rated.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
+    members = lookup(rated, stage(pivots, "pivots", scratch), "bucket").groupBy("pivot", "node", "n_bytes")
     return members.agg(F.expr("bit_or(shiftleft(1L, band))").alias("bits"))
 
 
+def loners(contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``node`` of each ``text`` that cannot be a near copy of another one, since too few of its shingles recur.
+
+    Shingles are hashed here. A collision can only make one seem to recur, so no text is set aside wrongly.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _SLICE_BYTES):
+            sets = similarity.hashed_sets(Words.split(pc.ascii_lower(batch["text"])))
+            row = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+            spare = np.array([similarity.spare_shingles(len(shingles)) for shingles in sets])
+            columns = [batch["node"].take(row), spare[row], np.concatenate(sets).view(np.int64)]
+            yield pa.record_batch(columns, names=["node", "spare", "shingle"])
+
+    shingles = contents.select("node", "text").mapInArrow(shingle, "node long, spare long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.max(c).alias(c) for c in ("node", "spare")))
+    return holders.where("n = 1").groupBy("node", "spare").count().where("count > spare").select("node")
+
+
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links between the ``label`` values of a tile, found by comparing each row that ``asks`` to each that ``answers``."""
+    """Links between the ``label`` values of a tile, from comparing rows that ``asks`` with those that ``answers``."""
     before, bits = tile["label"].to_numpy(), tile["bits"].to_numpy()
     labels, is_pending = before.copy(), tile["answers"].to_numpy().copy()
     sketches = flat_bytes(tile["sketch"].combine_chunks())[0].reshape(-1, HASHES)
@@ -137,7 +163,10 @@ class _Linker:
         sliced = self._sizes.where("slices > 1")
         if sliced.isEmpty():
             return rows
-        members = follow(self._pivots.lookup(self._members, sliced).withColumn("label", F.col("node")), components)
+        members = self._pivots.lookup(self._members, sliced)
+        aside = loners(self._contents.join(members.select("node").distinct(), "node"), self._similarity)
+        members = self._nodes.lookup(members, stage(aside, "loners", self._scratch), "left_anti")
+        members = follow(members.withColumn("label", F.col("node")), components)
         return follow(rows, self._connect(self._across_slices(members)))
 
 
@@ -155,7 +184,8 @@ def near_duplicates(
     with Scratch(docs.sparkSession) as scratch:
         signed = stage(_sign(docs, similarity), "signatures", scratch)
         texts = stage(_distinct_texts(signed), "texts", scratch)
-        labelled = _Linker(docs, texts, similarity, slice_bytes, scratch).label(texts.select("node", "digest", "address"))
+        linker = _Linker(docs, texts, similarity, slice_bytes, scratch)
+        labelled = linker.label(texts.select("node", "digest", "address"))
         keepers = labelled.groupBy("label").agg(_first_address().alias("keeper"))
         by_digest = lookup(labelled, keepers, "label").select("digest", "keeper")
         rows = lookup(signed.select("address", "n_shingles", "digest"), by_digest, "digest", "left")

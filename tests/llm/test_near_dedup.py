@@ -10,7 +10,7 @@ import pytest
 from patloom.llm import queries, queries_sql
 from patloom.llm.arrays import flat_bytes
 from patloom.llm.minhash import HASHES, Similarity
-from patloom.llm.near_dedup import drop_near_duplicates, near_duplicates
+from patloom.llm.near_dedup import drop_near_duplicates, loners, near_duplicates
 from tests.llm.corpus import LONG, documents, edited, prose, words_of
 from tests.support import assert_matches_sql, rows
 
@@ -71,11 +71,19 @@ def test_no_link_is_lost_between_the_slices_of_a_large_bucket(spark, as_if_large
     copies = [edited(base, seed, 1) for seed in range(40)]
     look_alikes = [edited(base, seed, 8) for seed in range(40, 70)]
     texts = copies + look_alikes + [edited(text, 100 + seed, 5) for seed, text in enumerate(look_alikes)]
+    texts += [edited(base, seed, 14) for seed in range(200, 205)]
     expected = components(texts, STRICT)
     assert 20 < sum(kept for *_, kept in expected) < 40
     assert rows(near_duplicates(documents(spark, texts), STRICT, slice_bytes=10_000).drop("address")) == expected
 
 
+def test_only_texts_that_cannot_reach_the_threshold_are_set_aside(spark):
+    boilerplate = " ".join(f"w{n}" for n in range(19))
+    texts = [boilerplate, f"{boilerplate} a b c", f"{boilerplate} d e f g"]
+    assert rows(loners(documents(spark, texts).toDF("node", "text"), STRICT)) == [(2,)]
+    assert [row[2] for row in components(texts, STRICT)] == [0, 0, 2]
+
+
 def test_odd_rows(odd_docs):
     result = rows(near_duplicates(odd_docs).select("doc_id", "component_id", "kept"))
     assert len(result) == odd_docs.count()
