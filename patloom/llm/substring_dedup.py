@@ -21,6 +21,7 @@ from patloom.llm.automaton import SuffixAutomaton
 from patloom.llm.documents import ids_and_texts
 from patloom.llm.staging import stage
 from patloom.llm.word_blocks import BLOCK_BYTES, Block, GramJoin, total_words, unpack, word_blocks
+from patloom.operators.skew import LargeGroups
 from patloom.storage.scratch import Scratch
 
 # A word's position in the corpus is its document's rank, then its block, then its offset in the block.
@@ -93,14 +94,19 @@ def _share_popular(wanted: DataFrame, window: int, shard_words: int) -> DataFram
 
 
 def _fetch(blocks: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the ``text`` of each wanted passage, and the ``rank`` of its document."""
+    """Add each wanted passage's ``text`` and its document's ``rank``. Several tasks share a block in high demand."""
 
     def cut(row: pa.Table, passages: pa.Table) -> pa.Table:
         block, starts, lengths = Block.read(row), passages["start"].to_numpy(), passages["words"].to_numpy()
         texts = block.words.joined(ranges(starts, lengths), bounds_of(lengths))
-        return passages.append_column("rank", pa.array(_ranks(block, starts))).append_column("text", texts)
-
-    grouped = blocks.groupBy("block").cogroup(wanted.groupBy("source"))
+        ranks = pa.array(_ranks(block, starts))
+        return passages.select(columns).append_column("rank", ranks).append_column("text", texts)
+
+    columns, demand = wanted.columns, LargeGroups(wanted, "source")
+    sources, keys = blocks.withColumn("source", F.col("block")), ["source"]
+    if demand.slices is not None:
+        sources, wanted, keys = demand.repeat(sources, "slice"), demand.spread(wanted, "slice"), ["source", "slice"]
+    grouped = sources.groupBy(keys).cogroup(wanted.groupBy(keys))
     return grouped.applyInArrow(cut, f"{_WANTED}, rank long, text string")
 
 
@@ -179,7 +185,7 @@ def remove_repeated_spans(
     blocks = stage(word_blocks(ids_and_texts(docs), block_bytes), "blocks")
     with Scratch(spark) as scratch:
         wanted = _share_popular(_wanted_passages(blocks, window, scratch), window, shard_words)
-        passages = stage(_fetch(blocks, wanted), "passages")
+        passages = stage(_fetch(blocks, stage(wanted, "requests", scratch)), "passages")
     is_shared = F.col("reader") == _EVERY_READER
     shared = spark.sparkContext.broadcast(list(ReferenceShard.split(passages.where(is_shared).toArrow(), shard_words)))
 

@@ -38,7 +38,7 @@ def test_the_automaton_finds_the_first_occurrence_of_each_window(known, streamed
 
 
 @pytest.mark.parametrize("shard_words, block_bytes", [(30, 400), (100_000, 400), (100_000, 1 << 20)])
-def test_dense_repeats_under_any_sharding(spark, shard_words, block_bytes):
+def test_dense_repeats_under_any_sharding(spark, as_if_large, shard_words, block_bytes):
     texts = [prose(seed, random.Random(seed).randrange(40), vocabulary=4) for seed in range(90)]
     result = remove_repeated_spans(documents(spark, texts), 5, shard_words, block_bytes)
     assert rows(result) == list(cleaned(texts, 5))
