@@ -117,11 +117,11 @@ def full_refresh(
     """
     check_limit(top_n)
     model, warehouse = read_extracts(spark, raw_dir, **cleaning_options), Warehouse(spark, warehouse_dir)
-    others = {name: getattr(model, name) for name in ("locations", *_PAIR_TABLES)}
+    table_of = partial(getattr, model)
     _mark_due(spark, clean_dir, "clean_extracts")
     steps = {
-        "saved": partial(save_clean_tables, others, clean_dir),
-        "loaded": lambda: warehouse.load(model.warehouse_tables()),
+        "loaded": lambda: warehouse.load(table_of),
+        "saved": lambda: save_clean_tables({name: table_of(name) for name in ("locations", *_PAIR_TABLES)}, clean_dir),
     }
     sizes = run_together(spark, steps)
     tables = warehouse.tables()

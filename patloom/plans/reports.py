@@ -43,16 +43,20 @@ def report_entries(model: PatentModel, top_n: int = rankings.TOP_N, trend: bool
     The JSON and text forms do not show the yearly ``trend``.
     """
     linked = model.shared()
-    total = rankings.total_patents(model).withColumns({"position": F.lit(1), "label": F.lit("patents")})
+    total = rankings.total_patents(model).selectExpr("1 AS position", "'patents' AS label", "total_patents AS n")
     sections = {
-        TOTAL: as_entries(total, "label", "total_patents"),
-        "top_inventors": as_entries(rankings.top_inventors(linked, top_n), "inventor_name"),
-        "top_companies": as_entries(rankings.top_companies(linked, top_n), "company_name"),
-        "country_trends": as_entries(rankings.patents_by_country(linked), "country"),
+        TOTAL: lambda: total,
+        "top_inventors": lambda: as_entries(rankings.top_inventors(linked, top_n), "inventor_name"),
+        "top_companies": lambda: as_entries(rankings.top_companies(linked, top_n), "company_name"),
+        "country_trends": lambda: as_entries(rankings.patents_by_country(linked), "country"),
     }
     if trend:
-        sections["trends_over_time"] = as_entries(rankings.patents_by_year(model), "year")
-    computed = run_together(total.sparkSession, {name: partial(held_locally, rows) for name, rows in sections.items()})
+        sections["trends_over_time"] = lambda: as_entries(rankings.patents_by_year(model), "year")
+
+    def compute(section: str) -> DataFrame:
+        return held_locally(sections[section]())
+
+    computed = run_together(total.sparkSession, {section: partial(compute, section) for section in sections})
     return stack_labelled("section", computed).coalesce(1)
 
 

@@ -16,7 +16,7 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -98,23 +98,27 @@ class Warehouse:
             args=[table, folder, load.id],
         )
 
-    def _replace(self, name: str, rows: DataFrame, load: _Load) -> int:
+    def _replace(self, name: str, table_of: Callable[[str], DataFrame], load: _Load) -> int:
         self._declare(name, load)
         loaded = Observation()
-        declared = ensure_columns(rows, self.spark.table(self._qualified(name)).schema)
+        declared = ensure_columns(table_of(name), self.spark.table(self._qualified(name)).schema)
         counted = _arrange(name, declared, load.buckets).observe(loaded, F.count("*").alias("rows"))
         counted.write.insertInto(self._qualified(name), overwrite=True)
         size = loaded.get["rows"]
         log.info("Loaded %s rows into %s", f"{size:,}", name)
         return size
 
-    def load(self, tables: Mapping[str, DataFrame], buckets: int | None = None) -> dict[str, int]:
+    def load(
+        self, tables: Mapping[str, DataFrame] | Callable[[str], DataFrame], buckets: int | None = None
+    ) -> dict[str, int]:
         """Recreate the four tables with the given rows and return their sizes.
 
-        The warehouse is marked incomplete until all four are in, so a stopped load is never mistaken for data.
+        Given a function from names to tables, none has to wait until the others are planned. The warehouse is marked
+        incomplete until all four are in, so a stopped load is never mistaken for data.
         """
         load = _Load(uuid.uuid4().hex, buckets or shuffle_partitions(self.spark))
-        steps = {name: partial(self._replace, name, tables[name], load) for name in WAREHOUSE_TABLES}
+        table_of = tables if callable(tables) else {name: tables[name] for name in WAREHOUSE_TABLES}.get
+        steps = {name: partial(self._replace, name, table_of, load) for name in WAREHOUSE_TABLES}
         self._record(load)
         self._create_database()
         sizes = run_together(self.spark, steps)

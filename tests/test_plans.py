@@ -7,7 +7,7 @@ import pytest
 
 from patloom.jobs import refresh
 from patloom.operators.ranking import held_locally
-from patloom.plans import model, rankings
+from patloom.plans import analyses, model, rankings
 from patloom.plans import reports as report_plans
 from patloom.queries import analytics, cleaning, deliveries, quality, reports
 from patloom.sources import multiline
@@ -102,3 +102,25 @@ def test_a_refresh_parses_each_delivered_file_once_and_none_of_its_own(spark, tm
     raw = golden.deliver(tmp_path / "raw")
     refresh.full_refresh(spark, raw, *(str(tmp_path / name) for name in ("clean", "warehouse", "reports")))
     assert sorted(parsed) == sorted(map(str, (tmp_path / "raw").iterdir()))
+
+
+@pytest.mark.parametrize("analysis", ["patents_by_country", "patent_details"])
+def test_stored_analyses_split_the_join_on_a_dominant_inventor(spark, analysis):
+    numbers = spark.range(0, 30_000, 1, 6).selectExpr("id", "string(id) AS key")
+    dominant = "if(id % 3 = 0, '0', key) AS inventor_id"
+    tables = {
+        "patents": numbers.selectExpr("key AS patent_id", "key AS title", "2020 AS year"),
+        "inventors": numbers.selectExpr("key AS inventor_id", "key AS name", "'US' AS country"),
+        "companies": numbers.selectExpr("key AS company_id", "key AS name"),
+        "relationships": numbers.selectExpr("key AS patent_id", dominant, "key AS company_id"),
+    }
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, scaled_down):
+        analyses.expose(tables)
+        assert "SortMergeJoin(skew=true) [inventor_id" in executed_plan(analyses.run_sql(spark, analysis))
