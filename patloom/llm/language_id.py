@@ -4,6 +4,7 @@ A text is cut into the longest phrases that occur in a language's reference text
 finds in one pass. The number of phrases estimates the cross-entropy, and the language that needs the fewest wins.
 """
 
+import json
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,6 +29,7 @@ MAX_MODEL_BYTES = 1 << 20
 
 _LETTER = r"\p{L}"
 _EXCERPT_CHARS = 256
+_OVERSAMPLING = 3
 _SLICE_BYTES = 4 << 20
 
 # Texts are parsed in lanes of this many bytes, thousands side by side. A phrase also ends where its lane does.
@@ -81,6 +83,27 @@ class CrossParser:
         return phrases
 
 
+def _sample_excerpts(labelled: DataFrame, each: int) -> pa.Table:
+    """``lang, text``: for each language, an excerpt of up to ``each`` documents, in the order of a hash."""
+    rows = labelled.select(
+        F.col("lang").cast("string").alias("lang"),
+        F.make_valid_utf8(whole_text()).alias("text"),
+        F.shiftrightunsigned(F.xxhash64("doc_id", whole_text()), 1).alias("draw"),
+    ).dropna(subset="lang")
+    sizes = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+
+    # Thinning by each language's size keeps what is ranked small, however many tasks read the corpus.
+    size = F.from_json(F.lit(json.dumps(sizes)), "map<string, long>")[F.col("lang")]
+    thinned = rows.where(F.col("draw") / 2.0**63 * size <= _OVERSAMPLING * each)
+    start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
+    excerpts = thinned.withColumn("text", F.substring("text", start, _EXCERPT_CHARS))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = excerpts.where(F.col("text").rlike(_LETTER)).withColumn("turn", turn).where(F.col("turn") <= each)
+    return drawn.toArrow().sort_by("turn")
+
+
 @lru_cache(maxsize=1)
 def _parsers(references: tuple[bytes, ...]) -> list[CrossParser]:
     return [CrossParser(reference) for reference in references]
@@ -100,21 +123,8 @@ class LanguageModel:
         The sample is bounded: each language gets at most ``reference_bytes`` of distinct excerpts, drawn by hash from
         all of its documents, and less where ``MAX_MODEL_BYTES`` would be exceeded.
         """
-        rows = labelled.select(
-            F.col("lang").cast("string").alias("lang"),
-            F.make_valid_utf8(whole_text()).alias("text"),
-            F.xxhash64("doc_id", whole_text()).alias("draw"),
-        )
-        start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-        excerpts = rows.withColumn("text", F.substring("text", start, _EXCERPT_CHARS))
-        usable = excerpts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        each = 2 * reference_bytes // _EXCERPT_CHARS + 1
-        drawn = usable.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        sample = drawn.where(F.col("turn") <= each).orderBy("turn").limit(MAX_LANGUAGES * each + 1).toArrow()
-
+        sample = _sample_excerpts(labelled, 2 * reference_bytes // _EXCERPT_CHARS + 1)
         languages = sorted(sample["lang"].unique().to_pylist())
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
         def reference(language: str) -> bytes:
             text = " ".join(sample.filter(pc.field("lang") == language)["text"].unique().to_pylist())
