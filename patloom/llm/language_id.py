@@ -97,8 +97,10 @@ def _sample_excerpts(labelled: DataFrame, each: int) -> pa.Table:
     # Thinning by each language's size keeps what is ranked small, however many tasks read the corpus.
     size = F.from_json(F.lit(json.dumps(sizes)), "map<string, long>")[F.col("lang")]
     thinned = rows.where(F.col("draw") / 2.0**63 * size <= _OVERSAMPLING * each)
-    start = F.pmod("draw", F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    excerpts = thinned.withColumn("text", F.substring("text", start, _EXCERPT_CHARS))
+    # A language with few documents makes up for it with longer excerpts.
+    length = (_EXCERPT_CHARS * F.greatest(each / size, F.lit(1))).cast("int")
+    start = F.pmod("draw", F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
+    excerpts = thinned.withColumn("text", F.substring("text", start, length))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = excerpts.where(F.col("text").rlike(_LETTER)).withColumn("turn", turn).where(F.col("turn") <= each)
     return drawn.toArrow().sort_by("turn")
