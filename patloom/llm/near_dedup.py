@@ -92,7 +92,7 @@ def loners(contents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links between the ``label`` values of a tile, from comparing rows that ``asks`` with those that ``answers``."""
+    """Links between the ``label`` values of a tile, found by comparing its ``asks`` and ``answers`` rows."""
     before, bits = tile["label"].to_numpy(), tile["bits"].to_numpy()
     labels, is_pending = before.copy(), tile["answers"].to_numpy().copy()
     sketches = flat_bytes(tile["sketch"].combine_chunks())[0].reshape(-1, HASHES)
@@ -115,7 +115,7 @@ class _Linker:
         self._similarity, self._scratch = similarity, scratch
         self._n_slices = F.ceil(F.sum(F.col("n_bytes") + _MEMBER_BYTES) / slice_bytes)
         self._members = stage(_neighbourhoods(texts, scratch), "members", scratch)
-        self._pivots, self._nodes = HotKeys(self._members, "pivot"), HotKeys(self._members, "node")
+        self._pivots = HotKeys(self._members, "pivot")
         self._sizes = stage(self._members.groupBy("pivot").agg(self._n_slices.alias("slices")), "sizes", scratch)
         wanted = texts.select("node", "address", "sketch").join(self._members.select("node").distinct(), "node")
         contents = wanted.join(_addressed(docs), "address").drop("address").dropDuplicates(["node"])
@@ -124,7 +124,7 @@ class _Linker:
     def _connect(self, tiles: DataFrame) -> DataFrame:
         """``node, component`` for the labels that the tiles link."""
         similarity = self._similarity
-        filled = self._nodes.lookup(tiles, self._contents).groupBy("pivot", "row", "column")
+        filled = lookup(tiles, self._contents, "node").groupBy("pivot", "row", "column")
         links = filled.applyInArrow(lambda tile: _link_tile(tile, similarity), "node long, neighbour long")
         return stage(connected_components(stage(links, "links", self._scratch)), "components", self._scratch)
 
@@ -165,7 +165,7 @@ class _Linker:
             return rows
         members = self._pivots.lookup(self._members, sliced)
         aside = loners(self._contents.join(members.select("node").distinct(), "node"), self._similarity)
-        members = self._nodes.lookup(members, stage(aside, "loners", self._scratch), "left_anti")
+        members = members.join(stage(aside, "loners", self._scratch), "node", "left_anti")
         members = follow(members.withColumn("label", F.col("node")), components)
         return follow(rows, self._connect(self._across_slices(members)))
 
