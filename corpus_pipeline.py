@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all rows that the stage
 the columns of their input, extra ones included. An empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patloom.llm.documents import read_documents
@@ -15,6 +17,7 @@ from patloom.llm.near_dedup import drop_near_duplicates
 from patloom.llm.packing import pack_documents
 from patloom.llm.queries import STANDARD_MIX
 from patloom.llm.staging import stage
+from patloom.session import build_session
 from patloom.storage.scratch import Scratch
 
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, apply in preparing:
             docs = stage(apply(spark, docs, sf_dir), name, scratch)
         return stage(last(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
