@@ -32,11 +32,16 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches of at most ``text_bytes`` of ``text`` plus one row, to bound memory."""
-    for batch in batches:
-        before = bounds_of(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)[:-1]
-        cuts = [*run_starts(before // text_bytes), batch.num_rows]
+    """The same rows in non-empty batches of at most ``text_bytes`` of ``text`` plus one row, to bound memory.
+
+    A Python worker outlives its task, so at the end Arrow is told to hand back the memory that it has set aside.
+    """
+    for batch in filter(len, batches):
+        before = bounds_of(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
+        n_slices = -(-before[-1] // text_bytes)
+        cuts = [*run_starts(before[:-1] * n_slices // before[-1]), batch.num_rows]
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

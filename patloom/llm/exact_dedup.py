@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from patloom.llm.arrays import binary_values, flat_bytes, ranges, slices
 from patloom.llm.documents import address, keep_rows, whole_text
-from patloom.llm.shipping import ship_library
 from patloom.llm.staging import stage
+from patloom.llm.workers import prepare_workers
 from patloom.operators.conform import stack_labelled
 from patloom.operators.skew import lookup
 from patloom.storage.scratch import Scratch
@@ -101,7 +101,7 @@ def name_documents(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     """
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         levels = [_name(_blocks(docs, block_bytes), scratch)]
         widest = levels[0].agg(F.max("width")).first()[0] or 1

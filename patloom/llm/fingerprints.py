@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patloom.llm.arrays import grams, slices
-from patloom.llm.shipping import ship_library
+from patloom.llm.workers import prepare_workers
 
 _SLICE_BYTES = 1 << 20
 _STRETCH_CHARS = 1 << 18
@@ -129,7 +129,7 @@ def fingerprint_documents(
     fingerprint. For each text column ``c`` in ``against`` there are also ``c_fingerprint``, ``near_c`` (the likeness
     of the two fingerprints, from 0 to 1) and ``c_passages`` (the passages that they share).
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     names = ["text", *against]
     texts = (F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name) for name in names)
     rows = docs.select(F.struct(*carry).alias("carried"), *texts)

@@ -7,7 +7,8 @@ finds in one pass. The number of phrases estimates the cross-entropy, and the la
 import json
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from patloom.llm.arrays import flat_bytes, ranges, slices
 from patloom.llm.automaton import SuffixAutomaton
 from patloom.llm.documents import whole_text
-from patloom.llm.shipping import ship_library
+from patloom.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 
@@ -30,7 +31,7 @@ MAX_MODEL_BYTES = 1 << 20
 _LETTER = r"\p{L}"
 _EXCERPT_CHARS = 256
 _OVERSAMPLING = 3
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 # Texts are parsed in lanes of this many bytes, thousands side by side. A phrase also ends where its lane does.
 _LANE_BYTES = 256
@@ -54,25 +55,39 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[~is_dropped], bounds - np.searchsorted(np.flatnonzero(is_dropped), bounds)
 
 
+class Reference(NamedTuple):
+    """A language's reference text as the moves of its suffix automaton, which is compact enough to broadcast."""
+
+    n_bytes: int
+    states: np.ndarray
+    symbols: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def of(cls, text: bytes) -> "Reference":
+        """Build the automaton of a text that is not empty."""
+        moves = SuffixAutomaton(text).moves
+        steps = [(state, byte, target) for state, targets in enumerate(moves) for byte, target in targets.items()]
+        states, symbols, targets = np.array(steps, np.int32).T
+        return cls(len(text), states.copy(), symbols.astype(np.uint8), targets.copy())
+
+
 class CrossParser:
-    """A reference's suffix automaton as a dense table, in which a byte that ends a phrase begins the next one.
+    """A reference's automaton as a dense table, in which a byte that ends a phrase begins the next one.
 
     An entry is twice the offset of the next state's row, plus one if the byte opens a phrase.
     """
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
+    def __init__(self, reference: Reference):
+        n_bytes, states, symbols, targets = reference
+        alphabet = symbols[states == 0]
         width = len(alphabet) + 2
         self._columns = np.ones(256, np.uint8)
         self._columns[[_PADDING, *alphabet]] = [0, *range(2, width)]
-        moves = SuffixAutomaton(reference).moves
-        steps = [(state, byte, target) for state, targets in enumerate(moves) for byte, target in targets.items()]
-        states, symbols, targets = np.array(steps).T
-        table = np.zeros((len(moves), width), np.int32)
-        table[states, self._columns[symbols]] = 2 * width * targets
-        table[0, 1:] += 1
-        self._table = np.where(table == 0, table[0], table).ravel()
-        self.bits_per_phrase = np.log2(len(reference)) + _PHRASE_BITS
+        openings = np.array([0, 1, *2 * width * targets[states == 0] + 1], np.int32)
+        self._table = np.tile(openings, targets.max() + 1)
+        self._table[states * width + self._columns[symbols]] = 2 * width * targets + (states == 0)
+        self.bits_per_phrase = np.log2(n_bytes) + _PHRASE_BITS
 
     def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of bytes."""
@@ -106,17 +121,40 @@ def _sample_excerpts(labelled: DataFrame, each: int) -> pa.Table:
     return drawn.toArrow().sort_by("turn")
 
 
-@lru_cache(maxsize=1)
-def _parsers(references: tuple[bytes, ...]) -> list[CrossParser]:
-    return [CrossParser(reference) for reference in references]
+def phrase_counts(parsers: list[CrossParser], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases that each parser needs for each text, and the number of bytes that were parsed per text."""
+    data, bounds = _letters(texts)
+    n_lanes = -(-np.diff(bounds) // _LANE_BYTES)
+    text = np.repeat(np.arange(len(texts)), n_lanes)
+    starts = bounds[text] + ranges(np.zeros_like(n_lanes), n_lanes) * _LANE_BYTES
+    lanes = sliding_window_view(np.pad(data, (0, _LANE_BYTES)), _LANE_BYTES)[starts]
+    lanes[np.arange(_LANE_BYTES) >= (bounds[text + 1] - starts)[:, None]] = _PADDING
+    lanes = np.ascontiguousarray(lanes.T)
+    return np.array([np.bincount(text, parser.count_phrases(lanes), len(texts)) for parser in parsers]), np.diff(bounds)
+
+
+def _guesses(languages: tuple[str, ...], parsers: list[CrossParser], texts: pa.Array) -> pa.StructArray:
+    winner, (score, phrase_bytes) = np.zeros(len(texts), int), np.zeros((2, len(texts)))
+    if languages:
+        phrases, sizes = phrase_counts(parsers, texts)
+        # A longer reference has longer phrases by chance, and makes each of them dearer to point to.
+        bits = np.array([[parser.bits_per_phrase] for parser in parsers])
+        normalised = phrases * bits / bits.max()
+        has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+        best = normalised.argmin(axis=0)
+        winner = (best + 1) * has_letter
+        score = has_letter / np.exp(normalised.min(axis=0) - normalised).sum(axis=0)
+        phrase_bytes = has_letter * sizes / np.maximum(phrases[best, np.arange(len(texts))], 1)
+    names = pa.array([UNDETERMINED, *languages]).take(winner)
+    return pa.StructArray.from_arrays([names, score, phrase_bytes], ["lang_pred", "score", "phrase_bytes"])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A reference text for each language, in the order of their names. Tasks build the automata from them."""
+    """A reference for each language, in the order of their names."""
 
     languages: tuple[str, ...]
-    references: tuple[bytes, ...]
+    references: tuple[Reference, ...]
 
     @classmethod
     def fit(cls, labelled: DataFrame, reference_bytes: int = 64 << 10) -> "LanguageModel":
@@ -128,39 +166,13 @@ class LanguageModel:
         sample = _sample_excerpts(labelled, 2 * reference_bytes // _EXCERPT_CHARS + 1)
         languages = sorted(sample["lang"].unique().to_pylist())
 
-        def reference(language: str) -> bytes:
+        def reference(language: str) -> Reference:
             text = " ".join(sample.filter(pc.field("lang") == language)["text"].unique().to_pylist())
-            return _letters(pa.array([text]))[0][: min(reference_bytes, MAX_MODEL_BYTES // len(languages))].tobytes()
+            letters, _ = _letters(pa.array([text]))
+            return Reference.of(letters[: min(reference_bytes, MAX_MODEL_BYTES // len(languages))].tobytes())
 
         return cls(tuple(languages), tuple(map(reference, languages)))
 
-    def phrase_counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The phrases that each language needs for each text, and the number of bytes that were parsed per text."""
-        data, bounds = _letters(texts)
-        n_lanes = -(-np.diff(bounds) // _LANE_BYTES)
-        text = np.repeat(np.arange(len(texts)), n_lanes)
-        starts = bounds[text] + ranges(np.zeros_like(n_lanes), n_lanes) * _LANE_BYTES
-        lanes = sliding_window_view(np.pad(data, (0, _LANE_BYTES)), _LANE_BYTES)[starts]
-        lanes[np.arange(_LANE_BYTES) >= (bounds[text + 1] - starts)[:, None]] = _PADDING
-        lanes = np.ascontiguousarray(lanes.T)
-        counts = [np.bincount(text, parser.count_phrases(lanes), len(texts)) for parser in _parsers(self.references)]
-        return np.array(counts), np.diff(bounds)
-
-    def _guesses(self, texts: pa.Array) -> pa.StructArray:
-        winner, (score, phrase_bytes) = np.zeros(len(texts), int), np.zeros((2, len(texts)))
-        if self.languages:
-            phrases, sizes = self.phrase_counts(texts)
-            # A longer reference has longer phrases by chance, and makes each of them dearer to point to.
-            bits = np.array([[parser.bits_per_phrase] for parser in _parsers(self.references)])
-            normalised = phrases * bits / bits.max()
-            has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-            best = normalised.argmin(axis=0)
-            winner = (best + 1) * has_letter
-            score = has_letter / np.exp(normalised.min(axis=0) - normalised).sum(axis=0)
-            phrase_bytes = has_letter * sizes / np.maximum(phrases[best, np.arange(len(texts))], 1)
-        names = pa.array([UNDETERMINED, *self.languages]).take(winner)
-        return pa.StructArray.from_arrays([names, score, phrase_bytes], ["lang_pred", "score", "phrase_bytes"])
-
     def guess(self, spark: SparkSession) -> Column:
         """The language of each row's whole ``text``, as a struct. No other column is looked at.
 
@@ -169,12 +181,14 @@ class LanguageModel:
         * ``score``: its share of belief if every further phrase makes a language e times less likely; 0 for ``und``.
         * ``phrase_bytes``: the mean length of its phrases, which is short for text that resembles no language.
         """
+        prepare_workers(spark)
+        languages, references = self.languages, spark.sparkContext.broadcast(self.references)
 
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            parsers = cache(lambda: [CrossParser(reference) for reference in references.value])
             parts = slices((pa.record_batch({"text": texts}) for texts in batches), _SLICE_BYTES)
-            return (self._guesses(part["text"]) for part in parts)
+            return (_guesses(languages, parsers(), part["text"]) for part in parts)
 
-        ship_library(spark)
         return F.arrow_udf(predict, _GUESS)(F.make_valid_utf8(whole_text()))
 
 

@@ -23,8 +23,8 @@ from patloom.graph.components import connected_components
 from patloom.llm.arrays import Words, flat_bytes, slices
 from patloom.llm.documents import address, keep_rows, whole_text
 from patloom.llm.minhash import HASHES, SIGNED, ShingleSets, Similarity
-from patloom.llm.shipping import ship_library
 from patloom.llm.staging import stage
+from patloom.llm.workers import prepare_workers
 from patloom.operators.skew import HotKeys, lookup
 from patloom.storage.scratch import Scratch
 
@@ -180,7 +180,7 @@ def near_duplicates(
     same answer. A text with too few words for a shingle has its whole sequence as its only one. A text that is null
     or has no words is linked with nothing. ``slice_bytes`` bounds what a task compares at once, not the result.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         signed = stage(_sign(docs, similarity), "signatures", scratch)
         texts = stage(_distinct_texts(signed), "texts", scratch)

@@ -6,10 +6,11 @@ plan's size then depends on the sequence length alone. Each piece takes the slot
 its length entitles it to.
 """
 
+import os
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,13 +22,11 @@ from pyspark.sql import functions as F
 from patloom.llm.arrays import binary_values, bounds_of, ranges, slices
 from patloom.llm.documents import ids_and_texts
 from patloom.llm.lineup import line_up
-from patloom.llm.shipping import ship_library
 from patloom.llm.staging import stage
 from patloom.llm.tokens import Encoder, default_tokenizer
+from patloom.llm.workers import prepare_workers
 
-_SLICE_BYTES = 2 << 20
-
-_encoder = lru_cache(maxsize=1)(Encoder)
+_SLICE_BYTES = 512 << 10
 
 
 class Layout(NamedTuple):
@@ -77,8 +76,8 @@ def _slot_runs(layouts: list[Layout]) -> pa.Table:
     return pa.Table.from_pylist(runs, pa.schema(dict.fromkeys(names, pa.int64())))
 
 
-def _cut(batch: pa.RecordBatch, definition: str, capacity: int, end_id: int) -> pa.RecordBatch:
-    ids, bounds = _encoder(definition).encode(batch["text"])
+def _cut(batch: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) -> pa.RecordBatch:
+    ids, bounds = encoder.encode(batch["text"])
     ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
     counts = -(-sizes // capacity)
     row, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
@@ -97,11 +96,14 @@ def _cut(batch: pa.RecordBatch, definition: str, capacity: int, end_id: int) ->
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize documents and cut those beyond ``capacity``. The tokenizer file need not exist on the executors."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut(batch, definition.value, capacity, end_id) for batch in slices(batches, _SLICE_BYTES))
+        # Spark already runs a task on every core, and each further thread would hold on to memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = cache(lambda: Encoder(definition.value))
+        return (_cut(batch, encoder(), capacity, end_id) for batch in slices(batches, _SLICE_BYTES))
 
     return ids_and_texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 

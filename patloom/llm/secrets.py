@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from patloom.llm.arrays import slices
 from patloom.llm.documents import ids_and_texts
-from patloom.llm.shipping import ship_library
 from patloom.llm.staging import stage
+from patloom.llm.workers import prepare_workers
 
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 
@@ -130,7 +130,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 20
     """
     if reach < 1:
         raise ValueError("reach must be positive")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     found = stage(_candidates(docs, rules).withColumn("row", F.monotonically_increasing_id()), "candidates")
     linked = _linked(found.select("row", F.explode("parts").alias("part")), reach)
     rows = found.join(linked.groupBy("row").agg(F.collect_set("part").alias("linked")), "row", "left")

@@ -14,8 +14,8 @@ TOKEN = np.dtype("<u4")
 # The bytes that a white-space character can begin with in UTF-8, along with the other ASCII control codes.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
-# The memory of encoded words is emptied at this many words, and longer ones never enter it.
-_REMEMBERED_WORDS = 500_000
+# The ids of this many short words are remembered. Those that are met first include the frequent ones.
+_REMEMBERED_WORDS = 300_000
 _REMEMBERED_BYTES = 40
 
 # The tokenizer is fastest on strings of about this many words.
@@ -81,14 +81,13 @@ class Encoder:
         return per_word.to_numpy(zero_copy_only=False).tolist()
 
     def _recall(self, words: pa.Array) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        has_room = len(self._known) < _REMEMBERED_WORDS
         spelled = words.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, spelled))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(missing, self._tokenize_words(words.take(np.array(missing, int)))):
             encoded[place] = ids
-            if len(spelled[place]) <= _REMEMBERED_BYTES:
+            if has_room and len(spelled[place]) <= _REMEMBERED_BYTES:
                 self._known[spelled[place]] = ids
         return encoded
 

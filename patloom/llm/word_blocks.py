@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patloom.llm.arrays import Words, binary_values, flat_bytes, run_starts, slices
-from patloom.llm.shipping import ship_library
 from patloom.llm.staging import stage
+from patloom.llm.workers import prepare_workers
 from patloom.session import shuffle_partitions
 from patloom.storage.scratch import Scratch
 
@@ -74,7 +74,7 @@ def word_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
                 }
             )
 
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     return texts.mapInArrow(encode, _BLOCKS)
 
 

@@ -1,4 +1,4 @@
-"""Makes this library importable in the Python tasks that the corpus operators run."""
+"""Gets a session ready for the Python tasks that the corpus operators run."""
 
 import io
 import threading
@@ -11,11 +11,13 @@ import patloom
 from patloom.storage import files
 from patloom.storage.scratch import new_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send the package to the executors, once per application. One that came by ``--py-files`` is there already."""
     package, context = Path(patloom.__file__).parent, spark.sparkContext
     with _lock:
@@ -29,3 +31,13 @@ def ship_library(spark: SparkSession) -> None:
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _supplied_applications.add(context.applicationId)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and bound Arrow batches unless the session has its own bound.
+
+    Tasks work on a few megabytes at a time, so larger batches would only take up memory in the JVM and in Python.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patloom.llm.arrays import Words, slices
 from patloom.llm.lineup import line_up
-from patloom.llm.shipping import ship_library
+from patloom.llm.workers import prepare_workers
 from tests import support
 from tests.llm.corpus import words_of
 
@@ -36,6 +36,15 @@ def test_a_dominant_group_is_ranked_by_all_tasks(spark):
 
 
 def test_the_library_is_sent_to_the_executors_once(spark):
-    ship_library(spark)
-    ship_library(spark)
+    prepare_workers(spark)
+    prepare_workers(spark)
     assert sum(path.endswith(".zip") and "/patloom-" in path for path in spark.sparkContext.listFiles) == 1
+
+
+def test_batches_are_bounded_unless_the_session_says_otherwise(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with support.settings(spark, {key: "1m"}):
+        prepare_workers(spark)
+        assert spark.conf.get(key) == "1m"
+    prepare_workers(spark)
+    assert spark.conf.get(key) == "8m"

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from patloom.llm import queries
 from patloom.llm.documents import read_documents
-from patloom.llm.language_id import LanguageModel, identify_languages, keep_identified
+from patloom.llm.language_id import (
+    CrossParser,
+    LanguageModel,
+    Reference,
+    identify_languages,
+    keep_identified,
+    phrase_counts,
+)
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import frame, rows
 
@@ -32,7 +39,7 @@ def test_phrases_are_the_longest_substrings_of_the_known_text(known, text):
     while start < len(text):
         ends = (end for end in range(start + 1, len(text) + 1) if text[start:end] in known)
         phrases, start = phrases + 1, max(ends, default=start + 1)
-    counts, sizes = LanguageModel(("x",), (known.encode(),)).phrase_counts(pa.array(["cab", text, "d"]))
+    counts, sizes = phrase_counts([CrossParser(Reference.of(known.encode()))], pa.array(["cab", text, "d"]))
     assert (counts[0, 1], sizes[1]) == (phrases, len(text))
 
 
@@ -46,7 +53,7 @@ def test_unseen_sentences(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    twins = LanguageModel(("a", "b"), (b"same text",) * 2)
+    twins = LanguageModel(("a", "b"), (Reference.of(b"same text"),) * 2)
     assert identify_languages(documents(spark, ["same"]), twins).first()[1:3] == ("a", 0.5)
 
 
