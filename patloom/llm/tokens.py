@@ -1,10 +1,13 @@
 """Token ids for batches of texts."""
 
+import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 from patloom.llm.arrays import binary_values, bounds_of, flat_bytes, ranges
@@ -21,6 +24,10 @@ _REMEMBERED_BYTES = 40
 # The tokenizer is fastest on strings of about this many words.
 _WORDS_PER_CALL = 128
 
+# How a byte-level tokenizer splits text, and the bytes that its vocabulary spells as themselves.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+
 
 def default_tokenizer() -> str:
     """The path of the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -42,6 +49,18 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _by_ranks(model: dict, n_added: int) -> tiktoken.Encoding | None:
+    """A byte-level model for the much faster ``tiktoken``, if its ids are the ranks of its merges as trained."""
+    vocabulary, merges = model["vocab"], model.get("merges", [])
+    ids = [vocabulary["".join(pair).replace(" ", "")] for pair in merges]
+    size = 256 + len(merges)
+    if not merges or model.get("dropout") or ids != list(range(256, size)) or len(vocabulary) > size + n_added:
+        return None
+    as_bytes = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), 256))
+    ranks = {token.translate(as_bytes).encode("latin-1"): rank for token, rank in vocabulary.items() if rank < size}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Gives exactly a tokenizer's ids, without special tokens. A byte-level one is run only on words that are new."""
 
@@ -58,9 +77,18 @@ class Encoder:
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_SPACE_LEADS, *(content[0] for content in added.values())]] = False
 
+        # The two libraries may know different versions of Unicode, so the faster one gets only plain Latin text.
+        self._fast = _by_ranks(json.loads(definition)["model"], len(added)) if self._by_word else None
+        leads = re.escape("".join(content.decode()[0] for content in added.values()))
+        self._unusual = re.compile(f"[\u0250-\U0010ffff{leads}]")
+
+    def _ids(self, text: str) -> list[int]:
+        if self._fast and not self._unusual.search(text):
+            return self._fast.encode_ordinary(text)
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+        ids = list(map(self._ids, texts.cast(pa.string()).to_pylist()))
         return np.fromiter(chain.from_iterable(ids), TOKEN), bounds_of(list(map(len, ids)))
 
     def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
