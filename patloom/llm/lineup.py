@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patloom.operators.skew import HotKeys
 from patloom.session import shuffle_partitions
 
 _STRETCHES_PER_PARTITION = 4
@@ -12,16 +13,32 @@ def _total_before(amount: Column, window) -> Column:
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
 
 
+def stretch_of(rows: DataFrame) -> Column:
+    """A key that rises with each row's ``draw``, a 64-bit hash, and cuts a staged table into even stretches.
+
+    The draw's leading bits do that, except for the repeats of one row, which all draw alike. Where they are too many
+    for one task they get stretches of their own, by their place in the stored files, which is the same in every scan.
+    """
+    bits = (_STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+    leading, repeated = F.shiftright("draw", 64 - bits), HotKeys(rows, "draw").slices
+    if repeated is None:
+        return leading
+    # There are at most two such draws per shuffle partition.
+    draws, slices = (F.lit(list(column)) for column in zip(*sorted(repeated.collect())))
+    passed = F.size(F.filter(draws, lambda draw: draw < F.col("draw")))
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    part = F.when(F.get(draws, passed) == F.col("draw"), 1 + F.pmod(place, F.get(slices, passed))).otherwise(0)
+    return F.struct(leading.alias("leading"), passed.alias("passed"), part.alias("part"))
+
+
 def line_up(rows: DataFrame, group: str, amount: Column, facts: DataFrame | None = None) -> DataFrame:
     """Add ``before``: the total ``amount`` of the rows of the same ``group`` that come earlier.
 
-    Rows are ordered by their ``draw``, a 64-bit hash. Its leading bits cut every group into even stretches, so no
-    task sorts more than a stretch, and how many there are does not change the result. ``facts`` has one row per
-    group; its columns reach the rows by way of the stretches, which spreads a dominant group over all tasks.
-    The ``group`` column must not be null.
+    ``rows`` is a staged table, and is ordered by its ``draw``. No task sorts more than one of a group's stretches,
+    and how many there are does not change the result. ``facts`` has one row per group; its columns reach the rows by
+    way of the stretches, which spreads a dominant group over all tasks. The ``group`` column must not be null.
     """
-    bits = (_STRETCHES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    rows = rows.withColumn("stretch", F.shiftright("draw", 64 - bits))
+    rows = rows.withColumn("stretch", stretch_of(rows))
     totals = rows.groupBy(group, "stretch").agg(F.sum(amount).alias("total"))
     earlier = _total_before(F.col("total"), Window.partitionBy(group).orderBy("stretch"))
     stretches = totals.select(group, "stretch", earlier.alias("before"))
