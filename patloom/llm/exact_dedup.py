@@ -29,16 +29,24 @@ _PLACE_TYPES = ", ".join(f"{name} long" for name in _PLACE)
 _NAMED = f"{_PLACE_TYPES}, name long, border binary"
 
 
+def count_repeats(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One row for each ``doc_id, variant`` and how many there were, so that a much repeated row is shuffled rarely."""
+    ids = batch["doc_id"]
+    keys = np.column_stack([ids.is_null().cast(pa.int64()), ids.fill_null(0), batch["variant"]])
+    _, firsts, copies = np.unique(keys, axis=0, return_index=True, return_counts=True)
+    return (batch if len(firsts) == len(batch) else batch.take(firsts)), copies
+
+
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each ``symbol`` with its ``place`` among the ``width`` blocks of its document. An empty text is one block."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch, copies in map(count_repeats, slices(batches, _SLICE_BYTES)):
             data, bounds = flat_bytes(batch["text"])
             widths = np.maximum(-(-np.diff(bounds) // block_bytes), 1)
             row, place = np.repeat(np.arange(len(widths)), widths), ranges(np.zeros_like(widths), widths)
             symbols = binary_values(data, np.append(bounds[row] + place * block_bytes, len(data)))
-            columns = [batch["doc_id"].take(row), batch["variant"].take(row), place, widths[row], np.ones_like(row)]
+            columns = [batch["doc_id"].take(row), batch["variant"].take(row), place, widths[row], copies[row]]
             yield pa.record_batch([*columns, symbols], names=[*_PLACE, "symbol"])
 
     texts = docs.select(address().alias("address"), whole_text().cast("binary").alias("text"))

@@ -13,7 +13,9 @@ from patloom.llm.mixing import Mix, Recipe, cycling_weights
 from patloom.llm.near_dedup import near_duplicates
 from patloom.llm.packing import pack_documents
 from patloom.llm.secrets import scan_secrets
+from patloom.llm.staging import stage
 from patloom.llm.substring_dedup import remove_repeated_spans
+from patloom.operators.skew import lookup
 
 STANDARD_MIX = Recipe(cycling_weights([5, 2, 1]), budget=1.0, max_epochs=3)
 
@@ -27,9 +29,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row, the largest id with the same text and how many rows have that text. One of them is ``kept``."""
     docs = read_documents(spark, data_dir)
-    digests = docs.select(address().alias("address"), F.sha2(whole_text(), 256).alias("text_sha256")).distinct()
-    rows = exact_duplicates(docs).join(digests, "address").withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
-    return rows.selectExpr("doc_id", "keep_id", "group_size", "kept AND copy = 1 AS kept", "text_sha256")
+    digests = docs.select(address().alias("address"), F.sha2(whole_text(), 256).alias("text_sha256"))
+    digests = stage(digests.withColumn("row", F.monotonically_increasing_id()), "digests")
+    firsts = digests.groupBy("address").agg(F.min("row").alias("first_row"))
+    rows = lookup(digests, exact_duplicates(docs).join(firsts, "address"), "address")
+    return rows.selectExpr("doc_id", "keep_id", "group_size", "kept AND row = first_row AS kept", "text_sha256")
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
