@@ -111,14 +111,24 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 class _Linker:
     """Connects the texts of all neighbourhoods, tile by tile."""
 
-    def __init__(self, docs: DataFrame, texts: DataFrame, similarity: Similarity, slice_bytes: int, scratch: Scratch):
+    def __init__(
+        self,
+        docs: DataFrame,
+        repeats: HotKeys,
+        texts: DataFrame,
+        similarity: Similarity,
+        slice_bytes: int,
+        scratch: Scratch,
+    ):
         self._similarity, self._scratch = similarity, scratch
         self._n_slices = F.ceil(F.sum(F.col("n_bytes") + _MEMBER_BYTES) / slice_bytes)
         self._members = stage(_neighbourhoods(texts, scratch), "members", scratch)
         self._pivots = HotKeys(self._members, "pivot")
         self._sizes = stage(self._members.groupBy("pivot").agg(self._n_slices.alias("slices")), "sizes", scratch)
         wanted = texts.select("node", "address", "sketch").join(self._members.select("node").distinct(), "node")
-        contents = wanted.join(_addressed(docs), "address").drop("address").dropDuplicates(["node"])
+        # The repeats of a row differ in nothing but the task that reads them, and any one of them will do.
+        offered = _addressed(docs).withColumn("reader", F.spark_partition_id())
+        contents = repeats.lookup(offered, wanted).select("node", "sketch", "text").dropDuplicates(["node"])
         self._contents = stage(contents, "candidates", scratch)
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
@@ -184,11 +194,13 @@ def near_duplicates(
     with Scratch(docs.sparkSession) as scratch:
         signed = stage(_sign(docs, similarity), "signatures", scratch)
         texts = stage(_distinct_texts(signed), "texts", scratch)
-        linker = _Linker(docs, texts, similarity, slice_bytes, scratch)
+        linker = _Linker(docs, HotKeys(signed, "address"), texts, similarity, slice_bytes, scratch)
         labelled = linker.label(texts.select("node", "digest", "address"))
         keepers = labelled.groupBy("label").agg(_first_address().alias("keeper"))
         by_digest = lookup(labelled, keepers, "label").select("digest", "keeper")
-        rows = lookup(signed.select("address", "n_shingles", "digest"), by_digest, "digest", "left")
+        # With their places in the stored files, even the repeats of one row can be spread over tasks.
+        rows = signed.select("address", "n_shingles", "digest", "_metadata.row_index")
+        rows = lookup(rows, by_digest, "digest", "left")
         verdicts = rows.withColumn("keeper", F.coalesce("keeper", "address")).selectExpr(
             "address", "address.doc_id", "n_shingles", "keeper.doc_id AS component_id", "address = keeper AS kept"
         )
