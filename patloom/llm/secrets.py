@@ -28,8 +28,9 @@ SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 class Rule(NamedTuple):
     """How to find one kind of part.
 
-    Matches are leftmost and do not overlap. The part is the last group that matched, or else the whole match, and
-    it is dropped unless ``accepts`` it. The pattern must suit both RE2 and Python's ``re``.
+    Matches are leftmost and do not overlap. A match's value is the last group that matched, or else all of it, and
+    the match is dropped unless ``accepts`` that value. The part is the value, or with ``whole_match`` also the name
+    that introduces it. The pattern must suit both RE2 and Python's ``re``.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Rule(NamedTuple):
     weak: bool
     pattern: str
     accepts: Callable[[str], bool] = bool
+    whole_match: bool = False
 
 
 def _is_mixed(value: str) -> bool:
@@ -51,7 +53,7 @@ _IN_URL = r"[^\s:/@]{1,128}"
 
 # Strong rules come first. Parts that start at the same place are listed in this order.
 RULES = (
-    Rule("assign", SECRET, False, _ASSIGNED, lambda value: len(value) >= 6),
+    Rule("assign", SECRET, False, _ASSIGNED, lambda value: len(value) >= 6, whole_match=True),
     Rule("access", IDENTIFIER, False, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", SECRET, False, r"[0-9a-f]{24,}"),
     Rule("password", SECRET, True, rf"{_ASSIGNED}|(?i:pwd|\bpass|_pass){_IS}{_VALUE}|://{_IN_URL}:({_IN_URL})@"),
@@ -73,13 +75,14 @@ _FOUND = (
 
 
 def _parts(text: str, rules: list[tuple[int, Rule]]) -> Iterator[tuple]:
-    """A text's candidates. A weak one adds nothing where an earlier rule found the very same span."""
+    """A text's candidates. A weak one adds nothing where an earlier rule found the very same value."""
     breaks, seen = [found.end() for found in _SCOPE_BREAK.finditer(text)], set()
     for number, rule in rules:
         for found in re.finditer(rule.pattern, text, re.ASCII):
-            start, end = span = found.span(found.lastindex or 0)
-            if rule.accepts(text[start:end]) and not (rule.weak and span in seen):
-                seen.add(span)
+            value = found.lastindex or 0
+            if rule.accepts(found[value]) and not (rule.weak and found.span(value) in seen):
+                seen.add(found.span(value))
+                start, end = found.span(0 if rule.whole_match else value)
                 yield start, number, end, bisect_right(breaks, start), rule.kind, rule.role, rule.weak
 
 

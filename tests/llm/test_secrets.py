@@ -28,7 +28,7 @@ def test_weak_parts_are_reported_only_with_a_complementary_part(spark):
         f"id {ACCESS}\nsecret is {KEY}": [("access", ACCESS), ("key", KEY)],
         f"id {ACCESS}\n \nanother scope {KEY}": [("access", ACCESS)],
         "login: ada\nPassword: abc": [("user", "ada"), ("password", "abc")],
-        "host = db.example.com token=longenough": [("endpoint", "db.example.com"), ("assign", "longenough")],
+        "host = db.example.com token=longenough": [("endpoint", "db.example.com"), ("assign", "token=longenough")],
         "😀 postgres://ada:pw@db.example.com:5432/x": [
             ("user", "ada"),
             ("password", "pw"),
@@ -60,7 +60,7 @@ def test_strong_spans_equal_plain_regular_expressions(spark, tmp_path):
     result = rows(queries.secret_spans(spark, str(tmp_path)))
     for text, (_, *counts, digest, listed) in zip(texts, result, strict=True):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in kinds.items()
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -71,6 +71,16 @@ def test_strong_spans_equal_plain_regular_expressions(spark, tmp_path):
         assert [name for name in listed.split(",") if name.startswith(tuple(kinds))] == names
 
 
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    texts = [f'😀 "Api_Key" : "{HEX}"', "password=short"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:3:39,hex:15:39"
+    assert rows(queries.secret_spans(spark, str(tmp_path))) == [
+        (0, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     planted = odd_docs.withColumn("text", odd_docs.text.substr(1, 0)).replace("", f"user=ada {HEX}", "text")
     result = scan_secrets(planted).collect()
