@@ -10,20 +10,25 @@ tied, unless the mark is so common that different people would often share it by
 
 Ids and names are the blocks, and everything is tied to the first holder of a mark in its block, never compared in
 pairs. Ids are only tested for equality, so renaming them does not change who is grouped with whom.
+
+Marks are numbers, and are stored and rated once per patent. They are handed out only to the mentions that they can
+decide something for: those of an id that one place does not already hold together, and those of namesakes.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patloom.functions.text import word_key
 from patloom.graph.components import connected_components
-from patloom.operators.conform import stack_labelled
+from patloom.operators.conform import stack
 from patloom.operators.dedupe import keep_first
 from patloom.operators.skew import HotKeys, LargeGroups, lookup, tiled_join
 from patloom.plans import cleaning
 from patloom.plans.model import ExtractModel
 from patloom.schemas import ROW_ID, UNKNOWN_INVENTOR
-from patloom.storage.scratch import materialize
+from patloom.storage.scratch import materialize, materialize_all
 
 # How many of the other people in a block may be expected to hold a mark by chance, for it to count as a tie. Mentions
 # that were delivered under one id get the benefit of the doubt. Namesakes do not, least of all for a shared owner.
@@ -36,56 +41,117 @@ _UNSEEN = 100
 _CAREER_YEARS = 50
 
 
-def _mentions(model: ExtractModel) -> DataFrame:
-    """One numbered ``mention`` per patent and inventor id, with its name key, place and year.
+def _code(kind: str, column: str, seed: int) -> Column:
+    """The number that stands for an id as a mark of one kind."""
+    return F.xxhash64(F.lit(seed), F.lit(kind), column)
+
+
+def _seed_without_collisions(model: ExtractModel) -> int:
+    """The first seed under which no two marks have the same code, so that comparing codes is exact."""
+    inventors, owners = cleaning.inventor_rows(model.raw("inventors")), cleaning.company_rows(model.raw("companies"))
+    columns = {
+        "place": inventors.select("location_id"),
+        "colleague": inventors.select("inventor_id"),
+        "owner": owners.select("company_id"),
+    }
+
+    def collides(seed: int) -> bool:
+        codes = stack(
+            ids.toDF("id").distinct().select(_code(kind, "id", seed).alias("code")) for kind, ids in columns.items()
+        )
+        return codes.groupBy("code").count().where("count > 1").count() > 0
+
+    return next(seed for seed in count() if not collides(seed))
+
+
+def _mentions(model: ExtractModel, seed: int) -> DataFrame:
+    """One numbered ``mention`` per patent and inventor id, with its name key, year and coded ``inventor, place``.
 
     A name of one word, or an initial and one word, is too little to match on and gives no key.
     """
     rows = cleaning.inventor_rows(model.raw("inventors")).dropna(subset="patent_id")
-    dated = model.large_teams.lookup(keep_first(rows, ["patent_id", "inventor_id"]), model.patent_years, "left")
-    key = word_key("name")
-    name_key = F.when((F.col("name") != UNKNOWN_INVENTOR) & key.rlike(r"\S\S .*\S\S"), key)
-    described = dated.withColumns({"name_key": name_key, "mention": F.monotonically_increasing_id()})
-    return materialize(described.drop("name", "country"), "mentions")
+    rows = rows.withColumns({"place": _code("place", "location_id", seed), "placed": F.isnotnull("location_id")})
+    firsts = keep_first(model.large_teams.cluster(rows.drop("location_id", "country")), ["patent_id", "inventor_id"])
+    dated = model.large_teams.lookup(firsts, model.patent_years, "left").withColumn("key", word_key("name"))
+    name_key = F.when((F.col("name") != UNKNOWN_INVENTOR) & F.col("key").rlike(r"\S\S .*\S\S"), F.col("key"))
+    numbers = {"inventor": _code("colleague", "inventor_id", seed), "mention": F.monotonically_increasing_id()}
+    return materialize(dated.withColumns({"name_key": name_key, **numbers}).drop("name", "key"), "mentions")
 
 
-def _marks(model: ExtractModel, mentions: DataFrame) -> DataFrame:
-    """``mention, inventor_id, kind, mark, chance``: how likely someone else is to hold that mark too.
+class _Marks:
+    """The marks of the mentions, each with its ``chance``: how likely someone else is to hold that mark too.
 
     That is the mark's share of the other inventors or of the other patents, whichever is less. So neither one prolific
     inventor nor one large team makes a mark common.
+
+    * ``stays``: the ``first`` and the number of ``mentions`` for each ``inventor, place, placed``.
+    * ``places``: ``place, chance``.
+    * ``lone``: the ``patent_id`` of each patent with one inventor and no owner.
     """
-    teams, own = LargeGroups(mentions, "patent_id"), mentions.select("patent_id", "mention", "inventor_id")
-    owners = tiled_join(own, model.company_pairs.toDF("patent_id", "mark"), teams, model.large_consortia)
-    colleagues = tiled_join(own, mentions.select("patent_id", F.col("inventor_id").alias("mark")), teams, teams)
-    kinds = {
-        "place": mentions.withColumn("mark", F.col("location_id")).dropna(subset="mark"),
-        "owner": owners,
-        "colleague": colleagues.where("mark != inventor_id"),
-    }
-    columns = [*own.columns, "mark"]
-    marks = materialize(stack_labelled("kind", {kind: rows.select(columns) for kind, rows in kinds.items()}), "marks")
-    holders = [F.count_distinct("inventor_id"), F.count_distinct("patent_id")]
-    totals = mentions.agg(*holders).first()
-    shares = (F.greatest(n - 1, F.lit(1)) / (total + _UNSEEN) for n, total in zip(holders, totals))
-    chances = marks.groupBy("kind", "mark").agg(F.least(*shares).alias("chance"))
-    return materialize(lookup(marks, chances, ["kind", "mark"]).drop("patent_id"), "rated-marks")
+
+    def __init__(self, model: ExtractModel, mentions: DataFrame, seed: int):
+        staff = mentions.select("patent_id", "inventor")
+        teams = self._teams = LargeGroups(staff, "patent_id")
+        owners = model.company_pairs.select("patent_id", _code("owner", "company_id", seed).alias("mark"))
+        stays = mentions.groupBy("inventor", "place", "placed")
+        stored = materialize_all(
+            {
+                "stays": stays.agg(F.min("mention").alias("first"), F.count("*").alias("mentions")),
+                "owners": owners,
+                "teams": staff.groupBy("patent_id").agg(F.count("*").alias("size")),
+            }
+        )
+        self.stays, owners, sizes = stored.values()
+        self.lone = sizes.where("size = 1").join(owners.select("patent_id").distinct(), "patent_id", "left_anti")
+        colleagues = staff.toDF("patent_id", "mark")
+        totals = self.stays.select("inventor").distinct().count(), sizes.count()
+
+        def rate(by_inventor: DataFrame, by_patent: DataFrame) -> DataFrame:
+            """``mark, chance`` from one row for each inventor and one for each patent that has the mark."""
+            uses = by_inventor.select("mark", F.lit(True).alias("own")).union(by_patent.select("mark", F.lit(False)))
+            holders = F.count_if("own"), F.count_if(~F.col("own"))
+            shares = (F.greatest(n - 1, F.lit(1)) / (total + _UNSEEN) for n, total in zip(holders, totals))
+            return uses.groupBy("mark").agg(F.least(*shares).alias("chance"))
+
+        def at_places(rows: DataFrame, *holder: str) -> DataFrame:
+            return rows.where("placed").select(F.col("place").alias("mark"), *holder)
+
+        def held(offered: DataFrame, groups: HotKeys) -> DataFrame:
+            return tiled_join(staff, offered, teams, groups).select("inventor", "mark").distinct()
+
+        # Two colleagues hold each other, so one direction of their link stands for both.
+        links = held(colleagues, teams).where("inventor < mark")
+        chances = materialize_all(
+            {
+                "place": rate(at_places(self.stays), at_places(mentions, "patent_id").distinct()),
+                "owner": rate(held(owners, model.large_consortia), model.large_consortia.lookup(owners, sizes)),
+                "colleague": rate(
+                    links.select(F.explode(F.array("inventor", "mark")).alias("mark")),
+                    teams.lookup(colleagues, sizes.where("size > 1")),
+                ),
+            }
+        )
+        self.places = chances["place"].withColumnRenamed("mark", "place")
+        rated = (
+            lookup(rows, chances[kind], "mark").withColumn("is_owner", F.lit(kind == "owner"))
+            for kind, rows in (("owner", owners), ("colleague", colleagues))
+        )
+        self._by_patent = materialize(stack(rated), "rated-marks")
+        self._crowded = LargeGroups(self._by_patent, "patent_id")
+
+    def through_patents(self, mentions: DataFrame) -> DataFrame:
+        """Some mentions, repeated with ``mark, is_owner, chance`` for each of their owners and colleagues."""
+        return tiled_join(mentions, self._by_patent, self._teams, self._crowded).where("mark != inventor")
 
 
 def _connect(holdings: DataFrame) -> DataFrame:
-    """``node, component`` for the nodes that are connected by holding one ``kind, mark`` in one ``block``."""
-    tie = ["block", "kind", "mark"]
+    """``node, component`` for the nodes that are connected by holding one ``mark`` in one ``block``."""
+    tie = ["block", "mark"]
     holdings = materialize(holdings.select("node", *tie).distinct(), "ties")
     firsts = holdings.groupBy(tie).agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
     return materialize(connected_components(lookup(holdings, firsts.where("holders > 1"), tie)), "groups")
 
 
-def _follow(rows: DataFrame, column: str, groups: DataFrame, name: str) -> DataFrame:
-    """Add as ``name`` the component of each row's ``column``, or that column's own value if it is in none."""
-    joined = lookup(rows, groups.withColumnRenamed("node", column), column, "left")
-    return materialize(joined.withColumn(name, F.coalesce("component", column)).drop("component"), name)
-
-
 def _commonest_name() -> Column:
     return F.mode("name_key", deterministic=True)
 
@@ -100,18 +166,33 @@ def _compare_with_main(parts: DataFrame, *keys: str) -> DataFrame:
     return lookup(parts, mains, keys).withColumn("belongs", F.expr("own.standing = main.standing") | fits)
 
 
-def _split_ids(mentions: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add each mention's ``profile``: its id, and for a part that was cut off also that part's first patent."""
+def _anchor(mentions: DataFrame, marks: _Marks) -> DataFrame:
+    """Add the ``rivals`` of each id that may hide several people, and one ``node`` for the mentions a place ties."""
     # An id is taken to hide at most one further person for each further place.
-    rivals = mentions.groupBy("inventor_id").agg((F.count_distinct("location_id") - 1).alias("rivals"))
-    telling = lookup(marks, rivals, "inventor_id").where(F.col("chance") * F.col("rivals") <= CHANCE_WITHIN_ID)
-    tied = _connect(telling.withColumnsRenamed({"mention": "node", "inventor_id": "block"}))
-    accompanied = marks.where("kind != 'place'").select("mention", F.lit(True).alias("accompanied")).distinct()
-    parted = _follow(mentions.join(accompanied, "mention", "left"), "mention", tied, "part")
+    pieces = F.sum(F.when(F.col("placed"), 1).otherwise(F.col("mentions")))
+    ids = marks.stays.groupBy("inventor").agg((F.count_if("placed") - 1).alias("rivals"), pieces.alias("pieces"))
+    doubtful = lookup(marks.stays, ids.where("pieces > 1"), "inventor")
+    rated = HotKeys(marks.stays, "place").lookup(doubtful, marks.places, "left")
+    anchor = F.when(F.col("chance") * F.col("rivals") <= CHANCE_WITHIN_ID, F.col("first"))
+    anchors = materialize(rated.select("inventor", "place", "rivals", anchor.alias("node")), "anchors")
+    anchored = lookup(mentions, anchors, ["inventor", "place"], "left")
+    return materialize(anchored.withColumn("node", F.coalesce("node", "mention")).drop("mention"), "anchored")
+
+
+def _split_ids(mentions: DataFrame, marks: _Marks) -> DataFrame:
+    """Add each mention's ``profile``: its id, and for a part that was cut off also that part's first patent."""
+    anchored = _anchor(mentions, marks)
+    doubtful, settled = anchored.where("rivals IS NOT NULL"), anchored.where("rivals IS NULL")
+    holdings = marks.through_patents(doubtful.select("patent_id", "inventor", "node", "rivals"))
+    telling = holdings.where(F.col("chance") * F.col("rivals") <= CHANCE_WITHIN_ID)
+    tied = _connect(telling.withColumnRenamed("inventor", "block"))
+    lone = materialize(marks.lone.select("patent_id", F.lit(True).alias("lone")), "lone-patents")
+    parted = HotKeys(doubtful, "node").lookup(lookup(doubtful, lone, "patent_id", "left"), tied, "left")
+    parted = materialize(parted.withColumn("part", F.coalesce("component", "node")).drop("component", "node"), "part")
 
     facts = F.struct(
         F.struct(-F.count("*"), F.min(ROW_ID)).alias("standing"),
-        ((F.count("location_id") > 0) & (F.count("accompanied") > 0)).alias("telling"),
+        (F.bool_or("placed") & F.bool_or(F.isnull("lone"))).alias("telling"),
         F.split(_commonest_name(), " ").alias("name"),
         F.min("year").alias("since"),
         F.max("year").alias("until"),
@@ -123,8 +204,10 @@ def _split_ids(mentions: DataFrame, marks: DataFrame) -> DataFrame:
     others = materialize(others.withColumn("name", F.concat_ws(" ", "own.name")), "other-parts")
     name = F.concat_ws("#", "inventor_id", F.expr("if(belongs, main, own).first_patent"))
     named = _compare_with_main(others, "inventor_id", "name").select("part", name.alias("profile"))
-    profiled = lookup(parted, named, "part", "left").withColumn("profile", F.coalesce("profile", "inventor_id"))
-    return materialize(profiled.select("mention", "patent_id", "inventor_id", "name_key", "profile"), "profiles")
+    profiled = lookup(parted, materialize(named, "cut-parts"), "part", "left")
+    columns = ["patent_id", "inventor_id", "inventor", "place", "name_key"]
+    split = materialize(profiled.select(*columns, F.coalesce("profile", "inventor_id").alias("profile")), "profiles")
+    return split.union(settled.select(*columns, F.col("inventor_id").alias("profile")))
 
 
 def _sharing_a_patent(mentions: DataFrame, column: str) -> DataFrame:
@@ -132,22 +215,38 @@ def _sharing_a_patent(mentions: DataFrame, column: str) -> DataFrame:
     return mentions.groupBy("patent_id", column).count().where("count > 1").drop("count")
 
 
-def _join_namesakes(profiles: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add each mention's ``person``, which is the same for the profiles of one person."""
-    names = materialize(profiles.groupBy("profile").agg(_commonest_name().alias("block")).dropna(), "names")
-    blocks = names.groupBy("block").agg((F.count("*") - 1).alias("rivals")).where("rivals > 0")
-    candidates = materialize(lookup(profiles, lookup(names, blocks, "block"), "profile"), "namesakes")
+def _was_split() -> Column:
+    return F.col("profile") != F.col("inventor_id")
+
+
+def _join_namesakes(profiles: DataFrame, prolific: HotKeys, marks: _Marks) -> DataFrame:
+    """``profile, person_id`` for the profiles that are one person with some other."""
+    facts = _commonest_name().alias("name"), F.bool_and(_was_split()).alias("was_split")
+    names = profiles.groupBy("profile").agg(*facts).dropna()
+    names = materialize(names.withColumn("node", F.monotonically_increasing_id()), "names")
+    blocks = names.groupBy("name").agg(F.min("node").alias("block"), (F.count("*") - 1).alias("rivals"))
+    namesakes = lookup(names, blocks.where("rivals > 0"), "name").select("profile", "node", "block", "rivals")
+    candidates = prolific.lookup(profiles.drop("inventor_id", "name_key"), materialize(namesakes, "namesakes"))
+    candidates = materialize(candidates.drop("profile"), "candidates")
 
     # Namesakes on one patent share its owners and inventors for that reason alone, which is no evidence.
     apart = lookup(candidates, _sharing_a_patent(candidates, "block"), ["patent_id", "block"], "left_anti")
-    allowed = F.map_from_arrays(F.lit(list(CHANCE_BETWEEN_IDS)), F.lit(list(CHANCE_BETWEEN_IDS.values())))
-    holdings = lookup(marks, apart.select("mention", F.col("profile").alias("node"), "block", "rivals"), "mention")
-    tied = _connect(holdings.where(F.col("chance") * F.col("rivals") <= allowed[F.col("kind")]))
+    apart = materialize(apart, "apart")
+    expected, allowed = F.col("chance") * F.col("rivals"), CHANCE_BETWEEN_IDS
+    by_kind = F.when(F.col("is_owner"), allowed["owner"]).otherwise(allowed["colleague"])
+    holdings = (
+        lookup(apart, marks.places, "place").where(expected <= allowed["place"]).withColumnRenamed("place", "mark"),
+        marks.through_patents(apart.drop("place")).where(expected <= by_kind),
+    )
+    tied = _connect(stack(rows.select("node", "block", "mark") for rows in holdings))
 
     # A group that would still put one person twice on a patent rests on a false tie, and is not formed.
-    grouped = lookup(candidates, tied.withColumnRenamed("node", "profile"), "profile")
+    grouped = lookup(candidates.select("patent_id", "node"), tied, "node")
     refuted = _sharing_a_patent(grouped, "component").select("component").distinct()
-    return _follow(profiles, "profile", lookup(tied, refuted, "component", "left_anti"), "person")
+    joined = materialize(names.drop("name").join(lookup(tied, refuted, "component", "left_anti"), "node"), "joined")
+    leader = F.min_by("profile", F.struct("was_split", "profile")).alias("person_id")
+    people = lookup(joined, joined.groupBy("component").agg(leader), "component")
+    return materialize(people.select("profile", "person_id"), "people")
 
 
 def resolve_people(model: ExtractModel) -> DataFrame:
@@ -156,11 +255,13 @@ def resolve_people(model: ExtractModel) -> DataFrame:
     ``resolution`` is ``split`` for a mention that was cut off from its id, ``merged`` for one whose id joins a smaller
     id, and otherwise ``kept``. A kept id is its own ``person_id``.
     """
-    mentions = _mentions(model)
-    marks = _marks(model, mentions)
-    people = _join_namesakes(_split_ids(mentions, marks), marks)
-    was_split = F.col("profile") != F.col("inventor_id")
-    names = people.groupBy("person").agg(F.min_by("profile", F.struct(was_split, "profile")).alias("person_id"))
-    resolution = F.when(was_split, "split").when(F.col("person_id") != F.col("inventor_id"), "merged").otherwise("kept")
-    resolved = HotKeys(people, "person").lookup(people, names)
-    return resolved.select("patent_id", "inventor_id", "person_id", resolution.alias("resolution"))
+    seed = _seed_without_collisions(model)
+    mentions = _mentions(model, seed)
+    marks = _Marks(model, mentions, seed)
+    profiles = _split_ids(mentions, marks)
+    prolific = HotKeys(profiles, "profile")
+    people = _join_namesakes(profiles, prolific, marks)
+    person = F.coalesce("person_id", "profile")
+    resolution = F.when(_was_split(), "split").when(person != F.col("inventor_id"), "merged").otherwise("kept")
+    resolved = prolific.lookup(profiles.select("patent_id", "inventor_id", "profile"), people, "left")
+    return resolved.select("patent_id", "inventor_id", person.alias("person_id"), resolution.alias("resolution"))

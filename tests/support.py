@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from patloom.schemas import RAW_SCHEMAS
 from patloom.settings import ROWS_PER_SLICE, ROWS_PER_TILE, SINGLE_TASK_ROWS, SMALL_INPUT_BYTES
+from patloom.storage import scratch
 
 # Makes a few hundred rows take the paths that are meant for billions: no broadcasts, and tiny slices and tiles.
 # The time zone is one with daylight saving, on which no result may depend.
@@ -135,6 +136,19 @@ def shuffled(table: DataFrame, metric: str) -> int:
     return below(table._jdf.queryExecution().executedPlan())
 
 
+def scratch_sizes(monkeypatch) -> list[int]:
+    """A list that receives the number of rows of each scratch table that is written from now on."""
+    sizes, write_table = [], scratch.write_table
+
+    def counted(*args) -> DataFrame:
+        stored = write_table(*args)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "write_table", counted)
+    return sizes
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     """Change session settings for the length of a block."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patloom.functions.text import normalize_key
 from patloom.jobs import models
-from patloom.learning import country, topics, year
+from patloom.learning import country, disambiguation, topics, year
 from patloom.learning.disambiguation import resolve_people
 from patloom.learning.owners import OwnerSuggester
 from patloom.plans import cleaning
@@ -22,7 +22,7 @@ from patloom.plans.model import ExtractModel
 from patloom.queries import cleaning_sql
 from patloom.queries import models as model_queries
 from tests import golden
-from tests.support import extract, frame, rows, sql_rows
+from tests.support import extract, frame, rows, scratch_sizes, sql_rows
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01"])
@@ -219,6 +219,24 @@ def test_ids_are_joined_and_split_on_evidence_whatever_they_are_called(spark):
     assert people_in_careers(spark, lambda name: hashlib.md5(name.encode()).hexdigest())[0] == people
 
 
+def test_colleagues_are_stored_once_per_patent_and_not_once_per_mention(spark, monkeypatch):
+    mentions = [(f"P{patent}", f"i{one}", f"Ada Number{one}", "Oslo") for patent in range(5) for one in range(30)]
+    raw = {
+        "patents": extract(spark, "patent_id,year", [("P0", "2001")]),
+        "inventors": extract(spark, "patent_id,inventor_id,name,location_id", mentions),
+        "companies": extract(spark, "patent_id,assignee_id", [("P0", "C1")]),
+    }
+    sizes = scratch_sizes(monkeypatch)
+    assert rows(resolve_people(ExtractModel(raw.get))) == sorted((*row[:2], row[1], "kept") for row in mentions)
+    assert max(sizes) <= len(mentions) + 1
+
+
+def test_marks_whose_codes_collide_are_coded_anew(spark, awkward_dir, monkeypatch):
+    code = disambiguation._code
+    monkeypatch.setattr(disambiguation, "_code", lambda *args: code(*args) if args[-1] else code(*args) % 2)
+    assert disambiguation._seed_without_collisions(ExtractModel.from_parquet(spark, awkward_dir)) == 1
+
+
 def test_ids_that_are_split_on_purpose_are_found_again(spark, sample_dir):
     model = ExtractModel.from_parquet(spark, sample_dir)
     second_id = F.concat(normalize_key("inventor_id"), F.lit("+"))
