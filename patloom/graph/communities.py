@@ -4,24 +4,30 @@ Inventors start out with their largest team. In a sweep, nodes move to the neigh
 modularity most. Once a sweep no longer pays, each community becomes one node, and these are swept in turn, until that
 no longer pays either. A label only ever spreads within a team, so no community spans two components.
 
-Links are not listed. A node's tie to a community is found from the *seats* that each holds in their common teams, so
-a team costs its size times the number of communities in it, and links count once for each patent behind them.
+The links of ordinary teams are listed once, and merged along with their nodes, so each level is cheaper than the one
+before. Those of large teams are not listed. There a node's tie to a community is found from the *seats* that each
+holds, so the team costs its size times the number of communities in it. Links count once for each patent behind them.
 """
 
-from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patloom.graph.network import Network, name_groups
+from patloom.operators.conform import stack
 from patloom.operators.skew import HotKeys, LargeGroups, lookup, tiled_join
-from patloom.storage.scratch import Scratch, materialize
+from patloom.session import shuffle_partitions
+from patloom.settings import ROWS_PER_SLICE
+from patloom.storage.parquet import write_bucketed
+from patloom.storage.scratch import Scratch, materialize_all, new_folder
 
 # One node in this many sits out each sweep. If all moved at once, neighbours would keep swapping places.
 _RESTING_ONE_IN = 4
 
+# The links of a team are listed up to this size, which bounds the links for each membership.
+_LISTED_TEAM_SIZE = 100
+
 
 class Communities(NamedTuple):
     """``inventor_id, community_id, community_size``, the ``modularity`` of that grouping and the ``sweeps`` it took."""
@@ -31,52 +37,126 @@ class Communities(NamedTuple):
     sweeps: int
 
 
-def _modularity(seating: DataFrame, total_degree: float) -> float:
-    """The share of links inside communities, less the share to be expected by chance."""
-    bloc, volume = F.sum("seats").alias("bloc"), F.sum(F.expr("seats * partners")).alias("volume")
-    blocs = seating.groupBy("team", "community").agg(bloc, volume)
-    each = blocs.groupBy("community").agg(F.expr("sum(bloc * (bloc - 1)) AS inside"), F.expr("sum(volume) AS volume"))
-    inside, expected = each.agg(F.sum("inside"), F.sum(F.pow("volume", 2))).first()
-    return round(inside / total_degree - expected / total_degree**2, 12) if expected else 0.0
+class _Level:
+    """The ties between the nodes of one level.
 
+    ``links`` has ``node, neighbour, weight`` once for each link, and ``seats`` has ``team, node, seats``. Each node's
+    neighbours are also stored as a list, or for a hub as several, which is far less to shuffle than a row per link.
+    """
 
-def _sweep(seating: DataFrame, large_teams: HotKeys, total_degree: float, number: int) -> DataFrame:
-    """Each node's ``degree, draw, community`` after one move, from its rows in a table of ``team, seats``."""
-    seats, degree, candidate = F.col("seats"), F.col("degree"), F.col("candidate")
+    def __init__(self, links: DataFrame, seats: DataFrame | None):
+        stored = materialize_all({"links": links} if seats is None else {"links": links, "seats": seats})
+        links, self._seats = stored["links"], stored.get("seats")
+        both_ways = stack([links, links.toDF("neighbour", "node", "weight")])
+        self.hubs = HotKeys(stack(rows.select("node") for rows in (both_ways, self._seats) if rows), "node")
+        sliced = self.hubs.spread(both_ways, "slice") if self.hubs.slices else both_ways.withColumn("slice", F.lit(0))
+        lists = sliced.repartition("node", "slice").groupBy("node", "slice")
+        lists = lists.agg(F.collect_list(F.struct("neighbour", "weight")).alias("links"))
+        lists = lists.select("node", "links.neighbour", "links.weight")
+        self._lists = write_bucketed(lists, new_folder(links.sparkSession, "neighbours"), ["node"])
+        if self._seats:
+            self._large_teams = LargeGroups(self._seats, "team")
+
+    def ties(self, nodes: DataFrame) -> DataFrame:
+        """``node, candidate, volume, tie`` for a node's own and each neighbouring community, maybe in several parts."""
+        labels = nodes.select("node", F.col("community").alias("candidate"))
+        volumes = nodes.groupBy(F.col("community").alias("candidate")).agg(F.sum("degree").alias("volume"))
+
+        # A community's lists meet in one task, which adds up their ties. One with a large volume is cut into parts.
+        parts = F.ceil(F.col("volume") / ROWS_PER_SLICE.get(nodes.sparkSession))
+        partitions = shuffle_partitions(nodes.sparkSession)
+        largest = volumes.where(parts > 1).orderBy(F.desc("volume"), "candidate").limit(2 * partitions)
+        largest = F.broadcast(largest.select("candidate", F.least(parts, F.lit(partitions)).alias("parts")))
+        lists, shared = (
+            rows.join(largest, "candidate", "left").fillna(1, ["parts"])
+            for rows in (labels.join(self._lists, "node", "left"), volumes)
+        )
+        lists = lists.withColumn("part", F.pmod(F.xxhash64("node", "neighbour"), "parts")).drop("parts")
+        shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+        # A weightless link to itself lets a node stay where it has no neighbour.
+        loop = F.array(F.struct(F.col("node").alias("neighbour"), F.lit(0.0).alias("weight")))
+        links = F.inline(F.coalesce(F.concat(loop, F.arrays_zip("neighbour", "weight")), loop))
+        ties = (
+            lists.repartition("candidate", "part")
+            .join(shared, ["candidate", "part"])
+            .select("candidate", "part", "volume", links)
+            .groupBy(F.col("neighbour").alias("node"), "candidate", "volume", "part")
+            .agg(F.sum("weight").alias("tie"))
+            .drop("part")
+        )
+        if self._seats:
+            seating = self.hubs.lookup(self._seats, labels)
+            blocs = seating.groupBy("team", "candidate").agg(F.sum("seats").alias("bloc")).join(volumes, "candidate")
+            seated = seating.withColumnRenamed("candidate", "community")
+            tie = F.expr("seats * (bloc - if(candidate = community, seats, 0))")
+            met = tiled_join(seated, blocs, self._large_teams, self._large_teams)
+            ties = ties.union(met.select("node", "candidate", "volume", tie))
+        return ties
+
+    def merged(self, groups: DataFrame) -> "_Level":
+        """The next level, in which each ``group`` of nodes is one node."""
+        half = self._lists.join(groups, "node").select("node", "group", F.inline(F.arrays_zip("neighbour", "weight")))
+        half = half.where("node < neighbour").selectExpr("neighbour AS node", "group AS other", "weight")
+        ends = F.least("group", "other").alias("node"), F.greatest("group", "other").alias("neighbour")
+        links = self.hubs.lookup(half, groups).where("group != other").groupBy(*ends)
+        seats = self._seats
+        if seats:
+            blocs = self.hubs.lookup(seats, groups).groupBy("team", F.col("group").alias("node"))
+            seats = blocs.agg(F.sum("seats").alias("seats"))
+        return _Level(links.agg(F.sum("weight").alias("weight")), seats)
+
+
+def _sweep(level: _Level, nodes: DataFrame, total_degree: float, number: int) -> DataFrame:
+    """Each node's ``degree, draw, community``, its ``choice`` of another one if any, and what modularity needs."""
+    degree, candidate, tie, volume = map(F.col, ("degree", "candidate", "tie", "volume"))
     present = candidate == F.col("community")
-    blocs = seating.groupBy("team", F.col("community").alias("candidate")).agg(F.sum(seats).alias("bloc"))
-    ties = (
-        tiled_join(seating, blocs, large_teams, large_teams)
-        .groupBy("node", "degree", "draw", "community", "candidate")
-        .agg(F.sum(seats * (F.col("bloc") - F.when(present, seats).otherwise(0))).alias("tie"))
-    )
-    by_community = seating.withColumnRenamed("community", "candidate")
-    volumes = by_community.groupBy(candidate).agg(F.sum(seats * F.col("partners")).alias("volume"))
-    options = HotKeys(by_community, "candidate").lookup(ties, volumes)
-
-    gain = F.col("tie") - degree * (F.col("volume") - F.when(present, degree).otherwise(0)) / total_degree
+    gain = tie - degree * (volume - F.when(present, degree).otherwise(0)) / total_degree
     rests = F.pmod(F.xxhash64("draw", F.lit(number)), _RESTING_ONE_IN) == 0
-    best = F.max_by(candidate, F.struct(gain, present, candidate))
-    return options.where(present | ~rests).groupBy("node", "degree", "draw").agg(best.alias("community"))
+    best = F.max_by(candidate, F.when(present | ~rests, F.struct(gain, present, candidate)))
+
+    def whole(ties: DataFrame) -> DataFrame:
+        return ties.groupBy("node", "candidate", "volume").agg(F.sum(tie).alias("tie"))
+
+    def choose(options: DataFrame) -> DataFrame:
+        return options.groupBy(*nodes.columns).agg(
+            F.nullif(best, F.col("community")).alias("choice"),
+            F.sum(F.when(present, 0.0).otherwise(tie)).alias("outside"),
+            F.max(F.when(present, volume)).alias("volume"),
+        )
+
+    ties = level.ties(nodes)
+    if level.hubs.slices is None:
+        return choose(whole(ties.repartition("node")).join(nodes, "node"))
+    # One shuffle serves an ordinary node. A hub's options are narrowed down in many tasks first.
+    hubs = F.broadcast(level.hubs.slices.select("node"))
+    ordinary = whole(ties.join(hubs, "node", "left_anti").repartition("node")).join(nodes, "node")
+    crowded = whole(ties.join(hubs, "node")).join(F.broadcast(nodes.join(hubs, "node")), "node")
+    return choose(ordinary).union(choose(crowded))
+
+
+def _modularity(swept: DataFrame, total_degree: float) -> float:
+    """The share of links inside communities, less the share to be expected by chance, before the nodes move."""
+    outside, expected = swept.agg(F.sum("outside"), F.sum(F.col("degree") * F.col("volume"))).first()
+    return round((total_degree - outside) / total_degree - expected / total_degree**2, 12) if expected else 0.0
 
 
 def _settle(
-    members: DataFrame, nodes: DataFrame, total_degree: float, tolerance: float, sweeps: Iterator[int]
-) -> tuple[DataFrame, float]:
-    """Sweep for as long as that gains at least ``tolerance``, and return the best seating and its modularity."""
-    hubs, large_teams = HotKeys(members, "node"), LargeGroups(members, "team")
-    best, modularity, space = None, -1.0, Scratch(members.sparkSession)
+    level: _Level, nodes: DataFrame, total_degree: float, tolerance: float, sweeps: int
+) -> tuple[DataFrame, float, int]:
+    """Sweep for as long as that gains at least ``tolerance``; return the best nodes, their modularity and the count."""
+    best, modularity, space = None, -1.0, Scratch(nodes.sparkSession)
+    nodes = space.materialize(nodes.select("node", "degree", "draw", "community"), "nodes")
     while True:
-        trial = Scratch(members.sparkSession)
-        seating = trial.materialize(hubs.lookup(members, nodes), "seating")
-        reached = _modularity(seating, total_degree)
+        trial = Scratch(nodes.sparkSession)
+        swept = trial.materialize(_sweep(level, nodes, total_degree, sweeps), "sweep")
+        reached = _modularity(swept, total_degree)
         gain = reached - modularity
         if gain > 0:
-            best, modularity, space, trial = seating, reached, trial, space
+            best, modularity, space, trial = swept.select(*nodes.columns), reached, trial, space
         trial.free()
         if gain < tolerance:
-            return best, modularity
-        nodes = _sweep(best, large_teams, total_degree, next(sweeps))
+            return best, modularity, sweeps
+        nodes, sweeps = swept.withColumn("community", F.coalesce("choice", "community")).select(*nodes.columns), sweeps + 1
 
 
 def communities(network: Network, tolerance: float = 0.002) -> Communities:
@@ -86,28 +166,33 @@ def communities(network: Network, tolerance: float = 0.002) -> Communities:
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
-    members = network.members.select("team", "node", (F.col("size") - 1.0).alias("partners"), F.lit(1.0).alias("seats"))
-    total_degree = members.agg(F.sum("partners")).first()[0] or 1.0
-    largest_team = F.max_by("team", F.struct("partners", "team"))
+    members = network.members
+    listed, large = (members.where(f"size {side} {_LISTED_TEAM_SIZE}") for side in ("<=", ">"))
+    ends = listed.select("team", "node")
+    pairs = ends.join(ends.toDF("team", "neighbour"), "team").where("node < neighbour")
+    links = pairs.groupBy("node", "neighbour").agg(F.count("*").cast("double").alias("weight"))
+    level = _Level(links, None if large.isEmpty() else large.select("team", "node", F.lit(1.0).alias("seats")))
+
+    degree = F.sum(F.col("size") - 1.0).alias("degree")
+    total_degree = members.agg(degree).first()[0] or 1.0
+    largest_team = F.max_by("team", F.struct("size", "team"))
     nodes = (
         members.groupBy("node")
-        .agg(F.sum("partners").alias("degree"), largest_team.alias("community"))
+        .agg(degree, largest_team.alias("community"))
         .join(network.nodes.select("node", F.xxhash64("inventor_id").alias("draw")), "node")
     )
 
-    sweeps, levels, before = count(), [], -1.0
+    sweeps, levels, before = 0, [], -1.0
     while True:
-        seating, modularity = _settle(members, nodes, total_degree, tolerance, sweeps)
-        nodes = materialize(seating.select("node", "degree", "draw", "community").distinct(), "communities")
+        nodes, modularity, sweeps = _settle(level, nodes, total_degree, tolerance, sweeps)
         levels.append(nodes.select("node", F.col("community").alias("group")))
         if modularity - before < tolerance:
             break
-        coarser = seating.groupBy("team", "partners", F.col("community").alias("node"))
-        members = materialize(coarser.agg(F.sum("seats").alias("seats")), "memberships")
+        level = level.merged(levels[-1])
         merged = nodes.groupBy("community").agg(F.sum("degree").alias("degree"), F.min("draw").alias("draw"))
         nodes, before = merged.withColumn("node", F.col("community")), modularity
 
     grouping = levels.pop()
     for finer in reversed(levels):
         grouping = lookup(finer, grouping.toDF("group", "coarser"), "group").drop("group").toDF("node", "group")
-    return Communities(name_groups(network.with_ids(grouping), "community"), modularity, next(sweeps))
+    return Communities(name_groups(network.with_ids(grouping), "community"), modularity, sweeps)

@@ -1,7 +1,8 @@
 """The collaboration network, held as who is on which team rather than as links between inventors.
 
-A patent with k inventors stands for k * (k - 1) / 2 links but only k memberships. Components, distances, PageRank
-and communities run on the memberships. Only the edge table and the triangles, which are about links, list them.
+A patent with k inventors stands for k * (k - 1) / 2 links but only k memberships. Components, distances and
+PageRank run on the memberships, as communities do for large teams. Only the edge table and the triangles, which are
+about links, list them all.
 """
 
 from functools import cached_property
@@ -48,7 +49,10 @@ class Network:
             }
         )
         self.nodes = numbered["nodes"]
-        members = HotKeys(pairs, "inventor_id").lookup(lookup(pairs, numbered["teams"], "patent_id"), self.nodes)
+        # Inventor ids are the longer ones, so they are replaced first and shuffled only once.
+        members = HotKeys(pairs, "patent_id").lookup(
+            lookup(pairs, self.nodes, "inventor_id").select("patent_id", "node"), numbered["teams"]
+        )
         self.members = materialize(members.select("team", "size", "node"), "members")
         self.hot_nodes = HotKeys(self.members, "node")
         self.hot_teams = HotKeys(self.members, "team")
