@@ -3,46 +3,159 @@
 Scores travel through teams instead of along links. Each inventor pays score / total weight into each of their teams,
 and receives what those teams hold, less their own payments. An iteration is therefore linear in the memberships, and
 equal to one over all the links.
+
+Inventors and teams are dealt into blocks of bounded size, whose wiring is stored once and never shuffled again. Two
+blocks meet at *ports*, one for each inventor of the first who is on a team of the second. Both know the order of
+their ports, so an iteration shuffles bare amounts, packed into one row for each two blocks.
 """
 
+import math
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patloom.graph.network import Network
-from patloom.storage.scratch import LoopState, materialize
+from patloom.operators.conform import stack
+from patloom.session import run_together, shuffle_partitions
+from patloom.settings import ROWS_PER_SLICE
+from patloom.storage.parquet import write_bucketed
+from patloom.storage.scratch import LoopState, materialize, new_folder
 
-# Iterations in one plan share the shuffles of the memberships; a longer plan is slow to optimize and to recover.
+# A longer plan is slow to optimize and to recover.
 _ITERATIONS_PER_PLAN = 4
 
+# A block's arrays. Each wire joins a port to a member, which is an inventor or a team. The ports are in the order of
+# the peers that they lead to, and are divided among those at the cuts. Only inventors have weights, and only the
+# ports of teams have refunds: how many times what was paid there is taken off what is received there.
+_ARRAYS = dict.fromkeys(("peers", "cuts", "wire_port", "wire_member"), "<i4")
+_ARRAYS |= {"members": "<i8", "weight": "<f8", "refunds": "<f8"}
+_PARCELS = "block int, sender int, amounts binary"
+
+Block = dict[str, np.ndarray]
+
+# Executors receive these functions with the task, so they do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _pack(wires: pa.Table) -> pa.Table:
+    """One row of arrays from the ``block, peer, port, member`` rows of a block."""
+    wires = wires.sort_by([(name, "ascending") for name in ("peer", "port", "member")])
+    peer, port = wires["peer"].to_numpy(), wires["port"].to_numpy()
+    opens_port = np.append(True, (peer[1:] != peer[:-1]) | (port[1:] != port[:-1]))
+    peers, starts = np.unique(peer[opens_port], return_index=True)
+    members, wire_member = np.unique(wires["member"].to_numpy(), return_inverse=True)
+    arrays = {"peers": peers, "cuts": starts[1:], "wire_port": np.cumsum(opens_port) - 1, "wire_member": wire_member}
+    if "weight" in wires.column_names:
+        arrays |= {"members": members, "weight": np.bincount(wire_member, wires["weight"].to_numpy())}
+    else:
+        arrays["refunds"] = np.bincount(arrays["wire_port"], wires["refunds"].to_numpy())
+    packed = {name: [np.asarray(arrays.get(name, []), kind).tobytes()] for name, kind in _ARRAYS.items()}
+    return pa.table({"block": wires["block"][:1], **packed})
+
+
+def _wire(network: Network, memberships: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks of inventors and the blocks of teams."""
+    spark = network.members.sparkSession
+    block_size = ROWS_PER_SLICE.get(spark)
+    blocks = max(shuffle_partitions(spark), math.ceil(memberships / block_size))
+
+    # Teams with the same first member tend to share others too. They go to one block unless they would crowd it.
+    teams = network.members.groupBy("team").agg(F.min("node").alias("node"), F.count("*").alias("size"))
+    teams = materialize(teams, "first-members")
+    loads = teams.groupBy("node").agg(F.ceil(10 * F.sum("size") / block_size).alias("shares"))
+    share = F.pmod(F.xxhash64("team"), "shares")
+    team_block = F.pmod(F.xxhash64("node", share), blocks).cast("int").alias("team_block")
+    placed = network.hot_nodes.lookup(teams, loads).select("team", team_block)
+    wires = materialize(network.hot_teams.lookup(network.members, placed), "wires")
+    wires = wires.withColumns({"node_block": F.pmod(F.xxhash64("node"), blocks).cast("int"), "port": F.col("node")})
+
+    # The members of a team that is larger than a block pay through one common port for each of their blocks. Their
+    # own payments cannot be told apart there, so each takes them back through a further team of one.
+    ordinary, large = wires.where(F.col("size") <= block_size), wires.where(F.col("size") > block_size)
+    common = large.withColumn("port", -1 - F.col("team"))
+    own = large.withColumns({"team": -1 - F.col("node"), "team_block": F.col("node_block"), "size": F.lit(1)})
+    by_node, by_team = ["node_block", "team_block", "port", "node"], ["team_block", "node_block", "port", "team"]
+    of_nodes = stack([ordinary, common, own]).groupBy(by_node).agg(F.sum(F.col("size") - 1))
+    of_teams = (
+        ordinary.select(*by_team, F.lit(1))
+        .union(common.select(*by_team, F.lit(0)).distinct())
+        .union(own.groupBy(by_team).agg(F.count("*") + 1))
+    )
+
+    def store(rows: DataFrame, total: str) -> DataFrame:
+        schema = ", ".join(["block int", *(f"{name} binary" for name in _ARRAYS)])
+        packed = rows.toDF("block", "peer", "port", "member", total).groupBy("block").applyInArrow(_pack, schema)
+        return write_bucketed(packed, new_folder(spark, "wiring"), ["block"])
+
+    sides = {"nodes": partial(store, of_nodes, "weight"), "teams": partial(store, of_teams, "refunds")}
+    return tuple(run_together(spark, sides).values())
+
 
-def _wire(network: Network, weights: DataFrame) -> DataFrame:
-    """``node, team, pays, receives``: the part of a score paid into a team, and the multiple of it received.
+def _gather(block: Block, at_ports: np.ndarray) -> np.ndarray:
+    """For each member, the sum of the amounts at its ports."""
+    return np.bincount(block["wire_member"], at_ports[block["wire_port"]])
 
-    Taking back one's own payments is written as one more team per inventor, of which they are the only member. That
-    way an iteration reads the previous scores just once.
-    """
-    pays = (1 / F.col("weight")).alias("pays")
-    shared = network.hot_nodes.lookup(network.members, weights).select("node", "team", pays, F.lit(1).alias("receives"))
-    own = weights.select("node", (-1 - F.col("node")).alias("team"), pays, (-F.col("teams")).alias("receives"))
-    return materialize(shared.unionByName(own), "wiring")
+
+def _scatter(block: Block, of_members: np.ndarray) -> np.ndarray:
+    """For each port, the sum of the amounts of its members."""
+    return np.bincount(block["wire_port"], of_members[block["wire_member"]])
+
+
+def _send(number: int, block: Block, at_ports: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each peer, with the amounts at the ports that lead to it."""
+    parcels = [(peer, number, part.tobytes()) for peer, part in zip(block["peers"], np.split(at_ports, block["cuts"]))]
+    columns = map(pa.array, zip(*parcels), (pa.int32(), pa.int32(), pa.binary()))
+    return pa.record_batch(list(columns), ["block", "sender", "amounts"])
+
+
+def _step(
+    blocks: DataFrame, parcels: DataFrame | None, work: Callable[[int, Block], pa.RecordBatch], schema: str = _PARCELS
+) -> DataFrame:
+    """Let each block ``work`` on the amounts that it ``received``, which come in the order of their senders."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in range(len(batch)):
+                [row] = batch.slice(place, 1).to_pylist()
+                block = {name: np.frombuffer(row[name], kind) for name, kind in _ARRAYS.items() if name in row}
+                yield work(row["block"], block | {"received": np.frombuffer(b"".join(row.get("received", [])))})
+
+    if parcels is not None:
+        in_order = F.sort_array(F.collect_list(F.struct("sender", "amounts")))["amounts"]
+        blocks = blocks.join(parcels.groupBy("block").agg(in_order.alias("received")), "block")
+    return blocks.mapInArrow(run, schema)
 
 
 def pagerank(network: Network, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """The ``score`` of every inventor who has a link. Scores sum to 1."""
-    weights = network.members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("teams"))
-    even_share = 1 / max(weights.count(), 1)
-    wiring = _wire(network, weights)
-    state = LoopState("scores")
-    scores = weights.select("node", F.lit(even_share).alias("score"))
+    linked, memberships = network.members.agg(F.count_distinct("node"), F.count("*")).first()
+    even_share = 1 / max(linked, 1)
+    inventors, teams = _wire(network, memberships)
+
+    def scores(block: Block) -> np.ndarray:
+        if not len(block["received"]):
+            return np.full(len(block["weight"]), even_share)
+        return (1 - damping) * even_share + damping * _gather(block, block["received"])
+
+    def pay(number: int, block: Block) -> pa.RecordBatch:
+        return _send(number, block, _scatter(block, scores(block) / block["weight"]))
+
+    def pool(number: int, block: Block) -> pa.RecordBatch:
+        paid = block["received"]
+        return _send(number, block, _scatter(block, _gather(block, paid)) - block["refunds"] * paid)
+
+    def report(_: int, block: Block) -> pa.RecordBatch:
+        return pa.record_batch({"node": block["members"], "score": scores(block)})
+
+    state, pools = LoopState("pools"), None
     for done in range(1, iterations + 1):
-        payments = network.hot_nodes.lookup(wiring, scores)
-        pools = payments.groupBy("team").agg(F.sum(F.col("score") * F.col("pays")).alias("pool"))
-        received = F.sum(F.col("pool") * F.col("receives"))
-        scores = (
-            network.hot_teams.lookup(wiring, pools)
-            .groupBy("node")
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
+        pools = _step(teams, _step(inventors.drop("members"), pools, pay), pool)
         if done % _ITERATIONS_PER_PLAN == 0:
-            scores = state.advance(scores)
-    return network.with_ids(scores)
+            pools = state.advance(pools)
+    return network.with_ids(_step(inventors, pools, report, "node long, score double"))

@@ -126,6 +126,14 @@ def test_pagerank_through_teams_equals_pagerank_over_links(network):
     assert dict(rows(pagerank(network, iterations=6))) == expected_scores(PAIRS, iterations=6)
 
 
+def test_an_iteration_of_pagerank_shuffles_parcels_and_not_memberships(spark):
+    pairs = [(f"P{number}", f"i{(number + step) % 1500}") for number in range(2000) for step in (0, 7, 100)]
+    network = network_of(spark, pairs)
+    once, thrice = (pagerank(network, iterations=iterations) for iterations in (1, 3))
+    assert shuffled(thrice, "shuffleRecordsWritten") - shuffled(once, "shuffleRecordsWritten") < len(pairs) / 10
+    assert dict(rows(thrice)) == expected_scores(pairs, iterations=3)
+
+
 def test_triangles(network):
     links = links_of(PAIRS)
     closed = {one: sum(b in links[a] for a, b in combinations(others, 2)) for one, others in links.items() if others}
