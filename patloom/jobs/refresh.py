@@ -9,8 +9,9 @@ same tables, but never reads them back.
 """
 
 import logging
-from collections.abc import Mapping
-from functools import partial
+import threading
+from collections.abc import Callable, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from patloom.sources.delimited import read_source
 from patloom.sources.naming import FILE_STEMS
 from patloom.storage import files
 from patloom.storage.clean_csv import read_clean_tables, write_clean
+from patloom.storage.scratch import materialize
 from patloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -102,6 +104,22 @@ def load_and_analyze(
     return sizes
 
 
+def _sharing_pairs(model: ExtractModel) -> Callable[[str], DataFrame]:
+    """A model's tables by name. Each pair table is computed on first use, for both its own export and the bridge."""
+    locks = {name: threading.Lock() for name in _PAIR_TABLES}
+    stored = cache(lambda name: materialize(getattr(model, name), name))
+
+    def table_of(name: str) -> DataFrame:
+        if name == "relationships":
+            return model.link(*map(table_of, _PAIR_TABLES))
+        if name not in _PAIR_TABLES:
+            return getattr(model, name)
+        with locks[name]:
+            return stored(name)
+
+    return table_of
+
+
 def full_refresh(
     spark: SparkSession,
     raw_dir: str,
@@ -117,7 +135,7 @@ def full_refresh(
     """
     check_limit(top_n)
     model, warehouse = read_extracts(spark, raw_dir, **cleaning_options), Warehouse(spark, warehouse_dir)
-    table_of = partial(getattr, model)
+    table_of = _sharing_pairs(model)
     _mark_due(spark, clean_dir, "clean_extracts")
     steps = {
         "loaded": lambda: warehouse.load(table_of),

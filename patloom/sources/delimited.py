@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from patloom.functions.base import built_once
 from patloom.functions.delimited import COMMA, SNIFFED_CHARACTERS, TAB, field_value, runs_on, split_fields
+from patloom.functions.text import occurrences
 from patloom.operators.conform import empty_table
 from patloom.schemas import LONG, ROW_ID, schema_of
 from patloom.sources import multiline
@@ -29,6 +30,9 @@ CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "e
 # A record that would grow beyond this when its pieces are joined is taken for a quote that was left open.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+# At most this many leading fields are stored in columns of their own; any further ones share an array.
+_MAX_FIELD_COLUMNS = 64
+
 _IS_RECORD = "shape.width > 0"
 _UNCLOSED = "has a quote that is not closed"
 
@@ -74,8 +78,8 @@ def _fields(delimiter: str) -> Column:
 
 
 @built_once
-def _value(place: int) -> Column:
-    return field_value(F.get("fields", place))
+def _value(place: int, has_column: bool) -> Column:
+    return field_value(F.col(f"field_{place}") if has_column else F.get("fields", place))
 
 
 @built_once
@@ -99,8 +103,22 @@ def _headers() -> Column:
     return F.struct(first, F.min(folded) != F.max(folded)).alias("headers")
 
 
-def _split(texts: DataFrame, delimiter: str) -> DataFrame:
-    return texts.withColumn("fields", _fields(delimiter)).withColumn("shape", _shape()).drop("text")
+def _field_columns(spark: SparkSession, path: str, delimiter: str) -> list[str]:
+    """The columns for the leading fields. Their number is guessed from one line, and only affects speed."""
+    widths = spark.read.text(path, lineSep="\n").select(occurrences("value", delimiter) + 1).take(1)
+    return [f"field_{place}" for place in range(min(widths[0][0] if widths else 1, _MAX_FIELD_COLUMNS))]
+
+
+def _split(texts: DataFrame, delimiter: str, columns: Sequence[str]) -> DataFrame:
+    leading = {name: F.get("fields", place) for place, name in enumerate(columns)}
+    return texts.withColumn("fields", _fields(delimiter)).withColumns({"shape": _shape(), **leading}).drop("text")
+
+
+def _store(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Store each field once. Those with a column of their own compress well, and are read only where needed."""
+    further = F.slice("fields", len(columns) + 1, F.size("fields"))
+    stored = materialize(records.withColumn("fields", further), "records")
+    return stored.withColumn("fields", F.concat(F.array_compact(F.array(*columns)), "fields"))
 
 
 def _refuse(records: DataFrame, places: DataFrame, path: str, problem: str) -> NoReturn:
@@ -111,7 +129,7 @@ def _refuse(records: DataFrame, places: DataFrame, path: str, problem: str) -> N
     raise MalformedFileError(f"Record {earlier + 1} of {file} at {path} {problem}.")
 
 
-def _rejoin(pieces: DataFrame, path: str, delimiter: str) -> DataFrame:
+def _rejoin(pieces: DataFrame, path: str, delimiter: str, columns: Sequence[str]) -> DataFrame:
     """The records of files in which some lie in several pieces."""
     blocks = materialize(multiline.settle_blocks(pieces), "blocks")
     placed = multiline.place_pieces(pieces, blocks)
@@ -125,7 +143,8 @@ def _rejoin(pieces: DataFrame, path: str, delimiter: str) -> DataFrame:
         _refuse(placed.where(f"record = {ROW_ID} AND {_IS_RECORD}"), unclosed, path, _UNCLOSED)
 
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    joined = _split(parts.agg(F.array_join(in_order, "\n").alias("text")), delimiter).select("*", f"{ROW_ID}.*")
+    texts = parts.agg(F.array_join(in_order, "\n").alias("text"))
+    joined = _split(texts, delimiter, columns).select("*", f"{ROW_ID}.*")
     return placed.where(f"whole AND {_IS_RECORD}").select(joined.columns).union(materialize(joined, "rejoined"))
 
 
@@ -136,14 +155,14 @@ def _read_records(spark: SparkSession, path: str, delimiter: str) -> tuple[DataF
     )
     # If no piece ends inside quotes after a start outside them, then no block is entered any other way.
     unsettled = F.expr(f"bool_or(outside.open OR (is_header AND NOT {_IS_RECORD})) AS unsettled")
-    seen = Observation()
-    watched = _split(pieces, delimiter).observe(seen, _headers(), _widest_shape(), unsettled)
-    pieces = materialize(watched, "records").withColumn(ROW_ID, F.struct("file", "block", "line"))
+    seen, columns = Observation(), _field_columns(spark, path, delimiter)
+    watched = _split(pieces, delimiter, columns).observe(seen, _headers(), _widest_shape(), unsettled)
+    pieces = _store(watched, columns).withColumn(ROW_ID, F.struct("file", "block", "line"))
     found = seen.get
     if not found["unsettled"]:
         return pieces.where(_IS_RECORD), found["headers"], found["shape"]
 
-    records = _rejoin(pieces, path, delimiter)
+    records = _rejoin(pieces, path, delimiter, columns)
     firsts = materialize(records.groupBy("file").agg(F.min(ROW_ID).alias("first")), "headers")
     records = records.join(firsts, "file").withColumn("is_header", F.col(ROW_ID) == F.col("first"))
     leading = records.where(F.col("block") <= F.lit(firsts.agg(F.max("first.block")).first()[0]))
@@ -173,7 +192,8 @@ def read_delimited(
         _refuse(records, too_wide, path, f"has more than the header's {len(headers)} fields")
 
     places = [f"_{place}" for place in range(len(headers))]
-    table = records.where("NOT is_header").select(*map(_value, range(len(headers))), ROW_ID).toDF(*places, ROW_ID)
+    values = (_value(place, f"field_{place}" in records.columns) for place in range(len(headers)))
+    table = records.where("NOT is_header").select(*values, ROW_ID).toDF(*places, ROW_ID)
     if null_tokens:
         table = table.replace(list(null_tokens), None, places)
     return table.toDF(*(f"source_{name}" if name.lower() == ROW_ID else name for name in headers), ROW_ID)

@@ -10,7 +10,7 @@ from patloom.operators.ranking import held_locally
 from patloom.plans import analyses, model, rankings
 from patloom.plans import reports as report_plans
 from patloom.queries import analytics, cleaning, deliveries, quality, reports
-from patloom.sources import multiline
+from patloom.sources import delimited, multiline
 from patloom.storage import scratch
 from tests import golden
 from tests.support import executed_plan, settings, shuffled
@@ -104,6 +104,15 @@ def test_a_refresh_parses_each_delivered_file_once_and_none_of_its_own(spark, tm
     assert sorted(parsed) == sorted(map(str, (tmp_path / "raw").iterdir()))
 
 
+def test_one_column_of_a_parsed_file_is_read_without_the_others(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,title,abstract\nP1,Valve,Long\nP2\n")
+    titles = delimited.read_delimited(spark, tmp_path / "a.csv").select("title")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        scanned = re.findall("ReadSchema: struct<(.*)>", executed_plan(titles))
+    assert scanned == ["is_header:boolean,shape:struct<width:int>,field_1:string"]
+    assert [row.title for row in titles.collect()] == ["Valve", None]
+
+
 @pytest.mark.parametrize("analysis", ["patents_by_country", "patent_details"])
 def test_stored_analyses_split_the_join_on_a_dominant_inventor(spark, analysis):
     numbers = spark.range(0, 30_000, 1, 6).selectExpr("id", "string(id) AS key")
