@@ -143,8 +143,11 @@ def _modularity(swept: DataFrame, total_degree: float) -> float:
 def _settle(
     level: _Level, nodes: DataFrame, total_degree: float, tolerance: float, sweeps: int
 ) -> tuple[DataFrame, float, int]:
-    """Sweep for as long as that gains at least ``tolerance``; return the best nodes, their modularity and the count."""
-    best, modularity, space = None, -1.0, Scratch(nodes.sparkSession)
+    """Sweep for as long as that gains at least ``tolerance``; return the best nodes, their modularity and the count.
+
+    Moves that each pay can do harm together, as when many nodes join one hub. Then only half as many are made.
+    """
+    best, modularity, space, moving_one_in = None, -1.0, Scratch(nodes.sparkSession), 1
     nodes = space.materialize(nodes.select("node", "degree", "draw", "community"), "nodes")
     while True:
         trial = Scratch(nodes.sparkSession)
@@ -152,11 +155,14 @@ def _settle(
         reached = _modularity(swept, total_degree)
         gain = reached - modularity
         if gain > 0:
-            best, modularity, space, trial = swept.select(*nodes.columns), reached, trial, space
+            best, modularity, space, trial = swept, reached, trial, space
         trial.free()
-        if gain < tolerance:
-            return best, modularity, sweeps
-        nodes, sweeps = swept.withColumn("community", F.coalesce("choice", "community")).select(*nodes.columns), sweeps + 1
+        if gain < -tolerance:
+            moving_one_in *= 2
+        elif gain < tolerance:
+            return best.select(*nodes.columns), modularity, sweeps
+        move = F.when(F.pmod(F.xxhash64(F.lit(sweeps), "draw"), moving_one_in) == 0, F.col("choice"))
+        nodes, sweeps = best.withColumn("community", F.coalesce(move, "community")).select(*nodes.columns), sweeps + 1
 
 
 def communities(network: Network, tolerance: float = 0.002) -> Communities:
